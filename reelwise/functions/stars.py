@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MIN_STARS = 0.0
 MAX_STARS = 5.0
+MIDDLE_STARS = (MIN_STARS + MAX_STARS) / 2
 
 
 def is_finite(rating: Column) -> Column:

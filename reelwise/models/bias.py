@@ -28,9 +28,9 @@ CONTEXT_EFFECTS = ("genres", "year", "delay")
 PARAMETERS_SCHEMA = "mu double, lam double, n_rows bigint, effects array<string>"
 
 
-def effect_dimension(name: str, table: DataFrame) -> Dimension:
+def effect_dimension(name: str, table: DataFrame, counts: str | None = None) -> Dimension:
     """How rows find their entry in an effect's table."""
-    return Dimension(table, [EFFECT_KEYS[name]], nulls_match=name in CONTEXT_EFFECTS)
+    return Dimension(table, [EFFECT_KEYS[name]], nulls_match=name in CONTEXT_EFFECTS, counts=counts)
 
 
 @dataclass(frozen=True)

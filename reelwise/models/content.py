@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.catalog import genre_list
-from reelwise.functions.stars import clip_to_scale
+from reelwise.functions.stars import MIDDLE_STARS, clip_to_scale
 from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA, Candidate, fit_model
 from reelwise.models.genres import GenreResiduals, with_mean_genre_effect
@@ -40,7 +40,7 @@ class ContentModel:
         )
         prediction = self.baseline.prediction(unseen_as_zero=True) + F.col("taste")
         return with_mean_genre_effect(materialize(known), self.tastes, "taste", "user_id").select(
-            *rows.columns, clip_to_scale(prediction).alias("prediction")
+            *rows.columns, clip_to_scale(F.coalesce(prediction, F.lit(MIDDLE_STARS))).alias("prediction")
         )
 
 

@@ -146,17 +146,21 @@ def fit_models(
     mean = total / n_rows if n_rows else None
     candidates = [replace(each, mu=mean) if each.mu is None else each for each in candidates]
 
-    rows = FactTable(_observations(ratings, nearest_day, catalog is not None))
     # A movie travels as its count and sum, from which each candidate's effect follows.
-    left_by_movies = [
-        f"sum(rating) - count(*) * {_number(each.mu)} - sum({_movie_effect(each)})"
-        for each in candidates
-    ]
-    with_movies = rows.lookup(effect_dimension("movie", movies))
-    users = materialize(_fit_effect(with_movies, "user", candidates, "count(*)", left_by_movies))
+    rows = _observations(ratings, nearest_day, catalog is not None)
+    rows = FactTable(rows).lookup(effect_dimension("movie", movies, counts="movie_n"))
+    residuals = [f"rating - {_number(each.mu)} - {_movie_effect(each)}" for each in candidates]
+    users = materialize(_fit_effect(rows, "user", candidates, "count(*)", residuals))
     tables = {"movie": movies, "user": users}
     if catalog is not None:
-        tables |= _fit_context(_context_residuals(rows, movies, users, candidates), candidates)
+        rows = FactTable(rows).lookup(effect_dimension("user", users, counts="user_n"))
+        sums = _array(f"sum({each} - user_effects[{at}])" for at, each in enumerate(residuals))
+        contexts = (
+            _with_delay(rows)
+            .groupBy("genres", "release_year", "review_delay")
+            .agg(F.count("*").alias("n"), sums.alias("residuals"))
+        )
+        tables |= _fit_context(materialize(contexts), candidates)
     return ModelSet(candidates, mean, n_rows or 0, tables)
 
 
@@ -195,48 +199,29 @@ def _with_delay(rows: DataFrame) -> DataFrame:
 
 
 def _fit_effect(
-    rows: DataFrame, name: str, candidates: Sequence[Candidate], count: str, sums: Sequence[str]
+    rows: DataFrame, name: str, candidates: Sequence[Candidate], count: str, residuals: Sequence[str]
 ) -> DataFrame:
-    """An effect's table, from aggregates for the row count and each candidate's residual sum."""
+    """An effect's table, from an aggregate that counts ratings and each candidate's residual."""
     effects = (
-        f"({total}) / ({count} + {_number(candidate.lam_of(name))})"
-        for candidate, total in zip(candidates, sums)
+        f"sum({residual}) / ({count} + {_number(candidate.lam_of(name))})"
+        for candidate, residual in zip(candidates, residuals)
     )
     return rows.groupBy(EFFECT_KEYS[name]).agg(
         F.expr(count).alias(f"{name}_n"), _array(effects).alias(f"{name}_effects")
     )
 
 
-def _context_residuals(
-    rows: FactTable, movies: DataFrame, users: DataFrame, candidates: Sequence[Candidate]
-) -> DataFrame:
-    """Per genres, year and delay: ``n`` and the sums that movie and user effects leave over."""
-    user_sums = _array(f"sum(user_effects[{index}])" for index in range(len(candidates)))
-    movie_years = (
-        rows.lookup(effect_dimension("user", users))
-        .groupBy("movie_id", "review_year")
-        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"), user_sums.alias("user_sums"))
-    )
-    residuals = _array(
-        f"sum(total - n * ({_number(each.mu)} + {_movie_effect(each)}) - user_sums[{index}])"
-        for index, each in enumerate(candidates)
-    )
-    return materialize(
-        _with_delay(movie_years.join(movies, "movie_id"))
-        .groupBy("genres", "release_year", "review_delay")
-        .agg(F.sum("n").alias("n"), residuals.alias("residuals"))
-    )
-
-
 def _fit_context(contexts: DataFrame, candidates: Sequence[Candidate]) -> dict[str, DataFrame]:
+    """The last three effects, from the ``residuals`` per genres, release year and delay."""
+
     def fit(name: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
-        sums = []
+        residuals = []
         for index, candidate in enumerate(candidates):
             used = [other for other in earlier if other != "year" or candidate.delay_after_year]
             explained = "".join(f" - n * {other}_effects[{index}]" for other in used)
-            sums.append(f"sum(residuals[{index}]{explained})")
+            residuals.append(f"residuals[{index}]{explained}")
         rows = FactTable(contexts).lookup(*(effect_dimension(*each) for each in earlier.items()))
-        return _fit_effect(rows, name, candidates, "sum(n)", sums)
+        return _fit_effect(rows, name, candidates, "sum(n)", residuals)
 
     tables = {"genres": materialize(fit("genres", {}))}
     if any(candidate.delay_after_year for candidate in candidates):

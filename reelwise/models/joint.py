@@ -1,4 +1,4 @@
-"""Fitting effects against each other, again and again, instead of once each."""
+"""Fitting movie and user effects against each other until they settle."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.dates import review_delay, review_year
 from reelwise.functions.statistics import shrunk_mean
-from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect_dimension
+from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.models.fitting import DEFAULT_LAMBDA
-from reelwise.operators.lookups import Dimension, FactTable
+from reelwise.operators.lookups import FactTable
 from reelwise.operators.ordering import stack
 from reelwise.sources.folders import TableFolder, materialize
 
@@ -100,80 +99,3 @@ def _last_iteration(folder: TableFolder, problem: dict) -> tuple[int, dict[str,
 def _largest_move(before: DataFrame, after: DataFrame) -> float:
     both = before.join(after.select("movie_id", F.col("effect").alias("after")), "movie_id")
     return both.agg(F.max(F.abs(F.col("after") - F.col("effect")))).first()[0] or 0.0
-
-
-def backfit(
-    ratings: DataFrame, catalog: DataFrame, n_passes: int, lam: float = DEFAULT_LAMBDA
-) -> tuple[BiasModel, DataFrame]:
-    """Refit each of the five effects against the other four, in order, ``n_passes`` times.
-
-    Returns the last model and ``(pass_no, train_rmse, objective)`` for each pass; the objective is
-    the squared error plus ``lam`` times the squared effects. Everything but the user effect is the
-    same for all ratings of a movie in one year, so four of the five updates, and the error, work
-    on sums per movie and year. A pass reads the ratings twice.
-    """
-    n_rows, mu = ratings.agg(F.count("*"), F.avg("rating")).first()
-    rows = FactTable(
-        ratings.select(
-            "user_id",
-            "movie_id",
-            review_year(F.col("ts")).alias("review_year"),
-            (F.col("rating") - mu).alias("deviation"),
-        )
-    )
-    catalog = materialize(catalog)
-    effects: dict[str, DataFrame] = {}
-    cells, losses = _movie_year_sums(rows, catalog, users=None), []
-
-    def explained(*left_out: str) -> DataFrame:
-        others = {name: table for name, table in effects.items() if name not in left_out}
-        return BiasModel(0.0, lam, n_rows, others).predict(cells)
-
-    def refit(name: str, source: DataFrame, n: Column, residual: Column) -> None:
-        effect = shrunk_mean(F.sum(residual), n, lam).alias("effect")
-        effects[name] = materialize(source.groupBy(EFFECT_KEYS[name]).agg(n.alias("n"), effect))
-
-    cell_residual = F.col("total") - F.col("n") * F.col("prediction")
-    for pass_no in range(1, n_passes + 1):
-        refit("movie", explained("user", "movie"), F.sum("n"), cell_residual)
-        by_cell = materialize(explained("user").select("movie_id", "review_year", "prediction"))
-        predicted = rows.lookup(Dimension(by_cell, ["movie_id", "review_year"], nulls_match=True))
-        refit("user", predicted, F.count("*"), F.col("deviation") - F.col("prediction"))
-        cells = _movie_year_sums(rows, catalog, effects["user"])
-        for name in CONTEXT_EFFECTS:
-            refit(name, explained("user", name), F.sum("n"), cell_residual)
-        losses.append(_loss_terms(explained("user"), effects).withColumn("pass_no", F.lit(pass_no)))
-
-    squared_error = F.greatest(F.sum("error"), F.lit(0.0))
-    trace = (
-        stack(losses)
-        .groupBy("pass_no")
-        .agg(
-            F.sqrt(squared_error / n_rows).alias("train_rmse"),
-            (squared_error + lam * F.sum("penalty")).alias("objective"),
-        )
-    )
-    return BiasModel(mu, lam, n_rows, effects), trace
-
-
-def _movie_year_sums(rows: FactTable, catalog: DataFrame, users: DataFrame | None) -> DataFrame:
-    """Per movie and year: the count, sum and sum of squares of what the user effects leave."""
-    source, left = rows.rows, F.col("deviation")
-    if users is not None:
-        source, left = rows.lookup(effect_dimension("user", users)), left - F.col("effect")
-    return materialize(
-        source.groupBy("movie_id", "review_year")
-        .agg(F.count("*").alias("n"), F.sum(left).alias("total"), F.sum(left * left).alias("squares"))
-        .join(catalog, "movie_id", "left")
-        .withColumn("review_delay", review_delay(F.col("review_year"), F.col("release_year")))
-    )
-
-
-def _loss_terms(cells: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
-    errors = cells.selectExpr(
-        "squares + prediction * (n * prediction - 2 * total) AS error", "0D AS penalty"
-    )
-    penalties = [
-        table.selectExpr("0D AS error", "effect * effect AS penalty") for table in effects.values()
-    ]
-    return stack([errors, *penalties])

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.models.iterative import NotSettledError
+from reelwise.models.joint import NotSettledError
 from reelwise.operators.lookups import Dimension, FactTable
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import literal_table

@@ -7,13 +7,13 @@ which each frequent key is salted over as many tasks as its share of the rows ca
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.sizing import can_broadcast
 from reelwise.sources.tables import literal_table
 
 # The share of rows that is looked at to find frequent keys. The join itself uses every row.
@@ -23,12 +23,16 @@ PIECE_SIZE = 0.25
 
 
 class Dimension(NamedTuple):
-    """A table with at most one row per key, and how rows are joined to it."""
+    """A table with at most one row per key, and how rows are joined to it.
+
+    If a column already ``counts`` each key's rows, naming it spares the search for frequent keys.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     nulls_match: bool = False
+    counts: str | None = None
 
 
 class FactTable:
@@ -44,17 +48,20 @@ class FactTable:
         for dimension in dimensions:
             if can_broadcast(dimension.table):
                 joined = _join(joined, dimension._replace(table=F.broadcast(dimension.table)))
-            elif (hot_keys := self._find_hot_keys(joined, tuple(dimension.keys))) is None:
+            elif (hot_keys := self._find_hot_keys(joined, dimension)) is None:
                 joined = _join(joined, dimension)
             else:
                 joined = _salted_join(joined, dimension, hot_keys)
         return joined
 
-    def _find_hot_keys(self, joined: DataFrame, keys: tuple[str, ...]) -> DataFrame | None:
+    def _find_hot_keys(self, joined: DataFrame, dimension: Dimension) -> DataFrame | None:
+        keys = tuple(dimension.keys)
+        if dimension.counts:
+            return hot_keys_of(dimension.table.select(*keys, F.col(dimension.counts).alias("count")))
         if not set(keys) <= set(self.rows.columns):
-            return find_hot_keys(joined, keys)
+            return probe_hot_keys(joined, keys)
         if keys not in self._hot_keys:
-            self._hot_keys[keys] = find_hot_keys(self.rows, keys)
+            self._hot_keys[keys] = probe_hot_keys(self.rows, keys)
         return self._hot_keys[keys]
 
 
@@ -68,34 +75,24 @@ def lookup(
     return FactTable(rows).lookup(Dimension(table, keys, how, nulls_match))
 
 
-def planned_bytes(table: DataFrame) -> int:
-    """The planner's figure for a table's size, which for stored tables is that of their files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def can_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's size limit for broadcasts."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return planned_bytes(table) <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+def hot_keys_of(counts: DataFrame) -> DataFrame | None:
+    """The keys whose ``count`` would fill over half a shuffle partition, with their ``_pieces``.
 
+    Whatever the data, there are thus fewer than two per partition. None if there is no such key.
+    """
+    spark = counts.sparkSession
+    n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) / PIECE_SIZE
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.withColumn("_pieces", F.ceil(share * n_pieces).cast("int")).drop("count")
+    found = hot.where(F.col("_pieces") > 0.5 / PIECE_SIZE).collect()
+    return literal_table(spark, found, hot.schema) if found else None
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that would fill over half a shuffle partition, with their number of ``_pieces``.
 
-    There are thus fewer than two per partition, whatever the data. None if there is no such key,
-    and for a stream, whose batches are bounded by their trigger instead.
-    """
+def probe_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Estimate the ``hot_keys_of`` rows. A stream has none: its trigger bounds each batch."""
     if rows.isStreaming:
         return None
-    spark = rows.sparkSession
-    n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) / PIECE_SIZE
-    probe = rows.select(*keys).sample(PROBE_FRACTION, seed=0)
-    counts = probe.groupBy(*keys).agg(F.count("*").alias("_n"))
-    share = F.col("_n") / counts.agg(F.sum("_n")).scalar()
-    hot = counts.select(*keys, F.ceil(share * n_pieces).cast("int").alias("_pieces"))
-    found = hot.where(F.col("_pieces") > 2).collect()
-    return literal_table(spark, found, hot.schema) if found else None
+    return hot_keys_of(rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count())
 
 
 def _join(rows: DataFrame, dimension: Dimension) -> DataFrame:

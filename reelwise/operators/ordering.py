@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.lookups import planned_bytes
+from reelwise.operators.sizing import planned_bytes
 from reelwise.sources.folders import materialize
 
 # A stored table up to this size is a single range.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.ordering import FrequencyTable, stack
+from reelwise.operators.sizing import spread_over_cores
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import RATING_COLUMNS
 
@@ -74,7 +75,7 @@ def prepare_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
         .alias(draw.prefix_column)
         for draw in draws
     ]
-    return materialize(ratings.select(*RATING_COLUMNS, *prefixes))
+    return materialize(spread_over_cores(ratings).select(*RATING_COLUMNS, *prefixes))
 
 
 def mark_drawn(prepared: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> DataFrame:
@@ -95,17 +96,17 @@ def mark_drawn(prepared: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> Da
     last_place = F.struct(
         last_drawn("digest").alias("digest"), last_drawn("rating").alias("rating")
     )
-    marked = rows.withColumn(
-        "drawn", F.when(prefix == last_prefix, place <= last_place).otherwise(prefix < last_prefix)
-    )
+    is_drawn = F.when(prefix == last_prefix, place <= last_place).otherwise(prefix < last_prefix)
 
+    # Only the front of the order needs the full comparison. Storing it keeps later scans simple.
+    in_front = prefix <= max(cut.row[draw.prefix_column] for cut in cuts)
+    front = rows.where(in_front).withColumn("drawn", is_drawn)
     # No comparison parts identical rows, so copies that a cut runs through are laid out anew.
-    parted = [cut for cut in cuts if cut.n_drawn < cut.n_copies]
-    if not parted:
-        return marked
-    in_parted_stratum = F.col("stratum").isin([cut.row["stratum"] for cut in parted])
-    others = marked.where(~((prefix == last_prefix) & in_parted_stratum & (place == last_place)))
-    return stack([others, *(_copies(rows, cut) for cut in parted)])
+    if parted := [cut for cut in cuts if cut.n_drawn < cut.n_copies]:
+        is_parted = F.col("stratum").isin([cut.row["stratum"] for cut in parted])
+        others = front.where(~((prefix == last_prefix) & is_parted & (place == last_place)))
+        front = stack([others, *(_copies(rows, cut) for cut in parted)])
+    return materialize(front).unionByName(rows.where(~in_front).withColumn("drawn", F.lit(False)))
 
 
 @dataclass(frozen=True)

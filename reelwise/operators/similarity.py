@@ -29,7 +29,9 @@ ship_with_tasks(__name__)
 # The entries that an average tile should hold. A tile with over twice as many is sliced.
 TILE_ENTRIES = 2_000_000
 # The products that a task holds in memory at a time.
-CHUNK_PRODUCTS = 2_000_000
+CHUNK_PRODUCTS = 250_000
+# Products are summed in a dense array if it has at most this many cells for each of them.
+DENSE_CELLS = 16
 # Below this, a vector is rounding noise and has no direction.
 MIN_NORM = 1e-12
 
@@ -64,8 +66,8 @@ def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> D
         tile = pa.Table.from_batches(list(batches))
         left, right = _Side.of(tile, low_block), _Side.of(tile, high_block)
         if user_slice is None:
-            for links in _links(left, right, low_block == high_block, min_common):
-                yield _best_links(links, k)
+            chunks = _links(left, right, low_block == high_block, min_common)
+            yield _best_links(pa.concat_batches([_best_links(links, k) for links in chunks]), k)
         else:
             yield from _links(left, right, low_block == high_block, min_common=1)
 
@@ -173,15 +175,15 @@ def _links(
         if same_block:
             ascending = left.movie[i] < right.movie[j]
             i, j = i[ascending], j[ascending]
-        cells, cell_of, n_common = np.unique(
-            left.movie[i] * width + right.movie[j], return_inverse=True, return_counts=True
+        cells, n_common, dot = _sum_per_cell(
+            left.movie[i] * width + right.movie[j], left.weight[i] * right.weight[j]
         )
         a, b = np.divmod(cells, width)
-        n_common += (left_has[:, a] & right_has[:, b]).sum(axis=0)
+        for in_left, in_right in zip(left_has, right_has):
+            n_common += in_left[a] & in_right[b]
         kept = n_common >= min_common
         a, b = a[kept], b[kept]
-        dot = np.bincount(cell_of, left.weight[i] * right.weight[j])[kept]
-        dot = dot + (left_weight[:, a] * right_weight[:, b]).sum(axis=0)
+        dot = dot[kept] + (left_weight[:, a] * right_weight[:, b]).sum(axis=0)
         yield pa.record_batch(
             {
                 "movie_id": np.r_[left.movie_ids[a], right.movie_ids[b]],
@@ -192,6 +194,17 @@ def _links(
         )
 
 
+def _sum_per_cell(cell: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct cells, with the count and the sum of their values."""
+    if len(cell) and np.ptp(cell) < DENSE_CELLS * len(cell):
+        first = cell.min()
+        counts = np.bincount(cell - first)
+        used = np.flatnonzero(counts > 0)
+        return used + first, counts[used], np.bincount(cell - first, value)[used]
+    cells, index, counts = np.unique(cell, return_inverse=True, return_counts=True)
+    return cells, counts, np.bincount(index, value)
+
+
 def _best_links(links: pa.RecordBatch, k: int) -> pa.RecordBatch:
     movie, neighbour, _, similarity = (column.to_numpy() for column in links.columns)
     order = np.lexsort((neighbour, -similarity.round(RANKING_DECIMALS), movie))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.catalog import genre_list
+from reelwise.models.backfitting import backfit
 from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA, Candidate, fit_model
 from reelwise.models.genres import GenreResiduals
-from reelwise.models.iterative import backfit, fit_jointly
+from reelwise.models.joint import fit_jointly
 from reelwise.models.ridge import ridge_weights
 from reelwise.operators.features import movie_features
 from reelwise.operators.splits import label_parts

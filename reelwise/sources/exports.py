@@ -101,5 +101,7 @@ def write_tab_separated(lines: DataFrame, path: str) -> DataFrame:
     converted = lines.select(to_tab_separated(F.col("line")).alias("line"), "file_name")
     converted.write.mode("overwrite").partitionBy("file_name").text(path)
     stored = lines.sparkSession.read.schema("line string, file_name string").text(path)
+    if not stored.inputFiles():
+        stored = converted.limit(0)
     # Spark reads the folder of an empty name back as null.
     return stored.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line")
