@@ -1,26 +1,26 @@
-"""Fitting movie and user effects against each other until they settle."""
+"""Fitting movie and user effects against each other until they settle.
+
+Given the movie effects, the best user effects follow directly, so only the movies are searched
+for, by conjugate gradients. Simply refitting both sides in turn costs the same per iteration, but
+needs hundreds of them when one user has rated one movie very often.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.statistics import shrunk_mean
-from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
+from reelwise.models import conjugate_gradients
+from reelwise.models.bias import BiasModel, effect_dimension
+from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
 from reelwise.models.fitting import DEFAULT_LAMBDA
 from reelwise.operators.lookups import FactTable
-from reelwise.operators.ordering import stack
 from reelwise.sources.folders import TableFolder, materialize
 
 ITERATION_NOTE = "_iteration"
 TOLERANCE = 5e-5
-MAX_ITERATIONS = 1000
-
-
-class NotSettledError(RuntimeError):
-    """The effects were still moving after the last allowed iteration."""
 
 
 def fit_jointly(
@@ -32,70 +32,75 @@ def fit_jointly(
 ) -> BiasModel:
     """The movie and user effects that minimise the squared error plus ``lam`` times their squares.
 
-    The two sides are refitted in turn until no effect would move by more than ``tolerance``. Each
-    iteration is stored in ``folder``, and a later call on the same ratings goes on from the last.
+    It stops when refitting any effect would move it by at most ``tolerance``. Each iteration is
+    stored in ``folder``, and a later call on the same ratings goes on from the last.
     """
-    n_rows, mu, checksum = ratings.agg(
-        F.count("*"), F.avg("rating"), F.bit_xor(F.xxhash64("user_id", "movie_id", "rating"))
-    ).first()
-    fit = _JointFit(FactTable(ratings), F.lit(mu).cast("double"), lam)
+    checksum = F.sum(F.hash("user_id", "movie_id", "rating").cast("decimal(18)")).cast("string")
+    n_rows, mu, checksum = ratings.agg(F.count("*"), F.avg("rating"), checksum).first()
     problem = {"n_rows": n_rows, "checksum": checksum, "lam": lam}
+    rows = ratings.select("user_id", "movie_id", (F.col("rating") - mu).alias("deviation"))
+    system = _System(FactTable(rows), lam)
 
-    done, effects = _last_iteration(folder, problem)
-    while True:
-        movies = materialize(fit.refit("movie", effects.get("user")))
-        if effects and _largest_move(effects["movie"], movies) <= tolerance:
-            return BiasModel(mu, lam, n_rows, effects)
+    done, largest_move = _last_iteration(folder, problem)
+    tables = {side: _iteration(folder, done).read(side) for side in ("movies", "users") if done}
+    while not done or largest_move > tolerance:
         if done >= max_iterations:
             raise NotSettledError(f"The effects haven't settled after {done} iterations")
+        tables, largest_move = system.iterate(tables["movies"] if done else system.start())
         done += 1
-        iteration = folder / f"iteration-{done:06d}"
-        effects = iteration.write_all(fit.balance(movies, materialize(fit.refit("user", movies))))
-        iteration.write_note(ITERATION_NOTE, problem)
+        stored = _iteration(folder, done)
+        stored.write_note(ITERATION_NOTE, {})
+        tables = stored.write_all(tables)
+        stored.write_note(ITERATION_NOTE, {"problem": problem, "largest_move": largest_move})
+
+    movies = tables["movies"].selectExpr("movie_id", "n", "solution AS effect")
+    return BiasModel(mu, lam, n_rows, {"movie": movies, "user": tables["users"]})
 
 
 @dataclass(frozen=True)
-class _JointFit:
+class _System:
+    """The equations of the movie effects, with every user effect at its best for them."""
+
     ratings: FactTable
-    mu: Column
     lam: float
 
-    def refit(self, name: str, other_side: DataFrame | None) -> DataFrame:
-        rows, residual = self.ratings.rows, F.col("rating") - self.mu
-        if other_side is not None:
-            other = "user" if name == "movie" else "movie"
-            rows = self.ratings.lookup(effect_dimension(other, other_side.drop("n")))
-            residual -= F.col("effect")
-        effect = shrunk_mean(F.sum(residual), F.count("*"), self.lam)
-        return rows.groupBy(EFFECT_KEYS[name]).agg(F.count("*").alias("n"), effect.alias("effect"))
-
-    def balance(self, movies: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-        """Shift all movies, and refit the users to match, so that both sides have the same sum.
-
-        The solution has that property. Raising every movie and lowering every user barely changes
-        the error, so alternating alone would take dozens of iterations to get there.
-        """
-        response = F.col("n") / (F.col("n") + self.lam)
-        sides = [
-            movies.select((-F.col("effect")).alias("gap"), F.lit(1.0).alias("response")),
-            users.select(F.col("effect").alias("gap"), response.alias("response")),
-        ]
-        shift = stack(sides).agg(F.sum("gap") / F.sum("response")).first()[0] or 0.0
-        return {
-            "movie": movies.withColumn("effect", F.col("effect") + shift),
-            "user": users.withColumn("effect", F.col("effect") - shift * response),
-        }
-
-
-def _last_iteration(folder: TableFolder, problem: dict) -> tuple[int, dict[str, DataFrame]]:
+    def start(self) -> DataFrame:
+        users = self._per_user(self.ratings.rows, effect="deviation")
+        movies = self._per_movie(users, n="count(*)", residual="sum(deviation - effect)")
+        return materialize(conjugate_gradients.start(movies, self.lam))
+
+    def iterate(self, movies: DataFrame) -> tuple[dict[str, DataFrame], float]:
+        # A user's response is how far their effect falls if the movies move along the direction.
+        rows = self.ratings.lookup(effect_dimension("movie", movies))
+        users = self._per_user(rows, effect="deviation - solution", response="direction")
+        responses = self._per_movie(users, responses="sum(response)")
+        product = f"(n + {self.lam}D) * direction - responses AS product"
+        movies = movies.join(responses, "movie_id").selectExpr(*movies.columns, product)
+        step = conjugate_gradients.advance(materialize(movies), self.lam)
+        effect = F.col("effect") - step.length * F.col("response")
+        users = users.select("user_id", "n", effect.alias("effect"))
+        return {"movies": step.state, "users": users}, step.largest_move
+
+    def _per_user(self, rows: DataFrame, **values: str) -> DataFrame:
+        means = (f"sum({value}) / (count(*) + {self.lam}D) AS {name}" for name, value in values.items())
+        return materialize(rows.groupBy("user_id").agg(F.count("*").alias("n"), *map(F.expr, means)))
+
+    def _per_movie(self, users: DataFrame, **aggregates: str) -> DataFrame:
+        return (
+            self.ratings.lookup(effect_dimension("user", users))
+            .groupBy("movie_id")
+            .agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
+        )
+
+
+def _iteration(folder: TableFolder, number: int) -> TableFolder:
+    return folder / f"iteration-{number:06d}"
+
+
+def _last_iteration(folder: TableFolder, problem: dict) -> tuple[int, float | None]:
+    """The number and the largest move of the last iteration that was stored for this problem."""
     for name in reversed(folder.children_with(f"{ITERATION_NOTE}.json")):
-        iteration = folder / name
-        if iteration.read_note(ITERATION_NOTE) == problem:
-            effects = {side: iteration.read(side) for side in ("movie", "user")}
-            return int(name.removeprefix("iteration-")), effects
-    return 0, {}
-
-
-def _largest_move(before: DataFrame, after: DataFrame) -> float:
-    both = before.join(after.select("movie_id", F.col("effect").alias("after")), "movie_id")
-    return both.agg(F.max(F.abs(F.col("after") - F.col("effect")))).first()[0] or 0.0
+        note = (folder / name).read_note(ITERATION_NOTE) or {}
+        if note.get("problem") == problem:
+            return int(name.removeprefix("iteration-")), note["largest_move"]
+    return 0, None

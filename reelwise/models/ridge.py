@@ -10,15 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.models.joint import NotSettledError
+from reelwise.models import conjugate_gradients
+from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
 from reelwise.operators.lookups import Dimension, FactTable
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import literal_table
 
 # Up to this many features the normal equations are solved directly.
 MAX_DIRECT_FEATURES = 512
-RELATIVE_TOLERANCE = 1e-12
-MAX_ITERATIONS = 1000
+TOLERANCE = 1e-13
 
 
 def ridge_weights(groups: DataFrame, lam: float) -> DataFrame:
@@ -33,7 +33,7 @@ def ridge_weights(groups: DataFrame, lam: float) -> DataFrame:
     features = _sum_per_feature(groups, "n", "total")
     listed = features.limit(MAX_DIRECT_FEATURES + 1).collect()
     if len(listed) > MAX_DIRECT_FEATURES:
-        return _conjugate_gradients(groups, features, lam)
+        return _solve_iteratively(groups, features, lam)
     gram = _gram_matrix(groups, [row.feature for row in listed])
     weights = np.linalg.solve(gram + lam * np.eye(len(listed)), [row.total for row in listed])
     rows = [(row.feature, row.n, weight) for row, weight in zip(listed, weights)]
@@ -71,30 +71,20 @@ def _gram_matrix(groups: DataFrame, names: list[str]) -> np.ndarray:
     return gram
 
 
-def _conjugate_gradients(groups: DataFrame, features: DataFrame, lam: float) -> DataFrame:
-    """Solve the normal equations without forming them; every vector is a column of a table."""
+def _solve_iteratively(groups: DataFrame, features: DataFrame, lam: float) -> DataFrame:
+    """Solve the normal equations without forming them."""
     links = FactTable(groups.select("features", "n", F.explode("features").alias("feature")))
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("n") + lam)
-    state = features.select("feature", "n", F.col("total").alias("residual"))
-    state = materialize(state.withColumns({"weight": F.lit(0.0), "direction": scaled}))
-    size = initial_size = state.agg(F.sum(residual * scaled)).first()[0]
-
+    state = conjugate_gradients.start(features.withColumnRenamed("total", "residual"), lam)
     for _ in range(MAX_ITERATIONS):
-        if size <= initial_size * RELATIVE_TOLERANCE**2:
-            return state.select("feature", "n", "weight")
         responses = (
             links.lookup(Dimension(state.select("feature", "direction"), ["feature"]))
             .groupBy("features")
-            .agg(F.sum(F.col("n") * direction).alias("response"))
+            .agg(F.expr("sum(n * direction) AS response"))
         )
-        state = materialize(state.join(_sum_per_feature(responses, "response"), "feature"))
-        change = F.col("response") + lam * direction
-        step = size / state.agg(F.sum(direction * change)).first()[0]
-        state = state.withColumns(
-            {"weight": F.col("weight") + step * direction, "residual": residual - step * change}
+        state = state.join(_sum_per_feature(responses, "response"), "feature").selectExpr(
+            *state.columns, f"response + {lam}D * direction AS product"
         )
-        size, earlier_size = state.agg(F.sum(residual * scaled)).first()[0], size
-        state = state.withColumn("direction", scaled + size / earlier_size * direction)
-        state = state.drop("response")
+        state, _, largest_move = conjugate_gradients.advance(materialize(state), lam)
+        if largest_move <= TOLERANCE:
+            return state.selectExpr("feature", "n", "solution AS weight")
     raise NotSettledError(f"The weights haven't settled after {MAX_ITERATIONS} iterations")

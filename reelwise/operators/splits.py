@@ -27,10 +27,14 @@ class SplitError(RuntimeError):
 
 @dataclass(frozen=True)
 class HoldoutSplit:
-    """Both parts have ``stratum`` and ``drawn``; a drawn row in ``dev`` was sent back."""
+    """All rows have ``stratum`` and ``drawn``.
+
+    ``sent_back`` repeats the drawn rows of ``dev``, with ``lone_user`` and ``lone_movie`` saying why.
+    """
 
     dev: DataFrame
     holdout: DataFrame
+    sent_back: DataFrame
     strata: Sequence[Stratum]
 
 
@@ -102,19 +106,19 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     strata = rating_strata(prepared)
     rows = mark_drawn(prepared, draw, strata)
     # Ids whose rows were all drawn are far fewer than the known ones, and only drawn rows join.
-    lost_users, lost_movies = materialize_all(
-        *(
-            rows.groupBy(key).agg(F.bool_and("drawn").alias(f"lost_{key}")).where(f"lost_{key}")
-            for key in ID_COLUMNS
-        )
+    flags = {"user_id": "lone_user", "movie_id": "lone_movie"}
+    lone_users, lone_movies = materialize_all(
+        *(rows.groupBy(key).agg(F.bool_and("drawn").alias(f)).where(f) for key, f in flags.items())
     )
-    drawn = FactTable(rows.where("drawn")).lookup(
-        Dimension(lost_users, ["user_id"]), Dimension(lost_movies, ["movie_id"])
+    drawn = materialize(
+        FactTable(rows.where("drawn"))
+        .lookup(Dimension(lone_users, ["user_id"]), Dimension(lone_movies, ["movie_id"]))
+        .fillna(False, list(flags.values()))
     )
-    goes_back = F.coalesce("lost_user_id", "lost_movie_id", F.lit(False)).alias("goes_back")
-    drawn = materialize(drawn.select(*rows.columns, goes_back))
+    goes_back = F.col("lone_user") | F.col("lone_movie")
     return HoldoutSplit(
-        dev=rows.where(~F.col("drawn")).unionByName(drawn.where("goes_back").drop("goes_back")),
-        holdout=drawn.where(~F.col("goes_back")).drop("goes_back"),
+        dev=rows.where(~F.col("drawn")).unionByName(drawn.where(goes_back).select(*rows.columns)),
+        holdout=drawn.where(~goes_back).select(*rows.columns),
+        sent_back=drawn.where(goes_back),
         strata=strata,
     )

@@ -13,7 +13,7 @@ from reelwise.operators.lookups import lookup
 from reelwise.operators.ordering import stack
 from reelwise.operators.summaries import movie_year_totals, shared_titles
 from reelwise.sources.folders import materialize
-from reelwise.sources.tables import read_history, read_movies, read_table
+from reelwise.sources.tables import read_history, read_movies, read_table, with_finite_rating
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,9 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         *(sum_or_zero(F.when(fault, F.col("count"))).alias(name) for name, fault in faults.items()),
     )
     repeats = (
-        ratings.groupBy(*ratings.columns)
-        .count()
+        distinct_ratings(spark, data_dir)
         .groupBy("user_id", "movie_id")
-        .agg(F.sum("count").alias("count"), F.count("*").alias("n_distinct"))
+        .agg(F.sum("n_copies").alias("count"), F.count("*").alias("n_distinct"))
         .agg(
             n_rows.alias("n_rows"),
             (n_rows - sum_or_zero("n_distinct")).alias("exact_repeat"),
@@ -86,16 +85,20 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(checks).select("check_name", "n_failed", "n_rows")
 
 
+def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the history without its exact repeats, each row with its number of copies."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return ratings.groupBy(*ratings.columns).agg(F.count("*").alias("n_copies"))
+
+
 def repeated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users who gave one movie several finite ratings, with the first and the last."""
     version = F.struct("ts", "rating")
     return (
-        read_history(spark, data_dir)
-        .groupBy("user_id", "movie_id", "rating", "ts")
-        .count()
+        with_finite_rating(distinct_ratings(spark, data_dir))
         .groupBy("user_id", "movie_id")
         .agg(
-            F.sum("count").alias("n_rows"),
+            F.sum("n_copies").alias("n_rows"),
             F.count("*").alias("n_distinct"),
             F.min(version).rating.alias("first_rating"),
             F.max(version).rating.alias("last_rating"),

@@ -77,6 +77,14 @@ MODEL_LEADERBOARD = statement(
 
 HOLDOUT_EVALUATION = statement(HISTORY, tuning_tables(), "SELECT * FROM final_score")
 
+HOLDOUT_PREDICTIONS = statement(
+    HISTORY,
+    tuning_tables(),
+    """SELECT user_id, movie_id, rating, ts, genres, release_year, review_date, review_delay,
+        prediction
+    FROM final_rows""",
+)
+
 FINAL_FIT_VARIANTS = statement(
     HISTORY,
     split_tables(),

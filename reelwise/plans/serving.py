@@ -55,6 +55,16 @@ def cold_start_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each request's prediction by its five effects; null where a key is unseen."""
+    model = fit_on_history(spark, data_dir)
+    return model.attach(_requests_with_features(spark, data_dir)).select(
+        "request_id",
+        *(f"{name}_effect" for name in model.effects),
+        model.prediction().alias("prediction"),
+    )
+
+
 def top_movies_per_genre(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """List each genre's best movies by shrunk mean, so that a few fans can't carry a movie."""
     movies = _scored_movies(read_history(spark, data_dir)).join(

@@ -25,6 +25,13 @@ COLD_START_SCORING = statement(
     ),
 )
 
+PREDICTION_BREAKDOWN = statement(
+    SCORED_REQUESTS,
+    "SELECT request_id, {}, prediction FROM scored".format(
+        ", ".join(f"b_{name} AS {name}_effect" for name in EFFECT_KEYS)
+    ),
+)
+
 TOP_MOVIES_PER_GENRE = statement(
     RATED,
     """entrants AS (

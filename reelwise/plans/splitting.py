@@ -40,6 +40,12 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return label_parts(stored).select(*RATING_COLUMNS, "split", "sent_back")
 
 
+def sent_back_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the drawn rows that couldn't be held out, and whether user or movie had no other row."""
+    split = split_holdout(read_history(spark, data_dir))
+    return split.sent_back.select(*RATING_COLUMNS, "lone_user", "lone_movie")
+
+
 def tuning_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hold-out, and the development set divided 80:20 into training and test rows."""
     split = split_for_tuning(read_history(spark, data_dir))

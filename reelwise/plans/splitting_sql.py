@@ -30,6 +30,14 @@ HOLDOUT_SPLIT = statement(
     FROM first_split""",
 )
 
+SENT_BACK_RATINGS = statement(
+    _SPLITS,
+    """SELECT user_id, movie_id, rating, ts,
+        user_id NOT IN (SELECT user_id FROM first_draw WHERE NOT drawn) AS lone_user,
+        movie_id NOT IN (SELECT movie_id FROM first_draw WHERE NOT drawn) AS lone_movie
+    FROM first_split WHERE drawn AND split = 'dev'""",
+)
+
 TUNING_SPLIT = statement(
     _SPLITS,
     """SELECT *, 'train' AS split FROM train

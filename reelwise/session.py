@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An analysis compiles several hundred stages; Spark's default would keep only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows planning down a lot.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,7 @@ from reelwise.sources.segments import AppendTable
 from reelwise.sources.tables import SCHEMAS, with_finite_rating
 
 FILES_PER_BATCH = 1000
+POLL_SECONDS = 1
 
 # State grows with the number of events, so it is kept on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -44,17 +45,22 @@ class StreamJob:
         with _state_on_disk(self.spark):
             return [(each.trigger(**trigger) if trigger else each).start() for each in self.writers]
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived, batch by batch, then stop and return the result."""
-        queries = self.start(availableNow=True)
+    def run(self, **trigger: str | bool) -> DataFrame:
+        """Run until all queries have ended and return the result. One failure stops them all."""
+        queries = self.start(**trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
         finally:
             for query in queries:
                 query.stop()
         return self.read()
 
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, batch by batch, then stop and return the result."""
+        return self.run(availableNow=True)
+
 
 def read_stream(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH

@@ -5,18 +5,41 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelwise.plans.shared_sql import RATED, SCORED_EVENTS, statement
+from reelwise.sources.folders import TableFolder
 from reelwise.sources.tables import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@dataclass(frozen=True)
+class StoppingFolder(TableFolder):
+    """Stops the job at the table whose path ends in ``stop_at``, leaving it half written."""
+
+    stop_at: str
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        if not self.path_of(name).endswith(self.stop_at):
+            return super().write(name, table)
+        rows, path = table.toArrow(), Path(self.path_of(name))
+        path.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.slice(0, rows.num_rows // 2), path / "part-0.parquet")
+        raise Stopped(self.stop_at)
+
+
 def sample_data(scale: str) -> str:
     """The folder of the generated sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -45,6 +68,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def featured_history(data_dir: str) -> pd.DataFrame:
+    """The finite ratings with their features, computed without Spark."""
+    return run_sql(statement(RATED, "SELECT * FROM rated"), data_dir).to_pandas()
+
+
+def baseline_scores(data_dir: str) -> pd.DataFrame:
+    """The feed's new ratings with the movie-and-user model's terms, computed without Spark."""
+    select = "SELECT * EXCLUDE (received_at) FROM scored"
+    return run_sql(statement(SCORED_EVENTS, select), data_dir).to_pandas()
+
+
+def root_mean_square(errors: pd.Series) -> float:
+    return math.sqrt((errors**2).mean())
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """A table's rows in a canonical order that rounding noise doesn't disturb."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
