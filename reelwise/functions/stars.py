@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 MIN_STARS = 0.0
 MAX_STARS = 5.0
-MIDDLE_STARS = (MIN_STARS + MAX_STARS) / 2
 
 
 def is_finite(rating: Column) -> Column:
@@ -31,6 +30,11 @@ def clip_to_scale(prediction: Column) -> Column:
     )
 
 
+def usable_rating(prediction: Column) -> Column:
+    """A prediction on the scale, or the scale's middle where there isn't even a mean to go by."""
+    return F.coalesce(clip_to_scale(prediction), F.lit((MIN_STARS + MAX_STARS) / 2))
+
+
 def nearest_step(value: Column, width: float = 0.5) -> Column:
     """The ``k`` for which ``k * width`` is nearest to the value; ties go down."""
     return F.ceil(value / width - 0.5)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.catalog import genre_list
-from reelwise.functions.stars import MIDDLE_STARS, clip_to_scale
+from reelwise.functions.stars import usable_rating
 from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA, Candidate, fit_model
-from reelwise.models.genres import GenreResiduals, with_mean_genre_effect
+from reelwise.models.genres import GenreResiduals, mean_genre_term
 from reelwise.models.ridge import ridge_weights
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.sources.folders import materialize
@@ -35,13 +35,14 @@ class ContentModel:
             .agg(F.sum("weight").alias("movie_effect"))
         )
         users = self.baseline.effects["user"].select("user_id", F.col("effect").alias("user_effect"))
-        known = FactTable(rows).lookup(
-            Dimension(materialize(expected), ["movie_id"]), Dimension(users, ["user_id"])
-        )
-        prediction = self.baseline.prediction(unseen_as_zero=True) + F.col("taste")
-        return with_mean_genre_effect(materialize(known), self.tastes, "taste", "user_id").select(
-            *rows.columns, clip_to_scale(F.coalesce(prediction, F.lit(MIDDLE_STARS))).alias("prediction")
+        known = materialize(
+            FactTable(rows).lookup(
+                Dimension(materialize(expected), ["movie_id"]), Dimension(users, ["user_id"])
+            )
         )
+        known = FactTable(known).lookup(mean_genre_term(known, self.tastes, "taste", "user_id"))
+        prediction = self.baseline.prediction(unseen_as_zero=True) + F.zeroifnull("taste")
+        return known.select(*rows.columns, usable_rating(prediction).alias("prediction"))
 
 
 def fit_content_model(

@@ -3,64 +3,68 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.statistics import shrunk_mean
 from reelwise.models.bias import BiasModel
-from reelwise.models.fitting import DEFAULT_LAMBDA
 from reelwise.operators.features import enrich, per_genre
-from reelwise.operators.lookups import lookup
+from reelwise.operators.lookups import Dimension, lookup
 from reelwise.sources.folders import materialize
 
 
 @dataclass(frozen=True)
 class GenreResiduals:
-    """Shrunk mean residuals of ``baseline``, at three grains. Each has ``n`` and ``effect``."""
+    """Mean residuals of ``baseline``, shrunk like its effects. Each table has ``n`` and ``effect``."""
 
     ratings: DataFrame
     movies: DataFrame
     baseline: BiasModel
-    lam: float = DEFAULT_LAMBDA
 
     def by_combination(self) -> DataFrame:
         """Per whole ``genres`` string, null included."""
-        return self._shrink(self._per_movie(), "genres")
+        return self._shrink(self._combination_totals, "genres")
 
     def by_genre(self) -> DataFrame:
         """Per single ``genre``. A rating counts fully in each of its genres."""
-        return self._shrink(per_genre(self._per_movie()), "genre")
+        return self._shrink(per_genre(self._combination_totals), "genre")
 
     def by_user_and_genre(self) -> DataFrame:
         """Per ``user_id`` and single ``genre``: the user's own tastes."""
-        rows = enrich(self.baseline.residuals(self.ratings), self.movies.select("movie_id", "genres"))
-        rows = rows.select("user_id", "genres", F.lit(1).alias("n"), F.col("residual").alias("total"))
+        rows = enrich(self._residuals, self.movies.select("movie_id", "genres"))
+        rows = rows.selectExpr("user_id", "genres", "1 AS n", "residual AS total")
         return self._shrink(per_genre(rows), "user_id", "genre")
 
-    def _per_movie(self) -> DataFrame:
-        return (
-            self.baseline.residuals(self.ratings)
-            .groupBy("movie_id")
+    @cached_property
+    def _residuals(self) -> DataFrame:
+        return self.baseline.residuals(self.ratings.select("user_id", "movie_id", "rating"))
+
+    @cached_property
+    def _combination_totals(self) -> DataFrame:
+        return materialize(
+            self._residuals.groupBy("movie_id")
             .agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
-            .join(self.movies.select("movie_id", "genres"), "movie_id", "left")
+            .join(self.movies, "movie_id", "left")
+            .groupBy("genres")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         )
 
     def _shrink(self, totals: DataFrame, *keys: str) -> DataFrame:
-        effect = shrunk_mean(F.sum("total"), F.sum("n"), self.lam)
+        effect = shrunk_mean(F.sum("total"), F.sum("n"), self.baseline.lam)
         return totals.groupBy(*keys).agg(F.sum("n").alias("n"), effect.alias("effect"))
 
 
-def with_combination_effect(rows: DataFrame, effects: DataFrame, name: str) -> DataFrame:
-    """Add the effect of each row's whole ``genres`` string, 0 if there is none."""
-    effects = materialize(effects.select("genres", F.col("effect").alias(name)))
-    return lookup(rows, effects, "genres", nulls_match=True).fillna(0.0, name)
+def combination_term(effects: DataFrame, name: str) -> Dimension:
+    """A lookup that gives a row the effect of its whole ``genres`` string, as column ``name``."""
+    return Dimension(effects.selectExpr("genres", f"effect AS {name}"), ["genres"], nulls_match=True)
 
 
-def with_mean_genre_effect(rows: DataFrame, effects: DataFrame, name: str, *keys: str) -> DataFrame:
-    """Add the mean effect of each row's single genres; effects are per ``keys`` and ``genre``.
+def mean_genre_term(rows: DataFrame, effects: DataFrame, name: str, *keys: str) -> Dimension:
+    """A lookup that gives each of ``rows`` the mean effect of its single genres, as column ``name``.
 
-    A genre without an effect counts as 0, and so does a row without genres.
+    ``effects`` are per ``keys`` and ``genre``. A genre without an effect counts as 0.
     """
     wanted = per_genre(rows.select(*keys, "genres").distinct())
     means = (
@@ -68,4 +72,4 @@ def with_mean_genre_effect(rows: DataFrame, effects: DataFrame, name: str, *keys
         .groupBy(*keys, "genres")
         .agg(F.avg(F.coalesce("effect", F.lit(0.0))).alias(name))
     )
-    return lookup(rows, materialize(means), *keys, "genres").fillna(0.0, name)
+    return Dimension(materialize(means), [*keys, "genres"])

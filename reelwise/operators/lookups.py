@@ -1,8 +1,9 @@
 """Many-to-one joins that hold up when one key has a large share of the rows.
 
 Tables of users and movies grow with the data, so they are broadcast only after their size has been
-checked against ``spark.sql.autoBroadcastJoinThreshold``. Larger ones are joined by a shuffle in
-which each frequent key is salted over as many tasks as its share of the rows calls for.
+checked against ``spark.sql.autoBroadcastJoinThreshold``. A larger table is cut down to the wanted
+keys if the rows are few, as in a batch of requests. Otherwise both sides are shuffled, and each
+frequent key is salted over as many tasks as its share of the rows calls for.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from reelwise.operators.sizing import can_broadcast
+from reelwise.operators.sizing import can_broadcast, planned_bytes
 from reelwise.sources.tables import literal_table
 
 # The share of rows that is looked at to find frequent keys. The join itself uses every row.
 PROBE_FRACTION = 0.01
 # A salted key is cut into pieces of about this share of an average shuffle partition.
 PIECE_SIZE = 0.25
+# Cutting a table down pays off once it is this many times as large as the rows.
+DWARFING_RATIO = 10
 
 
 class Dimension(NamedTuple):
@@ -48,12 +52,27 @@ class FactTable:
         for dimension in dimensions:
             if can_broadcast(dimension.table):
                 joined = _join(joined, dimension._replace(table=F.broadcast(dimension.table)))
+            elif self._is_dwarfed_by(dimension):
+                joined = _join(joined, self._wanted_part_of(dimension))
             elif (hot_keys := self._find_hot_keys(joined, dimension)) is None:
                 joined = _join(joined, dimension)
             else:
                 joined = _salted_join(joined, dimension, hot_keys)
         return joined
 
+    def _is_dwarfed_by(self, dimension: Dimension) -> bool:
+        return (
+            not self.rows.isStreaming
+            and set(dimension.keys) <= set(self.rows.columns)
+            and can_broadcast(self.rows)
+            and planned_bytes(self.rows) * DWARFING_RATIO <= planned_bytes(dimension.table)
+        )
+
+    def _wanted_part_of(self, dimension: Dimension) -> Dimension:
+        keys = F.broadcast(self.rows.select(*dimension.keys).distinct())
+        wanted = _join(dimension.table, dimension._replace(table=keys, how="left_semi"))
+        return dimension._replace(table=wanted)
+
     def _find_hot_keys(self, joined: DataFrame, dimension: Dimension) -> DataFrame | None:
         keys = tuple(dimension.keys)
         if dimension.counts:
@@ -106,12 +125,13 @@ def _join(rows: DataFrame, dimension: Dimension) -> DataFrame:
 def _salted_join(rows: DataFrame, dimension: Dimension, hot_keys: DataFrame) -> DataFrame:
     """Join on key and salt, with one copy of a hot key's table row for each of its salts.
 
-    A row's salt comes from its input partition. That parts even exact copies of one row, and,
-    unlike a random number, it is the same when a lost task runs again.
+    A row's salt is a hash of its whole-number columns and of its input partition, which parts even
+    exact copies of one row. Unlike a random number, it is the same when a lost task runs again.
     """
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     hot = Dimension(F.broadcast(hot_keys), dimension.keys, nulls_match=True)
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = _join(rows, hot).withColumn("_salt", F.spark_partition_id() % pieces)
+    salted = _join(rows, hot).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces))
     copied = _join(dimension.table, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

@@ -84,8 +84,9 @@ def dimension_summaries(features: DataFrame, movies: DataFrame) -> dict[str, Dat
 
     Each starts with its key column, followed by ``n`` and ``mean_rating``.
     """
+    stars = (nearest_step(F.col("rating")) / 2).cast("decimal(20, 1)")
     return {
-        "rating": rating_means(features, (nearest_step(F.col("rating")) / 2).alias("stars")),
+        "rating": rating_means(features, stars.alias("stars")),
         "movie": rating_means(features, "movie_id"),
         "user": rating_means(features, "user_id"),
         "genre": genre_summary(features, movies),

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from reelwise.functions.statistics import rmse
 from reelwise.models.bias import EFFECT_KEYS
 from reelwise.models.fitting import SWITCHED_OFF, Candidate, fit_model, fit_models, label_of
-from reelwise.models.genres import GenreResiduals, with_combination_effect, with_mean_genre_effect
+from reelwise.models.genres import GenreResiduals, combination_term, mean_genre_term
 from reelwise.models.validation import bootstrap_rmse
 from reelwise.operators.features import enrich, movie_features, with_features
+from reelwise.operators.lookups import FactTable
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import read_history, read_movies, read_new_ratings
 
@@ -32,12 +33,15 @@ def genre_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = fit_model(history)
     genres = GenreResiduals(history, movies, baseline)
     events = materialize(enrich(baseline.residuals(read_new_ratings(spark, data_dir)), movies))
-    events = with_mean_genre_effect(events, genres.by_user_and_genre(), "user_single", "user_id")
-    events = with_mean_genre_effect(events, genres.by_genre(), "single")
-    events = with_combination_effect(events, genres.by_combination(), "combination")
     terms = ["none", "combination", "single", "user_single"]
     return (
-        events.withColumn("none", F.lit(0.0))
+        FactTable(events.withColumn("none", F.lit(0.0)))
+        .lookup(
+            combination_term(genres.by_combination(), "combination"),
+            mean_genre_term(events, genres.by_genre(), "single"),
+            mean_genre_term(events, genres.by_user_and_genre(), "user_single", "user_id"),
+        )
+        .fillna(0.0, terms)
         .agg(
             F.count("*").alias("n_scored"),
             *(rmse(F.col("residual"), F.col(term)).alias(term) for term in terms),

@@ -135,19 +135,23 @@ def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that are rated but ``unlisted``, and those listed but ``unrated``."""
-    audience = (
-        read_table(spark, data_dir, "ratings")
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("n_ratings"), F.count_distinct("user_id").alias("n_users"))
-    )
+    ratings = read_table(spark, data_dir, "ratings").select("movie_id", "user_id")
     listed = read_movies(spark, data_dir).withColumn("listed", F.lit(True))
-    status = F.when(F.col("listed").isNull(), "unlisted").when(F.isnull("n_ratings"), "unrated")
-    return (
-        audience.join(listed, "movie_id", "full")
-        .select("movie_id", status.alias("status"), "title", "n_ratings", "n_users")
+    status = F.when(F.isnull("listed"), "unlisted").when(F.isnull("n_ratings"), "unrated")
+    unmatched = materialize(
+        ratings.groupBy("movie_id")
+        .agg(F.count("*").alias("n_ratings"))
+        .join(listed, "movie_id", "full")
+        .select("movie_id", status.alias("status"), "title", "n_ratings")
         .dropna(subset="status")
-        .fillna(0, ["n_ratings", "n_users"])
     )
+    # Distinct users are costly to count, so only the ratings of unlisted movies take part.
+    audience = (
+        lookup(ratings, unmatched.select("movie_id"), "movie_id", how="left_semi")
+        .groupBy("movie_id")
+        .agg(F.count_distinct("user_id").alias("n_users"))
+    )
+    return unmatched.join(audience, "movie_id", "left").fillna(0, ["n_ratings", "n_users"])
 
 
 def prerelease_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

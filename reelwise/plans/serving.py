@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.functions.catalog import NO_GENRES
-from reelwise.functions.stars import MIDDLE_STARS, clip_to_scale
+from reelwise.functions.stars import usable_rating
 from reelwise.functions.statistics import ranking_score, shrunk_mean
 from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA
@@ -46,11 +46,9 @@ def saved_model_scoring(
 def cold_start_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request a rating on the scale, and name the effects that had to count as zero."""
     model = fit_on_history(spark, data_dir)
-    # Without any history there isn't even a mean.
-    prediction = F.coalesce(model.prediction(unseen_as_zero=True), F.lit(MIDDLE_STARS))
     return model.attach(_requests_with_features(spark, data_dir)).select(
         "request_id",
-        clip_to_scale(prediction).alias("prediction"),
+        usable_rating(model.prediction(unseen_as_zero=True)).alias("prediction"),
         model.unseen_effects().alias("unseen"),
     )
 

@@ -53,9 +53,12 @@ class TableFolder:
         self.write_all(tables)
         self.write_note(SET_NOTE, {"complete": True})
 
+    def has_complete_set(self) -> bool:
+        return self.read_note(SET_NOTE) == {"complete": True}
+
     def require_complete_set(self) -> None:
         """Raise unless the last ``write_set`` ended, so old and new tables are never mixed."""
-        if self.read_note(SET_NOTE) != {"complete": True}:
+        if not self.has_complete_set():
             raise FileNotFoundError(f"{self.path} holds no completely written set of tables")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:

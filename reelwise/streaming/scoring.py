@@ -1,4 +1,8 @@
-"""Using and watching a stored model on live data."""
+"""Using and watching a model on live data.
+
+On its first start a job stores its own copy of the model, and every restart uses that copy, so one
+table never mixes two models. To change the model, start the job in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -24,6 +28,7 @@ def score_requests(
     requests: DataFrame, model: BiasModel, movies: DataFrame, folder: TableFolder
 ) -> StreamJob:
     """Append a prediction for every request; null where the model lacks one of its keys."""
+    model = _pin(model, folder)
 
     def predict(batch: DataFrame) -> DataFrame:
         scored = model.predict(with_features(batch, movie_features(movies)))
@@ -42,7 +47,8 @@ def model_error(
     For a model with more than movie and user effects, pass the feed ``with_features``.
     """
     days = (
-        model.predict(first_deliveries(feed))
+        _pin(model, folder)
+        .predict(first_deliveries(feed))
         .groupBy(nearest_day(F.col("ts")).alias("review_date"))
         .agg(
             F.count("*").alias("n"),
@@ -59,6 +65,7 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
 
     The mean and the movie effects stay fixed; a movie that the model lacks counts as average.
     """
+    model = _pin(model, folder)
     table = KeyedTable(folder / "user_effects", USER_STATE_SCHEMA, ["user_id"])
     table.seed(model.effects["user"].selectExpr("user_id", "n n_history", "0L n_events", "effect"))
     history = table.segment(0).drop("n_events")
@@ -82,3 +89,9 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
 
     writer = table_sink(news, table, folder / "checkpoints/user_effects", combine)
     return StreamJob(folder.spark, [writer], table.read)
+
+
+def _pin(model: BiasModel, folder: TableFolder) -> BiasModel:
+    if not (folder / "model").has_complete_set():
+        model.save(folder / "model")
+    return BiasModel.load(folder / "model")
