@@ -1,80 +1,58 @@
-"""Refitting all five effects against each other, pass after pass, instead of once each."""
+"""Refitting all five effects against each other, pass after pass, instead of once each.
+
+Everything but the user effect is the same for all ratings of a movie in one year. Such a *cell*
+holds the count, sum and sum of squares of what the mean and the user effects leave, along with its
+other four effects. Those four updates, and the error, need only the cells, so a pass reads the
+ratings twice: to refit the users, and to sum the cells again.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.functions.dates import review_delay, review_year
+from reelwise.functions.dates import review_year
+from reelwise.functions.statistics import shrunk_mean
 from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.models.fitting import DEFAULT_LAMBDA
+from reelwise.operators.features import with_review_delay
 from reelwise.operators.lookups import Dimension, FactTable
-from reelwise.operators.ordering import stack
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import materialize
 
-# A cell holds a movie's ratings of one year, as sums of what the mean and the user effects leave.
-CELL = ("movie_id", "review_year")
+CELL_KEYS = ("movie_id", "review_year")
 CELL_SUMS = ("n", "total", "squares")
-CELL_EFFECT = "movie_effect + genres_effect + year_effect + delay_effect"
+CELL_EFFECTS = ("movie", *CONTEXT_EFFECTS)
 
 
 def backfit(
     ratings: DataFrame, catalog: DataFrame, n_passes: int, lam: float = DEFAULT_LAMBDA
 ) -> tuple[BiasModel, DataFrame]:
-    """Refit each of the five effects against the other four, in order, ``n_passes`` times.
+    """Starting from zero, refit each effect against the other four, in order, ``n_passes`` times.
 
-    Returns the last model and ``(pass_no, train_rmse, objective)`` for each pass; the objective is
-    the squared error plus ``lam`` times the squared effects. Everything but the user effect is the
-    same for all ratings of a movie in one year, so four of the five updates, and the error, work
-    on one cell of sums per movie and year. A pass reads the ratings twice.
+    Returns the last model and ``(pass_no, train_rmse, objective)`` for each pass. The objective,
+    the squared error plus ``lam`` times the squared effects, never rises.
     """
     n_rows, mu = ratings.agg(F.count("*"), F.avg("rating")).first()
-    year, deviation = review_year(F.col("ts")), F.col("rating") - mu
     rows = FactTable(
-        ratings.select("user_id", "movie_id", year.alias("review_year"), deviation.alias("left"))
-    )
-    cells = (
-        _cell_sums(rows.rows, "left")
-        .join(catalog, "movie_id", "left")
-        .withColumn("review_delay", review_delay(F.col("review_year"), F.col("release_year")))
-        .withColumns({f"{name}_effect": F.lit(0.0) for name in CONTEXT_EFFECTS})
+        ratings.select(
+            "user_id",
+            "movie_id",
+            review_year(F.col("ts")).alias("review_year"),
+            (F.col("rating") - mu).alias("deviation"),
+        )
     )
-
-    def refit(name: str, source: DataFrame, n: str, residual: str) -> DataFrame:
-        columns = f"{n} AS n", f"sum({residual}) / ({n} + {lam}D) AS effect"
-        return materialize(source.groupBy(EFFECT_KEYS[name]).agg(*map(F.expr, columns)))
+    cells = _cell_sums(rows.rows, F.col("deviation")).join(catalog, "movie_id", "left")
+    zeros = {f"{name}_effect": F.lit(0.0) for name in CELL_EFFECTS}
+    cells = with_review_delay(cells).withColumns(zeros)
 
     effects, losses = {}, []
     for pass_no in range(1, n_passes + 1):
-        # The calendar bounds this window: a movie has one cell per year.
-        total, n = (f"sum({each}) OVER (PARTITION BY movie_id)" for each in (_without("movie"), "n"))
-        cells = materialize(cells.withColumn("movie_effect", F.expr(f"{total} / ({n} + {lam}D)")))
-        effects["movie"] = cells.groupBy("movie_id").agg(
-            F.sum("n").alias("n"), F.max("movie_effect").alias("effect")
-        )
-
-        by_cell = cells.selectExpr(*CELL, f"{CELL_EFFECT} AS effect")
-        with_cells = rows.lookup(Dimension(by_cell, CELL, nulls_match=True))
-        effects["user"] = refit("user", with_cells, "count(*)", "left - effect")
-
-        sums = _cell_sums(rows.lookup(effect_dimension("user", effects["user"])), "left - effect")
-        cells = materialize(
-            sums.withColumn("cell", F.struct(*CELL))
-            .select("cell", *CELL_SUMS)
-            .join(cells.drop(*CELL_SUMS).withColumn("cell", F.struct(*CELL)), "cell")
-            .drop("cell")
-        )
+        effects["movie"], cells = _refit_movies(cells, lam)
+        effects["user"], cells = _refit_users(rows, cells, lam)
         for name in CONTEXT_EFFECTS:
-            effects[name] = refit(name, cells, "sum(n)", _without(name))
-            table = effects[name].selectExpr(EFFECT_KEYS[name], f"effect AS {name}_effect")
-            cells = FactTable(cells.drop(f"{name}_effect")).lookup(effect_dimension(name, table))
-
-        error = f"squares + ({CELL_EFFECT}) * (n * ({CELL_EFFECT}) - 2 * total)"
-        losses.append(cells.selectExpr(f"{pass_no} AS pass_no", f"{error} AS error", "0D AS size"))
-        losses.extend(
-            table.selectExpr(f"{pass_no} AS pass_no", "0D AS error", "effect * effect AS size")
-            for table in effects.values()
-        )
+            effects[name], cells = _refit_context(name, cells, lam)
+        losses.append(_loss_terms(cells, effects).withColumn("pass_no", F.lit(pass_no)))
 
     squared_error = F.greatest(F.sum("error"), F.lit(0.0))
     trace = (
@@ -88,12 +66,58 @@ def backfit(
     return BiasModel(mu, lam, n_rows, effects), trace
 
 
-def _cell_sums(rows: DataFrame, value: str) -> DataFrame:
-    sums = "count(*)", f"sum({value})", f"sum(pow({value}, 2))"
-    return rows.groupBy(*CELL).agg(*(F.expr(each).alias(name) for each, name in zip(sums, CELL_SUMS)))
+def _refit_movies(cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
+    # The calendar bounds this window: a movie has one cell per year.
+    movie = Window.partitionBy("movie_id")
+    effect = shrunk_mean(F.sum(_left_for("movie")).over(movie), F.sum("n").over(movie), lam)
+    cells = materialize(cells.withColumn("movie_effect", effect))
+    columns = F.sum("n").alias("n"), F.any_value("movie_effect").alias("effect")
+    return cells.groupBy("movie_id").agg(*columns), cells
+
+
+def _refit_users(rows: FactTable, cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
+    by_cell = cells.selectExpr(*CELL_KEYS, f"{_cell_effect()} AS effect")
+    left = F.expr("deviation - effect")
+    with_cells = rows.lookup(Dimension(by_cell, CELL_KEYS, nulls_match=True))
+    users = _fit_effect("user", with_cells, F.count("*"), left, lam)
+
+    # Structs that hold null are equal, which lets the cell of undated ratings match too.
+    cell = F.struct(*CELL_KEYS).alias("cell")
+    sums = _cell_sums(rows.lookup(effect_dimension("user", users)), left).select(cell, *CELL_SUMS)
+    cells = cells.drop(*CELL_SUMS).select("*", cell).join(sums, "cell").drop("cell")
+    return users, materialize(cells)
 
 
-def _without(name: str) -> str:
+def _refit_context(name: str, cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
+    table = _fit_effect(name, cells, F.sum("n"), _left_for(name), lam)
+    renewed = table.selectExpr(EFFECT_KEYS[name], f"effect AS {name}_effect")
+    return table, FactTable(cells.drop(f"{name}_effect")).lookup(effect_dimension(name, renewed))
+
+
+def _fit_effect(name: str, source: DataFrame, n: Column, left: Column, lam: float) -> DataFrame:
+    effect = shrunk_mean(F.sum(left), n, lam)
+    return materialize(source.groupBy(EFFECT_KEYS[name]).agg(n.alias("n"), effect.alias("effect")))
+
+
+def _cell_sums(rows: DataFrame, left: Column) -> DataFrame:
+    return rows.groupBy(*CELL_KEYS).agg(
+        F.count("*").alias("n"), F.sum(left).alias("total"), F.sum(left * left).alias("squares")
+    )
+
+
+def _cell_effect(without: str | None = None) -> str:
+    return " + ".join(f"{name}_effect" for name in CELL_EFFECTS if name != without)
+
+
+def _left_for(name: str) -> Column:
     """What a cell's ratings leave over after all effects but this one."""
-    others = (f"{other}_effect" for other in ("movie", *CONTEXT_EFFECTS) if other != name)
-    return f"total - n * ({' + '.join(others)})"
+    return F.expr(f"total - n * ({_cell_effect(without=name)})")
+
+
+def _loss_terms(cells: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Rows whose ``error`` adds up to the squared error, and ``size`` to the squared effects."""
+    errors = cells.selectExpr(*CELL_SUMS, f"{_cell_effect()} AS effect").selectExpr(
+        "squares - 2 * effect * total + n * effect * effect AS error", "0D AS size"
+    )
+    sizes = (each.selectExpr("0D AS error", "effect * effect AS size") for each in effects.values())
+    return stack([errors, *sizes])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.lookups import Dimension, FactTable
-from reelwise.operators.ordering import stack
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.tables import literal_table
 
@@ -46,11 +46,12 @@ class BiasModel:
     effects: Mapping[str, DataFrame]
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``<name>_effect`` and its support ``<name>_n``; null where training lacked the key."""
+        """Add ``<name>_effect`` and its support ``<name>_n``; null where the key is unseen."""
 
         def dimension(name: str) -> Dimension:
-            names = {"n": f"{name}_n", "effect": f"{name}_effect"}
-            return effect_dimension(name, self.effects[name].withColumnsRenamed(names))
+            table = self.effects[name].toDF(EFFECT_KEYS[name], f"{name}_n", f"{name}_effect")
+            # A stream can't be searched for frequent keys, so those of training stand in.
+            return effect_dimension(name, table, counts=f"{name}_n" if rows.isStreaming else None)
 
         return FactTable(rows).lookup(*map(dimension, self.effects))
 
@@ -106,8 +107,9 @@ class BiasModel:
         """Read back what ``save`` stored."""
         folder.require_complete_set()
         mu, lam, n_rows, names = folder.read("parameters", PARAMETERS_SCHEMA).first()
-        schemas = {
-            name: f"{EFFECT_KEYS[name]} {KEY_TYPES[name]}, n bigint, effect double" for name in names
-        }
-        effects = {name: folder.read(f"{name}_effects", schemas[name]) for name in names}
+        effects = {name: folder.read(f"{name}_effects", _effect_schema(name)) for name in names}
         return cls(mu, lam, n_rows, effects)
+
+
+def _effect_schema(name: str) -> str:
+    return f"{EFFECT_KEYS[name]} {KEY_TYPES[name]}, n bigint, effect double"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ITERATIONS = 1000
@@ -27,23 +27,24 @@ class Step(NamedTuple):
 
 
 def start(system: DataFrame, lam: float) -> DataFrame:
-    """Add a zero ``solution`` and the first ``direction`` to a right-hand side named ``residual``."""
-    return system.selectExpr("*", "0D AS solution", f"residual / (n + {lam}D) AS direction")
+    """Add a zero ``solution`` and a first ``direction`` to the right-hand side, ``residual``."""
+    return system.withColumns({"solution": F.lit(0.0), "direction": _move(lam)})
 
 
 def advance(state: DataFrame, lam: float) -> Step:
     """Take one step. ``state`` is stored and has a ``product``: the matrix times its direction."""
-    move = f"residual / (n + {lam}D)"
-    size, curvature = state.selectExpr(f"sum(residual * {move})", "sum(direction * product)").first()
+    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    move = _move(lam)
+    size, curvature = state.agg(F.sum(residual * move), F.sum(direction * product)).first()
     if not size:
         return Step(state.drop("product"), 0.0, 0.0)
     length = size / curvature
-    state = state.withColumns(
-        {
-            "solution": F.col("solution") + length * F.col("direction"),
-            "residual": F.col("residual") - length * F.col("product"),
-        }
-    ).drop("product")
-    new_size, largest_move = state.selectExpr(f"sum(residual * {move})", f"max(abs({move}))").first()
-    direction = F.expr(move) + new_size / size * F.col("direction")
-    return Step(state.withColumn("direction", direction), length, largest_move)
+    solution = F.col("solution") + length * direction
+    state = state.withColumns({"solution": solution, "residual": residual - length * product})
+    new_size, largest_move = state.agg(F.sum(residual * move), F.max(F.abs(move))).first()
+    state = state.withColumn("direction", move + new_size / size * direction)
+    return Step(state.drop("product"), length, largest_move)
+
+
+def _move(lam: float) -> Column:
+    return F.col("residual") / (F.col("n") + lam)

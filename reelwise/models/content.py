@@ -19,22 +19,25 @@ from reelwise.sources.folders import materialize
 
 @dataclass(frozen=True)
 class ContentModel:
-    """The mean, plus the user's effect, their taste for the movie's genres, and the effect that
-    movies of those genres and that decade tend to have."""
+    """A model that needs only a movie's genres and release year.
+
+    It predicts the mean, plus the user's effect and their taste for those genres, plus the effect
+    that movies of those genres and that decade tend to have.
+    """
 
     baseline: BiasModel
     trait_weights: DataFrame
     tastes: DataFrame
 
     def predict(self, rows: DataFrame, catalog: DataFrame) -> DataFrame:
-        """The rows with a ``prediction`` on the scale, also for unseen users and unlisted movies."""
+        """Add a ``prediction`` on the scale, also for unseen users and unlisted movies."""
         traits = catalog.withColumn("feature", F.explode(_traits()))
         expected = (
             lookup(traits, self.trait_weights, "feature")
             .groupBy("movie_id", "genres")
             .agg(F.sum("weight").alias("movie_effect"))
         )
-        users = self.baseline.effects["user"].select("user_id", F.col("effect").alias("user_effect"))
+        users = self.baseline.effects["user"].selectExpr("user_id", "effect AS user_effect")
         known = materialize(
             FactTable(rows).lookup(
                 Dimension(materialize(expected), ["movie_id"]), Dimension(users, ["user_id"])
@@ -57,7 +60,7 @@ def fit_content_model(
         (F.col("n") / (F.col("n") + lam)).alias("n"),
         F.col("effect").alias("total"),
     )
-    tastes = GenreResiduals(ratings, catalog, baseline, lam).by_user_and_genre()
+    tastes = GenreResiduals(ratings, catalog, baseline).by_user_and_genre()
     return ContentModel(baseline, ridge_weights(observations, lam), tastes)
 
 

@@ -22,9 +22,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.dates import nearest_day, review_delay
+from reelwise.functions.dates import nearest_day
 from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
-from reelwise.operators.features import DateRounding
+from reelwise.operators.features import DateRounding, with_review_delay
 from reelwise.operators.lookups import FactTable
 from reelwise.sources.folders import materialize, materialize_all
 
@@ -125,7 +125,7 @@ class ModelSet:
         by_delay = dimensions.pop("delay", None)
         rows = FactTable(_observations(ratings, rounding, by_delay is not None))
         rows = rows.lookup(*dimensions.values())
-        return rows if by_delay is None else FactTable(_with_delay(rows)).lookup(by_delay)
+        return rows if by_delay is None else FactTable(with_review_delay(rows)).lookup(by_delay)
 
 
 def fit_models(
@@ -140,7 +140,8 @@ def fit_models(
         F.count("*").alias("movie_n"), F.sum("rating").alias("movie_total")
     )
     if catalog is not None:
-        movies = movies.join(catalog.select("movie_id", "genres", "release_year"), "movie_id", "left")
+        features = catalog.select("movie_id", "genres", "release_year")
+        movies = movies.join(features, "movie_id", "left")
     movies = materialize(movies)
     n_rows, total = movies.agg(F.sum("movie_n"), F.sum("movie_total")).first()
     mean = total / n_rows if n_rows else None
@@ -156,7 +157,7 @@ def fit_models(
         rows = FactTable(rows).lookup(effect_dimension("user", users, counts="user_n"))
         sums = _array(f"sum({each} - user_effects[{at}])" for at, each in enumerate(residuals))
         contexts = (
-            _with_delay(rows)
+            with_review_delay(rows)
             .groupBy("genres", "release_year", "review_delay")
             .agg(F.count("*").alias("n"), sums.alias("residuals"))
         )
@@ -194,12 +195,12 @@ def _observations(ratings: DataFrame, rounding: DateRounding, dated: bool) -> Da
     return ratings.select("user_id", "movie_id", "rating", *year)
 
 
-def _with_delay(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("review_delay", review_delay(F.col("review_year"), F.col("release_year")))
-
-
 def _fit_effect(
-    rows: DataFrame, name: str, candidates: Sequence[Candidate], count: str, residuals: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    candidates: Sequence[Candidate],
+    count: str,
+    residuals: Sequence[str],
 ) -> DataFrame:
     """An effect's table, from an aggregate that counts ratings and each candidate's residual."""
     effects = (

@@ -17,7 +17,7 @@ from reelwise.sources.folders import materialize
 
 @dataclass(frozen=True)
 class GenreResiduals:
-    """Mean residuals of ``baseline``, shrunk like its effects. Each table has ``n`` and ``effect``."""
+    """Mean residuals of ``baseline``, shrunk like its effects, as ``n`` and ``effect``."""
 
     ratings: DataFrame
     movies: DataFrame
@@ -58,11 +58,12 @@ class GenreResiduals:
 
 def combination_term(effects: DataFrame, name: str) -> Dimension:
     """A lookup that gives a row the effect of its whole ``genres`` string, as column ``name``."""
-    return Dimension(effects.selectExpr("genres", f"effect AS {name}"), ["genres"], nulls_match=True)
+    table = effects.select("genres", F.col("effect").alias(name))
+    return Dimension(table, ["genres"], nulls_match=True)
 
 
 def mean_genre_term(rows: DataFrame, effects: DataFrame, name: str, *keys: str) -> Dimension:
-    """A lookup that gives each of ``rows`` the mean effect of its single genres, as column ``name``.
+    """A lookup that gives each of ``rows`` the mean effect of its single genres, as ``name``.
 
     ``effects`` are per ``keys`` and ``genre``. A genre without an effect counts as 0.
     """

@@ -69,5 +69,5 @@ class MovieEffectState:
         added = rating_totals(self.events.segment(number), "movie_id")
         touched = self.totals.read().join(added, "movie_id", "left_semi")
         sums = [F.sum(name).alias(name) for name in touched.columns[1:]]
-        updated = touched.unionByName(added, allowMissingColumns=True).groupBy("movie_id").agg(*sums)
-        self.totals.add(updated.fillna(0), number)
+        together = touched.unionByName(added, allowMissingColumns=True)
+        self.totals.add(together.groupBy("movie_id").agg(*sums).fillna(0), number)

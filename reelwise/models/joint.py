@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.statistics import shrunk_mean
 from reelwise.models import conjugate_gradients
 from reelwise.models.bias import BiasModel, effect_dimension
 from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
@@ -82,8 +83,10 @@ class _System:
         return {"movies": step.state, "users": users}, step.largest_move
 
     def _per_user(self, rows: DataFrame, **values: str) -> DataFrame:
-        means = (f"sum({value}) / (count(*) + {self.lam}D) AS {name}" for name, value in values.items())
-        return materialize(rows.groupBy("user_id").agg(F.count("*").alias("n"), *map(F.expr, means)))
+        n = F.count("*")
+        sums = {name: F.sum(F.expr(value)) for name, value in values.items()}
+        means = (shrunk_mean(total, n, self.lam).alias(name) for name, total in sums.items())
+        return materialize(rows.groupBy("user_id").agg(n.alias("n"), *means))
 
     def _per_movie(self, users: DataFrame, **aggregates: str) -> DataFrame:
         return (

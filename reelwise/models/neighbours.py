@@ -12,14 +12,13 @@ from reelwise.models.fitting import fit_model
 from reelwise.operators.lookups import lookup
 from reelwise.operators.similarity import nearest_movies
 from reelwise.sources.folders import materialize
+from reelwise.sources.tables import PAIR
 
 N_NEIGHBOURS = 10
 MIN_COMMON_RATERS = 5
 # Added to the sum of similarities, so that one faint neighbour moves a prediction only a little.
 DAMPING = 1.0
 
-PAIR = ["user_id", "movie_id"]
-
 
 @dataclass(frozen=True)
 class NeighbourModel:

@@ -52,6 +52,12 @@ def with_features(
     )
 
 
+def with_review_delay(rows: DataFrame) -> DataFrame:
+    """Add ``review_delay`` to rows that have ``review_year`` and ``release_year``."""
+    delay = review_delay(F.col("review_year"), F.col("release_year"))
+    return rows.withColumn("review_delay", delay)
+
+
 def feature_table(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The ratings with clean title, genres, review date, release year and review delay."""
     added = ["title", "genres", "review_date", "release_year", "review_delay"]

@@ -10,6 +10,7 @@ from reelwise.sources.folders import materialize
 from reelwise.sources.tables import literal_table
 
 DEFAULT_BINS = 50
+BINS_SCHEMA = "bin int, low double, high double, n bigint"
 # In bin widths; keeps a value that lies on an edge in the lower bin despite rounding.
 EDGE_TOLERANCE = 1e-8
 
@@ -42,7 +43,7 @@ def histogram(rows: DataFrame, value: Column, n_bins: int = DEFAULT_BINS) -> Dat
     lowest, highest, n = values.agg(F.min("x"), F.max("x"), F.count("*")).first()
     if lowest == highest:
         only_bin = [(0, lowest, highest, n)] if n else []
-        return literal_table(rows.sparkSession, only_bin, "bin int, low double, high double, n long")
+        return literal_table(rows.sparkSession, only_bin, BINS_SCHEMA)
     width = (highest - lowest) / (n_bins - 1)
     origin = lowest - width / 2
     index = F.ceil((F.col("x") - origin) / width - EDGE_TOLERANCE) - 1

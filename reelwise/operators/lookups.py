@@ -76,7 +76,7 @@ class FactTable:
     def _find_hot_keys(self, joined: DataFrame, dimension: Dimension) -> DataFrame | None:
         keys = tuple(dimension.keys)
         if dimension.counts:
-            return hot_keys_of(dimension.table.select(*keys, F.col(dimension.counts).alias("count")))
+            return hot_keys_of(dimension.table.selectExpr(*keys, f"{dimension.counts} AS count"))
         if not set(keys) <= set(self.rows.columns):
             return probe_hot_keys(joined, keys)
         if keys not in self._hot_keys:
@@ -131,7 +131,8 @@ def _salted_join(rows: DataFrame, dimension: Dimension, hot_keys: DataFrame) ->
     numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     hot = Dimension(F.broadcast(hot_keys), dimension.keys, nulls_match=True)
     pieces = F.coalesce("_pieces", F.lit(1))
-    salted = _join(rows, hot).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), pieces)
+    salted = _join(rows, hot).withColumn("_salt", salt)
     copied = _join(dimension.table, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from reelwise.operators.lookups import lookup
 from reelwise.sources.folders import TableFolder, materialize
 from reelwise.sources.segments import AppendTable, KeyedTable
-from reelwise.sources.tables import RATING_COLUMNS, SCHEMAS, with_finite_rating
+from reelwise.sources.tables import PAIR, RATING_COLUMNS, SCHEMAS, with_finite_rating
 
-PAIR = ["user_id", "movie_id"]
 # The greater version of a pair's rating wins. History rows have no event id, and null sorts first,
 # so at equal times an event beats them.
 VERSION = ["ts", "event_id", "rating"]
@@ -73,4 +72,4 @@ def append_missing(history: AppendTable, ratings: DataFrame) -> DataFrame:
     offered = materialize(ratings.select(*RATING_COLUMNS).distinct())
     # Only the overlap is taken from the history, which thus isn't shuffled for a small export.
     held = lookup(history.read(), offered, *RATING_COLUMNS, how="left_semi").distinct()
-    return history.add(offered.join(held, list(RATING_COLUMNS), "left_anti"))
+    return history.add(offered.join(held, RATING_COLUMNS, "left_anti"))

@@ -16,8 +16,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.ordering import FrequencyTable, stack
+from reelwise.operators.ordering import FrequencyTable
 from reelwise.operators.sizing import spread_over_cores
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import RATING_COLUMNS
 

@@ -81,7 +81,7 @@ def _with_band(fits: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(positions: DataFrame, points: DataFrame, n_neighbours: int) -> DataFrame:
-    """Add the ``first`` rank among a position's nearest points and the ``reach`` to the farthest."""
+    """Add the ``first`` rank of a position's neighbours and the ``reach`` to the farthest."""
 
     def shifted(by: int, name: str) -> DataFrame:
         return points.select((F.col("rank") - by).alias("first"), F.col("x").alias(name))

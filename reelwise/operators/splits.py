@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.lookups import Dimension, FactTable
-from reelwise.operators.ordering import stack
 from reelwise.operators.sampling import Draw, Stratum, mark_drawn, prepare_for_draws, rating_strata
+from reelwise.operators.unions import label_parts
 from reelwise.sources.folders import materialize, materialize_all
-from reelwise.sources.tables import RATING_COLUMNS
+from reelwise.sources.tables import PAIR, RATING_COLUMNS
 
 HOLDOUT_DRAW = Draw("holdout", Fraction(1, 10))
 TUNING_DRAW = Draw("tune", Fraction(1, 5))
 
-ID_COLUMNS = ("user_id", "movie_id")
-
 
 class SplitError(RuntimeError):
     """A stored split lost rows or holds out a user or movie that development lacks."""
@@ -29,7 +27,7 @@ class SplitError(RuntimeError):
 class HoldoutSplit:
     """All rows have ``stratum`` and ``drawn``.
 
-    ``sent_back`` repeats the drawn rows of ``dev``, with ``lone_user`` and ``lone_movie`` saying why.
+    ``sent_back`` repeats the drawn rows of ``dev``; ``lone_user`` and ``lone_movie`` say why.
     """
 
     dev: DataFrame
@@ -79,23 +77,18 @@ def split_for_tuning(
     )
 
 
-def label_parts(parts: dict[str, DataFrame], column: str = "split") -> DataFrame:
-    """All rows of the parts, each with the name of its part in ``column``."""
-    return stack(rows.withColumn(column, F.lit(name)) for name, rows in parts.items())
-
-
 def check_holdout(dev: DataFrame, holdout: DataFrame, n_expected: int) -> None:
     """Raise unless the parts have ``n_expected`` rows and ``dev`` knows every hold-out id."""
     is_dev = F.col("split") == "dev"
     found = (
         label_parts({"dev": dev, "holdout": holdout})
-        .unpivot("split", list(ID_COLUMNS), "key", "id")
+        .unpivot("split", PAIR, "key", "id")
         .groupBy("key", "id")
         .agg(F.count("*").alias("n"), F.bool_or(is_dev).alias("known"))
         .agg(F.sum("n").alias("n"), F.count_if(~F.col("known")).alias("n_unknown"))
         .first()
     )
-    n_rows = (found.n or 0) // len(ID_COLUMNS)
+    n_rows = (found.n or 0) // len(PAIR)
     if n_rows != n_expected:
         raise SplitError(f"The split has {n_rows} rows instead of {n_expected}")
     if found.n_unknown:
@@ -106,14 +99,11 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     strata = rating_strata(prepared)
     rows = mark_drawn(prepared, draw, strata)
     # Ids whose rows were all drawn are far fewer than the known ones, and only drawn rows join.
-    flags = {"user_id": "lone_user", "movie_id": "lone_movie"}
-    lone_users, lone_movies = materialize_all(
-        *(rows.groupBy(key).agg(F.bool_and("drawn").alias(f)).where(f) for key, f in flags.items())
-    )
+    lone_users, lone_movies = materialize_all(_lone_ids(rows, "user"), _lone_ids(rows, "movie"))
     drawn = materialize(
         FactTable(rows.where("drawn"))
         .lookup(Dimension(lone_users, ["user_id"]), Dimension(lone_movies, ["movie_id"]))
-        .fillna(False, list(flags.values()))
+        .fillna(False, ["lone_user", "lone_movie"])
     )
     goes_back = F.col("lone_user") | F.col("lone_movie")
     return HoldoutSplit(
@@ -122,3 +112,9 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
         sent_back=drawn.where(goes_back),
         strata=strata,
     )
+
+
+def _lone_ids(rows: DataFrame, side: str) -> DataFrame:
+    """The users or movies that have no undrawn row."""
+    flag = f"lone_{side}"
+    return rows.groupBy(f"{side}_id").agg(F.bool_and("drawn").alias(flag)).where(flag)

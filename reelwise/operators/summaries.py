@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.catalog import NO_GENRES
-from reelwise.functions.dates import review_delay, review_year
+from reelwise.functions.dates import review_year
 from reelwise.functions.stars import nearest_step
 from reelwise.functions.statistics import count_values, pooled_sd, ranking_score
-from reelwise.operators.features import per_genre
+from reelwise.operators.features import per_genre, with_review_delay
 from reelwise.operators.ordering import with_position
 
 # Error bars reach this many standard errors to either side of a mean.
@@ -37,23 +37,25 @@ def pooled_means() -> list[Column]:
 
 def movie_year_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Totals per movie and review year, with a parsed catalogue's columns and ``review_delay``."""
-    return (
-        rating_totals(ratings, "movie_id", review_year(F.col("ts")).alias("review_year"))
-        .join(catalog, "movie_id", "left")
-        .withColumn("review_delay", review_delay(F.col("review_year"), F.col("release_year")))
-    )
+    totals = rating_totals(ratings, "movie_id", review_year(F.col("ts")).alias("review_year"))
+    return with_review_delay(totals.join(catalog, "movie_id", "left"))
 
 
-def genre_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``n``, ``mean_rating``, ``sd`` and ``se`` per genre; a rating counts in each of its genres."""
-    by_movie = ratings.groupBy("movie_id").agg(
+def genre_summary(ratings: DataFrame, movies: DataFrame | None = None) -> DataFrame:
+    """``n``, ``mean_rating``, ``sd`` and ``se`` per single genre, in each of which a rating counts.
+
+    ``movies`` is needed unless the ratings have their ``genres`` already.
+    """
+    groups = ratings.groupBy("genres" if movies is None else "movie_id").agg(
         F.count("*").alias("n"),
         F.sum("rating").alias("total"),
         (F.var_pop("rating") * F.count("*")).alias("squared_deviations"),
     )
+    if movies is not None:
+        groups = groups.join(movies, "movie_id")
     sd = pooled_sd(F.col("n"), F.col("total"), F.col("squared_deviations"))
     return (
-        per_genre(by_movie.join(movies.select("movie_id", "genres"), "movie_id"))
+        per_genre(groups)
         .groupBy("genre")
         .agg(*pooled_means(), sd.alias("sd"))
         .withColumn("se", F.col("sd") / F.sqrt("n"))
@@ -79,7 +81,7 @@ def genres_by_mean(summary: DataFrame) -> DataFrame:
     )
 
 
-def dimension_summaries(features: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+def dimension_summaries(features: DataFrame) -> dict[str, DataFrame]:
     """The tables behind the exploratory figures, from a ``feature_table``.
 
     Each starts with its key column, followed by ``n`` and ``mean_rating``.
@@ -89,7 +91,7 @@ def dimension_summaries(features: DataFrame, movies: DataFrame) -> dict[str, Dat
         "rating": rating_means(features, stars.alias("stars")),
         "movie": rating_means(features, "movie_id"),
         "user": rating_means(features, "user_id"),
-        "genre": genre_summary(features, movies),
+        "genre": genre_summary(features),
         "release_year": rating_means(features, "release_year"),
         "review_date": rating_means(features, "review_date"),
         "review_delay": rating_means(features, "review_delay"),

@@ -28,7 +28,11 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare genre terms on top of movie and user: none, per combination, genre, or user's taste."""
+    """Compare ways to use genres on top of the movie and user effects.
+
+    ``combination`` adds the bias of the whole genres string, ``single`` the mean bias of the single
+    genres, and ``user_single`` the mean of the user's own biases for them.
+    """
     history, movies = read_history(spark, data_dir), read_movies(spark, data_dir).drop("title")
     baseline = fit_model(history)
     genres = GenreResiduals(history, movies, baseline)

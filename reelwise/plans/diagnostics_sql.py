@@ -36,7 +36,8 @@ GENRE_MODEL_COMPARISON = statement(
     f"genre_rows AS (SELECT *, unnest({SINGLE_GENRES}) AS genre FROM residuals)",
     """by_combination AS (
         SELECT genres, sum(residual) / (count(*) + 5) AS bias FROM residuals GROUP BY ALL)""",
-    "by_genre AS (SELECT genre, sum(residual) / (count(*) + 5) AS bias FROM genre_rows GROUP BY ALL)",
+    """by_genre AS (
+        SELECT genre, sum(residual) / (count(*) + 5) AS bias FROM genre_rows GROUP BY ALL)""",
     """by_taste AS (
         SELECT user_id, genre, sum(residual) / (count(*) + 5) AS bias
         FROM genre_rows GROUP BY ALL)""",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.histograms import fixed_width_histogram, histogram, log_histogram
 from reelwise.operators.smoothing import smooth
-from reelwise.operators.splits import label_parts
 from reelwise.operators.summaries import rating_means
+from reelwise.operators.unions import label_parts
 from reelwise.plans.exploration import release_year_stats, review_date_stats
 from reelwise.session import map_concurrently
 from reelwise.sources.tables import read_history
@@ -52,5 +52,5 @@ def review_date_trend(spark: SparkSession, data_dir: str, band: bool = False) ->
 def trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both trends with standard errors and 95% bands."""
     trends = {"release_year": release_year_trend, "review_date": review_date_trend}
-    bands = map_concurrently(spark, lambda trend: trend(spark, data_dir, band=True), trends.values())
+    bands = map_concurrently(spark, lambda name: trends[name](spark, data_dir, band=True), trends)
     return label_parts(dict(zip(trends, bands)), "series").select("series", *bands[0].columns)

@@ -12,8 +12,8 @@ from reelwise.operators.features import enrich, movie_features, per_genre
 from reelwise.operators.lookups import lookup
 from reelwise.operators.ordering import FrequencyTable
 from reelwise.operators.sampling import QUARTILES
-from reelwise.operators.splits import label_parts
 from reelwise.operators.summaries import pooled_means, rating_means, rating_totals
+from reelwise.operators.unions import label_parts
 from reelwise.session import map_concurrently
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import read_history, read_movies, read_table
@@ -157,9 +157,9 @@ def review_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, percent by percent, how many ratings the busiest users and movies hold."""
-    history, sides = read_history(spark, data_dir), ["user", "movie"]
-    bands = map_concurrently(spark, lambda side: summaries.concentration(history, f"{side}_id"), sides)
-    return label_parts(dict(zip(sides, bands)), "side").selectExpr(
+    history, keys = read_history(spark, data_dir), {"user": "user_id", "movie": "movie_id"}
+    bands = map_concurrently(spark, lambda side: summaries.concentration(history, keys[side]), keys)
+    return label_parts(dict(zip(keys, bands)), "side").selectExpr(
         "side", "band AS percent_band", "n_ids", "n AS n_ratings", "mean_rating", "cumulative_share"
     )
 

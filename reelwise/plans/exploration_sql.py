@@ -101,7 +101,8 @@ RATING_CONCENTRATION = statement(
     """ids AS (
         SELECT 'user' AS side, user_id AS id, count(*) AS n, sum(rating) AS total
         FROM history GROUP BY user_id
-        UNION ALL SELECT 'movie', movie_id, count(*), sum(rating) FROM history GROUP BY movie_id)""",
+        UNION ALL
+        SELECT 'movie', movie_id, count(*), sum(rating) FROM history GROUP BY movie_id)""",
     """banded AS (
         SELECT *, CAST(ceil(100 * row_number() OVER (PARTITION BY side ORDER BY n DESC, id)
                             / count(*) OVER (PARTITION BY side)) AS INTEGER) AS percent_band

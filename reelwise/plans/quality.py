@@ -10,8 +10,8 @@ from reelwise.functions.stars import is_finite, is_on_scale
 from reelwise.functions.statistics import sum_or_zero
 from reelwise.operators.features import movie_features, per_genre
 from reelwise.operators.lookups import lookup
-from reelwise.operators.ordering import stack
 from reelwise.operators.summaries import movie_year_totals, shared_titles
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import read_history, read_movies, read_table, with_finite_rating
 

@@ -45,6 +45,8 @@ RATING_QUALITY_AUDIT = statement(
     FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME check_name VALUE n_failed)""",
 )
 
+DISTINCT_RATINGS = "SELECT *, count(*) AS n_copies FROM ratings GROUP BY ALL"
+
 REPEATED_RATINGS = statement(
     HISTORY,
     """SELECT user_id, movie_id, count(*) AS n_rows, count(DISTINCT (rating, ts)) AS n_distinct,

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.statistics import RMSE_GOAL, count_values, sum_or_zero
 from reelwise.operators import summaries
 from reelwise.operators.histograms import fixed_width_histogram, histogram, log_histogram
-from reelwise.operators.ordering import stack
 from reelwise.operators.smoothing import smooth
+from reelwise.operators.unions import stack
 from reelwise.plans.analysis import Analysis, Source
 from reelwise.session import map_concurrently
 from reelwise.sources.folders import TableFolder, output_folder
@@ -127,7 +127,7 @@ def _numbers(analysis: Analysis) -> DataFrame:
         row = table.select(*(value.cast("double").alias(name) for name, value in numbers.items()))
         return _marks(row.unpivot([], None, "name", "value"), "value", label="name", y="value")
 
-    score = analysis.score()
+    score = analysis.score().withColumn("rmse_goal", F.lit(RMSE_GOAL))
     shared = summaries.shared_titles(rated.dropna(subset="title"))
     return stack(
         [
@@ -139,7 +139,7 @@ def _numbers(analysis: Analysis) -> DataFrame:
                 n_titles=count_values(F.col("title")),
             ),
             values(analysis.summary("user"), n_users=F.count("*")),
-            values(score, rmse_goal=F.lit(RMSE_GOAL), **{name: score[name] for name in score.columns}),
+            values(score, **{name: score[name] for name in score.columns}),
             _marks(shared, "shared_title", label="title", y="n_movies"),
         ]
     )

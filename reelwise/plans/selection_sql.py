@@ -96,7 +96,8 @@ FINAL_FIT_VARIANTS = statement(
         ('dev_mean', false, true, false), ('daily_dates', false, false, true),
         ('all_three', true, true, true))""",
     """means AS (
-        SELECT (SELECT avg(rating) FROM dev) AS of_dev, (SELECT avg(rating) FROM train) AS of_train)""",
+        SELECT (SELECT avg(rating) FROM dev) AS of_dev,
+               (SELECT avg(rating) FROM train) AS of_train)""",
     fitted(
         "model",
         "variants, means, dev_rows",

@@ -14,19 +14,17 @@ from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA
 from reelwise.operators.features import movie_features, per_genre, with_features
 from reelwise.operators.lookups import lookup
-from reelwise.operators.ordering import stack
 from reelwise.operators.ranking import LIST_LENGTH, first_unseen, top_per_group
 from reelwise.operators.summaries import rating_totals
+from reelwise.operators.unions import stack
 from reelwise.plans.training import fit_on_history
 from reelwise.session import map_concurrently
 from reelwise.sources.folders import TableFolder, materialize, output_folder
-from reelwise.sources.tables import read_history, read_movies, read_table, with_finite_rating
+from reelwise.sources.tables import PAIR, read_history, read_movies, read_table, with_finite_rating
 
 # A rating of at least this many stars says that the user liked the movie.
 LIKED = 4.0
 
-PAIR = ["user_id", "movie_id"]
-
 
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
@@ -89,8 +87,9 @@ def recommend_unseen_movies(
     movies = with_features(
         effects["movie"].select("movie_id", now), movie_features(read_movies(spark, data_dir))
     )
-    scores = replace(model, effects=effects).predict(movies).withColumnRenamed("prediction", "score")
-    lists = first_unseen(users, scores.dropna(subset="score"), history, k).selectExpr(
+    for_anyone = replace(model, effects=effects).predict(movies)
+    scores = for_anyone.select("movie_id", F.col("prediction").alias("score")).dropna()
+    lists = first_unseen(users, scores, history, k).selectExpr(
         "user_id", "place", "movie_id", "score + user_effect AS prediction"
     )
     return output_folder(spark, output_dir, "recommendations").write("recommendations", lists)

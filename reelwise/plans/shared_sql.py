@@ -83,7 +83,7 @@ def drawn(name: str, rows: str, salt: str, one_in: int) -> str:
 
 
 def split_tables(rows: str = "history") -> str:
-    """Defines ``first_split`` with its parts ``dev`` and ``holdout``, and ``train`` and ``test``."""
+    """Defines ``first_split``, its parts ``dev`` and ``holdout``, and ``train`` and ``test``."""
     columns = "user_id, movie_id, rating, ts"
     return f"""{drawn("first_draw", rows, "holdout", 10)},
 first_split AS MATERIALIZED (

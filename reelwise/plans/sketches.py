@@ -9,8 +9,8 @@ from reelwise.functions.catalog import genre_list
 from reelwise.functions.dates import review_year
 from reelwise.functions.statistics import sum_or_zero
 from reelwise.operators.lookups import lookup
-from reelwise.operators.ordering import stack
 from reelwise.operators.summaries import rating_means
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import output_folder
 from reelwise.sources.tables import read_history, read_movies, read_table
 
@@ -50,7 +50,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_audience(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each genre's raters per year and to date, from one stored sketch per genre and year."""
+    """Estimate each genre's raters per year and to date, from stored yearly sketches."""
     genres = read_movies(spark, data_dir).select(
         "movie_id", genre_list(F.col("genres")).alias("genre_list")
     )

@@ -12,9 +12,9 @@ from reelwise.models.bias import EFFECT_KEYS, effect_dimension
 from reelwise.operators import summaries
 from reelwise.operators.features import feature_table, movie_features, with_features
 from reelwise.operators.lookups import FactTable
-from reelwise.operators.ordering import stack
 from reelwise.operators.sampling import mark_drawn, prepare_for_draws, rating_strata
-from reelwise.operators.splits import HOLDOUT_DRAW, label_parts, split_for_tuning, split_holdout
+from reelwise.operators.splits import HOLDOUT_DRAW, split_for_tuning, split_holdout
+from reelwise.operators.unions import label_parts, stack
 from reelwise.sources.folders import materialize, materialize_all, output_folder
 from reelwise.sources.tables import RATING_COLUMNS, literal_table, read_history, read_movies
 
@@ -121,10 +121,10 @@ def exploration_tables(
 
     The hold-out stays out of sight. Returns all tables stacked, with their keys as text.
     """
-    folder, movies = output_folder(spark, output_dir, "exploration"), read_movies(spark, data_dir)
+    folder = output_folder(spark, output_dir, "exploration")
     dev = split_holdout(read_history(spark, data_dir)).dev.select(*RATING_COLUMNS)
-    features = folder.write("dev", feature_table(dev, movies))
-    tables = (folder / "dimensions").write_all(summaries.dimension_summaries(features, movies))
+    features = folder.write("dev", feature_table(dev, read_movies(spark, data_dir)))
+    tables = (folder / "dimensions").write_all(summaries.dimension_summaries(features))
     return stack(
         table.select(
             F.lit(name).alias("dimension"),

@@ -61,7 +61,8 @@ UNSEEN_KEY_AUDIT = statement(
     "misses AS ({})".format(
         "\nUNION ALL\n".join(
             f"""SELECT '{name}' AS effect_name, row_no, [CAST({key} AS VARCHAR)] AS key_value
-            FROM asked a WHERE NOT EXISTS (FROM known k WHERE k.{key} IS NOT DISTINCT FROM a.{key})"""
+            FROM asked a
+            WHERE NOT EXISTS (FROM known k WHERE k.{key} IS NOT DISTINCT FROM a.{key})"""
             for name, key in EFFECT_KEYS.items()
         )
     ),

@@ -13,8 +13,8 @@ from reelwise.models.genres import GenreResiduals
 from reelwise.models.joint import fit_jointly
 from reelwise.models.ridge import ridge_weights
 from reelwise.operators.features import movie_features
-from reelwise.operators.splits import label_parts
 from reelwise.operators.summaries import rating_totals
+from reelwise.operators.unions import label_parts
 from reelwise.sources.folders import materialize, output_folder
 from reelwise.sources.tables import read_history, read_movies
 

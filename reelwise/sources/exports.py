@@ -96,10 +96,12 @@ def load_movie_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_movie_lines(read_lines(spark, path))
 
 
-def write_tab_separated(lines: DataFrame, path: str) -> DataFrame:
+def write_tab_separated(lines: DataFrame, folder: TableFolder) -> DataFrame:
     """Rewrite lines as tab-separated text, a folder per ``file_name``, and read them back."""
     converted = lines.select(to_tab_separated(F.col("line")).alias("line"), "file_name")
-    converted.write.mode("overwrite").partitionBy("file_name").text(path)
+    path = folder.path_of("tsv")
+    writer = converted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file_name").text(path)
     stored = lines.sparkSession.read.schema("line string, file_name string").text(path)
     if not stored.inputFiles():
         stored = converted.limit(0)

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from reelwise.functions.stars import is_finite
 
-RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
+PAIR = ["user_id", "movie_id"]
+RATING_COLUMNS = [*PAIR, "rating", "ts"]
 
 # Every ``ts`` is in seconds since 1970-01-01 UTC.
 SCHEMAS = {

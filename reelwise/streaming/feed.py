@@ -91,7 +91,7 @@ def latest_ratings(feed: DataFrame, folder: TableFolder) -> StreamJob:
     Taking the latest version is unaffected by redeliveries, so they needn't be tracked.
     """
     current = CurrentRatings(folder / "current_ratings")
-    writer = table_sink(latest_per_pair(feed), current.table, folder / "checkpoints/current_ratings")
+    writer = table_sink(latest_per_pair(feed), current.table, folder / "checkpoints/latest")
     return StreamJob(folder.spark, [writer], current.read)
 
 

@@ -1,4 +1,4 @@
-"""Small data sets for the tests. Every title, line and rating here is made up, the broken ones too."""
+"""Small data sets for the tests. All titles, lines and ratings are made up, broken ones too."""
 
 from __future__ import annotations
 
@@ -73,13 +73,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All six tables, with odd values, one dominant movie and user, and many copies of one row."""
     rng = random.Random(seed)
     movie_ids = [*range(1, 60), 5_000_000_001]
+    rated_ids = movie_ids[:-2]
     user_ids = [*range(1, 80), 6_000_000_001]
     titles = ODD_TITLES + [f"Film {n} ({1930 + 2 * n})" for n in range(len(movie_ids))]
     movies = [(id_, title, rng.choice(ODD_GENRES)) for id_, title in zip(movie_ids, titles)]
 
     def rating(first_year: int, n_years: int) -> tuple:
         user = rng.choices([1, rng.choice(user_ids), rng.randrange(100, 900)], [30, 62, 8])[0]
-        movie = rng.choices([20, rng.choice(movie_ids[:-2]), rng.randrange(59, 200)], [30, 67, 3])[0]
+        movie = rng.choices([20, rng.choice(rated_ids), rng.randrange(59, 200)], [30, 67, 3])[0]
         stars = min(max(round(rng.gauss(6 + movie % 3 - user % 3, 2)), 1), 10) / 2
         stars = rng.choice(ODD_RATINGS) if rng.random() < 0.04 else stars
         ts = START + first_year * YEAR_SECONDS + rng.randrange(n_years * YEAR_SECONDS)
@@ -98,7 +99,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     movie_lines = [line for line in movie_lines if "\n" not in line] + ODD_MOVIE_LINES
 
     actions = [rating(4, 1) for _ in range(300)]
-    actions += [(u, m, rng.choice([None, 2.0]), ts) for u, m, _, ts in ratings[:60] + actions[:20] if ts]
+    revised = ratings[:60] + actions[:20]
+    actions += [(user, movie, rng.choice([None, 2.0]), ts) for user, movie, _, ts in revised if ts]
     feed = [
         (event_id, *action, received(action[3] + rng.choice([-5, 1, 172_800, 172_800.25, 10**7])))
         for event_id, action in enumerate(actions)

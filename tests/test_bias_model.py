@@ -86,14 +86,16 @@ def test_each_added_effect_is_scored_on_the_rows_it_knows(models, unseen_rows):
 def test_the_first_of_the_lowest_errors_is_best(models, unseen_rows):
     predictors = [Predictor(INDEX[name], 5) for name in ("shrunk", "chained", "chained again")]
     scores = sorted(models.errors(unseen_rows, predictors).collect())
-    assert [score.rmse for score in scores] == pytest.approx([0.206575, 0.199189, 0.199189], abs=1e-6)
+    expected = [0.206575, 0.199189, 0.199189]
+    assert [score.rmse for score in scores] == pytest.approx(expected, abs=1e-6)
     assert [score.is_best for score in scores] == [False, True, False]
 
 
 def test_an_unseen_key_gives_no_prediction_and_is_named(models, unseen_rows, catalog):
     model = models.model(INDEX["shrunk"])
     attached = model.attach(with_features(unseen_rows, catalog)).orderBy("user_id", "movie_id")
-    predictions, unseen = zip(*attached.select(model.prediction(), model.unseen_effects()).collect())
+    rows = attached.select(model.prediction(), model.unseen_effects()).collect()
+    predictions, unseen = zip(*rows)
     assert predictions == pytest.approx((2.877519, None, 3.579613, 3.673382, None), abs=1e-6)
     assert unseen == ("", "movie", "", "", "user")
 

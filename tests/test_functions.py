@@ -27,7 +27,8 @@ def check(shuffling_spark):
 def test_titles_lose_unicode_white_space_only(check):
     zero_width = "\N{ZERO WIDTH SPACE}A"
     padded = "\t\N{NO-BREAK SPACE} A  B\N{IDEOGRAPHIC SPACE}\n"
-    check(catalog.trim_title, "string", {padded: "A  B", zero_width: zero_width, " ": "", None: None})
+    cases = {padded: "A  B", zero_width: zero_width, " ": "", None: None}
+    check(catalog.trim_title, "string", cases)
 
 
 def test_release_year(check):

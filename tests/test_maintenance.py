@@ -12,7 +12,8 @@ EVENTS = f"{SCHEMAS['ratings']}, event_id bigint"
 
 
 def test_the_latest_action_wins_and_a_cleared_rating_stays_cleared(spark, folder):
-    history = [(1, 1, 2.0, 10), (1, 1, 3.0, 10), (1, 1, 5.0, None), (2, 1, 4.0, 10), (3, 1, 4.0, 10)]
+    history = [(1, 1, 2.0, 10), (1, 1, 3.0, 10), (1, 1, 5.0, None)]
+    history += [(2, 1, 4.0, 10), (3, 1, 4.0, 10)]
     current = CurrentRatings(folder)
     current.seed(literal_table(spark, history, SCHEMAS["ratings"]))
     events = [(1, 1, 1.0, 9, 7), (2, 1, 0.5, 10, 8), (3, 1, None, 20, 9), (4, 1, 1.5, 5, 10)]

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from reelwise.operators import ordering, sampling, splits
+from reelwise.operators.unions import label_parts
 from reelwise.sources.tables import RATING_COLUMNS, SCHEMAS, literal_table, read_history
 from tests.support import assert_same_rows
 
@@ -85,8 +86,8 @@ def test_a_split_ignores_order_and_partitioning_and_loses_nothing(spark, awkward
     history = read_history(spark, awkward_dir)
     split = splits.split_for_tuning(history)
     shuffled = splits.split_for_tuning(history.repartition(5, "ts").sortWithinPartitions("rating"))
-    rows = splits.label_parts(split.parts())
-    assert_same_rows(rows, splits.label_parts(shuffled.parts()))
+    rows = label_parts(split.parts())
+    assert_same_rows(rows, label_parts(shuffled.parts()))
     assert_same_rows(rows.select(*RATING_COLUMNS), history)
     splits.check_holdout(split.dev, split.holdout, history.count())
 

@@ -124,7 +124,11 @@ def test_every_request_is_answered_once(run_with_crash, model, movies):
 
 def test_model_error(run_with_crash, model):
     result = run_with_crash("rating_feed", EVENTS, scoring.model_error, model)
-    days = [(LONG_AGO, 1, 0, None, None), (FIRST_DAY, 2, 1, 0.25, False), (SECOND_DAY, 1, 1, 1.75, True)]
+    days = [
+        (LONG_AGO, 1, 0, None, None),
+        (FIRST_DAY, 2, 1, 0.25, False),
+        (SECOND_DAY, 1, 1, 1.75, True),
+    ]
     assert_rows(result, days)
 
 
