@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import nearest_day
 from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.operators.features import DateRounding, with_review_delay
-from reelwise.operators.lookups import FactTable
+from reelwise.operators.lookups import FactTable, gather_users
 from reelwise.sources.folders import materialize, materialize_all
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
 SWITCHED_OFF = math.inf
+# Up to this many sums take no more room than the row that they come from.
+FEW_CANDIDATES = 6
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,8 @@ def fit_models(
     rows = _observations(ratings, nearest_day, catalog is not None)
     rows = FactTable(rows).lookup(effect_dimension("movie", movies, counts="movie_n"))
     residuals = [f"rating - {_number(each.mu)} - {_movie_effect(each)}" for each in candidates]
-    users = materialize(_fit_effect(rows, "user", candidates, "count(*)", residuals))
+    by_user = gather_users(rows, movies) if len(candidates) > FEW_CANDIDATES else rows
+    users = materialize(_fit_effect(by_user, "user", candidates, "count(*)", residuals))
     tables = {"movie": movies, "user": users}
     if catalog is not None:
         rows = FactTable(rows).lookup(effect_dimension("user", users, counts="user_n"))

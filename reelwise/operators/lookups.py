@@ -94,6 +94,18 @@ def lookup(
     return FactTable(rows).lookup(Dimension(table, keys, how, nulls_match))
 
 
+def gather_users(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Prepare ratings that were just looked up in ``movies`` for computing many sums per user.
+
+    If that join was a shuffle, it left each task with about one row per user, and the aggregation
+    would shuffle all the sums for each of them. Moving the rows themselves costs far less. Spark
+    splits the partitions of very active users, so the aggregation still merges partial sums.
+    """
+    if can_broadcast(movies):
+        return rows
+    return rows.withColumn("_home", F.hash("user_id")).hint("rebalance", "_home").drop("_home")
+
+
 def hot_keys_of(counts: DataFrame) -> DataFrame | None:
     """The keys whose ``count`` would fill over half a shuffle partition, with their ``_pieces``.
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.ordering import FrequencyTable
-from reelwise.operators.sizing import spread_over_cores
 from reelwise.operators.unions import stack
 from reelwise.sources.folders import materialize
 from reelwise.sources.tables import RATING_COLUMNS
@@ -76,7 +77,7 @@ def prepare_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
         .alias(draw.prefix_column)
         for draw in draws
     ]
-    return materialize(spread_over_cores(ratings).select(*RATING_COLUMNS, *prefixes))
+    return materialize(ratings.select(*RATING_COLUMNS, *prefixes))
 
 
 def mark_drawn(prepared: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> DataFrame:
@@ -87,32 +88,25 @@ def mark_drawn(prepared: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> Da
     rows = prepared.withColumn("stratum", _stratum_number(strata))
     if not strata:
         return rows.withColumn("drawn", F.lit(False))
-    cuts = _find_cuts(rows, draw, strata)
+    edges = _find_edges(rows, draw, strata)
+    # Only the front of the order needs a closer look, so it is stored on its own.
+    in_front = F.col(draw.prefix_column) <= max(edge.prefix for edge in edges)
+    front = materialize(rows.where(in_front))
+    rest = rows.where(~in_front).withColumn("drawn", F.lit(False))
+    return _apply_cuts(front, draw, _find_cuts(front, draw, edges)).unionByName(rest)
 
-    def last_drawn(column: str) -> Column:
-        return _per_stratum({cut.row["stratum"]: cut.row[column] for cut in cuts})
 
-    prefix, last_prefix = F.col(draw.prefix_column), last_drawn(draw.prefix_column)
-    place = F.struct(draw.digest().alias("digest"), "rating")
-    last_place = F.struct(
-        last_drawn("digest").alias("digest"), last_drawn("rating").alias("rating")
-    )
-    is_drawn = F.when(prefix == last_prefix, place <= last_place).otherwise(prefix < last_prefix)
+class _Edge(NamedTuple):
+    """The prefix of a stratum's last drawn row, with its rows and how many of them are drawn."""
 
-    # Only the front of the order needs the full comparison. Storing it keeps later scans simple.
-    in_front = prefix <= max(cut.row[draw.prefix_column] for cut in cuts)
-    front = rows.where(in_front).withColumn("drawn", is_drawn)
-    # No comparison parts identical rows, so copies that a cut runs through are laid out anew.
-    if parted := [cut for cut in cuts if cut.n_drawn < cut.n_copies]:
-        is_parted = F.col("stratum").isin([cut.row["stratum"] for cut in parted])
-        others = front.where(~((prefix == last_prefix) & is_parted & (place == last_place)))
-        front = stack([others, *(_copies(rows, cut) for cut in parted)])
-    return materialize(front).unionByName(rows.where(~in_front).withColumn("drawn", F.lit(False)))
+    stratum: int
+    prefix: int
+    n_rows: int
+    n_drawn: int
 
 
-@dataclass(frozen=True)
-class _Cut:
-    """A stratum's last drawn row, how many copies of it exist and how many of them are drawn."""
+class _Cut(NamedTuple):
+    """A stratum's last drawn row, with its copies and how many of them are drawn."""
 
     row: Row
     n_copies: int
@@ -129,30 +123,53 @@ def _per_stratum(values: dict[int, object]) -> Column:
     return F.get(F.lit(in_order), F.col("stratum") - 1)
 
 
-def _find_cuts(rows: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> list[_Cut]:
+def _find_edges(rows: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> list[_Edge]:
     quota = _per_stratum({each.number: ceil(draw.share * each.n_rows) for each in strata})
-    # After counting, a stratum has at most one row per prefix.
-    by_prefix = Window.partitionBy("stratum").orderBy("prefix")
-    edges = sorted(
+    n_rows = F.col("count")
+    # After counting, this window has at most one row per prefix.
+    n_earlier = F.sum(n_rows).over(Window.partitionBy("stratum").orderBy("prefix")) - n_rows
+    edges = (
         rows.groupBy("stratum", F.col(draw.prefix_column).alias("prefix"))
-        .agg(F.count("*").alias("n"))
-        .withColumn("n_drawn", quota - F.sum("n").over(by_prefix) + F.col("n"))
-        .where(F.col("n_drawn").between(1, F.col("n")))
-        .collect()
+        .count()
+        .withColumn("n_drawn", quota - n_earlier)
+        .where(F.col("n_drawn").between(1, n_rows))
     )
+    return sorted(_Edge(*edge) for edge in edges.collect())
+
 
+def _find_cuts(rows: DataFrame, draw: Draw, edges: Sequence[_Edge]) -> list[_Cut]:
     edge_prefix = _per_stratum({edge.stratum: edge.prefix for edge in edges})
     at_edge = rows.where(F.col(draw.prefix_column) == edge_prefix)
     ordered = FrequencyTable(
         at_edge.withColumn("digest", draw.digest()), ["stratum", "digest", "rating"]
     )
-    ranks = [sum(each.n for each in edges[:at]) + edge.n_drawn for at, edge in enumerate(edges)]
+    offsets = accumulate((edge.n_rows for edge in edges), initial=0)
+    ranks = [offset + edge.n_drawn for offset, edge in zip(offsets, edges)]
     return [
         _Cut(group.row, group.last_rank - group.first_rank + 1, rank - group.first_rank + 1)
         for rank, group in zip(ranks, ordered.groups_at(ranks))
     ]
 
 
+def _apply_cuts(rows: DataFrame, draw: Draw, cuts: Sequence[_Cut]) -> DataFrame:
+    def last_drawn(column: str) -> Column:
+        return _per_stratum({cut.row["stratum"]: cut.row[column] for cut in cuts}).alias(column)
+
+    prefix, last_prefix = F.col(draw.prefix_column), last_drawn(draw.prefix_column)
+    place = F.struct(draw.digest().alias("digest"), "rating")
+    last_place = F.struct(last_drawn("digest"), last_drawn("rating"))
+    is_drawn = F.when(prefix == last_prefix, place <= last_place).otherwise(prefix < last_prefix)
+    marked = rows.withColumn("drawn", is_drawn)
+
+    # No comparison parts identical rows, so copies that a cut runs through are laid out anew.
+    parted = [cut for cut in cuts if cut.n_drawn < cut.n_copies]
+    if not parted:
+        return marked
+    is_parted = F.col("stratum").isin([cut.row["stratum"] for cut in parted])
+    others = marked.where(~((prefix == last_prefix) & is_parted & (place == last_place)))
+    return stack([others, *(_copies(rows, cut) for cut in parted)])
+
+
 def _copies(rows: DataFrame, cut: _Cut) -> DataFrame:
     values = [
         F.lit(cut.row[field.name]).cast(field.dataType).alias(field.name) for field in rows.schema

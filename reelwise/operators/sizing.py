@@ -6,11 +6,6 @@ import re
 
 from pyspark.sql import DataFrame
 
-# Spark doesn't cut files into pieces below this size.
-SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
-# For costly work per row, this much compressed input is worth a task of its own.
-COSTLY_TASK_BYTES = 256 * 1024
-
 
 def planned_bytes(table: DataFrame) -> int:
     """The planner's figure for a table's size, which for stored tables is that of their files."""
@@ -22,13 +17,3 @@ def can_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return planned_bytes(table) <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to be read in parallel, ahead of costly work per row.
-
-    A large table is returned as it is, without a shuffle.
-    """
-    n_bytes, n_cores = planned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // COSTLY_TASK_BYTES)
-    return rows.repartition(n_tasks) if n_tasks > 1 + 2 * n_bytes // SMALLEST_FILE_SPLIT else rows

@@ -18,6 +18,7 @@ MAX_CONCURRENT_JOBS = 8
 # Results never depend on these settings; the library runs in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

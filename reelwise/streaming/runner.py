@@ -83,7 +83,7 @@ def table_sink(
     rows: DataFrame,
     table: AppendTable,
     checkpoint: TableFolder,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Add each batch's new or changed rows, passed through ``finish``, to a table.
 
@@ -94,8 +94,15 @@ def table_sink(
         if table.last_number() > batch_id:
             # Already stored, but Spark rebuilds its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
+        elif finish is None:
+            table.add(batch, batch_id + 1)
         else:
-            table.add(finish(batch), batch_id + 1)
+            # Lookups want to know the batch's size, and may read it more than once.
+            batch.persist().count()
+            try:
+                table.add(finish(batch), batch_id + 1)
+            finally:
+                batch.unpersist()
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", checkpoint.path)

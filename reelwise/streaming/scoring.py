@@ -15,6 +15,7 @@ from reelwise.functions.dates import nearest_day
 from reelwise.functions.statistics import RMSE_GOAL, rmse, shrunk_mean
 from reelwise.models.bias import BiasModel
 from reelwise.operators.features import movie_features, with_features
+from reelwise.operators.lookups import lookup
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.streaming.feed import keep_table
@@ -82,7 +83,7 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
         total = F.col("effect") * (n_history + model.lam) + F.col("added")
         effect = shrunk_mean(total, n_history + F.col("n_events"), model.lam)
         return (
-            batch.join(history, "user_id", "left")
+            lookup(batch, history, "user_id")
             .fillna(0, ["n_history", "effect"])
             .select("user_id", "n_history", "n_events", effect.alias("effect"))
         )
