@@ -84,9 +84,8 @@ def recommend_unseen_movies(
     effects = dict(model.effects)
     users = effects.pop("user").select("user_id", F.col("effect").alias("user_effect"))
     now = F.lit(history.agg(F.max("ts")).first()[0]).cast("bigint").alias("ts")
-    movies = with_features(
-        effects["movie"].select("movie_id", now), movie_features(read_movies(spark, data_dir))
-    )
+    catalog = movie_features(read_movies(spark, data_dir))
+    movies = materialize(with_features(effects["movie"].select("movie_id", now), catalog))
     for_anyone = replace(model, effects=effects).predict(movies)
     scores = for_anyone.select("movie_id", F.col("prediction").alias("score")).dropna()
     lists = first_unseen(users, scores, history, k).selectExpr(
