@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from reelwise.operators.sizing import can_broadcast, planned_bytes
+from reelwise.operators.sizing import can_broadcast, planned_bytes, shuffle_partitions
 from reelwise.sources.tables import literal_table
 
 # The share of rows that is looked at to find frequent keys. The join itself uses every row.
@@ -112,7 +112,7 @@ def hot_keys_of(counts: DataFrame) -> DataFrame | None:
     Whatever the data, there are thus fewer than two per partition. None if there is no such key.
     """
     spark = counts.sparkSession
-    n_pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) / PIECE_SIZE
+    n_pieces = shuffle_partitions(spark) / PIECE_SIZE
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("_pieces", F.ceil(share * n_pieces).cast("int")).drop("count")
     found = hot.where(F.col("_pieces") > 0.5 / PIECE_SIZE).collect()

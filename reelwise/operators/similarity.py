@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.statistics import RANKING_DECIMALS, ranking_score
 from reelwise.operators.lookups import lookup
 from reelwise.operators.ranking import top_per_group
+from reelwise.operators.sizing import group_into_tasks
 from reelwise.session import ship_with_tasks
 from reelwise.sources.folders import materialize
 
@@ -28,6 +29,8 @@ ship_with_tasks(__name__)
 
 # The entries that an average tile should hold. A tile with over twice as many is sliced.
 TILE_ENTRIES = 2_000_000
+# Tiles are sized for users with up to this many movies, so that one outlier can't shatter them.
+ORDINARY_ACTIVITY = 10_000
 # The products that a task holds in memory at a time.
 CHUNK_PRODUCTS = 250_000
 # Products are summed in a dense array if it has at most this many cells for each of them.
@@ -57,7 +60,7 @@ def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> D
     parcels = _address_to_tiles(entries, n_blocks)
     n_slices = F.ceil(F.sum("n_entries") / (2 * TILE_ENTRIES)).alias("n_slices")
     large_tiles = materialize(parcels.groupBy(*TILE).agg(n_slices).where("n_slices > 1"))
-    extra_tasks = large_tiles.agg(F.sum(F.col("n_slices") - 1)).first()[0] or 0
+    n_extra_slices = large_tiles.agg(F.sum(F.col("n_slices") - 1)).first()[0] or 0
 
     def multiply(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -71,14 +74,13 @@ def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> D
         else:
             yield from _links(left, right, low_block == high_block, min_common=1)
 
-    links = (
-        lookup(parcels, large_tiles, *TILE)
-        .withColumn("user_slice", F.pmod(F.xxhash64("user_id"), "n_slices"))
-        .repartition(n_blocks * (n_blocks + 1) // 2 + extra_tasks, *TILE, "user_slice")
-        .groupBy(*TILE, "user_slice")
-        .applyInArrow(multiply, LINK_SCHEMA)
-    )
-    if extra_tasks:
+    # The slice is null in a tile that stays whole.
+    user_slice = F.pmod(F.xxhash64("user_id"), "n_slices")
+    sliced = lookup(parcels, large_tiles, *TILE).withColumn("user_slice", user_slice)
+    n_groups = n_blocks * (n_blocks + 1) // 2 + n_extra_slices
+    tasks = group_into_tasks(sliced, [*TILE, "user_slice"], n_groups)
+    links = tasks.applyInArrow(multiply, LINK_SCHEMA)
+    if n_extra_slices:
         links = links.groupBy("movie_id", "neighbour_id").agg(
             F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity")
         )
@@ -92,7 +94,8 @@ def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> D
 def _count_blocks(entries: DataFrame) -> int:
     """As few blocks as keep tiles small and all cores busy: each block is a copy to shuffle."""
     n = F.col("count").cast("double")
-    n_entries, n_products = entries.groupBy("user_id").count().agg(F.sum(n), F.sum(n * n)).first()
+    totals = F.sum(n), F.sum(n * F.least(n, F.lit(ORDINARY_ACTIVITY)))
+    n_entries, n_products = entries.groupBy("user_id").count().agg(*totals).first()
     # A tile holds no more than its two blocks, and no more than two entries per product.
     for_size = min(
         2 * (n_entries or 0) / TILE_ENTRIES, math.sqrt(2 * (n_products or 0) / TILE_ENTRIES)
@@ -127,7 +130,11 @@ def _address_to_tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
 
 
 class _Side(NamedTuple):
-    """A tile's entries in one block, grouped by user. Both sides list the same users."""
+    """A tile's entries in one block, grouped by user. Both sides list the same users.
+
+    ``per_user`` counts each user's entries. An entry's ``user`` indexes that array, and its
+    ``movie`` indexes ``movie_ids``.
+    """
 
     movie_ids: np.ndarray
     per_user: np.ndarray
@@ -162,16 +169,9 @@ def _links(
     """
     busiest = np.argsort(-left.per_user * right.per_user)[: min_common - 1]
     (left_has, left_weight), (right_has, right_weight) = left.dense(busiest), right.dense(busiest)
-    others = np.flatnonzero(~np.isin(left.user, busiest))
-    others = others[np.argsort(left.movie[others])]
-    products = np.bincount(left.movie[others], right.per_user[left.user[others]])
-    chunk_of = (np.cumsum(products) // CHUNK_PRODUCTS)[left.movie[others]]
-    first_of_user, width = np.cumsum(right.per_user) - right.per_user, len(right.movie_ids)
-
-    for chunk in np.split(others, np.flatnonzero(np.diff(chunk_of)) + 1):
-        fan = right.per_user[left.user[chunk]]
-        i = np.repeat(chunk, fan)
-        j = np.arange(len(i)) + np.repeat(first_of_user[left.user[chunk]] - fan.cumsum() + fan, fan)
+    width = len(right.movie_ids)
+
+    for i, j in _matching_entries(left, right, skipped_users=busiest):
         if same_block:
             ascending = left.movie[i] < right.movie[j]
             i, j = i[ascending], j[ascending]
@@ -194,6 +194,23 @@ def _links(
         )
 
 
+def _matching_entries(
+    left: _Side, right: _Side, skipped_users: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes of left and right entries by the same user, in chunks of whole left movies."""
+    entries = np.flatnonzero(~np.isin(left.user, skipped_users))
+    entries = entries[np.argsort(left.movie[entries])]
+    products_per_movie = np.bincount(left.movie[entries], right.per_user[left.user[entries]])
+    chunk_of = (products_per_movie.cumsum() // CHUNK_PRODUCTS)[left.movie[entries]]
+    first_of_user = right.per_user.cumsum() - right.per_user
+
+    for chunk in np.split(entries, np.flatnonzero(np.diff(chunk_of)) + 1):
+        users = left.user[chunk]
+        n_matches = right.per_user[users]
+        nth = np.arange(n_matches.sum()) - np.repeat(n_matches.cumsum() - n_matches, n_matches)
+        yield np.repeat(chunk, n_matches), np.repeat(first_of_user[users], n_matches) + nth
+
+
 def _sum_per_cell(cell: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct cells, with the count and the sum of their values."""
     if len(cell) and np.ptp(cell) < DENSE_CELLS * len(cell):

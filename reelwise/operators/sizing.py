@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+
+TASKS_PER_CORE = 4
 
 
 def planned_bytes(table: DataFrame) -> int:
@@ -17,3 +20,14 @@ def can_broadcast(table: DataFrame) -> bool:
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return planned_bytes(table) <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def group_into_tasks(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
+    """Group rows that are much work for their size, which Spark would give too few tasks."""
+    spark = rows.sparkSession
+    plenty = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(n_groups, plenty), *keys).groupBy(*keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

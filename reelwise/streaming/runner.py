@@ -6,13 +6,13 @@ failure, the segment is either completed or left as it is, so every row takes ef
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from reelwise.session import temporary_defaults
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.segments import AppendTable
 from reelwise.sources.tables import SCHEMAS, with_finite_rating
@@ -42,7 +42,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start in the background, with a trigger such as ``processingTime="1 minute"``."""
-        with _state_on_disk(self.spark):
+        with temporary_defaults(self.spark, STATE_SETTINGS):
             return [(each.trigger(**trigger) if trigger else each).start() for each in self.writers]
 
     def run(self, **trigger: str | bool) -> DataFrame:
@@ -106,16 +106,3 @@ def table_sink(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", checkpoint.path)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the user hasn't set, just while queries start."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

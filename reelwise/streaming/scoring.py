@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.dates import nearest_day
 from reelwise.functions.statistics import RMSE_GOAL, rmse, shrunk_mean
-from reelwise.models.bias import BiasModel
+from reelwise.models.bias import CONTEXT_EFFECTS, BiasModel
 from reelwise.operators.features import movie_features, with_features
 from reelwise.operators.lookups import lookup
 from reelwise.sources.folders import TableFolder
@@ -41,15 +41,23 @@ def score_requests(
 
 
 def model_error(
-    feed: DataFrame, model: BiasModel, folder: TableFolder, goal: float = RMSE_GOAL
+    feed: DataFrame,
+    model: BiasModel,
+    folder: TableFolder,
+    movies: DataFrame | None = None,
+    goal: float = RMSE_GOAL,
 ) -> StreamJob:
     """Keep a model's error per review date and flag the days that miss the goal.
 
-    For a model with more than movie and user effects, pass the feed ``with_features``.
+    A model with more than movie and user effects needs the catalogue, ``movies``.
     """
+    model, events = _pin(model, folder), first_deliveries(feed)
+    if set(model.effects) & set(CONTEXT_EFFECTS):
+        if movies is None:
+            raise ValueError("This model can't score events without the catalogue")
+        events = with_features(events, movie_features(movies))
     days = (
-        _pin(model, folder)
-        .predict(first_deliveries(feed))
+        model.predict(events)
         .groupBy(nearest_day(F.col("ts")).alias("review_date"))
         .agg(
             F.count("*").alias("n"),

@@ -2,6 +2,7 @@
 
 import math
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -122,6 +123,14 @@ def test_every_request_is_answered_once(run_with_crash, model, movies):
     assert_rows(result, [(1, 1, 10, 3.75), (2, None, 10, None), (3, 7, 10, 3.0), (4, 1, 99, None)])
 
 
+def test_a_restart_keeps_the_model_that_the_job_began_with(spark, model, movies, folder, tmp_path):
+    for number, offered in enumerate([model, replace(model, mu=0.0)]):
+        write_rows(tmp_path / f"in/{number}.parquet", "score_requests", [(number, 1, 10, 0)])
+        requests = read_stream(spark, str(tmp_path / "in"), "score_requests")
+        result = scoring.score_requests(requests, offered, movies, folder).catch_up()
+    assert_rows(result, [(0, 1, 10, 3.75), (1, 1, 10, 3.75)])
+
+
 def test_model_error(run_with_crash, model):
     result = run_with_crash("rating_feed", EVENTS, scoring.model_error, model)
     days = [
