@@ -102,7 +102,7 @@ def _iteration(folder: TableFolder, number: int) -> TableFolder:
 
 def _last_iteration(folder: TableFolder, problem: dict) -> tuple[int, float | None]:
     """The number and the largest move of the last iteration that was stored for this problem."""
-    for name in reversed(folder.children_with(f"{ITERATION_NOTE}.json")):
+    for name in folder.last_children_with(f"{ITERATION_NOTE}.json"):
         note = (folder / name).read_note(ITERATION_NOTE) or {}
         if note.get("problem") == problem:
             return int(name.removeprefix("iteration-")), note["largest_move"]

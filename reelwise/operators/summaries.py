@@ -53,15 +53,27 @@ def genre_summary(ratings: DataFrame, movies: DataFrame | None = None) -> DataFr
     )
     if movies is not None:
         groups = groups.join(movies, "movie_id")
-    sd = pooled_sd(F.col("n"), F.col("total"), F.col("squared_deviations"))
-    return (
-        per_genre(groups)
-        .groupBy("genre")
-        .agg(*pooled_means(), sd.alias("sd"))
-        .withColumn("se", F.col("sd") / F.sqrt("n"))
+    return _pool_genres(per_genre(groups))
+
+
+def merge_genre_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ``genre_summary`` of two sets of ratings together, from the summary of each."""
+    return _pool_genres(
+        first.unionByName(second).selectExpr(
+            "genre",
+            "n",
+            "n * mean_rating AS total",
+            "zeroifnull((n - 1) * sd * sd) AS squared_deviations",
+        )
     )
 
 
+def _pool_genres(groups: DataFrame) -> DataFrame:
+    sd = pooled_sd(F.col("n"), F.col("total"), F.col("squared_deviations"))
+    pooled = groups.groupBy("genre").agg(*pooled_means(), sd.alias("sd"))
+    return pooled.withColumn("se", F.col("sd") / F.sqrt("n"))
+
+
 def genres_by_count(summary: DataFrame) -> DataFrame:
     """A ``genre_summary`` with each genre's ``place``, the most rated first."""
     ranked = with_position(summary, [F.desc("n"), "genre"], "place")

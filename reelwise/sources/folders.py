@@ -6,7 +6,7 @@ import dataclasses
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,11 +92,14 @@ class TableFolder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
-    def children_with(self, file_name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file of this name."""
-        file_system, pattern = self._locate(f"*/{file_name}")
-        matches = file_system.globStatus(pattern) or []
-        return sorted(match.getPath().getParent().getName() for match in matches)
+    def last_children_with(self, file_name: str) -> Iterator[str]:
+        """The subfolders that hold a file of this name, backwards by name and checked on demand."""
+        file_system, pattern = self._locate("*")
+        children = file_system.globStatus(pattern) or []
+        for index in reversed(range(len(children))):
+            name = children[index].getPath().getName()
+            if children[index].isDirectory() and self.exists(f"{name}/{file_name}"):
+                yield name
 
     def _locate(self, name: str) -> tuple[Any, Any]:
         return _hadoop_path(self.spark, self.path_of(name))

@@ -7,7 +7,7 @@ change, and repeating a numbered write does nothing. One writer per table is ass
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from reelwise.sources.folders import SUCCESS_FILE, TableFolder
 from reelwise.sources.tables import literal_table
 
-SEGMENT = "segment"
-SNAPSHOT = "snapshot"
+# Added to a segment's name for the folder that holds the whole table as of that segment.
+SNAPSHOT = "-snapshot"
 
 
 class AppendTable:
@@ -27,9 +27,12 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
 
+    def has_segment(self, number: int) -> bool:
+        return self.folder.exists(f"{_name(number)}/{SUCCESS_FILE}")
+
     def last_number(self) -> int:
-        """The number of the newest complete segment; -1 for a table that was never written."""
-        return max(self._numbers()[SEGMENT], default=-1)
+        """The number of the newest segment; -1 for a table that was never written."""
+        return next((int(name.split("-")[1]) for name in self._newest_first()), -1)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the table's first rows, unless an earlier run has."""
@@ -39,29 +42,25 @@ class AppendTable:
         """Store rows as segment ``number``, by default the next, and return that segment."""
         if number is None:
             number = self.last_number() + 1
-        if not self.folder.exists(f"{_name(SEGMENT, number)}/{SUCCESS_FILE}"):
-            self.folder.write(_name(SEGMENT, number), rows)
+        if not self.has_segment(number):
+            self.folder.write(_name(number), rows)
         return self.segment(number)
 
     def segment(self, number: int) -> DataFrame:
-        return self._read([_name(SEGMENT, number)])
+        return self._read([_name(number)])
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned rows."""
-        return self._read([_name(SEGMENT, number) for number in self._numbers()[SEGMENT]])
-
-    def _numbers(self) -> dict[str, list[int]]:
-        numbers: dict[str, list[int]] = {SEGMENT: [], SNAPSHOT: []}
-        for name in self.folder.children_with(SUCCESS_FILE):
-            kind, _, number = name.partition("-")
-            numbers[kind].append(int(number))
-        return numbers
-
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not names:
+        return self._read(self._newest_first())
+
+    def _newest_first(self) -> Iterator[str]:
+        return self.folder.last_children_with(SUCCESS_FILE)
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        spark, paths = self.folder.spark, [self.folder.path_of(name) for name in names]
+        if not paths:
             return literal_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*map(self.folder.path_of, names))
+        return spark.read.schema(self.schema).parquet(*paths)
 
 
 class KeyedTable(AppendTable):
@@ -86,7 +85,7 @@ class KeyedTable(AppendTable):
         """Upsert rows with distinct keys as one segment, and return that segment."""
         segment = super().add(rows, number)
         if len(self._live_names()) > self.max_changes:
-            self.folder.write(_name(SNAPSHOT, self.last_number()), self.read())
+            self.folder.write(_name(self.last_number()) + SNAPSHOT, self.read())
         return segment
 
     def read(self) -> DataFrame:
@@ -106,12 +105,15 @@ class KeyedTable(AppendTable):
         return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
 
     def _live_names(self) -> list[str]:
-        numbers = self._numbers()
-        snapshot = max(numbers[SNAPSHOT], default=-1)
-        later = [_name(SEGMENT, number) for number in numbers[SEGMENT] if number > snapshot]
-        return later if snapshot < 0 else [_name(SNAPSHOT, snapshot), *later]
+        """The newest snapshot, if there is one, and the segments after it, from old to new."""
+        names: list[str] = []
+        for name in self._newest_first():
+            names.insert(0, name)
+            if name.endswith(SNAPSHOT):
+                break
+        return names
 
 
-def _name(kind: str, number: int) -> str:
+def _name(number: int) -> str:
     """Padded, so that paths sort in the order of writing."""
-    return f"{kind}-{number:012d}"
+    return f"segment-{number:012d}"

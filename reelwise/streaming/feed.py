@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import DAY_SECONDS, nearest_day
-from reelwise.operators.features import enrich, per_genre
 from reelwise.operators.merges import CurrentRatings, latest_per_pair
+from reelwise.operators.summaries import genre_summary, merge_genre_summaries
 from reelwise.sources import exports
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.streaming.runner import StreamJob, first_deliveries, table_sink
 
 MAX_LATENESS_SECONDS = 2 * DAY_SECONDS
+GENRE_STATS_SCHEMA = "genre string, n bigint, mean_rating double, sd double, se double"
 
 
 def ingest_lines(lines: DataFrame, folder: TableFolder) -> StreamJob:
@@ -44,18 +45,18 @@ def movie_stats(feed: DataFrame, folder: TableFolder) -> StreamJob:
 
 
 def genre_stats(feed: DataFrame, movies: DataFrame, folder: TableFolder) -> StreamJob:
-    """Keep count, mean, deviation and standard error per single genre of a fixed catalogue."""
-    stats = (
-        per_genre(enrich(first_deliveries(feed), movies.select("movie_id", "genres")))
-        .groupBy("genre")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("rating").alias("mean_rating"),
-            F.stddev_samp("rating").alias("sd"),
-        )
-        .withColumn("se", F.col("sd") / F.sqrt("n"))
-    )
-    return keep_table(stats, "genre", folder, "genre_stats")
+    """Keep count, mean, deviation and standard error per single genre of a fixed catalogue.
+
+    Each batch is summed per movie before it meets the catalogue, so a sudden hit skews no join,
+    and is then pooled with the stored statistics.
+    """
+    table = KeyedTable(folder / "genre_stats", GENRE_STATS_SCHEMA, ["genre"])
+
+    def update(events: DataFrame) -> DataFrame:
+        return merge_genre_summaries(genre_summary(events, movies), table.read())
+
+    writer = table_sink(first_deliveries(feed), table, folder / "checkpoints/genre_stats", update)
+    return StreamJob(folder.spark, [writer], table.read)
 
 
 def daily_ratings(

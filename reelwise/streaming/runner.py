@@ -91,16 +91,17 @@ def table_sink(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.last_number() > batch_id:
+        number = batch_id + 1
+        if table.has_segment(number):
             # Already stored, but Spark rebuilds its own state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         elif finish is None:
-            table.add(batch, batch_id + 1)
+            table.add(batch, number)
         else:
             # Lookups want to know the batch's size, and may read it more than once.
             batch.persist().count()
             try:
-                table.add(finish(batch), batch_id + 1)
+                table.add(finish(batch), number)
             finally:
                 batch.unpersist()
 

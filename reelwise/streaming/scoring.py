@@ -76,8 +76,8 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
     """
     model = _pin(model, folder)
     table = KeyedTable(folder / "user_effects", USER_STATE_SCHEMA, ["user_id"])
-    table.seed(model.effects["user"].selectExpr("user_id", "n n_history", "0L n_events", "effect"))
-    history = table.segment(0).drop("n_events")
+    history = model.effects["user"].withColumnRenamed("n", "n_history")
+    table.seed(history.selectExpr("user_id", "n_history", "0L AS n_events", "effect"))
 
     by_movie = replace(model, effects={"movie": model.effects["movie"]})
     news = (
