@@ -181,7 +181,8 @@ def label_of(labels: Iterable[object]) -> Column:
 
 
 def _number(value: float | None) -> str:
-    return "double(NULL)" if value is None else f"double('{value!r}')"
+    """A SQL constant that keeps every digit, and that can be infinite or null."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
 def _array(expressions: Iterable[str]) -> Column:

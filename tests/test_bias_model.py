@@ -1,5 +1,6 @@
 """The one-pass bias model on a case small enough to work out by hand."""
 
+import numpy as np
 import pytest
 
 from reelwise.models.bias import BiasModel
@@ -75,6 +76,12 @@ def test_effects(models, candidate, effect, expected):
     assert [row.effect for row in sorted(table.collect())] == pytest.approx(expected, abs=1e-6)
 
 
+def test_settings_may_be_numpy_numbers(spark, models):
+    train = literal_table(spark, TRAIN, SCHEMAS["ratings"])
+    model = fit_models(train, [Candidate(np.int64(5), mu=np.float64(3))]).model(0)
+    assert_same_rows(model.effects["user"], models.model(INDEX["given mean"]).effects["user"])
+
+
 def test_each_added_effect_is_scored_on_the_rows_it_knows(models, unseen_rows):
     predictors = [Predictor(INDEX["plain"], n_effects) for n_effects in range(6)]
     scores = sorted(models.errors(unseen_rows, predictors).collect())
