@@ -13,10 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from reelwise.operators.sizing import can_broadcast, planned_bytes, shuffle_partitions
-from reelwise.sources.tables import literal_table
 
 # The share of rows that is looked at to find frequent keys. The join itself uses every row.
 PROBE_FRACTION = 0.01
@@ -115,8 +114,10 @@ def hot_keys_of(counts: DataFrame) -> DataFrame | None:
     n_pieces = shuffle_partitions(spark) / PIECE_SIZE
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("_pieces", F.ceil(share * n_pieces).cast("int")).drop("count")
-    found = hot.where(F.col("_pieces") > 0.5 / PIECE_SIZE).collect()
-    return literal_table(spark, found, hot.schema) if found else None
+    hot = hot.where(F.col("_pieces") > 0.5 / PIECE_SIZE)
+    found = ",".join(row[0] for row in hot.select(F.to_json(F.struct("*"))).collect())
+    listed = F.from_json(F.lit(f"[{found}]"), ArrayType(hot.schema))
+    return spark.range(1, numPartitions=1).select(F.inline(listed)) if found else None
 
 
 def probe_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -6,18 +6,21 @@ import dataclasses
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelwise.session import map_concurrently
+from reelwise.session import map_concurrently, temporary_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark puts this file into a table's folder once every task's output is in place.
 SUCCESS_FILE = "_SUCCESS"
 SET_NOTE = "_set"
+# Once a table is stored, nothing reads the shuffle files that led to it.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -110,6 +113,18 @@ def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def read_small_file(spark: SparkSession, location: str, max_bytes: int) -> bytes:
+    """The content of a file at any path that Spark can read, unless it is too large."""
+    file_system, path = _hadoop_path(spark, location)
+    if file_system.getFileStatus(path).getLen() > max_bytes:
+        raise ValueError(f"{location} has more than {max_bytes} bytes")
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
@@ -131,18 +146,66 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Ta
     return TableFolder(spark, str(path))
 
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once, into shared storage, and continue from the stored copy.
+def write_measured(
+    write: Callable[[DataFrame], DataFrame], table: DataFrame, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a table through ``write`` and compute aggregates of it in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return write(table.observe(observation, *named)), observation.get
+
+
+class Scratch:
+    """The intermediate tables of one computation, in shared storage.
 
-    This cuts lineage in a way that survives lost executors, and it tells the planner the table's
-    real size. The copy lies in a new folder of its own, which goes when the application ends.
+    Storing a table cuts lineage in a way that survives lost executors, and it tells the planner
+    the table's real size. Each table lies in a new folder of its own. That folder goes when the
+    table is released, when a ``with`` block ends, or at the latest when the application ends.
     """
-    spark = table.sparkSession
-    path = output_folder(spark, None, "scratch").path
-    table.write.mode("errorifexists").parquet(path)
-    file_system, location = _hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(table.schema).parquet(path)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, table: DataFrame) -> DataFrame:
+        """Compute a table once and continue from the stored copy."""
+        spark = table.sparkSession
+        path = output_folder(spark, None, "scratch").path
+        with temporary_defaults(spark, FREE_SHUFFLE_FILES):
+            table.write.mode("errorifexists").parquet(path)
+        file_system, location = _hadoop_path(spark, path)
+        file_system.deleteOnExit(location)
+        stored = spark.read.schema(table.schema).parquet(path)
+        self._folders[stored] = path
+        return stored
+
+    def store_counted(self, table: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+        """Store a table and count its rows, or those that meet a condition."""
+        count = F.count("*") if where is None else F.count_if(where)
+        stored, measured = write_measured(self.store, table, count=count)
+        return stored, measured["count"]
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a stored table outlive the ``with`` block, because a result reads it."""
+        del self._folders[stored]
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for stored in tables:
+            file_system, location = _hadoop_path(stored.sparkSession, self._folders.pop(stored))
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute a table once, into ``Scratch`` storage that lasts until the application ends."""
+    return Scratch().store(table)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
