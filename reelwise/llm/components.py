@@ -48,14 +48,16 @@ def _parents(edges: DataFrame) -> DataFrame:
         .agg(
             F.least(node, smallest).alias("parent"),
             ((smallest > node) | (smallest == F.max("neighbour"))).alias("settled"),
+            F.count("*").alias("degree"),
         )
     )
 
 
 def _move_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Point each node's link to its parent at its grandparent; let other links join parents."""
+    parents = parents.select("node", "parent", "degree")
     ends = (
-        Dimension(parents.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), [end])
+        Dimension(parents.toDF(end, f"{end}_parent", f"n_{end}"), [end], counts=f"n_{end}")
         for end in ("high", "low")
     )
     is_hook = F.col("low") == F.col("high_parent")

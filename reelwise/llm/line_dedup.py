@@ -6,7 +6,8 @@ candidates are linked, and union-find groups them. Only DataFrame operations are
 
 A bucket is never expanded into all its pairs. Each member is compared with the bucket's leader, its
 most frequent line, which joins most of a family of variants. Only the members left outside are then
-compared with the leader's other members, so no link that would join two groups is lost.
+held against the leader's other members, in tiles and through a cheap bound that never rules out a
+link. So no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ from reelwise.llm.columns import (
 from reelwise.llm.components import connected_components
 from reelwise.llm.groups import with_group_values
 from reelwise.llm.minhash import MinHash, jaccard
-from reelwise.operators.lookups import lookup
+from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.sizing import shuffle_partitions
 from reelwise.operators.unions import label_parts
 from reelwise.sources.folders import Scratch, materialize
 
-LINES_PER_BLOCK = 128
+LINES_PER_BLOCK = 1024
+# Spark's row numbers leave the bits from here on free, up to 16 million partitions.
+RANK_BIT = 57
 
 
 def remove_repeated_lines(
@@ -68,7 +71,7 @@ def remove_repeated_lines(
 
 
 def _sign_distinct_lines(work: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each distinct line as a numbered ``node``, with its first place, copies and buckets."""
+    """Each distinct line as a numbered ``node``, frequent ones first, with place and buckets."""
     line = F.col("line")
     digest = F.xxhash64(line).alias("digest_high"), F.xxhash64(F.lit(1), line).alias("digest_low")
     distinct = (
@@ -81,14 +84,13 @@ def _sign_distinct_lines(work: DataFrame, minhash: MinHash) -> DataFrame:
             F.count("*").alias("copies"),
         )
     )
-    node = F.monotonically_increasing_id().alias("node")
-    return minhash.with_buckets(distinct).select(node, "place", "copies", "buckets")
+    node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), RANK_BIT)
+    return minhash.with_buckets(distinct).select(node.alias("node"), "place", "buckets")
 
 
 def _pair_with_leaders(signed: DataFrame) -> DataFrame:
-    members = signed.select("node", "copies", F.explode("buckets").alias("bucket"))
-    led = with_group_values(members, "bucket", best=F.max(F.struct("copies", "node")))
-    pairs = led.select("node", F.col("best.node").alias("leader"))
+    members = signed.select("node", F.explode("buckets").alias("bucket"))
+    pairs = with_group_values(members, "bucket", leader=F.min("node")).select("node", "leader")
     return pairs.where(F.col("node") != F.col("leader")).distinct()
 
 
@@ -112,23 +114,29 @@ def _group_alike(
 ) -> DataFrame:
     """The ``node`` and ``component`` of each line that is linked to another."""
     lines = lines.select("node", "line")
-    pairs = lookup(candidates, lines.toDF("leader", "leader_line"), "leader").join(lines, "node")
-    sets = record(one=minhash.shingles(F.col("line")), other=minhash.shingles(F.col("leader_line")))
-    similarity = let(sets, lambda both: jaccard(both.one, both.other))
-    verified = with_fields(pairs, record(similarity=similarity))
-    links = verified.where(F.col("similarity") >= minhash.threshold).select("node", "leader")
-    groups = connected_components(links)
+    groups = connected_components(_verify(candidates, lines, minhash))
 
     members = candidates.join(groups, "node", "left")
     members = scratch.store(members.withColumn("component", F.coalesce("component", "node")))
     divided, n_divided = scratch.store_counted(_divided_families(members, block_size))
     if not n_divided:
         return groups
-    members = lookup(members, divided, "leader", how="inner").join(lines, "node")
-    further, n_further = scratch.store_counted(_link_outsiders(scratch.store(members), minhash))
+    members = lookup(members, divided, "leader", how="inner")
+    parities = minhash.parities(lines.join(members, "node", "left_semi"))
+    close = _close_to_outsiders(scratch.store(members.join(parities, "node")), minhash)
+    further, n_further = scratch.store_counted(_verify(scratch.store(close), lines, minhash))
     return connected_components(groups.union(further)) if n_further else groups
 
 
+def _verify(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
+    """Those pairs of nodes whose lines are alike, judged on all their shingles."""
+    ends = "one", "other"
+    texts = (Dimension(lines.toDF(end, f"{end}_line"), [end]) for end in ends)
+    similarity = jaccard(*(minhash.shingles(F.col(f"{end}_line")) for end in ends))
+    compared = with_fields(FactTable(pairs.toDF(*ends)).lookup(*texts), record(value=similarity))
+    return compared.where(F.col("value") >= minhash.threshold).select(*ends)
+
+
 def _divided_families(members: DataFrame, block_size: int) -> DataFrame:
     """The leaders whose members lie in several components, with the ``main`` one among them."""
     n_members, n_main = F.sum("count"), F.max("count")
@@ -145,32 +153,26 @@ def _divided_families(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _link_outsiders(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between components, from tiles of one block of outsiders and one block of members."""
+def _close_to_outsiders(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Pairs that may link components, from tiles of a block of outsiders and a block of members."""
     tile = ["leader", "tile_row", "tile_column"]
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    members = members.withColumn("is_main", F.col("component") == F.col("main"))
 
     def side(rows: DataFrame, name: str, tile_row: Column, tile_column: Column) -> DataFrame:
         dealt = rows.withColumn("tile_row", tile_row).withColumn("tile_column", tile_column)
-        member = record(
-            component=F.col("component"),
-            is_main=F.col("component") == F.col("main"),
-            shingles=F.array_distinct(minhash.shingles(F.col("line"))),
-        )
         dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), *tile)
-        return dealt.select(*tile, member.alias(name))
+        return dealt.select(*tile, F.struct("node", "component", "is_main", "parity.*").alias(name))
 
-    outsiders = members.where(F.col("component") != F.col("main"))
-    rows = side(outsiders, "one", own_piece("node", n_rows), every_piece(n_columns))
+    rows = side(
+        members.where("NOT is_main"), "one", own_piece("node", n_rows), every_piece(n_columns)
+    )
     columns = side(members, "other", every_piece(n_rows), own_piece("node", n_columns))
-    one, other = F.col("one"), F.col("other")
-    n_shared = F.size(F.array_intersect(one.shingles, other.shingles))
-    n_both = F.size(one.shingles) + F.size(other.shingles)
-    is_alike = let(n_shared, lambda shared: shared / (n_both - shared)) >= minhash.threshold
     return (
         rows.join(columns.hint("merge"), tile)
-        .where((other.is_main | (one.component < other.component)) & is_alike)
-        .select(one.component.alias("node"), other.component.alias("component"))
+        .where("other.is_main OR one.component < other.component")
+        .where(minhash.may_be_alike("one", "other"))
+        .selectExpr("one.node AS one", "other.node AS other")
         .distinct()
     )
 

@@ -14,7 +14,8 @@ from reelwise.llm.columns import let
 # In a fixed-width encoding, a shingle is found without walking the text from its start.
 ENCODING, CHAR_BYTES = "UTF-32", 4
 # Hashing this many shingles per row spreads the cost of an aggregate's row over all of them.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
+PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,12 @@ class MinHash:
         return math.ceil(math.log(1 - self.recall, 1 - self.threshold**self.rows_per_band))
 
     def shingles(self, line: Column) -> Column:
-        """A line's shingles, repeats included. A line shorter than a shingle is one shingle."""
+        """A 64-bit code for every shingle of a line. A shorter line is one shingle."""
         width = self.shingle_chars * CHAR_BYTES
 
         def cut(encoded: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(encoded), F.lit(CHAR_BYTES))
-            # Set operations use hash tables for strings, but not for binary values.
-            return F.transform(starts, lambda at: F.substring(encoded, at, width).cast("string"))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(encoded, at, width)))
 
         return let(_fixed_width(line), cut)
 
@@ -81,6 +81,25 @@ class MinHash:
             .agg(F.expr(f"array({', '.join(bands)})").alias("buckets"))
         )
 
+    def parities(self, lines: DataFrame) -> DataFrame:
+        """Per ``node``, a ``parity`` struct: its number of shingles, each of which flips a bit."""
+        code = F.explode(F.array_distinct(self.shingles(F.col("line")))).alias("code")
+        word, bit = f"pmod(shiftright(code, 6), {PARITY_WORDS})", "shiftleft(1L, int(code & 63))"
+        words = (f"bit_xor(if(word = {at}, bit, 0)) AS word_{at}" for at in range(PARITY_WORDS))
+        return (
+            lines.select("node", code)
+            .selectExpr("node", f"{word} AS word", f"{bit} AS bit")
+            .groupBy("node")
+            .agg(F.expr(f"struct(count(*) AS size, {', '.join(words)})").alias("parity"))
+        )
+
+    def may_be_alike(self, one: str, other: str) -> Column:
+        """True for all alike lines: each bit in which parities differ is an unshared shingle."""
+        bits = (f"bit_count({one}.word_{at} ^ {other}.word_{at})" for at in range(PARITY_WORDS))
+        unshared_share = (1 - self.threshold) / (1 + self.threshold)
+        n_shingles = F.col(f"{one}.size") + F.col(f"{other}.size")
+        return F.expr(" + ".join(bits)) <= F.ceil(unshared_share * n_shingles)
+
     def _last_start(self, encoded: Column) -> Column:
         return F.greatest(F.length(encoded) - self.shingle_chars * CHAR_BYTES + 1, F.lit(1))
 
