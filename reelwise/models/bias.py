@@ -50,8 +50,7 @@ class BiasModel:
 
         def dimension(name: str) -> Dimension:
             table = self.effects[name].toDF(EFFECT_KEYS[name], f"{name}_n", f"{name}_effect")
-            # A stream can't be searched for frequent keys, so those of training stand in.
-            return effect_dimension(name, table, counts=f"{name}_n" if rows.isStreaming else None)
+            return effect_dimension(name, table)
 
         return FactTable(rows).lookup(*map(dimension, self.effects))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.lookups import lookup
-from reelwise.sources.folders import TableFolder, materialize
+from reelwise.sources.folders import Scratch, TableFolder, materialize
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.sources.tables import PAIR, RATING_COLUMNS, SCHEMAS, with_finite_rating
 
@@ -40,10 +40,15 @@ class CurrentRatings:
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Upsert the events that are newer than the stored rating, and return those."""
-        proposed = materialize(latest_per_pair(events))
-        stored = self.table.read().select(*PAIR, F.struct(*VERSION).alias("stored"))
-        outdated = stored.join(proposed, PAIR).where(F.col("stored") >= F.struct(*VERSION))
-        return self.table.add(proposed.join(outdated.select(*PAIR), PAIR, "left_anti"))
+        with Scratch() as scratch:
+            return self.table.add(self.news_in(events, scratch))
+
+    def news_in(self, events: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each pair's latest event, unless the stored rating is as new. Reads ``scratch``."""
+        proposed = scratch.store(latest_per_pair(events))
+        stored = self.table.read(only=proposed).select(*PAIR, F.struct(*VERSION).alias("stored"))
+        is_news = F.col("stored").isNull() | (F.col("stored") < F.struct(*VERSION))
+        return proposed.join(stored, PAIR, "left").where(is_news).drop("stored")
 
     def read(self) -> DataFrame:
         return with_finite_rating(self.table.read())

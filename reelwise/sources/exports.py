@@ -12,17 +12,18 @@ from reelwise.functions.lines import (
     rejection_reason,
     to_tab_separated,
 )
-from reelwise.sources.folders import TableFolder
+from reelwise.session import map_concurrently
+from reelwise.sources.folders import TableFolder, first_bytes
 from reelwise.sources.tables import read_table
 
 RATING_FILES = "ratings*.dat*"
 MOVIE_FILES = "movies*.dat*"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Headerless text files, plain or compressed, as ``(file_name, line)``."""
-    files = spark.read.schema("line string").text(path)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), "line")
+    return _read_text(spark, path).select("position.file_name", "line")
 
 
 def read_rating_export(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -41,13 +42,7 @@ def read_movie_export(spark: SparkSession, input_dir: str) -> DataFrame:
     folder = TableFolder(spark, input_dir)
     if folder.exists("movie_lines.parquet"):
         return read_table(spark, input_dir, "movie_lines")
-    files = spark.read.schema("line string").text(folder.path_of(MOVIE_FILES))
-    position = F.struct(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return files.select(position.alias("line_id"), "line")
+    return _read_text(spark, folder.path_of(MOVIE_FILES)).selectExpr("position AS line_id", "line")
 
 
 def parse_rating_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -102,8 +97,29 @@ def write_tab_separated(lines: DataFrame, folder: TableFolder) -> DataFrame:
     path = folder.path_of("tsv")
     writer = converted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file_name").text(path)
-    stored = lines.sparkSession.read.schema("line string, file_name string").text(path)
+    stored = _read_text(lines.sparkSession, path, "line string, file_name string")
     if not stored.inputFiles():
         stored = converted.limit(0)
     # Spark reads the folder of an empty name back as null.
     return stored.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line")
+
+
+def _read_text(spark: SparkSession, path: str, schema: str = "line string") -> DataFrame:
+    """The lines of text files exactly as written, each with its ``position``.
+
+    Spark drops a byte order mark at the start of a file. It is put back, so that how a line is
+    judged doesn't depend on whether it happens to come first.
+    """
+    files, mark = spark.read.schema(schema).text(path), BYTE_ORDER_MARK.encode()
+    row = F.monotonically_increasing_id().alias("row")
+    position = F.struct("_metadata.file_name", "_metadata.file_block_start", row)
+    lines = files.select("*", position.alias("position"), "_metadata.file_path")
+
+    uris = files.inputFiles()
+    starts = map_concurrently(spark, lambda uri: first_bytes(spark, uri, len(mark)), uris)
+    if marked := [uri.replace(":///", ":/") for uri, start in zip(uris, starts) if start == mark]:
+        is_marked = F.regexp_replace("file_path", ":///", ":/").isin(marked)
+        firsts = lines.where(is_marked).groupBy("file_path").agg(F.min("position")["row"]).collect()
+        lost = F.when(F.col("position.row").isin([first[1] for first in firsts]), BYTE_ORDER_MARK)
+        lines = lines.withColumn("line", F.concat(lost.otherwise(""), "line"))
+    return lines.drop("file_path")

@@ -6,7 +6,8 @@ import dataclasses
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from reelwise.session import map_concurrently, temporary_defaults
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark puts this file into a table's folder once every task's output is in place.
 SUCCESS_FILE = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 SET_NOTE = "_set"
 # Once a table is stored, nothing reads the shuffle files that led to it.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -36,13 +38,21 @@ class TableFolder:
     def path_of(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table, replacing any of that name, and return it as read back."""
-        (
-            table.write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self.path_of(name))
-        )
+    def write(self, name: str, table: DataFrame, bucket_keys: Sequence[str] = ()) -> DataFrame:
+        """Store a table, replacing any of that name, and return it as read back.
+
+        With ``bucket_keys`` the rows are laid out in hash buckets, for ``read_bucketed``.
+        """
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = table.repartition(n_buckets, *bucket_keys) if bucket_keys else table
+        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
+        if bucket_keys:
+            self.write_note(f"_buckets/{name}", {"keys": list(bucket_keys), "count": n_buckets})
+            with _catalog_entry(self.spark) as entry:
+                writer = writer.bucketBy(n_buckets, *bucket_keys).sortBy(*bucket_keys)
+                writer.saveAsTable(entry, "parquet", path=self._qualified(name))
+        else:
+            writer.parquet(self.path_of(name))
         return self.read(name, table.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -69,6 +79,20 @@ class TableFolder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path_of(name))
 
+    def read_bucketed(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read a table so that, if it has buckets, joins on their keys don't shuffle it."""
+        plain, buckets = self.read(name, schema), self.read_note(f"_buckets/{name}")
+        if buckets is None:
+            return plain
+        keys = ", ".join(f"`{key}`" for key in buckets["keys"])
+        location = json.dumps(self._qualified(name), ensure_ascii=False)[1:-1].replace("'", r"\'")
+        with _catalog_entry(self.spark) as entry:
+            self.spark.sql(
+                f"CREATE TABLE {entry} ({plain.schema.toDDL()}) USING parquet "
+                f"CLUSTERED BY ({keys}) INTO {buckets['count']} BUCKETS LOCATION '{location}'"
+            )
+            return self.spark.table(entry)
+
     def write_note(self, name: str, values: Mapping[str, Any]) -> None:
         """Store a few values of bookkeeping as a JSON file."""
         file_system, path = self._locate(f"{name}.json")
@@ -104,6 +128,10 @@ class TableFolder:
             if children[index].isDirectory() and self.exists(f"{name}/{file_name}"):
                 yield name
 
+    def _qualified(self, name: str) -> str:
+        file_system, path = self._locate(name)
+        return file_system.makeQualified(path).toString()
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         return _hadoop_path(self.spark, self.path_of(name))
 
@@ -113,6 +141,31 @@ def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table, since Spark knows buckets only through its catalog.
+
+    Dropping such a table afterwards leaves its files as they are.
+    """
+    name = f"reelwise_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """How the content of a plain or compressed file begins."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def read_small_file(spark: SparkSession, location: str, max_bytes: int) -> bytes:
     """The content of a file at any path that Spark can read, unless it is too large."""
     file_system, path = _hadoop_path(spark, location)

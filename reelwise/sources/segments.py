@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelwise.operators.sizing import planned_bytes
 from reelwise.sources.folders import SUCCESS_FILE, TableFolder
 from reelwise.sources.tables import literal_table
 
 # Added to a segment's name for the folder that holds the whole table as of that segment.
 SNAPSHOT = "-snapshot"
+# Joins a segment's name and a base's for the folder that holds all changes between the two.
+SINCE = "-since-"
+# The base is written anew once the changes have this share of its bytes.
+REWRITE_SHARE = 0.25
 
 
 class AppendTable:
@@ -43,7 +48,7 @@ class AppendTable:
         if number is None:
             number = self.last_number() + 1
         if not self.has_segment(number):
-            self.folder.write(_name(number), rows)
+            self._write_segment(number, rows)
         return self.segment(number)
 
     def segment(self, number: int) -> DataFrame:
@@ -53,6 +58,9 @@ class AppendTable:
         """The table as it is now. Later writes don't change the returned rows."""
         return self._read(self._newest_first())
 
+    def _write_segment(self, number: int, rows: DataFrame) -> None:
+        self.folder.write(_name(number), rows)
+
     def _newest_first(self) -> Iterator[str]:
         return self.folder.last_children_with(SUCCESS_FILE)
 
@@ -66,8 +74,10 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per non-null key, whose segments insert and replace rows.
 
-    After ``max_changes`` segments the merged table is stored as a snapshot, which keeps reading
-    cheap. Folders before the newest snapshot are no longer read.
+    The first segment is the base. It is stored in hash buckets of the key, so that no merge or read
+    shuffles it, however large the changes. After ``max_changes`` segments, the changes are merged
+    into one folder. Only when they have grown large beside the base does a snapshot replace that.
+    Folders that were merged or replaced are no longer read.
     """
 
     def __init__(
@@ -84,31 +94,50 @@ class KeyedTable(AppendTable):
     def add(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Upsert rows with distinct keys as one segment, and return that segment."""
         segment = super().add(rows, number)
-        if len(self._live_names()) > self.max_changes:
-            self.folder.write(_name(self.last_number()) + SNAPSHOT, self.read())
+        base, *changes = self._live_names()
+        if len(changes) >= self.max_changes:
+            name = _name(self.last_number())
+            merged = self.folder.write(name + SINCE + base, self._newest(changes))
+            if planned_bytes(merged) >= REWRITE_SHARE * planned_bytes(self._read([base])):
+                self.folder.write(name + SNAPSHOT, self.read(), bucket_keys=self.keys)
         return segment
 
-    def read(self) -> DataFrame:
-        """The newest row per key. While changes are few, the large base isn't shuffled."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The newest row per key; with ``only``, just for the distinct keys in those rows."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, self.keys, "left_semi")
+
         names = self._live_names()
-        base = self._read(names[:1])
-        if len(names) < 2:
-            return base
-        changes = self._read(names[1:])
+        if not names:
+            return self._read([])
+        base = self.folder.read_bucketed(names[0], self.schema)
+        if len(names) == 1:
+            return wanted(base)
+        unchanged = wanted(base).join(self._read(names[1:]), self.keys, "left_anti")
+        return wanted(self._newest(names[1:])).unionByName(unchanged)
+
+    def _write_segment(self, number: int, rows: DataFrame) -> None:
+        is_base = self.last_number() < 0
+        self.folder.write(_name(number), rows, bucket_keys=self.keys if is_base else ())
+
+    def _newest(self, names: Sequence[str]) -> DataFrame:
+        changes = self._read(names)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_path"))
-        newest = (
+        return (
             changes.withColumn("_path", F.col("_metadata.file_path"))
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
-            .select(*base.columns)
+            .select(*changes.columns)
         )
-        return newest.unionByName(base.join(changes.select(*self.keys), self.keys, "left_anti"))
 
     def _live_names(self) -> list[str]:
-        """The newest snapshot, if there is one, and the segments after it, from old to new."""
+        """The base and the folders with changes to it, from old to new."""
         names: list[str] = []
         for name in self._newest_first():
             names.insert(0, name)
+            if SINCE in name:
+                return [name.partition(SINCE)[2], *names]
             if name.endswith(SNAPSHOT):
                 break
         return names

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import DAY_SECONDS, nearest_day
-from reelwise.operators.merges import CurrentRatings, latest_per_pair
+from reelwise.operators.merges import CurrentRatings
 from reelwise.operators.summaries import genre_summary, merge_genre_summaries
 from reelwise.sources import exports
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.streaming.runner import StreamJob, first_deliveries, table_sink
 
@@ -52,7 +52,7 @@ def genre_stats(feed: DataFrame, movies: DataFrame, folder: TableFolder) -> Stre
     """
     table = KeyedTable(folder / "genre_stats", GENRE_STATS_SCHEMA, ["genre"])
 
-    def update(events: DataFrame) -> DataFrame:
+    def update(events: DataFrame, _: Scratch) -> DataFrame:
         return merge_genre_summaries(genre_summary(events, movies), table.read())
 
     writer = table_sink(first_deliveries(feed), table, folder / "checkpoints/genre_stats", update)
@@ -89,10 +89,10 @@ def daily_ratings(
 def latest_ratings(feed: DataFrame, folder: TableFolder) -> StreamJob:
     """Keep each user's current rating per movie, through revisions and cleared ratings.
 
-    Taking the latest version is unaffected by redeliveries, so they needn't be tracked.
+    The stored table is the only state. Redeliveries are never newer than what it holds.
     """
     current = CurrentRatings(folder / "current_ratings")
-    writer = table_sink(latest_per_pair(feed), current.table, folder / "checkpoints/latest")
+    writer = table_sink(feed, current.table, folder / "checkpoints/latest", current.news_in)
     return StreamJob(folder.spark, [writer], current.read)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelwise.session import temporary_defaults
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable
 from reelwise.sources.tables import SCHEMAS, with_finite_rating
 
@@ -83,10 +83,11 @@ def table_sink(
     rows: DataFrame,
     table: AppendTable,
     checkpoint: TableFolder,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame, Scratch], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Add each batch's new or changed rows, passed through ``finish``, to a table.
 
+    ``finish`` also gets storage for intermediate tables, which is emptied after the batch.
     Segment 0 is left free for rows that the table starts with.
     """
 
@@ -99,11 +100,8 @@ def table_sink(
             table.add(batch, number)
         else:
             # Lookups want to know the batch's size, and may read it more than once.
-            batch.persist().count()
-            try:
-                table.add(finish(batch), number)
-            finally:
-                batch.unpersist()
+            with Scratch() as scratch:
+                table.add(finish(scratch.store(batch), scratch), number)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", checkpoint.path)

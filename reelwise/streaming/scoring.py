@@ -2,6 +2,9 @@
 
 On its first start a job stores its own copy of the model, and every restart uses that copy, so one
 table never mixes two models. To change the model, start the job in a new folder.
+
+Events are scored batch by batch, where their size and frequent keys are known: a small batch picks
+its keys out of a large model without shuffling it, and a sudden hit is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -15,13 +18,12 @@ from reelwise.functions.dates import nearest_day
 from reelwise.functions.statistics import RMSE_GOAL, rmse, shrunk_mean
 from reelwise.models.bias import CONTEXT_EFFECTS, BiasModel
 from reelwise.operators.features import movie_features, with_features
-from reelwise.operators.lookups import lookup
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
-from reelwise.streaming.feed import keep_table
 from reelwise.streaming.runner import StreamJob, first_deliveries, table_sink
 
 PREDICTIONS_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, prediction double"
+ERROR_SCHEMA = "review_date date, n bigint, n_scored bigint, rmse double, misses_goal boolean"
 USER_STATE_SCHEMA = "user_id bigint, n_history bigint, n_events bigint, effect double"
 
 
@@ -31,8 +33,8 @@ def score_requests(
     """Append a prediction for every request; null where the model lacks one of its keys."""
     model = _pin(model, folder)
 
-    def predict(batch: DataFrame) -> DataFrame:
-        scored = model.predict(with_features(batch, movie_features(movies)))
+    def predict(batch: DataFrame, scratch: Scratch) -> DataFrame:
+        scored = model.predict(scratch.store(with_features(batch, movie_features(movies))))
         return scored.select("request_id", "user_id", "movie_id", "prediction")
 
     table = AppendTable(folder / "predictions", PREDICTIONS_SCHEMA)
@@ -51,22 +53,34 @@ def model_error(
 
     A model with more than movie and user effects needs the catalogue, ``movies``.
     """
-    model, events = _pin(model, folder), first_deliveries(feed)
-    if set(model.effects) & set(CONTEXT_EFFECTS):
-        if movies is None:
-            raise ValueError("This model can't score events without the catalogue")
-        events = with_features(events, movie_features(movies))
-    days = (
-        model.predict(events)
-        .groupBy(nearest_day(F.col("ts")).alias("review_date"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count("prediction").alias("n_scored"),
-            rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
+    model = _pin(model, folder)
+    needs_catalog = set(model.effects) & set(CONTEXT_EFFECTS)
+    if needs_catalog and movies is None:
+        raise ValueError("This model can't score events without the catalogue")
+    table = KeyedTable(folder / "model_error", ERROR_SCHEMA, ["review_date"])
+
+    def update(events: DataFrame, scratch: Scratch) -> DataFrame:
+        if needs_catalog:
+            events = scratch.store(with_features(events, movie_features(movies)))
+        days = scratch.store(
+            model.predict(events)
+            .groupBy(nearest_day(F.col("ts")).alias("review_date"))
+            .agg(
+                F.count("*").alias("n"),
+                F.count("prediction").alias("n_scored"),
+                rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
+            )
+        )
+        pooled = F.expr("sqrt(try_divide(sum(n_scored * rmse * rmse), sum(n_scored)))")
+        return (
+            days.unionByName(table.read(only=days).drop("misses_goal"))
+            .groupBy("review_date")
+            .agg(F.sum("n").alias("n"), F.sum("n_scored").alias("n_scored"), pooled.alias("rmse"))
+            .withColumn("misses_goal", F.col("rmse") >= goal)
         )
-        .withColumn("misses_goal", F.col("rmse") >= goal)
-    )
-    return keep_table(days, "review_date", folder, "model_error")
+
+    writer = table_sink(first_deliveries(feed), table, folder / "checkpoints/model_error", update)
+    return StreamJob(folder.spark, [writer], table.read)
 
 
 def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> StreamJob:
@@ -80,23 +94,23 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
     table.seed(history.selectExpr("user_id", "n_history", "0L AS n_events", "effect"))
 
     by_movie = replace(model, effects={"movie": model.effects["movie"]})
-    news = (
-        by_movie.predict(first_deliveries(feed), unseen_as_zero=True)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n_events"), F.expr("sum(rating - prediction)").alias("added"))
-    )
-
-    def combine(batch: DataFrame) -> DataFrame:
-        n_history = F.col("n_history")
-        total = F.col("effect") * (n_history + model.lam) + F.col("added")
-        effect = shrunk_mean(total, n_history + F.col("n_events"), model.lam)
+
+    def update(events: DataFrame, scratch: Scratch) -> DataFrame:
+        news = scratch.store(
+            by_movie.predict(events, unseen_as_zero=True)
+            .groupBy("user_id")
+            .agg(F.count("*").alias("n_added"), F.expr("sum(rating - prediction)").alias("added"))
+        )
+        n_before, n_added = F.col("n_history") + F.col("n_events"), F.col("n_added")
+        total = F.col("effect") * (n_before + model.lam) + F.col("added")
+        effect = shrunk_mean(total, n_before + n_added, model.lam).alias("effect")
         return (
-            lookup(batch, history, "user_id")
-            .fillna(0, ["n_history", "effect"])
-            .select("user_id", "n_history", "n_events", effect.alias("effect"))
+            news.join(table.read(only=news), "user_id", "left")
+            .fillna(0, ["n_history", "n_events", "effect"])
+            .select("user_id", "n_history", (F.col("n_events") + n_added).alias("n_events"), effect)
         )
 
-    writer = table_sink(news, table, folder / "checkpoints/user_effects", combine)
+    writer = table_sink(first_deliveries(feed), table, folder / "checkpoints/user_effects", update)
     return StreamJob(folder.spark, [writer], table.read)
 
 

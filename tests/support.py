@@ -31,9 +31,9 @@ class StoppingFolder(TableFolder):
 
     stop_at: str
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, bucket_keys: Sequence[str] = ()) -> DataFrame:
         if not self.path_of(name).endswith(self.stop_at):
-            return super().write(name, table)
+            return super().write(name, table, bucket_keys)
         rows, path = table.toArrow(), Path(self.path_of(name))
         path.mkdir(parents=True, exist_ok=True)
         pq.write_table(rows.slice(0, rows.num_rows // 2), path / "part-0.parquet")
@@ -42,6 +42,8 @@ class StoppingFolder(TableFolder):
 
 def sample_data(scale: str) -> str:
     """The folder of the generated sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample data {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

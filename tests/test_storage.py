@@ -5,13 +5,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.plans import ingest
 from reelwise.sources import exports
-from reelwise.sources.folders import TableFolder, materialize, shared_root
+from reelwise.sources.folders import Scratch, TableFolder, materialize, shared_root
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.sources.tables import literal_table
-from tests.support import Stopped, StoppingFolder, tuples
+from tests.support import Stopped, StoppingFolder, physical_plan, tuples, write_tables
 
 SCHEMA = "id int, value string"
 
@@ -79,6 +80,46 @@ def test_snapshots_keep_the_rows_and_bound_the_folders_read(spark, folder):
         assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
 
 
+def test_small_changes_neither_shuffle_nor_rewrite_the_base(shuffling_spark, tmp_path):
+    spark, path = shuffling_spark, tmp_path / "it's a table"
+    table = KeyedTable(TableFolder(spark, str(path)), SCHEMA, ["id"])
+    table.seed(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    for step in range(40):
+        table.add(literal_table(spark, [(step % 35, f"step {step}")], SCHEMA))
+    assert not list(path.glob("*-snapshot"))
+
+    wanted = literal_table(spark, [(4,), (5,), (34,), (-1,)], "id int")
+    assert tuples(table.read(only=wanted)) == [(4, "step 39"), (5, "step 5"), (34, "step 34")]
+    assert table.read().count() == 5000
+    for rows in (table.read(), table.read(only=wanted)):
+        between_join_and_base = physical_plan(rows).split("Bucketed: true")[0].split("Join")[-1]
+        assert "Bucketed: true" in physical_plan(rows) and "Exchange" not in between_join_and_base
+
+
+def test_scratch_tables_go_unless_they_are_kept(spark):
+    with Scratch() as scratch:
+        kept, n_even = scratch.store_counted(spark.range(5), F.expr("id % 2 = 0"))
+        gone = scratch.store(kept)
+        files = [Path(uri.removeprefix("file://")) for uri in gone.inputFiles()]
+        assert all(file.exists() for file in files)
+        scratch.keep(kept)
+    assert (kept.count(), n_even) == (5, 3)
+    assert not any(file.exists() for file in files)
+
+
+def test_a_byte_order_mark_counts_wherever_its_line_lies(spark, folder, tmp_path):
+    line = "\ufeff1::2::3::4"
+    (tmp_path / "ratings 1.dat").write_text(f"{line}\n{line[1:]}\n{line}\n", "utf-8")
+    (tmp_path / "ratings_2.dat.gz").write_bytes(gzip.compress(line.encode()))
+    files = str(tmp_path / "ratings*")
+    assert tuples(exports.load_rating_files(files, folder)) == [(1, 2, 3.0, 4)]
+    assert [row[1:] for row in tuples(folder.read("quarantine"))] == [(line, "bad_id")] * 3
+    assert [row[0] for row in tuples(exports.load_movie_files(spark, files))] == [None] * 3 + [1]
+    data_dir = write_tables(tmp_path / "tables", {"rating_lines": [(1, "a b%", line)]})
+    converted = ingest.convert_lines_to_tsv(spark, data_dir)
+    assert tuples(converted) == [("a b%", line.replace("::", "\t"))]
+
+
 def test_rating_files_are_parsed_or_quarantined(folder, tmp_path):
     (tmp_path / "ratings_1.dat").write_bytes(b'1::2::3.5::4\r\n\r\n"1"::2::3::4\r\n1::2::3.5::4')
     (tmp_path / "ratings_2.dat.gz").write_bytes(gzip.compress(b"007 :: 12::3.50::11\n1::2::9::4\n"))

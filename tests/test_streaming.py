@@ -2,19 +2,27 @@
 
 import math
 import os
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from reelwise.models.bias import BiasModel
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable
 from reelwise.sources.tables import SCHEMAS, literal_table
 from reelwise.streaming import feed, scoring
 from reelwise.streaming.runner import STATE_SETTINGS, read_stream
 from tests.made_up import START, received
-from tests.support import Stopped, StoppingFolder, assert_same_rows, tuples, write_rows
+from tests.support import (
+    Stopped,
+    StoppingFolder,
+    assert_same_rows,
+    physical_plan,
+    tuples,
+    write_rows,
+)
 
 DAY = 86_400
 FIRST_DAY, SECOND_DAY, LONG_AGO = (received(START + days * DAY).date() for days in (0, 1, -400))
@@ -35,8 +43,8 @@ EVENTS = [
 class StopsAfterWriting(TableFolder):
     """Crashes once the second batch is stored, before Spark has recorded it as done."""
 
-    def write(self, name, table):
-        stored = super().write(name, table)
+    def write(self, name, table, bucket_keys=()):
+        stored = super().write(name, table, bucket_keys)
         if name.endswith("002"):
             raise Stopped(name)
         return stored
@@ -145,3 +153,31 @@ def test_user_effects_go_on_from_the_history(run_with_crash, model):
     result = run_with_crash("rating_feed", EVENTS, scoring.user_effects, model)
     known = (0.25 * 8 + 0.5 - 1.5 + 2.0) / 11
     assert_rows(result, [(1, 3, 3, known), (2, 0, 1, -0.5 / 6), (7, 1, 0, -0.5)])
+
+
+@pytest.mark.parametrize("job", [scoring.model_error, scoring.user_effects])
+def test_a_large_model_is_joined_as_each_batch_needs(spark, tmp_path, monkeypatch, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    effects = {
+        name: session.range(50_000).selectExpr(f"id AS {name}_id", "1L AS n", "sin(id) AS effect")
+        for name in ("movie", "user")
+    }
+    plans, store = [], Scratch.store
+    monkeypatch.setattr(
+        Scratch, "store", lambda self, rows: plans.append(physical_plan(rows)) or store(self, rows)
+    )
+    few, sudden_hit = range(5), range(5, 20_000)
+    for number, ids in enumerate([few, sudden_hit]):
+        path = tmp_path / f"inbox/{number}.parquet"
+        write_rows(path, "rating_feed", (event(id_, id_, 7, 4.0, 0) for id_ in ids))
+        os.utime(path, (START + number, START + number))
+    events = read_stream(session, str(tmp_path / "inbox"), "rating_feed", files_per_batch=1)
+    job(events, BiasModel(3.0, 5.0, 9, effects), TableFolder(session, f"{tmp_path}/out")).catch_up()
+
+    for_few, for_hit = (plan for plan in plans if "movie_effect" in plan)
+    for key in ("movie_id", "user_id"):
+        above_scan, _ = re.split(rf"FileScan parquet \[{key}#\d+L,effect", for_few)
+        first_join = above_scan.split("BroadcastHashJoin")[-1]
+        assert "LeftSemi" in first_join and "Exchange" not in first_join
+    assert "_salt" in for_hit
