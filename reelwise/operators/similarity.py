@@ -3,8 +3,10 @@
 Joining ratings with themselves would shuffle every pair of movies that any user has rated. Here
 the movies are hashed into blocks instead, and the similarity matrix into one tile per two blocks.
 A user's entries in a block travel packed, and only to tiles in whose other block that user has
-entries too. A task multiplies out one tile and returns only its best neighbours. A tile that
-popular movies make too large is sliced by user, and Spark adds up the slices.
+entries too. A task multiplies out one tile and returns only each movie's best neighbours in it.
+
+A movie whose raters alone would crowd a tile stays out of the tiles. Each user's entries for such
+popular movies are attached to the user's other entries, and plain sums give those similarities.
 """
 
 from __future__ import annotations
@@ -23,12 +25,13 @@ from reelwise.operators.lookups import lookup
 from reelwise.operators.ranking import top_per_group
 from reelwise.operators.sizing import group_into_tasks
 from reelwise.session import ship_with_tasks
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import materialize, write_measured
 
 ship_with_tasks(__name__)
 
-# The entries that an average tile should hold. A tile with over twice as many is sliced.
+# The entries that an average tile should hold, and the most that one movie may add to it.
 TILE_ENTRIES = 2_000_000
+POPULAR_ENTRIES = 250_000
 # Tiles are sized for users with up to this many movies, so that one outlier can't shatter them.
 ORDINARY_ACTIVITY = 10_000
 # The products that a task holds in memory at a time.
@@ -48,47 +51,73 @@ def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> D
     Returns ``(movie_id, place, neighbour_id, n_common, similarity)``. A neighbour has at least
     ``min_common`` users in common and a positive cosine; ties go to the lower id.
     """
+    order = [ranking_score(F.col("similarity")).desc(), "neighbour_id"]
+    links = candidate_links(vectors, value, k, min_common)
+    return top_per_group(links, "movie_id", order, k).select(
+        "movie_id", "place", "neighbour_id", "n_common", "similarity"
+    )
+
+
+def candidate_links(vectors: DataFrame, value: str, k: int, min_common: int) -> DataFrame:
+    """Finished similarities, among which are the ``k`` best of every movie."""
     norms = (
         vectors.groupBy("movie_id")
         .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.pow(value, 2))).alias("norm"))
         .where((F.col("n") >= min_common) & (F.col("norm") > MIN_NORM))
+        .withColumn("is_popular", F.col("n") > POPULAR_ENTRIES)
     )
-    entries = lookup(vectors, materialize(norms), "movie_id", how="inner").select(
-        "user_id", "movie_id", (F.col(value) / F.col("norm")).alias("weight")
+    norms, measured = write_measured(materialize, norms, n_popular=F.count_if("is_popular"))
+    entries = lookup(vectors, norms, "movie_id", how="inner").select(
+        "user_id", "movie_id", "is_popular", (F.col(value) / F.col("norm")).alias("weight")
     )
-    n_blocks = _count_blocks(entries)
-    parcels = _address_to_tiles(entries, n_blocks)
-    n_slices = F.ceil(F.sum("n_entries") / (2 * TILE_ENTRIES)).alias("n_slices")
-    large_tiles = materialize(parcels.groupBy(*TILE).agg(n_slices).where("n_slices > 1"))
-    n_extra_slices = large_tiles.agg(F.sum(F.col("n_slices") - 1)).first()[0] or 0
-
-    def multiply(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        low_block, high_block, user_slice = (part.as_py() for part in key)
-        tile = pa.Table.from_batches(list(batches))
+    links = _links_in_tiles(entries.where(~F.col("is_popular")), k, min_common)
+    if not measured["n_popular"]:
+        return links
+    return links.unionByName(_links_with_popular_movies(entries, min_common))
+
+
+def _links_in_tiles(entries: DataFrame, k: int, min_common: int) -> DataFrame:
+    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        low_block, high_block = (part.as_py() for part in key)
         left, right = _Side.of(tile, low_block), _Side.of(tile, high_block)
-        if user_slice is None:
-            chunks = _links(left, right, low_block == high_block, min_common)
-            yield _best_links(pa.concat_batches([_best_links(links, k) for links in chunks]), k)
-        else:
-            yield from _links(left, right, low_block == high_block, min_common=1)
-
-    # The slice is null in a tile that stays whole.
-    user_slice = F.pmod(F.xxhash64("user_id"), "n_slices")
-    sliced = lookup(parcels, large_tiles, *TILE).withColumn("user_slice", user_slice)
-    n_groups = n_blocks * (n_blocks + 1) // 2 + n_extra_slices
-    tasks = group_into_tasks(sliced, [*TILE, "user_slice"], n_groups)
-    links = tasks.applyInArrow(multiply, LINK_SCHEMA)
-    if n_extra_slices:
-        links = links.groupBy("movie_id", "neighbour_id").agg(
-            F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity")
+        best, n_held = [], 0
+        for links in _links(left, right, low_block == high_block, min_common):
+            best.append(_best_links(links, k))
+            if sum(map(len, best)) > 2 * n_held + CHUNK_PRODUCTS:
+                best = [_best_links(pa.concat_batches(best), k)]
+                n_held = len(best[0])
+        return pa.Table.from_batches([_best_links(pa.concat_batches(best), k)])
+
+    n_blocks = _count_blocks(entries)
+    tiles = group_into_tasks(_address_to_tiles(entries, n_blocks), TILE, math.comb(n_blocks + 1, 2))
+    return tiles.applyInArrow(multiply, LINK_SCHEMA)
+
+
+def _links_with_popular_movies(entries: DataFrame, min_common: int) -> DataFrame:
+    """The links, in both directions, that have a popular movie at either end.
+
+    An ordinary movie's entries are brought into one task first, which finishes its sums there.
+    Sums between two popular movies are built where their users lie, and only totals are shuffled.
+    """
+    pick = F.struct(F.col("movie_id").alias("neighbour_id"), F.col("weight").alias("other_weight"))
+    picks = entries.where("is_popular").groupBy("user_id").agg(F.collect_list(pick).alias("picks"))
+    rows = lookup(entries, materialize(picks), "user_id", how="inner")
+
+    def sums(some: DataFrame) -> DataFrame:
+        return (
+            some.select("movie_id", "weight", F.inline("picks"))
+            .where("movie_id != neighbour_id")
+            .groupBy("movie_id", "neighbour_id")
+            .agg(F.count("*").alias("n_common"), F.expr("sum(weight * other_weight) AS similarity"))
+            .where((F.col("n_common") >= min_common) & (F.col("similarity") > 0))
         )
-    links = links.where((F.col("n_common") >= min_common) & (F.col("similarity") > 0))
-    order = [ranking_score(F.col("similarity")).desc(), "neighbour_id"]
-    return top_per_group(links, "movie_id", order, k).select(
-        "movie_id", "place", "neighbour_id", "n_common", "similarity"
+
+    both_ways = sums(rows.where(~F.col("is_popular")).repartition("movie_id")).selectExpr(
+        "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
+        "n_common",
+        "similarity",
     )
+    return both_ways.unionByName(sums(rows.where("is_popular")))
 
 
 def _count_blocks(entries: DataFrame) -> int:

@@ -25,6 +25,11 @@ def opinions() -> np.ndarray:
     return values
 
 
+def vectors_of(spark, values):
+    rows = [(u, FIRST_ID + m, values[u, m]) for u, m in np.argwhere(~np.isnan(values)).tolist()]
+    return literal_table(spark, rows, "user_id bigint, movie_id bigint, value double")
+
+
 def dense_neighbours(values: np.ndarray, min_common: int) -> pa.Table:
     rated, filled = (~np.isnan(values)).astype(int), np.nan_to_num(values)
     unit = filled / np.maximum(np.linalg.norm(filled, axis=0), 1e-300)
@@ -47,14 +52,28 @@ def dense_neighbours(values: np.ndarray, min_common: int) -> pa.Table:
         (1, {}),
         (5, {"CHUNK_PRODUCTS": 20, "DENSE_CELLS": 0}),
         (5, {"TILE_ENTRIES": 30}),
+        (5, {"POPULAR_ENTRIES": 17}),
+        (5, {"POPULAR_ENTRIES": 0}),
     ],
-    ids=["whole tiles", "no minimum", "sparse chunks", "sliced tiles"],
+    ids=["usual", "no minimum", "sparse chunks", "small tiles", "some popular", "all popular"],
 )
 def test_neighbours_are_exact(spark, monkeypatch, min_common, limits):
     for name, limit in limits.items():
         monkeypatch.setattr(similarity, name, limit)
     values = opinions()
-    rows = [(u, FIRST_ID + m, values[u, m]) for u, m in np.argwhere(~np.isnan(values)).tolist()]
-    vectors = literal_table(spark, rows, "user_id bigint, movie_id bigint, value double")
-    found = similarity.nearest_movies(vectors, "value", K, min_common)
+    found = similarity.nearest_movies(vectors_of(spark, values), "value", K, min_common)
     assert_same_rows(found, dense_neighbours(values, min_common))
+
+
+def test_a_hit_movie_and_an_avid_user_do_not_bring_out_all_pairs(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_ENTRIES", 5000)
+    monkeypatch.setattr(similarity, "POPULAR_ENTRIES", 60)
+    rng = np.random.default_rng(8)
+    rated = rng.random((80, 1000)) < 0.25
+    rated[0, 3:], rated[2:, 0] = True, True
+    values = np.where(rated, rng.normal(size=rated.shape), np.nan)
+    vectors = vectors_of(shuffling_spark, values)
+
+    assert_same_rows(similarity.nearest_movies(vectors, "value", K, 5), dense_neighbours(values, 5))
+    n_co_rated = np.count_nonzero(rated.T @ rated)
+    assert similarity.candidate_links(vectors, "value", K, 5).count() < n_co_rated / 10
