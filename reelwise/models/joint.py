@@ -18,7 +18,7 @@ from reelwise.models.bias import BiasModel, effect_dimension
 from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
 from reelwise.models.fitting import DEFAULT_LAMBDA
 from reelwise.operators.lookups import FactTable
-from reelwise.sources.folders import TableFolder, materialize
+from reelwise.sources.folders import Scratch, TableFolder
 
 ITERATION_NOTE = "_iteration"
 TOLERANCE = 5e-5
@@ -40,18 +40,19 @@ def fit_jointly(
     n_rows, mu, checksum = ratings.agg(F.count("*"), F.avg("rating"), checksum).first()
     problem = {"n_rows": n_rows, "checksum": checksum, "lam": lam}
     rows = ratings.select("user_id", "movie_id", (F.col("rating") - mu).alias("deviation"))
-    system = _System(FactTable(rows), lam)
+    system = _System(FactTable(rows), lam, Scratch())
 
     done, largest_move = _last_iteration(folder, problem)
     tables = {side: _iteration(folder, done).read(side) for side in ("movies", "users") if done}
     while not done or largest_move > tolerance:
         if done >= max_iterations:
             raise NotSettledError(f"The effects haven't settled after {done} iterations")
-        tables, largest_move = system.iterate(tables["movies"] if done else system.start())
-        done += 1
-        stored = _iteration(folder, done)
-        stored.write_note(ITERATION_NOTE, {})
-        tables = stored.write_all(tables)
+        with system.scratch:
+            tables, largest_move = system.iterate(tables["movies"] if done else system.start())
+            done += 1
+            stored = _iteration(folder, done)
+            stored.write_note(ITERATION_NOTE, {})
+            tables = stored.write_all(tables)
         stored.write_note(ITERATION_NOTE, {"problem": problem, "largest_move": largest_move})
 
     movies = tables["movies"].selectExpr("movie_id", "n", "solution AS effect")
@@ -64,11 +65,12 @@ class _System:
 
     ratings: FactTable
     lam: float
+    scratch: Scratch
 
     def start(self) -> DataFrame:
         users = self._per_user(self.ratings.rows, effect="deviation")
         movies = self._per_movie(users, n="count(*)", residual="sum(deviation - effect)")
-        return materialize(conjugate_gradients.start(movies, self.lam))
+        return self.scratch.store(conjugate_gradients.start(movies, self.lam))
 
     def iterate(self, movies: DataFrame) -> tuple[dict[str, DataFrame], float]:
         # A user's response is how far their effect falls if the movies move along the direction.
@@ -77,7 +79,7 @@ class _System:
         responses = self._per_movie(users, responses="sum(response)")
         product = f"(n + {self.lam}D) * direction - responses AS product"
         movies = movies.join(responses, "movie_id").selectExpr(*movies.columns, product)
-        step = conjugate_gradients.advance(materialize(movies), self.lam)
+        step = conjugate_gradients.advance(self.scratch.store(movies), self.lam)
         effect = F.col("effect") - step.length * F.col("response")
         users = users.select("user_id", "n", effect.alias("effect"))
         return {"movies": step.state, "users": users}, step.largest_move
@@ -86,7 +88,7 @@ class _System:
         n = F.count("*")
         sums = {name: F.sum(F.expr(value)) for name, value in values.items()}
         means = (shrunk_mean(total, n, self.lam).alias(name) for name, total in sums.items())
-        return materialize(rows.groupBy("user_id").agg(n.alias("n"), *means))
+        return self.scratch.store(rows.groupBy("user_id").agg(n.alias("n"), *means))
 
     def _per_movie(self, users: DataFrame, **aggregates: str) -> DataFrame:
         return (

@@ -1,8 +1,12 @@
-"""Ridge regression on named yes-or-no features, such as single genres."""
+"""Ridge regression on named yes-or-no features, such as single genres.
 
-from __future__ import annotations
+The normal equations are a sparse table: how many observations each two features share. They are
+solved by conjugate gradients, preconditioned by solving blocks of features exactly, one block per
+task. Frequent features share a block. One step suffices if all features do, and further steps come
+only as far as the blocks depend on each other.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
@@ -10,81 +14,96 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.models import conjugate_gradients
 from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
-from reelwise.operators.lookups import Dimension, FactTable
-from reelwise.sources.folders import materialize
-from reelwise.sources.tables import literal_table
+from reelwise.operators.lookups import Dimension, FactTable, lookup
+from reelwise.operators.ordering import with_position
+from reelwise.session import ship_with_tasks
+from reelwise.sources.folders import Scratch, write_measured
 
-# Up to this many features the normal equations are solved directly.
-MAX_DIRECT_FEATURES = 512
-TOLERANCE = 1e-13
+ship_with_tasks(__name__)
 
+BLOCK_FEATURES = 1024
+# The solver stops once the residual is this share of what it was at first.
+TOLERANCE = 1e-12
 
-def ridge_weights(groups: DataFrame, lam: float) -> DataFrame:
+
+def ridge_weights(groups: DataFrame, lam: float, block_size: int = BLOCK_FEATURES) -> DataFrame:
     """``(feature, n, weight)`` that minimise the squared error plus ``lam`` times their squares.
 
     A row of ``groups`` stands for ``n`` observations that have the distinct names in ``features``
     and whose targets add up to ``total``. There is no intercept, and ``lam`` must be positive.
     """
-    groups = materialize(
-        groups.groupBy("features").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    with Scratch() as scratch:
+        matrix, state = _normal_equations(groups, lam, block_size, scratch)
+        sizes, superseded = [], []
+        for _ in range(MAX_ITERATIONS):
+            moved = state.groupBy("block").applyInArrow(_solve_block, state.schema)
+            moved, measured = write_measured(
+                scratch.store, moved, size=F.expr("sum(residual * move)")
+            )
+            sizes.append(measured["size"] or 0.0)
+            if sizes[-1] <= TOLERANCE**2 * sizes[0]:
+                return scratch.keep(moved).select("feature", "n", "weight")
+            scratch.release(*superseded)
+
+            inertia = sizes[-1] / sizes[-2] if len(sizes) > 1 else 0.0
+            state = moved.withColumn("direction", F.col("move") + inertia * F.col("direction"))
+            aimed, measured = write_measured(
+                scratch.store, _with_product(state, matrix), bend=F.expr("sum(direction * product)")
+            )
+            length, superseded = sizes[-1] / measured["bend"], [moved, aimed]
+            weight = F.col("weight") + length * F.col("direction")
+            residual = F.col("residual") - length * F.col("product")
+            state = aimed.withColumns({"weight": weight, "residual": residual}).drop("product")
+    raise NotSettledError(f"The weights haven't settled after {MAX_ITERATIONS} iterations")
+
+
+def _normal_equations(
+    groups: DataFrame, lam: float, block_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The matrix's entries, and per feature its right-hand side and its ``row`` in its block."""
+    sums = F.sum("n").alias("n"), F.sum("total").alias("total")
+    members = groups.groupBy("features").agg(*sums).withColumn("feature", F.explode("features"))
+    is_diagonal = F.col("feature") == F.col("other")
+    matrix = scratch.store(
+        members.withColumn("other", F.explode("features"))
+        .groupBy("feature", "other")
+        .agg(*sums)
+        .withColumn("entry", F.col("n") + F.when(is_diagonal, float(lam)).otherwise(0.0))
+    )
+    features = with_position(matrix.where(is_diagonal), [F.desc("n"), "feature"], "position")
+    features = scratch.store(
+        features.selectExpr(
+            "feature", "n", "total AS residual", f"(position - 1) DIV {block_size} AS block"
+        )
+    )
+    blocks = (
+        Dimension(features.selectExpr(f"feature AS {end}", f"block AS {end}_block"), [end])
+        for end in ("feature", "other")
     )
-    features = _sum_per_feature(groups, "n", "total")
-    listed = features.limit(MAX_DIRECT_FEATURES + 1).collect()
-    if len(listed) > MAX_DIRECT_FEATURES:
-        return _solve_iteratively(groups, features, lam)
-    gram = _gram_matrix(groups, [row.feature for row in listed])
-    weights = np.linalg.solve(gram + lam * np.eye(len(listed)), [row.total for row in listed])
-    rows = [(row.feature, row.n, weight) for row, weight in zip(listed, weights)]
-    schema = features.withColumnRenamed("total", "weight").schema
-    return literal_table(groups.sparkSession, rows, schema)
-
-
-def _sum_per_feature(groups: DataFrame, *columns: str) -> DataFrame:
-    return (
-        groups.withColumn("feature", F.explode("features"))
+    rows = (
+        FactTable(matrix)
+        .lookup(*blocks)
+        .where("feature_block = other_block")
         .groupBy("feature")
-        .agg(*(F.sum(column).alias(column) for column in columns))
+        .agg(F.collect_list(F.struct("other", "entry")).alias("row"))
     )
+    zeros = dict.fromkeys(["weight", "move", "direction"], F.lit(0.0))
+    return matrix, features.join(rows, "feature").withColumns(zeros)
 
 
-def _gram_matrix(groups: DataFrame, names: list[str]) -> np.ndarray:
-    """How many observations any two features share. Each task multiplies out its own rows."""
-    size = len(names)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((size, size))
-        for batch in batches:
-            lists = batch["features"]
-            columns = pc.index_in(lists.flatten(), pa.array(names, pa.string())).to_numpy()
-            design = np.zeros((batch.num_rows, size))
-            design[np.repeat(np.arange(batch.num_rows), lists.value_lengths()), columns] = 1
-            gram += (design.T * batch["n"].to_numpy()) @ design
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch({"cell": cells, "shared": gram.flat[cells]})
-
-    sums = groups.mapInArrow(partial_sums, "cell bigint, shared double")
-    sums = sums.groupBy("cell").agg(F.sum("shared").alias("shared")).toArrow()
-    gram = np.zeros((size, size))
-    gram.flat[sums["cell"].to_numpy()] = sums["shared"].to_numpy()
-    return gram
-
-
-def _solve_iteratively(groups: DataFrame, features: DataFrame, lam: float) -> DataFrame:
-    """Solve the normal equations without forming them."""
-    links = FactTable(groups.select("features", "n", F.explode("features").alias("feature")))
-    state = conjugate_gradients.start(features.withColumnRenamed("total", "residual"), lam)
-    for _ in range(MAX_ITERATIONS):
-        responses = (
-            links.lookup(Dimension(state.select("feature", "direction"), ["feature"]))
-            .groupBy("features")
-            .agg(F.expr("sum(n * direction) AS response"))
-        )
-        state = state.join(_sum_per_feature(responses, "response"), "feature").selectExpr(
-            *state.columns, f"response + {lam}D * direction AS product"
-        )
-        state, _, largest_move = conjugate_gradients.advance(materialize(state), lam)
-        if largest_move <= TOLERANCE:
-            return state.selectExpr("feature", "n", "solution AS weight")
-    raise NotSettledError(f"The weights haven't settled after {MAX_ITERATIONS} iterations")
+def _with_product(state: DataFrame, matrix: DataFrame) -> DataFrame:
+    terms = lookup(matrix, state.selectExpr("feature AS other", "direction"), "other")
+    products = terms.groupBy("feature").agg(F.expr("sum(entry * direction) AS product"))
+    return state.join(products, "feature")
+
+
+def _solve_block(block: pa.Table) -> pa.Table:
+    """Set each ``move`` to what would clear the residuals if there were no other block."""
+    rows = block["row"].combine_chunks()
+    others, entries = rows.flatten().flatten()
+    columns = pc.index_in(others, block["feature"].combine_chunks()).to_numpy()
+    dense = np.zeros((len(block), len(block)))
+    dense[np.repeat(np.arange(len(block)), rows.value_lengths()), columns] = entries.to_numpy()
+    moves = np.linalg.solve(dense, block["residual"].to_numpy())
+    return block.set_column(block.column_names.index("move"), block.field("move"), [moves])

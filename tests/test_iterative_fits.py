@@ -13,7 +13,7 @@ from reelwise.models.conjugate_gradients import NotSettledError
 from reelwise.models.joint import fit_jointly
 from reelwise.operators.features import movie_features, with_features
 from reelwise.plans import training
-from reelwise.sources.tables import read_history, read_movies
+from reelwise.sources.tables import literal_table, read_history, read_movies
 from tests.support import Stopped, StoppingFolder, featured_history, file_states, root_mean_square
 
 
@@ -73,12 +73,26 @@ def test_backfitting_equals_updating_row_by_row(shuffling_spark, awkward_dir):
     assert root_mean_square(residuals) == pytest.approx(expected[-1][1], rel=1e-10)
 
 
-@pytest.mark.parametrize("direct_limit", [ridge.MAX_DIRECT_FEATURES, 2])
-def test_genre_weights_solve_the_ridge_problem(spark, awkward_dir, monkeypatch, direct_limit):
-    monkeypatch.setattr(ridge, "MAX_DIRECT_FEATURES", direct_limit)
+def test_genre_weights_solve_the_ridge_problem(spark, awkward_dir):
     result = training.genre_ridge_weights(spark, awkward_dir).toPandas().set_index("genre")
 
     rows = featured_history(awkward_dir)
     design = rows.genres.fillna("").str.get_dummies("|")
     assert result.n.to_dict() == design.sum().to_dict()
     assert result.weight.to_dict() == pytest.approx(ridge_solution(design, rows.rating), abs=1e-10)
+
+
+@pytest.mark.parametrize(
+    "n_features, block_size",
+    [(513, ridge.BLOCK_FEATURES), (ridge.BLOCK_FEATURES + 1, ridge.BLOCK_FEATURES), (7, 2)],
+)
+def test_ridge_weights_are_right_within_and_across_blocks(spark, n_features, block_size):
+    rng = np.random.default_rng(n_features)
+    design = pd.DataFrame(rng.random((4000, n_features)) < 3 / n_features).rename(columns=str)
+    design |= np.eye(*design.shape, dtype=bool)
+    target = pd.Series(rng.normal(size=len(design)))
+    names = (list(design.columns[row]) for row in design.to_numpy())
+    rows = zip(names, [1] * len(design), target - target.mean())
+    groups = literal_table(spark, rows, "features array<string>, n bigint, total double")
+    weights = dict(ridge.ridge_weights(groups, 5, block_size).drop("n").collect())
+    assert weights == pytest.approx(ridge_solution(design, target), abs=1e-10)
