@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.models.bias import BiasModel
+from reelwise.models.registry import load_model
 from reelwise.plans import (
     analysis,
     collaborative,
@@ -17,6 +17,7 @@ from reelwise.plans import (
     exploration,
     ingest,
     maintenance,
+    promotion,
     quality,
     report,
     selection,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     training,
     selection,
     diagnostics,
+    promotion,
     serving,
     collaborative,
 )
@@ -91,6 +93,8 @@ def build_parser() -> argparse.ArgumentParser:
             flag = "--" + option.name.replace("_", "-")
             if option.default is False:
                 command.add_argument(flag, action="store_true")
+            elif isinstance(option.default, tuple):
+                command.add_argument(flag, type=float, nargs="+", default=option.default)
             else:
                 kind = str if option.default is None else type(option.default)
                 command.add_argument(flag, type=kind, default=option.default)
@@ -135,10 +139,10 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
     build, table = STREAMS[options.name]
     needs, inputs = inspect.signature(build).parameters, {}
-    if "movies" in needs:
+    if "movies" in needs and (options.data_dir or needs["movies"].default is not None):
         inputs["movies"] = read_movies(spark, required("data_dir"))
     if "model" in needs:
-        inputs["model"] = BiasModel.load(TableFolder(spark, required("model_dir")))
+        inputs["model"] = load_model(TableFolder(spark, required("model_dir")))
     rows = read_stream(spark, options.inbox, table, options.files_per_batch)
     job = build(rows, folder=TableFolder(spark, options.output_dir), **inputs)
     return job.run(processingTime=options.every) if options.every else job.catch_up()

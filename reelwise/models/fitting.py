@@ -26,7 +26,7 @@ from reelwise.functions.dates import nearest_day
 from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.operators.features import DateRounding, with_review_delay
 from reelwise.operators.lookups import FactTable, gather_users
-from reelwise.sources.folders import materialize, materialize_all
+from reelwise.sources.folders import materialize, materialize_all, write_measured
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
@@ -144,8 +144,8 @@ def fit_models(
     if catalog is not None:
         features = catalog.select("movie_id", "genres", "release_year")
         movies = movies.join(features, "movie_id", "left")
-    movies = materialize(movies)
-    n_rows, total = movies.agg(F.sum("movie_n"), F.sum("movie_total")).first()
+    movies, sums = write_measured(materialize, movies, n=F.sum("movie_n"), x=F.sum("movie_total"))
+    n_rows, total = sums["n"], sums["x"]
     mean = total / n_rows if n_rows else None
     candidates = [replace(each, mu=mean) if each.mu is None else each for each in candidates]
 

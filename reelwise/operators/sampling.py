@@ -15,7 +15,7 @@ from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelwise.operators.ordering import FrequencyTable
@@ -124,17 +124,14 @@ def _per_stratum(values: dict[int, object]) -> Column:
 
 
 def _find_edges(rows: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> list[_Edge]:
-    quota = _per_stratum({each.number: ceil(draw.share * each.n_rows) for each in strata})
-    n_rows = F.col("count")
-    # After counting, this window has at most one row per prefix.
-    n_earlier = F.sum(n_rows).over(Window.partitionBy("stratum").orderBy("prefix")) - n_rows
-    edges = (
-        rows.groupBy("stratum", F.col(draw.prefix_column).alias("prefix"))
-        .count()
-        .withColumn("n_drawn", quota - n_earlier)
-        .where(F.col("n_drawn").between(1, n_rows))
-    )
-    return sorted(_Edge(*edge) for edge in edges.collect())
+    """Search the counts per stratum and prefix, of which there are at most 4 times 4,096."""
+    counts = rows.groupBy("stratum", draw.prefix_column).count().toArrow()
+    due, edges = {each.number: ceil(draw.share * each.n_rows) for each in strata}, []
+    for stratum, prefix, n_rows in sorted(zip(*counts.to_pydict().values())):
+        if 0 < due[stratum] <= n_rows:
+            edges.append(_Edge(stratum, prefix, n_rows, due[stratum]))
+        due[stratum] -= n_rows
+    return edges
 
 
 def _find_cuts(rows: DataFrame, draw: Draw, edges: Sequence[_Edge]) -> list[_Cut]:

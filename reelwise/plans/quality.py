@@ -10,6 +10,7 @@ from reelwise.functions.stars import is_finite, is_on_scale
 from reelwise.functions.statistics import sum_or_zero
 from reelwise.operators.features import movie_features, per_genre
 from reelwise.operators.lookups import lookup
+from reelwise.operators.profiles import profile_columns
 from reelwise.operators.summaries import movie_year_totals, shared_titles
 from reelwise.operators.unions import stack
 from reelwise.sources.folders import materialize
@@ -26,19 +27,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         **dict.fromkeys(["user_id", "movie_id", "rating", "ts"], ratings),
         **dict.fromkeys(["title", "genres"], rated),
     }
-    return stack(
-        rows.groupBy(name)
-        .agg(F.sum("n_ratings").alias("n"))
-        .agg(
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(name).alias("column_name"),
-            F.lit(dict(rows.dtypes)[name]).alias("data_type"),
-            sum_or_zero("n").alias("n_rows"),
-            sum_or_zero(F.when(F.col(name).isNull(), F.col("n"))).alias("n_missing"),
-            F.count("*").alias("n_distinct"),
-        )
-        for ordinal, (name, rows) in enumerate(sources.items(), start=1)
-    )
+    return profile_columns(sources)
 
 
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,13 +32,13 @@ MARK_COLUMNS = {
 
 
 def full_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the report's data for the analysis in ``output_dir``, finishing that first if need be.
+    """Store the report's data for the finished run in ``output_dir``, which stays as it is.
 
+    Only if there is none is the history in ``data_dir`` analysed first.
     Returns one row per mark, by ``kind`` (figure, table or number) and ``item``.
     """
-    analysis = Analysis(Source.of_tables(data_dir), output_folder(spark, output_dir, "analysis"))
-    analysis.run()
-    return write_report(analysis, analysis.folder / "report")
+    folder = output_folder(spark, output_dir, "analysis")
+    return write_report(Analysis.finished(folder, Source.of_tables(data_dir)), folder / "report")
 
 
 def write_report(analysis: Analysis, folder: TableFolder) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelwise.functions.catalog import NO_GENRES
 from reelwise.functions.stars import usable_rating
 from reelwise.functions.statistics import ranking_score, shrunk_mean
-from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import DEFAULT_LAMBDA
+from reelwise.models.registry import load_model
 from reelwise.operators.features import movie_features, per_genre, with_features
 from reelwise.operators.lookups import lookup
 from reelwise.operators.ranking import LIST_LENGTH, first_unseen, top_per_group
@@ -36,7 +36,7 @@ def saved_model_scoring(
     folder = output_folder(spark, output_dir, "scoring")
     if model_dir is None:
         fit_on_history(spark, data_dir).save(folder / "model")
-    model = BiasModel.load(TableFolder(spark, model_dir or folder.path_of("model")))
+    model = load_model(TableFolder(spark, model_dir or folder.path_of("model")))
     predictions = model.predict(_requests_with_features(spark, data_dir))
     return folder.write("predictions", predictions.select("request_id", "prediction"))
 
@@ -88,7 +88,7 @@ def recommend_unseen_movies(
     movies = materialize(with_features(effects["movie"].select("movie_id", now), catalog))
     for_anyone = replace(model, effects=effects).predict(movies)
     scores = for_anyone.select("movie_id", F.col("prediction").alias("score")).dropna()
-    lists = first_unseen(users, scores, history, k).selectExpr(
+    lists = first_unseen(users, materialize(scores), history, k, offset="user_effect").selectExpr(
         "user_id", "place", "movie_id", "score + user_effect AS prediction"
     )
     return output_folder(spark, output_dir, "recommendations").write("recommendations", lists)
