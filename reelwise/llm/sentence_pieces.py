@@ -9,11 +9,10 @@ can lead up to a position, so a position that failed once is never tried again a
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Sized
 
 import ahocorasick
 import numpy as np
@@ -30,26 +29,26 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 * 1024 * 1024
 SPACE_MARK = "▁"
 MARKED_WORD = re.compile(f"{SPACE_MARK}*+[^{SPACE_MARK}]+|{SPACE_MARK}+")
-CACHED_WORDS, CACHED_PAIRS, LONGEST_CACHED_WORD = 2**18, 2**17, 48
+CACHE_ENTRIES, LONGEST_CACHED_KEY = 2**19, 48
 # Bytes outside ASCII travel as lone surrogates, as in Python's "surrogateescape". One more stands
 # for control ids, which show as nothing but do end a run of bytes.
 ESCAPED_BYTES = re.compile("[\udc80-\udcff]+")
 CONTROL_MARK = "\ud800"
 
 
-class _WordCache(dict):
-    """The encodings of short words. It starts afresh when full, which bounds its memory."""
+class _Cache(dict):
+    """A function's values for short keys. It starts afresh when full, which bounds its memory."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= CACHED_WORDS:
+    def __missing__(self, key: Sized) -> object:
+        value = self._compute(key)
+        if len(self) >= CACHE_ENTRIES:
             self.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        if len(key) <= LONGEST_CACHED_KEY:
+            self[key] = value
+        return value
 
 
 class Encoder:
@@ -62,15 +61,18 @@ class Encoder:
         self._byte_ids = {_byte(piece.text): id_ for id_, piece in numbered if piece.kind == BYTE}
         self._lead = SPACE_MARK * model.adds_leading_space
 
+        # A single character is always a token, so only longer pieces are searched for.
+        self._shorter = {text: self._longest_prefix(text) for text in self._ids if len(text) > 1}
         self._automaton = ahocorasick.Automaton()
-        for text in self._ids:
-            self._automaton.add_word(text, text)
+        for text in self._shorter:
+            self._automaton.add_word(text, (len(text) - 1, text))
         self._automaton.make_automaton()
 
         # If no piece reaches from one word into the next, words can be encoded and cached singly.
         self._splits_words = all(map(MARKED_WORD.fullmatch, self._ids))
-        self._words = _WordCache(self._word_ids)
-        self._compatible = functools.lru_cache(CACHED_PAIRS)(self._survives_merging)
+        codes = _Cache(self._packed_ids).__getitem__
+        self._words = _Cache(lambda word: b"".join(map(codes, self._divide(word))))
+        self._compatible = _Cache(self._survives_merging)
 
     def __call__(self, text: bytes) -> np.ndarray:
         if not text:
@@ -79,49 +81,44 @@ class Encoder:
         words = MARKED_WORD.findall(marked) if self._splits_words else [marked]
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.int32)
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = []
-        for token in self._divide(word):
-            known = token in self._ids
-            ids += [self._ids[token]] if known else map(self._byte_ids.get, token.encode())
-        return np.array(ids, np.int32).tobytes()
+    def _packed_ids(self, token: str) -> bytes:
+        ids = [self._ids[token]] if token in self._ids else map(self._byte_ids.get, token.encode())
+        return np.fromiter(ids, np.int32).tobytes()
 
     def _divide(self, word: str) -> list[str]:
         # Matches come in order of their ends, so the last one at each start is the longest.
-        longest = list(word)
-        for last, piece in self._automaton.iter(word):
-            longest[last + 1 - len(piece)] = piece
+        longest, length, compatible = list(word), len(word), self._compatible
+        for last, (reach, piece) in self._automaton.iter(word):
+            longest[last - reach] = piece
 
-        failed = bytearray(len(word) // 8 + 1)
+        failed = bytearray(length // 8 + 1)
         tokens, at, token = [""], 0, longest[0]
         while True:
             end = at + len(token)
-            if not failed[end >> 3] & 1 << (end & 7) and self._compatible(tokens[-1], token):
+            if compatible[tokens[-1], token] and not failed[end >> 3] & 1 << (end & 7):
                 tokens.append(token)
-                if end == len(word):
+                if end == length:
                     return tokens[1:]
                 at, token = end, longest[end]
             elif len(token) > 1:
-                token = self._next_shorter(token)
+                token = self._shorter[token]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 token = tokens.pop()
                 at -= len(token)
 
-    def _next_shorter(self, token: str) -> str:
-        token = token[:-1]
-        while len(token) > 1 and token not in self._ids:
-            token = token[:-1]
-        return token
+    def _longest_prefix(self, piece: str) -> str:
+        prefixes = (piece[:end] for end in range(len(piece) - 1, 1, -1))
+        return next((prefix for prefix in prefixes if prefix in self._ids), piece[0])
 
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Merge by highest score, leftmost first. At the start of a word, ``left`` is empty."""
-        parts, scores = list(left + right), self._scores
+    def _survives_merging(self, tokens: tuple[str, str]) -> bool:
+        """Merge by highest score, leftmost first. The first token is empty at a word's start."""
+        parts, scores = list("".join(tokens)), self._scores
         while True:
             pairs = enumerate(map("".join, itertools.pairwise(parts)))
             merges = [(-scores[pair], at, pair) for at, pair in pairs if pair in scores]
             if not merges:
-                return parts == ([left, right] if left else [right])
+                return parts == [token for token in tokens if token]
             _, at, pair = min(merges)
             parts[at : at + 2] = [pair]
 
