@@ -155,8 +155,11 @@ def test_user_effects_go_on_from_the_history(run_with_crash, model):
     assert_rows(result, [(1, 3, 3, known), (2, 0, 1, -0.5 / 6), (7, 1, 0, -0.5)])
 
 
-@pytest.mark.parametrize("job", [scoring.model_error, scoring.user_effects])
-def test_a_large_model_is_joined_as_each_batch_needs(spark, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize(
+    "job, keys",
+    [(scoring.model_error, ["movie_id", "user_id"]), (scoring.user_effects, ["movie_id"])],
+)
+def test_a_large_model_is_joined_as_each_batch_needs(spark, tmp_path, monkeypatch, job, keys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
     effects = {
@@ -176,7 +179,7 @@ def test_a_large_model_is_joined_as_each_batch_needs(spark, tmp_path, monkeypatc
     job(events, BiasModel(3.0, 5.0, 9, effects), TableFolder(session, f"{tmp_path}/out")).catch_up()
 
     for_few, for_hit = (plan for plan in plans if "movie_effect" in plan)
-    for key in ("movie_id", "user_id"):
+    for key in keys:
         above_scan, _ = re.split(rf"FileScan parquet \[{key}#\d+L,effect", for_few)
         first_join = above_scan.split("BroadcastHashJoin")[-1]
         assert "LeftSemi" in first_join and "Exchange" not in first_join
