@@ -82,8 +82,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def per_row(function: Callable, returns: str, *arguments: Column) -> Column:
-    """Apply a Python function to each row's arguments, which travel in Arrow batches."""
+def per_slice(function: Callable, returns: str, *arguments: Column) -> Column:
+    """Apply a Python function to lists of a few rows' arguments, which travel in Arrow batches."""
     result_type = DataType.fromDDL(returns)
     arrow_type, step = to_arrow_type(result_type), ROWS_PER_SLICE
 
@@ -91,7 +91,12 @@ def per_row(function: Callable, returns: str, *arguments: Column) -> Column:
         for batch in batches:
             for start in range(0, len(batch), step):
                 values = (field.to_pylist() for field in batch.slice(start, step).flatten())
-                yield pa.array(list(map(function, *values)), arrow_type)
+                yield pa.array(function(*values), arrow_type)
 
     # The function is deterministic, but the optimizer would then copy it into filters.
     return F.arrow_udf(apply, result_type).asNondeterministic()(F.struct(*arguments))
+
+
+def per_row(function: Callable, returns: str, *arguments: Column) -> Column:
+    """Apply a Python function to each row's arguments."""
+    return per_slice(lambda *values: list(map(function, *values)), returns, *arguments)

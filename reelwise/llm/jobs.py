@@ -15,6 +15,7 @@ from reelwise.llm.columns import SPACE
 from reelwise.llm.html_text import extract_main_text
 from reelwise.llm.line_dedup import remove_repeated_lines
 from reelwise.llm.maxscore import quantize, search_top_k
+from reelwise.llm.minhash_arrow import ArrowMinHash
 from reelwise.llm.mixing import Mixture, plan_mixture
 from reelwise.llm.quality import assess_quality
 from reelwise.llm.sentence_pieces import Tokenizer
@@ -67,7 +68,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each text without the lines that copy, exactly or nearly, an earlier line."""
-    return remove_repeated_lines(_read_texts(spark, data_dir))
+    return remove_repeated_lines(_read_texts(spark, data_dir), ArrowMinHash())
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

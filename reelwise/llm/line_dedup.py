@@ -2,7 +2,8 @@
 
 Equal lines are collapsed first, so a line that every page carries is signed once. Bands of MinHash
 signatures then deal the distinct lines into buckets, exact Jaccard similarity decides which
-candidates are linked, and union-find groups them. Only DataFrame operations are used.
+candidates are linked, and union-find groups them. With the default ``MinHash``, only DataFrame
+operations are used.
 
 A bucket is never expanded into all its pairs. Each member is compared with the bucket's leader, its
 most frequent line, which joins most of a family of variants. Only the members left outside are then

@@ -1,0 +1,59 @@
+"""MinHash signatures computed by NumPy, for clusters that can run Python on their executors."""
+
+from __future__ import annotations
+
+import functools
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelwise.llm.columns import per_slice
+from reelwise.llm.minhash import MinHash
+from reelwise.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# The odd number nearest to 2^64 over the golden ratio, a usual multiplier for mixing bits.
+KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+class ArrowMinHash(MinHash):
+    """The same shingles, bands and recall, with signatures that cost far less than in SQL.
+
+    Spark's generated code takes a branch for every comparison of every minimum, while NumPy does
+    many at once. Bucketing, verification and grouping remain DataFrame operations.
+    """
+
+    def with_buckets(self, lines: DataFrame) -> DataFrame:
+        draw = np.random.default_rng(self.seed)
+        char_factors, row_factors = (
+            draw.integers(2**32, size=shape, dtype=np.uint32) | 1
+            for shape in (self.shingle_chars, (self.n_bands, self.rows_per_band))
+        )
+        sign = functools.partial(_sign, char_factors=char_factors, row_factors=row_factors)
+        buckets = per_slice(sign, "array<bigint>", F.make_valid_utf8("line"))
+        return lines.withColumn("buckets", buckets).drop("line")
+
+
+def _sign(lines: list[str], char_factors: np.ndarray, row_factors: np.ndarray) -> pa.Array:
+    width, n_bands = len(char_factors), len(row_factors)
+    lines = [line.ljust(width, "\n") for line in lines]
+    chars = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(chars) - width + 1, np.uint32)
+    for at, factor in enumerate(char_factors):
+        hashes += chars[at : at + len(hashes)] * factor
+    hashes ^= hashes >> 15
+
+    # Shingles that reach from one line into the next are left out.
+    lengths = np.fromiter(map(len, lines), np.int64)
+    hashes = np.delete(hashes, np.cumsum(lengths)[:-1, None] - np.arange(1, width))
+    n_shingles = lengths - width + 1
+    starts = np.cumsum(n_shingles) - n_shingles
+
+    keys = np.tile(np.arange(n_bands, dtype=np.uint64), (len(lines), 1))
+    for factors in row_factors.T:
+        minima = [np.minimum.reduceat(hashes * factor, starts) for factor in factors]
+        keys = (keys ^ (keys >> 29)) * KEY_FACTOR + np.column_stack(minima)
+    return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), n_bands)

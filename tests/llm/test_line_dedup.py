@@ -1,9 +1,12 @@
 import functools
 import random
 
+import pytest
+
 from reelwise.llm import jobs
 from reelwise.llm.line_dedup import _group_alike, remove_repeated_lines
 from reelwise.llm.minhash import MinHash
+from reelwise.llm.minhash_arrow import ArrowMinHash
 from reelwise.sources.folders import Scratch
 from reelwise.sources.tables import literal_table
 from tests.llm.support import (
@@ -89,12 +92,15 @@ def test_members_of_a_bucket_are_linked_even_if_they_are_unlike_its_leader(spark
     assert {node: found.get(node, node) for node in expected} == expected
 
 
-def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark):
+@pytest.mark.parametrize("minhash", [MinHash(), ArrowMinHash()])
+def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark, minhash):
     texts = [prose(seed, 40) for seed in range(500)]
     rows = [(pair, at, text[at : at + 97]) for pair, text in enumerate(texts) for at in (0, 10)]
-    signed = MinHash().with_buckets(literal_table(spark, rows, "pair int, shift int, line string"))
+    rows += [(-1, 0, "ab" * 9), (-1, 10, "ba" * 50), (-2, 0, "x"), (-2, 10, "y")]
+    signed = minhash.with_buckets(literal_table(spark, rows, "pair int, shift int, line string"))
     buckets = {(row.pair, row.shift): set(row.buckets) for row in signed.collect()}
     assert sum(bool(buckets[pair, 0] & buckets[pair, 10]) for pair in range(500)) >= 485
+    assert buckets[-1, 0] == buckets[-1, 10] and not buckets[-2, 0] & buckets[-2, 10]
     assert not any(buckets[pair, 0] & buckets[pair + 1, 0] for pair in range(499))
 
 
