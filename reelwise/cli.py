@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,11 +64,11 @@ STREAMS = {
 }
 
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
+def batch_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that turn ``(spark, data_dir)`` into a DataFrame."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -77,16 +78,17 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("reelwise", description="Rating analytics on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType], with_streams: bool) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("reelwise", description="Run a job on Apache Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
 
-    for name, job in batch_jobs().items():
+    for name, job in batch_jobs(modules).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder with the input tables or exports")
         command.add_argument("--result", help="a folder to write the returned rows to, as Parquet")
         for option in _options(job):
@@ -98,8 +100,13 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 kind = str if option.default is None else type(option.default)
                 command.add_argument(flag, type=kind, default=option.default)
+    if with_streams:
+        summary = "Keep a table up to date as files arrive."
+        _add_stream_options(commands.add_parser("stream", help=summary))
+    return parser
+
 
-    stream = commands.add_parser("stream", help="Keep a table up to date as files arrive.")
+def _add_stream_options(stream: argparse.ArgumentParser) -> None:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox", help="the folder into which Parquet files are delivered")
     stream.add_argument("output_dir", help="the folder for the job's tables and checkpoints")
@@ -107,11 +114,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--model-dir", help="the folder of a saved model, if the job needs one")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    with_streams: bool = True,
+) -> None:
+    options = build_parser(modules, with_streams).parse_args(arguments)
     spark = build_session(options.master)
     run = _run_stream if options.command == "stream" else _run_batch
     run(spark, options).show(options.rows, truncate=60)
@@ -122,7 +132,7 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = batch_jobs()[options.command]
+    job = options.job
     given = {option.name: getattr(options, option.name) for option in _options(job)}
     result = job(spark, options.data_dir, **given)
     if options.result is None:
