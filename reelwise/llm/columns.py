@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ ROWS_PER_SLICE = 256
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(WORD)
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def count_words(text: Column) -> Column:

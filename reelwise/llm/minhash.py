@@ -106,7 +106,11 @@ class MinHash:
 
 def jaccard(one: Column, other: Column) -> Column:
     """The exact similarity of two non-empty arrays, taken as sets."""
-    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
+
+    def share(both: Column) -> Column:
+        return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
+
+    return let(F.array(one, other), share)
 
 
 def _fixed_width(line: Column) -> Column:
