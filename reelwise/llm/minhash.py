@@ -1,10 +1,17 @@
-"""MinHash over character shingles (Broder, 1997), in DataFrame operations only."""
+"""MinHash over character shingles (Broder, 1997), in DataFrame operations only.
+
+Each shingle is hashed once, onto a ring. Going round the ring from some point, in either direction,
+is one random order of the shingles, and its minimum is the hash nearest to that point (after
+Shrivastava and Li, "Densifying one permutation hashing via rotation", 2014). With the hashes
+sorted, a minimum costs a binary search instead of a comparison for every shingle.
+"""
 
 from __future__ import annotations
 
 import math
 import random
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +22,9 @@ from reelwise.llm.columns import let
 ENCODING, CHAR_BYTES = "UTF-32", 4
 # Hashing this many shingles per row spreads the cost of an aggregate's row over all of them.
 SHINGLES_PER_ROW = 32
+# A band takes every second point of an arc. Closer points would often pick the same shingle of a
+# short line, and points all round the ring would seldom miss the one shingle that differs.
+POINT_STRIDE = 2
 PARITY_WORDS = 32
 
 
@@ -59,24 +69,19 @@ class MinHash:
         keys = [name for name in lines.columns if name != "line"]
         last, width = self._last_start(F.col("encoded")), self.shingle_chars * CHAR_BYTES
         starts = F.sequence(F.lit(1), last, F.lit(CHAR_BYTES * SHINGLES_PER_ROW))
-        hashes = {
-            f"hash_{offset}": f"hash(substring(encoded, least(start + {offset}, last), {width}))"
+        hashes = (
+            f"hash(substring(encoded, least(start + {offset}, last), {width}))"
             for offset in range(0, CHAR_BYTES * SHINGLES_PER_ROW, CHAR_BYTES)
-        }
-        draw = random.Random(self.seed)
-
-        def minimum() -> str:
-            mask = draw.randrange(-(2**31), 2**31)
-            return f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
-
+        )
+        minima = iter(self._minima())
         bands = (
-            f"xxhash64({band}, {', '.join(minimum() for _ in range(self.rows_per_band))})"
+            f"xxhash64({band}, {', '.join(islice(minima, self.rows_per_band))})"
             for band in range(self.n_bands)
         )
         return (
             lines.select(*keys, _fixed_width(F.col("line")).alias("encoded"))
             .select("*", last.alias("last"), F.explode(starts).alias("start"))
-            .selectExpr(*keys, *(f"{value} AS {name}" for name, value in hashes.items()))
+            .selectExpr(*keys, f"sort_array(array({', '.join(hashes)})) AS ring")
             .groupBy(*keys)
             .agg(F.expr(f"array({', '.join(bands)})").alias("buckets"))
         )
@@ -100,6 +105,19 @@ class MinHash:
         n_shingles = F.col(f"{one}.size") + F.col(f"{other}.size")
         return F.expr(" + ".join(bits)) <= F.ceil(unshared_share * n_shingles)
 
+    def _minima(self) -> list[str]:
+        """Aggregates for the hashes just after and just before evenly spaced points of the ring."""
+        n_points = math.ceil(self.n_bands * self.rows_per_band / 2)
+        gap = 2**32 // n_points
+        origin = random.Random(self.seed).randrange(gap) - 2**31
+        ranks = [_count_below(origin + at * gap) for at in range(n_points)]
+        lowest, highest = "min(get(ring, 0))", f"max(get(ring, {SHINGLES_PER_ROW - 1}))"
+        minima = [
+            *(f"coalesce(min(get(ring, {rank})), {lowest})" for rank in ranks),
+            *(f"coalesce(max(get(ring, {rank} - 1)), {highest})" for rank in ranks),
+        ]
+        return [minimum for at in range(POINT_STRIDE) for minimum in minima[at::POINT_STRIDE]]
+
     def _last_start(self, encoded: Column) -> Column:
         return F.greatest(F.length(encoded) - self.shingle_chars * CHAR_BYTES + 1, F.lit(1))
 
@@ -113,5 +131,14 @@ def jaccard(one: Column, other: Column) -> Column:
     return let(F.array(one, other), share)
 
 
+def _count_below(point: int, at_least: int = 0, at_most: int = SHINGLES_PER_ROW) -> str:
+    """A binary search for how many hashes of the sorted ``ring`` lie below a point."""
+    if at_least == at_most:
+        return str(at_least)
+    middle = (at_least + at_most) // 2
+    few, many = _count_below(point, at_least, middle), _count_below(point, middle + 1, at_most)
+    return f"if(get(ring, {middle}) >= {point}, {few}, {many})"
+
+
 def _fixed_width(line: Column) -> Column:
     return F.encode(F.make_valid_utf8(line), ENCODING)
