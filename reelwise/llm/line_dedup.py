@@ -133,8 +133,9 @@ def _verify(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     """Those pairs of nodes whose lines are alike, judged on all their shingles."""
     ends = "one", "other"
     texts = (Dimension(lines.toDF(end, f"{end}_line"), [end]) for end in ends)
-    similarity = jaccard(*(minhash.shingles(F.col(f"{end}_line")) for end in ends))
-    compared = with_fields(FactTable(pairs.toDF(*ends)).lookup(*texts), record(value=similarity))
+    sets = {f"{end}_set": minhash.shingles(F.col(f"{end}_line")) for end in ends}
+    shingled = FactTable(pairs.toDF(*ends)).lookup(*texts).withColumns(sets)
+    compared = with_fields(shingled, record(value=jaccard(*sets)))
     return compared.where(F.col("value") >= minhash.threshold).select(*ends)
 
 

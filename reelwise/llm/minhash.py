@@ -122,13 +122,9 @@ class MinHash:
         return F.greatest(F.length(encoded) - self.shingle_chars * CHAR_BYTES + 1, F.lit(1))
 
 
-def jaccard(one: Column, other: Column) -> Column:
-    """The exact similarity of two non-empty arrays, taken as sets."""
-
-    def share(both: Column) -> Column:
-        return F.size(F.array_intersect(both[0], both[1])) / F.size(F.array_union(both[0], both[1]))
-
-    return let(F.array(one, other), share)
+def jaccard(one: str, other: str) -> Column:
+    """The exact similarity of two columns of non-empty arrays, taken as sets."""
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
 
 
 def _count_below(point: int, at_least: int = 0, at_most: int = SHINGLES_PER_ROW) -> str:
