@@ -90,7 +90,10 @@ class MinHash:
         """Per ``node``, a ``parity`` struct: its number of shingles, each of which flips a bit."""
         code = F.explode(F.array_distinct(self.shingles(F.col("line")))).alias("code")
         word, bit = f"pmod(shiftright(code, 6), {PARITY_WORDS})", "shiftleft(1L, int(code & 63))"
-        words = (f"bit_xor(if(word = {at}, bit, 0)) AS word_{at}" for at in range(PARITY_WORDS))
+        words = (
+            f"coalesce(bit_xor(bit) FILTER (WHERE word = {at}), 0) AS word_{at}"
+            for at in range(PARITY_WORDS)
+        )
         return (
             lines.select("node", code)
             .selectExpr("node", f"{word} AS word", f"{bit} AS bit")
