@@ -104,5 +104,19 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spar
     assert not any(buckets[pair, 0] & buckets[pair + 1, 0] for pair in range(499))
 
 
+@pytest.mark.parametrize("minhash", [MinHash(), ArrowMinHash()])
+def test_recall_at_the_threshold_holds_for_short_and_long_lines(spark, minhash):
+    draw, rows, sizes = random.Random(5), [], (5, 10, 35, 500)
+    for size in sizes:
+        for pair in range(400):
+            line = "".join(draw.choices("abcdefgh é雪", k=size + 7))
+            rows += [(size, pair, 0, line), (size, pair, 1, line[size // 5 :])]
+    lines = literal_table(spark, rows, "size int, pair int, side int, line string")
+    buckets = {row[:3]: set(row.buckets) for row in minhash.with_buckets(lines).collect()}
+    for size in sizes:
+        found = [buckets[size, pair, 0] & buckets[size, pair, 1] for pair in range(400)]
+        assert sum(map(bool, found)) >= 388
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
