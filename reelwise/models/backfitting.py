@@ -18,11 +18,13 @@ from reelwise.models.fitting import DEFAULT_LAMBDA
 from reelwise.operators.features import with_review_delay
 from reelwise.operators.lookups import Dimension, FactTable
 from reelwise.operators.unions import stack
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import Scratch
+from reelwise.sources.tables import literal_table
 
 CELL_KEYS = ("movie_id", "review_year")
 CELL_SUMS = ("n", "total", "squares")
 CELL_EFFECTS = ("movie", *CONTEXT_EFFECTS)
+TRACE_SCHEMA = "pass_no int, train_rmse double, objective double"
 
 
 def backfit(
@@ -31,7 +33,8 @@ def backfit(
     """Starting from zero, refit each effect against the other four, in order, ``n_passes`` times.
 
     Returns the last model and ``(pass_no, train_rmse, objective)`` for each pass. The objective,
-    the squared error plus ``lam`` times the squared effects, never rises.
+    the squared error plus ``lam`` times the squared effects, never rises. Each pass frees the
+    tables of the one before it, so storage doesn't grow with the passes.
     """
     n_rows, mu = ratings.agg(F.count("*"), F.avg("rating")).first()
     rows = FactTable(
@@ -46,57 +49,57 @@ def backfit(
     zeros = {f"{name}_effect": F.lit(0.0) for name in CELL_EFFECTS}
     cells = with_review_delay(cells).withColumns(zeros)
 
-    effects, losses = {}, []
+    squared_error = F.greatest(F.sum("error"), F.lit(0.0))
+    measures = F.sqrt(squared_error / n_rows), squared_error + lam * F.sum("size")
+    effects, trace, scratch = {}, [], Scratch()
     for pass_no in range(1, n_passes + 1):
-        effects["movie"], cells = _refit_movies(cells, lam)
-        effects["user"], cells = _refit_users(rows, cells, lam)
+        earlier_pass, scratch = scratch, Scratch()
+        with earlier_pass:
+            effects["movie"], cells = _refit_movies(cells, lam, scratch)
+        effects["user"], cells = _refit_users(rows, cells, lam, scratch)
         for name in CONTEXT_EFFECTS:
-            effects[name], cells = _refit_context(name, cells, lam)
-        losses.append(_loss_terms(cells, effects).withColumn("pass_no", F.lit(pass_no)))
-
-    squared_error = F.greatest(F.sum("error"), F.lit(0.0))
-    trace = (
-        stack(losses)
-        .groupBy("pass_no")
-        .agg(
-            F.sqrt(squared_error / n_rows).alias("train_rmse"),
-            (squared_error + lam * F.sum("size")).alias("objective"),
-        )
-    )
-    return BiasModel(mu, lam, n_rows, effects), trace
+            effects[name], cells = _refit_context(name, cells, lam, scratch)
+        terms = _loss_terms(cells, effects).withColumn("pass_no", F.lit(pass_no))
+        trace += terms.groupBy("pass_no").agg(*measures).collect()
+    model = BiasModel(mu, lam, n_rows, effects)
+    return model, literal_table(ratings.sparkSession, trace, TRACE_SCHEMA)
 
 
-def _refit_movies(cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
+def _refit_movies(cells: DataFrame, lam: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     # The calendar bounds this window: a movie has one cell per year.
     movie = Window.partitionBy("movie_id")
     effect = shrunk_mean(F.sum(_left_for("movie")).over(movie), F.sum("n").over(movie), lam)
-    cells = materialize(cells.withColumn("movie_effect", effect))
+    cells = scratch.store(cells.withColumn("movie_effect", effect))
     columns = F.sum("n").alias("n"), F.any_value("movie_effect").alias("effect")
     return cells.groupBy("movie_id").agg(*columns), cells
 
 
-def _refit_users(rows: FactTable, cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
+def _refit_users(
+    rows: FactTable, cells: DataFrame, lam: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     by_cell = cells.selectExpr(*CELL_KEYS, f"{_cell_effect()} AS effect")
     left = F.expr("deviation - effect")
     with_cells = rows.lookup(Dimension(by_cell, CELL_KEYS, nulls_match=True))
-    users = _fit_effect("user", with_cells, F.count("*"), left, lam)
+    users = scratch.store(_fit_effect("user", with_cells, F.count("*"), left, lam))
 
     # Structs that hold null are equal, which lets the cell of undated ratings match too.
     cell = F.struct(*CELL_KEYS).alias("cell")
     sums = _cell_sums(rows.lookup(effect_dimension("user", users)), left).select(cell, *CELL_SUMS)
     cells = cells.drop(*CELL_SUMS).select("*", cell).join(sums, "cell").drop("cell")
-    return users, materialize(cells)
+    return users, scratch.store(cells)
 
 
-def _refit_context(name: str, cells: DataFrame, lam: float) -> tuple[DataFrame, DataFrame]:
-    table = _fit_effect(name, cells, F.sum("n"), _left_for(name), lam)
+def _refit_context(
+    name: str, cells: DataFrame, lam: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    table = scratch.store(_fit_effect(name, cells, F.sum("n"), _left_for(name), lam))
     renewed = table.selectExpr(EFFECT_KEYS[name], f"effect AS {name}_effect")
     return table, FactTable(cells.drop(f"{name}_effect")).lookup(effect_dimension(name, renewed))
 
 
 def _fit_effect(name: str, source: DataFrame, n: Column, left: Column, lam: float) -> DataFrame:
     effect = shrunk_mean(F.sum(left), n, lam)
-    return materialize(source.groupBy(EFFECT_KEYS[name]).agg(n.alias("n"), effect.alias("effect")))
+    return source.groupBy(EFFECT_KEYS[name]).agg(n.alias("n"), effect.alias("effect"))
 
 
 def _cell_sums(rows: DataFrame, left: Column) -> DataFrame:
