@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.statistics import shrunk_mean
 from reelwise.models.fitting import DEFAULT_LAMBDA
+from reelwise.operators.lookups import lookup
 from reelwise.operators.summaries import rating_totals
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.sources.tables import with_finite_rating
 
@@ -42,8 +43,11 @@ class MovieEffectState:
             raise RuntimeError("Seed the state with a history before refreshing it")
         self._count_logged_events()
         offered = with_finite_rating(feed).select("event_id", "movie_id", "rating").distinct()
-        fresh = offered.join(self.events.read(), "event_id", "left_anti")
-        self.events.add(fresh, self.totals.last_number() + 1)
+        with Scratch() as scratch:
+            # Once stored, the feed has a known size, and a small one spares the log its shuffle.
+            logged = self.events.read().select("event_id")
+            fresh = lookup(scratch.store(offered), logged, "event_id", how="left_anti")
+            self.events.add(fresh, self.totals.last_number() + 1)
         self._count_logged_events()
 
     def effects(self, lam: float = DEFAULT_LAMBDA) -> DataFrame:
