@@ -6,8 +6,9 @@ import hashlib
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,23 +16,40 @@ import pyarrow.parquet as pq
 KEYS = ("movie_id", "user_id", "genres", "year", "delay")
 
 
+def catalog(data_dir: str) -> dict[int, dict]:
+    return {row["movie_id"]: row for row in pq.read_table(f"{data_dir}/movies.parquet").to_pylist()}
+
+
+def is_finite(row: dict) -> bool:
+    return row["rating"] is not None and math.isfinite(row["rating"])
+
+
 def finite_rows(data_dir: str, table: str = "ratings") -> list[dict]:
-    """A table's finite ratings with their features, and the delay by weeks as ``weekly_delay``."""
-    movies = {
-        row["movie_id"]: row for row in pq.read_table(f"{data_dir}/movies.parquet").to_pylist()
-    }
-    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-    rows = [row for row in rows if row["rating"] is not None and math.isfinite(row["rating"])]
+    return list(filter(is_finite, all_rows(data_dir, table)))
+
+
+def new_ratings(data_dir: str) -> list[dict]:
+    """The feed's events with a finite rating, each once."""
+    return list({row["event_id"]: row for row in finite_rows(data_dir, "rating_feed")}.values())
+
+
+def all_rows(data_dir: str, table: str = "ratings") -> list[dict]:
+    """A table's rows with their features, and the delay by weeks as ``weekly_delay``."""
+    movies, rows = catalog(data_dir), pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
     for row in rows:
         movie = movies.get(row["movie_id"], {})
         found = re.search(r" \( *(-?[0-9]+) *\)\Z", (movie.get("title") or "").strip())
         year = _within_32_bits(int(found[1])) if found else None
-        row |= {"genres": movie.get("genres"), "year": year, "delay": None, "weekly_delay": None}
-        if year is not None and row["ts"] is not None:
-            moment = datetime.fromtimestamp(row["ts"], UTC)
+        row |= {"title": movie.get("title"), "genres": movie.get("genres"), "year": year}
+        row |= dict.fromkeys(["review_year", "delay", "weekly_delay"])
+        if row["ts"] is None:
+            continue
+        moment = datetime.fromtimestamp(row["ts"], UTC)
+        row["review_year"] = (moment + timedelta(hours=12)).year
+        if year is not None:
             late = moment + timedelta(days=3.5)
             sunday = late - timedelta(days=late.isoweekday() % 7)
-            row["delay"] = _within_32_bits((moment + timedelta(hours=12)).year - year)
+            row["delay"] = _within_32_bits(row["review_year"] - year)
             row["weekly_delay"] = _within_32_bits(sunday.year - year)
     return rows
 
@@ -54,6 +72,27 @@ def mean(rows: list[dict]) -> float:
     return sum(row["rating"] for row in rows) / len(rows)
 
 
+def groups(rows: Iterable[dict], *keys: str) -> dict[Hashable, list[dict]]:
+    """The rows by their value of one key, or by the tuple of their values of several."""
+    found = defaultdict(list)
+    for row in rows:
+        found[itemgetter(*keys)(row)].append(row)
+    return dict(found)
+
+
+def per_genre(rows: Iterable[dict]) -> list[dict]:
+    """Each row once for every single ``genre`` of its movie."""
+    return [
+        row | {"genre": genre}
+        for row in rows
+        for genre in set((row["genres"] or "").split("|")) - {""}
+    ]
+
+
+def error_of(residuals: Sequence[float]) -> float | None:
+    return math.sqrt(np.mean(np.square(residuals))) if residuals else None
+
+
 class Model:
     """Effects fitted in order. The delay's leaves out the year's, unless ``chained``."""
 
@@ -82,10 +121,10 @@ class Model:
     def predict(self, row: dict) -> float:
         return self.mu + sum(effects.get(row[key], 0) for key, effects in self.effects.items())
 
-    def score(self, rows: list[dict]) -> tuple[float, int]:
+    def score(self, rows: list[dict]) -> tuple[float | None, int]:
         """The error over the rows whose keys are all known, and their number."""
         errors = [row["rating"] - self.predict(row) for row in rows if self.knows(row)]
-        return math.sqrt(np.mean(np.square(errors))), len(errors)
+        return error_of(errors), len(errors)
 
 
 def _within_32_bits(number: int) -> int | None:

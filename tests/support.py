@@ -106,6 +106,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_has_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+    """Require exactly these rows, at least one, given as values in the order of the columns."""
+    found = actual.toArrow()
+    records = [dict(zip(found.column_names, row, strict=True)) for row in expected]
+    assert records
+    assert_same_rows(found, pa.Table.from_pylist(records, found.schema))
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """When each file under a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
