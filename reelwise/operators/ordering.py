@@ -9,14 +9,14 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.sizing import planned_bytes
+from reelwise.operators.sizing import in_one_task_if_small, planned_bytes
 from reelwise.sources.folders import materialize
 
 # A stored table up to this size is a single range.
@@ -66,21 +66,29 @@ class Quantile(NamedTuple):
 class FrequencyTable:
     """The distinct rows of a table, with their numbers of copies, searchable by rank.
 
-    ``order`` names non-null columns that tell all distinct rows apart.
+    ``order`` names non-null columns that tell all distinct rows apart. Rows that were counted
+    already can be given as a mapping from their values in those columns to their copies.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str]):
+    def __init__(self, rows: DataFrame | Mapping[tuple, int], order: Sequence[str]):
         self._order = order
-        counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        if isinstance(rows, Mapping):
+            self._hold([Row(*order, "_copies")(*values, n) for values, n in rows.items()])
+            return
+        groups = in_one_task_if_small(rows).groupBy(*rows.columns)
+        counts = groups.agg(F.count("*").alias("_copies"))
         head = counts.limit(MAX_LOCAL_ROWS + 1).collect()
         if len(head) <= MAX_LOCAL_ROWS:
-            self._ranked = None
-            self._rows = sorted(head, key=lambda row: [row[name] for name in order])
-            self.n_rows = sum(row["_copies"] for row in head)
+            self._hold(head)
         else:
             self._ranked = with_running_total(counts, order, F.col("_copies"), "_last_rank")
             self.n_rows = self._ranked.agg(F.sum("_copies")).first()[0]
 
+    def _hold(self, counted: Sequence[Row]) -> None:
+        self._ranked = None
+        self._rows = sorted(counted, key=lambda row: [row[name] for name in self._order])
+        self.n_rows = sum(row["_copies"] for row in counted)
+
     def groups_at(self, ranks: Sequence[int]) -> list[Group]:
         """The group that holds each of a few ranks."""
         if self._ranked is None:

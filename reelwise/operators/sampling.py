@@ -8,7 +8,9 @@ one in 4,096, is searched for the exact cut. Drawing is then a comparison on eac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
@@ -25,6 +27,8 @@ from reelwise.sources.tables import RATING_COLUMNS
 
 QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 PREFIX_DIGITS = 3
+# Room for the counts of 64 distinct ratings under every prefix.
+MAX_TALLY_ROWS = 64 * 16**PREFIX_DIGITS
 
 
 @dataclass(frozen=True)
@@ -60,13 +64,7 @@ class Stratum:
 
 def rating_strata(ratings: DataFrame) -> list[Stratum]:
     """The intervals between the distinct quartiles of finite ratings, numbered from 1."""
-    quartiles = FrequencyTable(ratings.select("rating"), ["rating"]).quantiles(QUARTILES)
-    breaks = sorted(set(quartiles))
-    strata, n_below = [], 0
-    for low, high in zip(breaks, breaks[1:] or breaks):
-        strata.append(Stratum(len(strata) + 1, low.value, high.value, high.rows_up_to - n_below))
-        n_below = high.rows_up_to
-    return strata
+    return _between_quartiles(FrequencyTable(ratings.select("rating"), ["rating"]))
 
 
 def prepare_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
@@ -80,20 +78,21 @@ def prepare_for_draws(ratings: DataFrame, *draws: Draw) -> DataFrame:
     return materialize(ratings.select(*RATING_COLUMNS, *prefixes))
 
 
-def mark_drawn(prepared: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> DataFrame:
-    """Add ``stratum`` and ``drawn`` to rows that come from ``prepare_for_draws``.
+def mark_drawn(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, list[Stratum]]:
+    """Rows from ``prepare_for_draws`` with ``stratum`` and ``drawn`` added, and their strata.
 
     A stratum of n rows has exactly ``ceil(share * n)`` drawn ones: the first by digest and rating.
     """
+    strata, counts = _count_by_stratum_and_prefix(prepared, draw)
     rows = prepared.withColumn("stratum", _stratum_number(strata))
     if not strata:
-        return rows.withColumn("drawn", F.lit(False))
-    edges = _find_edges(rows, draw, strata)
+        return rows.withColumn("drawn", F.lit(False)), strata
+    edges = _find_edges(counts, draw, strata)
     # Only the front of the order needs a closer look, so it is stored on its own.
     in_front = F.col(draw.prefix_column) <= max(edge.prefix for edge in edges)
     front = materialize(rows.where(in_front))
     rest = rows.where(~in_front).withColumn("drawn", F.lit(False))
-    return _apply_cuts(front, draw, _find_cuts(front, draw, edges)).unionByName(rest)
+    return _apply_cuts(front, draw, _find_cuts(front, draw, edges)).unionByName(rest), strata
 
 
 class _Edge(NamedTuple):
@@ -113,6 +112,43 @@ class _Cut(NamedTuple):
     n_drawn: int
 
 
+def _between_quartiles(ratings: FrequencyTable) -> list[Stratum]:
+    breaks = sorted(set(ratings.quantiles(QUARTILES)))
+    strata, n_below = [], 0
+    for low, high in zip(breaks, breaks[1:] or breaks):
+        strata.append(Stratum(len(strata) + 1, low.value, high.value, high.rows_up_to - n_below))
+        n_below = high.rows_up_to
+    return strata
+
+
+def _count_by_stratum_and_prefix(
+    prepared: DataFrame, draw: Draw
+) -> tuple[list[Stratum], Counter[tuple[int, int]]]:
+    """The strata and their rows per prefix, which makes at most 4 times 4,096 counts.
+
+    A star scale has so few values that one pass gives both. Finer scales take a pass for each.
+    """
+    prefix, counts = draw.prefix_column, Counter()
+    tally = list(_fetch(prepared.groupBy("rating", prefix).count().limit(MAX_TALLY_ROWS + 1)))
+    if len(tally) > MAX_TALLY_ROWS:
+        strata = rating_strata(prepared)
+        tally = _fetch(prepared.groupBy(_stratum_number(strata).alias("stratum"), prefix).count())
+        return strata, Counter({(stratum, at): n_rows for stratum, at, n_rows in tally})
+
+    copies = Counter()
+    for rating, _, n_rows in tally:
+        copies[(rating,)] += n_rows
+    strata = _between_quartiles(FrequencyTable(copies, ["rating"]))
+    highs = [stratum.high for stratum in strata[:-1]]
+    for rating, at, n_rows in tally:
+        counts[bisect_left(highs, rating) + 1, at] += n_rows
+    return strata, counts
+
+
+def _fetch(table: DataFrame) -> Iterator[tuple]:
+    return zip(*(column.to_numpy().tolist() for column in table.toArrow().columns))
+
+
 def _stratum_number(strata: Sequence[Stratum]) -> Column:
     passed = [(F.col("rating") > stratum.high).cast("int") for stratum in strata[:-1]]
     return sum(passed, F.lit(1))
@@ -123,11 +159,11 @@ def _per_stratum(values: dict[int, object]) -> Column:
     return F.get(F.lit(in_order), F.col("stratum") - 1)
 
 
-def _find_edges(rows: DataFrame, draw: Draw, strata: Sequence[Stratum]) -> list[_Edge]:
-    """Search the counts per stratum and prefix, of which there are at most 4 times 4,096."""
-    counts = rows.groupBy("stratum", draw.prefix_column).count().toArrow()
+def _find_edges(
+    counts: Mapping[tuple[int, int], int], draw: Draw, strata: Sequence[Stratum]
+) -> list[_Edge]:
     due, edges = {each.number: ceil(draw.share * each.n_rows) for each in strata}, []
-    for stratum, prefix, n_rows in sorted(zip(*counts.to_pydict().values())):
+    for (stratum, prefix), n_rows in sorted(counts.items()):
         if 0 < due[stratum] <= n_rows:
             edges.append(_Edge(stratum, prefix, n_rows, due[stratum]))
         due[stratum] -= n_rows

@@ -22,6 +22,11 @@ def can_broadcast(table: DataFrame) -> bool:
     return planned_bytes(table) <= int(amount) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
+def in_one_task_if_small(table: DataFrame) -> DataFrame:
+    """Spare the shuffle when aggregating a table that is small enough to broadcast."""
+    return table.coalesce(1) if can_broadcast(table) else table
+
+
 def group_into_tasks(rows: DataFrame, keys: Sequence[str], n_groups: int) -> GroupedData:
     """Group rows that are much work for their size, which Spark would give too few tasks."""
     spark = rows.sparkSession

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators.lookups import Dimension, FactTable
-from reelwise.operators.sampling import Draw, Stratum, mark_drawn, prepare_for_draws, rating_strata
+from reelwise.operators.sampling import Draw, Stratum, mark_drawn, prepare_for_draws
 from reelwise.operators.unions import label_parts
-from reelwise.sources.folders import materialize, materialize_all
+from reelwise.sources.folders import materialize
 from reelwise.sources.tables import PAIR, RATING_COLUMNS
 
 HOLDOUT_DRAW = Draw("holdout", Fraction(1, 10))
@@ -69,7 +69,7 @@ def split_for_tuning(
     """
     first = _split_prepared(prepare_for_draws(ratings, holdout_draw, tuning_draw), holdout_draw)
     dev = first.dev.select(*RATING_COLUMNS, tuning_draw.prefix_column)
-    dev = mark_drawn(dev, tuning_draw, rating_strata(dev))
+    dev, _ = mark_drawn(dev, tuning_draw)
     return TuningSplit(
         train=dev.where(~F.col("drawn")).select(*RATING_COLUMNS),
         test=dev.where("drawn").select(*RATING_COLUMNS),
@@ -96,15 +96,10 @@ def check_holdout(dev: DataFrame, holdout: DataFrame, n_expected: int) -> None:
 
 
 def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
-    strata = rating_strata(prepared)
-    rows = mark_drawn(prepared, draw, strata)
+    rows, strata = mark_drawn(prepared, draw)
     # Ids whose rows were all drawn are far fewer than the known ones, and only drawn rows join.
-    lone_users, lone_movies = materialize_all(_lone_ids(rows, "user"), _lone_ids(rows, "movie"))
-    drawn = materialize(
-        FactTable(rows.where("drawn"))
-        .lookup(Dimension(lone_users, ["user_id"]), Dimension(lone_movies, ["movie_id"]))
-        .fillna(False, ["lone_user", "lone_movie"])
-    )
+    drawn = FactTable(rows.where("drawn")).lookup(*_lone_ids(rows))
+    drawn = materialize(drawn.fillna(False, ["lone_user", "lone_movie"]))
     goes_back = F.col("lone_user") | F.col("lone_movie")
     return HoldoutSplit(
         dev=rows.where(~F.col("drawn")).unionByName(drawn.where(goes_back).select(*rows.columns)),
@@ -114,7 +109,11 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     )
 
 
-def _lone_ids(rows: DataFrame, side: str) -> DataFrame:
-    """The users or movies that have no undrawn row."""
-    flag = f"lone_{side}"
-    return rows.groupBy(f"{side}_id").agg(F.bool_and("drawn").alias(flag)).where(flag)
+def _lone_ids(rows: DataFrame) -> list[Dimension]:
+    """The users and the movies that have no undrawn row, both from one pass."""
+    ids = rows.groupingSets([[key] for key in PAIR], *PAIR)
+    lone = materialize(ids.agg(F.bool_and("drawn").alias("lone")).where("lone"))
+    return [
+        Dimension(lone.selectExpr(f"{side}_id", f"lone AS lone_{side}").dropna(), [f"{side}_id"])
+        for side in ("user", "movie")
+    ]

@@ -12,7 +12,7 @@ from reelwise.models.bias import EFFECT_KEYS, effect_dimension
 from reelwise.operators import summaries
 from reelwise.operators.features import feature_table, movie_features, with_features
 from reelwise.operators.lookups import FactTable
-from reelwise.operators.sampling import mark_drawn, prepare_for_draws, rating_strata
+from reelwise.operators.sampling import mark_drawn, prepare_for_draws
 from reelwise.operators.splits import HOLDOUT_DRAW, split_for_tuning, split_holdout
 from reelwise.operators.unions import label_parts, stack
 from reelwise.sources.folders import materialize, materialize_all, output_folder
@@ -22,7 +22,7 @@ from reelwise.sources.tables import RATING_COLUMNS, literal_table, read_history,
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of exactly 10%, rounded up, from each quartile of the ratings."""
     rows = prepare_for_draws(read_history(spark, data_dir), HOLDOUT_DRAW)
-    marked = mark_drawn(rows, HOLDOUT_DRAW, rating_strata(rows))
+    marked, _ = mark_drawn(rows, HOLDOUT_DRAW)
     return marked.where("drawn").select(*RATING_COLUMNS, "stratum")
 
 

@@ -55,13 +55,16 @@ CASES = {
 def test_draws_are_exact(spark, case):
     rows, draw = CASES[case], sampling.Draw("check", Fraction(3, 10), seed=4)
     prepared = sampling.prepare_for_draws(ratings_of(spark, rows).repartition(3), draw)
-    marked = sampling.mark_drawn(prepared, draw, sampling.rating_strata(prepared)).collect()
+    marked, strata = sampling.mark_drawn(prepared, draw)
+    marked = marked.collect()
+    assert strata == sampling.rating_strata(prepared)
     assert Counter(row[:4] for row in marked) == Counter(rows)
     assert Counter(row[:4] for row in marked if row.drawn) == draw_by_sorting(rows, draw)
 
 
 def test_draws_are_exact_when_nothing_fits_in_memory(spark, monkeypatch):
     monkeypatch.setattr(sampling, "PREFIX_DIGITS", 1)
+    monkeypatch.setattr(sampling, "MAX_TALLY_ROWS", 2)
     monkeypatch.setattr(ordering, "MAX_LOCAL_ROWS", 2)
     monkeypatch.setattr(ordering, "SINGLE_RANGE_BYTES", 0)
     test_draws_are_exact(spark, "continuous ratings")
