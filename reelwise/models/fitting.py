@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from reelwise.functions.dates import nearest_day
 from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.operators.features import DateRounding, with_review_delay
-from reelwise.operators.lookups import FactTable, gather_users
-from reelwise.sources.folders import materialize, materialize_all, write_measured
+from reelwise.operators.lookups import Dimension, FactTable, gather_users
+from reelwise.operators.sizing import can_broadcast
+from reelwise.sources.folders import materialize, write_measured
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
@@ -125,8 +126,8 @@ class ModelSet:
     def _attach(self, ratings: DataFrame, rounding: DateRounding) -> DataFrame:
         dimensions = {name: effect_dimension(name, table) for name, table in self.tables.items()}
         by_delay = dimensions.pop("delay", None)
-        rows = FactTable(_observations(ratings, rounding, by_delay is not None))
-        rows = rows.lookup(*dimensions.values())
+        rows = _observations(ratings, rounding, by_delay is not None)
+        rows = FactTable(rows, fits_one_task=can_broadcast(rows)).lookup(*dimensions.values())
         return rows if by_delay is None else FactTable(with_review_delay(rows)).lookup(by_delay)
 
 
@@ -144,20 +145,21 @@ def fit_models(
     if catalog is not None:
         features = catalog.select("movie_id", "genres", "release_year")
         movies = movies.join(features, "movie_id", "left")
-    movies, sums = write_measured(materialize, movies, n=F.sum("movie_n"), x=F.sum("movie_total"))
-    n_rows, total = sums["n"], sums["x"]
+    movies, sums = _store_effect("movie", movies, total=F.sum("movie_total"))
+    n_rows, total = sums["n"], sums["total"]
     mean = total / n_rows if n_rows else None
     candidates = [replace(each, mu=mean) if each.mu is None else each for each in candidates]
 
     # A movie travels as its count and sum, from which each candidate's effect follows.
     rows = _observations(ratings, nearest_day, catalog is not None)
-    rows = FactTable(rows).lookup(effect_dimension("movie", movies, counts="movie_n"))
+    rows = FactTable(rows).lookup(movies)
     residuals = [f"rating - {_number(each.mu)} - {_movie_effect(each)}" for each in candidates]
-    by_user = gather_users(rows, movies) if len(candidates) > FEW_CANDIDATES else rows
-    users = materialize(_fit_effect(by_user, "user", candidates, "count(*)", residuals))
-    tables = {"movie": movies, "user": users}
+    by_user = gather_users(rows, movies.table) if len(candidates) > FEW_CANDIDATES else rows
+    users = _fit_effect(by_user, "user", candidates, "count(*)", residuals)
+    users, _ = _store_effect("user", users)
+    tables = {"movie": movies.table, "user": users.table}
     if catalog is not None:
-        rows = FactTable(rows).lookup(effect_dimension("user", users, counts="user_n"))
+        rows = FactTable(rows).lookup(users)
         sums = _array(f"sum({each} - user_effects[{at}])" for at, each in enumerate(residuals))
         contexts = (
             with_review_delay(rows)
@@ -199,6 +201,25 @@ def _observations(ratings: DataFrame, rounding: DateRounding, dated: bool) -> Da
     return ratings.select("user_id", "movie_id", "rating", *year)
 
 
+def _store_effect(name: str, table: DataFrame, **measures: Column) -> tuple[Dimension, dict]:
+    """Store an effect's table for joining to the ratings, and count them as ``n`` on the way."""
+    counts = f"{name}_n"
+    measures |= {"n": F.sum(counts), "top": F.max(counts)}
+    table, found = write_measured(materialize, table, **measures)
+    top_share = found["top"] / found["n"] if found["n"] else 0.0
+    return effect_dimension(name, table, counts=counts)._replace(top_share=top_share), found
+
+
+def _shrunk_means(
+    name: str, candidates: Sequence[Candidate], count: str, sums: Iterable[str]
+) -> list[Column]:
+    effects = (
+        f"{total} / ({count} + {_number(candidate.lam_of(name))})"
+        for candidate, total in zip(candidates, sums)
+    )
+    return [F.expr(count).alias(f"{name}_n"), _array(effects).alias(f"{name}_effects")]
+
+
 def _fit_effect(
     rows: DataFrame,
     name: str,
@@ -207,31 +228,47 @@ def _fit_effect(
     residuals: Sequence[str],
 ) -> DataFrame:
     """An effect's table, from an aggregate that counts ratings and each candidate's residual."""
-    effects = (
-        f"sum({residual}) / ({count} + {_number(candidate.lam_of(name))})"
-        for candidate, residual in zip(candidates, residuals)
-    )
-    return rows.groupBy(EFFECT_KEYS[name]).agg(
-        F.expr(count).alias(f"{name}_n"), _array(effects).alias(f"{name}_effects")
-    )
+    sums = (f"sum({residual})" for residual in residuals)
+    return rows.groupBy(EFFECT_KEYS[name]).agg(*_shrunk_means(name, candidates, count, sums))
 
 
 def _fit_context(contexts: DataFrame, candidates: Sequence[Candidate]) -> dict[str, DataFrame]:
     """The last three effects, from the ``residuals`` per genres, release year and delay."""
 
-    def fit(name: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
+    def left_by(earlier: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
         residuals = []
         for index, candidate in enumerate(candidates):
             used = [other for other in earlier if other != "year" or candidate.delay_after_year]
             explained = "".join(f" - n * {other}_effects[{index}]" for other in used)
             residuals.append(f"residuals[{index}]{explained}")
         rows = FactTable(contexts).lookup(*(effect_dimension(*each) for each in earlier.items()))
-        return _fit_effect(rows, name, candidates, "sum(n)", residuals)
+        return rows, residuals
 
-    tables = {"genres": materialize(fit("genres", {}))}
+    def fit(name: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
+        rows, residuals = left_by(earlier)
+        return materialize(_fit_effect(rows, name, candidates, "sum(n)", residuals))
+
+    tables = {"genres": fit("genres", {})}
     if any(candidate.delay_after_year for candidate in candidates):
-        tables["year"] = materialize(fit("year", tables))
-        tables["delay"] = materialize(fit("delay", tables))
-    else:
-        tables["year"], tables["delay"] = materialize_all(fit("year", tables), fit("delay", tables))
-    return tables
+        tables["year"] = fit("year", tables)
+        return tables | {"delay": fit("delay", tables)}
+    return tables | _fit_side_by_side(("year", "delay"), candidates, *left_by(tables))
+
+
+def _fit_side_by_side(
+    names: Sequence[str], candidates: Sequence[Candidate], rows: DataFrame, residuals: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Effects that are fitted on the same residuals, from one pass over them."""
+    keys = [EFFECT_KEYS[name] for name in names]
+    summed = materialize(
+        rows.groupingSets([[key] for key in keys], *keys).agg(
+            *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys),
+            F.sum("n").alias("n"),
+            _array(f"sum({residual})" for residual in residuals).alias("sums"),
+        )
+    )
+    sums = [f"sums[{index}]" for index in range(len(candidates))]
+    return {
+        name: summed.where(f"by_{key}").select(key, *_shrunk_means(name, candidates, "n", sums))
+        for name, key in zip(names, keys)
+    }

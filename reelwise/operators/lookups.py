@@ -19,6 +19,8 @@ from reelwise.operators.sizing import can_broadcast, planned_bytes, shuffle_part
 
 # The share of rows that is looked at to find frequent keys. The join itself uses every row.
 PROBE_FRACTION = 0.01
+# A key is hot if its rows would fill more than this share of an average shuffle partition.
+HOT_SIZE = 0.5
 # A salted key is cut into pieces of about this share of an average shuffle partition.
 PIECE_SIZE = 0.25
 # Cutting a table down pays off once it is this many times as large as the rows.
@@ -29,6 +31,7 @@ class Dimension(NamedTuple):
     """A table with at most one row per key, and how rows are joined to it.
 
     If a column already ``counts`` each key's rows, naming it spares the search for frequent keys.
+    A known ``top_share``, that of the most frequent key, may show that there are none.
     """
 
     table: DataFrame
@@ -36,13 +39,18 @@ class Dimension(NamedTuple):
     how: str = "left"
     nulls_match: bool = False
     counts: str | None = None
+    top_share: float = 1.0
 
 
 class FactTable:
-    """The many side of one or more joins. It finds its frequent keys once and remembers them."""
+    """The many side of one or more joins. It finds its frequent keys once and remembers them.
 
-    def __init__(self, rows: DataFrame):
+    If the caller knows that it ``fits_one_task``, no key can overload one, and none is looked for.
+    """
+
+    def __init__(self, rows: DataFrame, fits_one_task: bool = False):
         self.rows = rows
+        self._fits_one_task = fits_one_task
         self._hot_keys: dict[tuple[str, ...], DataFrame | None] = {}
 
     def lookup(self, *dimensions: Dimension) -> DataFrame:
@@ -74,6 +82,9 @@ class FactTable:
 
     def _find_hot_keys(self, joined: DataFrame, dimension: Dimension) -> DataFrame | None:
         keys = tuple(dimension.keys)
+        top_size = dimension.top_share * shuffle_partitions(joined.sparkSession)
+        if top_size <= HOT_SIZE or self._fits_one_task:
+            return None
         if dimension.counts:
             return hot_keys_of(dimension.table.selectExpr(*keys, f"{dimension.counts} AS count"))
         if not set(keys) <= set(self.rows.columns):
@@ -114,7 +125,7 @@ def hot_keys_of(counts: DataFrame) -> DataFrame | None:
     n_pieces = shuffle_partitions(spark) / PIECE_SIZE
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = counts.withColumn("_pieces", F.ceil(share * n_pieces).cast("int")).drop("count")
-    hot = hot.where(F.col("_pieces") > 0.5 / PIECE_SIZE)
+    hot = hot.where(F.col("_pieces") > HOT_SIZE / PIECE_SIZE)
     found = ",".join(row[0] for row in hot.select(F.to_json(F.struct("*"))).collect())
     listed = F.from_json(F.lit(f"[{found}]"), ArrayType(hot.schema))
     return spark.range(1, numPartitions=1).select(F.inline(listed)) if found else None
