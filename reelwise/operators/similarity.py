@@ -2,8 +2,9 @@
 
 Joining ratings with themselves would shuffle every pair of movies that any user has rated. Here
 the movies are hashed into blocks instead, and the similarity matrix into one tile per two blocks.
-A user's entries in a block travel packed, and only to tiles in whose other block that user has
-entries too. A task multiplies out one tile and returns only each movie's best neighbours in it.
+A user's entries in a block, a parcel, travel only to tiles in whose other block that user has
+entries too, and the parcels for one tile travel in bundles. A task multiplies out one tile and
+returns only each movie's best neighbours in it.
 
 A movie whose raters alone would crowd a tile stays out of the tiles. Each user's entries for such
 popular movies are attached to the user's other entries, and plain sums give those similarities.
@@ -26,6 +27,7 @@ from reelwise.operators.ranking import top_per_group
 from reelwise.operators.sizing import group_into_tasks
 from reelwise.session import ship_with_tasks
 from reelwise.sources.folders import materialize, write_measured
+from reelwise.sources.tables import PAIR
 
 ship_with_tasks(__name__)
 
@@ -36,12 +38,19 @@ POPULAR_ENTRIES = 250_000
 ORDINARY_ACTIVITY = 10_000
 # The products that a task holds in memory at a time.
 CHUNK_PRODUCTS = 250_000
+# The copies of entries that a task sorts into bundles at a time.
+CHUNK_COPIES = 1_000_000
 # Products are summed in a dense array if it has at most this many cells for each of them.
 DENSE_CELLS = 16
 # Below this, a vector is rounding noise and has no direction.
 MIN_NORM = 1e-12
 
 TILE = ["low_block", "high_block"]
+ENTRY_COLUMNS = ["user_ids", "movie_ids", "weights"]
+BUNDLE_SCHEMA = (
+    "low_block int, high_block int, block int, "
+    "user_ids array<bigint>, movie_ids array<bigint>, weights array<double>"
+)
 LINK_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, similarity double"
 
 
@@ -134,11 +143,11 @@ def _count_blocks(entries: DataFrame) -> int:
 
 
 def _address_to_tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per user, block and tile that needs the user's ``entries`` in that block."""
+    """Rows of many users' entries in one ``block``, for a tile that needs them."""
+    entries = entries.withColumns({key: F.col(key).cast("bigint") for key in PAIR})
     parcels = materialize(
         entries.groupBy("user_id", F.pmod(F.hash("movie_id"), n_blocks).alias("block")).agg(
-            F.count("*").alias("n_entries"),
-            F.collect_list(F.struct("movie_id", "weight")).alias("entries"),
+            F.collect_list(F.struct("movie_id", "weight")).alias("entries")
         )
     )
     addresses = (
@@ -146,16 +155,39 @@ def _address_to_tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
         .agg(F.collect_list("block").alias("blocks"))
         .withColumn("block", F.explode("blocks"))
     )
-    return (
-        parcels.join(addresses.hint("merge"), ["user_id", "block"])
-        .withColumn("other", F.explode("blocks"))
-        .where("other != block OR n_entries > 1")
-        .select(
-            F.least("block", "other").alias("low_block"),
-            F.greatest("block", "other").alias("high_block"),
-            *parcels.columns,
-        )
-    )
+    # The join leaves each task's parcels in order of block, which makes for full bundles.
+    addressed = parcels.join(addresses.hint("merge"), ["block", "user_id"])
+    return addressed.mapInArrow(_bundle_in_chunks, BUNDLE_SCHEMA)
+
+
+def _bundle_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for parcels in batches:
+        n_entries, n_tiles = (_lengths(parcels[name]) for name in ("entries", "blocks"))
+        chunk_of = (n_entries * n_tiles).cumsum() // CHUNK_COPIES
+        for chunk in np.split(np.arange(len(parcels)), np.flatnonzero(np.diff(chunk_of)) + 1):
+            yield _bundle(parcels.take(chunk))
+
+
+def _bundle(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """Copy each parcel for all ``blocks`` of its user, and put those for one tile in one row."""
+    parcel = np.repeat(np.arange(len(parcels)), _lengths(parcels["blocks"]))
+    block, other = parcels["block"].to_numpy()[parcel], parcels["blocks"].flatten().to_numpy()
+    has_partner = (block != other) | (_lengths(parcels["entries"])[parcel] > 1)
+    order = np.lexsort((other, block))
+    parcel, block, other = (each[order[has_partner[order]]] for each in (parcel, block, other))
+    firsts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(other, prepend=-1))
+    block, other = block[firsts], other[firsts]
+
+    entries = parcels["entries"].take(parcel)
+    users = np.repeat(parcels["user_id"].to_numpy()[parcel], _lengths(entries))
+    offsets = entries.offsets.take(np.r_[firsts, len(entries)])
+    lists = (pa.ListArray.from_arrays(offsets, v) for v in (users, *entries.flatten().flatten()))
+    columns = [np.minimum(block, other), np.maximum(block, other), block, *lists]
+    return pa.record_batch(columns, names=[*TILE, "block", *ENTRY_COLUMNS])
+
+
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    return lists.value_lengths().to_numpy().astype(np.int64)
 
 
 class _Side(NamedTuple):
@@ -173,12 +205,12 @@ class _Side(NamedTuple):
 
     @classmethod
     def of(cls, tile: pa.Table, block: int) -> _Side:
-        rows = tile.filter(tile["block"].to_numpy() == block).sort_by("user_id")
-        parcels = rows["entries"].combine_chunks()
-        ids, weight = (column.to_numpy() for column in parcels.flatten().flatten())
-        per_user = parcels.value_lengths().to_numpy().astype(np.int64)
-        movie_ids, movie = np.unique(ids, return_inverse=True)
-        return cls(movie_ids, per_user, np.repeat(np.arange(len(rows)), per_user), movie, weight)
+        rows = tile.filter(tile["block"].to_numpy() == block).select(ENTRY_COLUMNS)
+        users, movies, weight = (each.combine_chunks().flatten().to_numpy() for each in rows)
+        by_user = np.argsort(users, kind="stable")
+        _, user, per_user = np.unique(users[by_user], return_inverse=True, return_counts=True)
+        movie_ids, movie = np.unique(movies[by_user], return_inverse=True)
+        return cls(movie_ids, per_user, user, movie, weight[by_user])
 
     def dense(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a few users, whether they have an entry for each movie, and its weight."""

@@ -50,7 +50,7 @@ def dense_neighbours(values: np.ndarray, min_common: int) -> pa.Table:
     [
         (5, {}),
         (1, {}),
-        (5, {"CHUNK_PRODUCTS": 20, "DENSE_CELLS": 0}),
+        (5, {"CHUNK_PRODUCTS": 20, "CHUNK_COPIES": 20, "DENSE_CELLS": 0}),
         (5, {"TILE_ENTRIES": 30}),
         (5, {"POPULAR_ENTRIES": 17}),
         (5, {"POPULAR_ENTRIES": 0}),
@@ -65,6 +65,18 @@ def test_neighbours_are_exact(spark, monkeypatch, min_common, limits):
     assert_same_rows(found, dense_neighbours(values, min_common))
 
 
+def test_many_users_share_the_rows_that_go_to_a_tile(spark):
+    entries = spark.range(6000).selectExpr("id div 12 user_id", "id % 12 movie_id", "1d weight")
+    bundles = similarity._address_to_tiles(entries, n_blocks=2).collect()
+    assert sum(len(bundle.weights) for bundle in bundles) == 2 * 6000
+    assert len(bundles) <= 16
+
+
+def test_users_with_one_movie_each_give_no_neighbours(spark):
+    values = np.where(np.arange(30)[:, None] % 3 == np.arange(3), 1.0, np.nan)
+    assert similarity.nearest_movies(vectors_of(spark, values), "value", K, 1).count() == 0
+
+
 def test_a_hit_movie_and_an_avid_user_do_not_bring_out_all_pairs(shuffling_spark, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_ENTRIES", 5000)
     monkeypatch.setattr(similarity, "POPULAR_ENTRIES", 60)
