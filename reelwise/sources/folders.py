@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any, Self
+from typing import Any, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from reelwise.session import map_concurrently, temporary_defaults
 
+Stored = TypeVar("Stored")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark puts this file into a table's folder once every task's output is in place.
 SUCCESS_FILE = "_SUCCESS"
@@ -200,8 +202,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> Ta
 
 
 def write_measured(
-    write: Callable[[DataFrame], DataFrame], table: DataFrame, **measures: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+    write: Callable[[DataFrame], Stored], table: DataFrame, **measures: Column
+) -> tuple[Stored, dict[str, Any]]:
     """Store a table through ``write`` and compute aggregates of it in the same pass."""
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
