@@ -60,11 +60,11 @@ def by_weeks(rows: list[dict]) -> list[dict]:
 
 def split(rows: list[dict]) -> tuple[list[dict], list[dict], list[dict]]:
     """Training, test and hold-out rows."""
-    drawn, dev = _draw(rows, "holdout", 10)
+    drawn, dev = draw(rows, "holdout", 10)
     users, movies, holdout = {row["user_id"] for row in dev}, {row["movie_id"] for row in dev}, []
     for row in drawn:
         (holdout if row["user_id"] in users and row["movie_id"] in movies else dev).append(row)
-    test, train = _draw(dev, "tune", 5)
+    test, train = draw(dev, "tune", 5)
     return train, test, holdout
 
 
@@ -131,7 +131,7 @@ def _within_32_bits(number: int) -> int | None:
     return number if -(2**31) <= number < 2**31 else None
 
 
-def _draw(rows: list[dict], name: str, one_in: int) -> tuple[list[dict], list[dict]]:
+def draw(rows: list[dict], name: str, one_in: int) -> tuple[list[dict], list[dict]]:
     def order(row: dict) -> tuple[str, float]:
         parts = [name, 1, row["user_id"], row["movie_id"], row["ts"]]
         text = ":".join(str(part) for part in parts if part is not None)

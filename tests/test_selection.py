@@ -1,17 +1,21 @@
 """Tuning, evaluation and promotion against the same steps worked out in plain Python."""
 
 import math
+from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from reelwise.models.registry import load_model
-from reelwise.plans import analysis, promotion, selection
+from reelwise.plans import analysis, promotion, selection, splitting
 from tests import by_hand
 from tests.by_hand import KEYS, Model, by_weeks, mean
 from tests.support import Stopped, StoppingFolder, file_states, sample_data, tuples
 
+rating_of = itemgetter("user_id", "movie_id", "rating", "ts")
+
 
 @pytest.fixture(scope="module")
 def data_dir():
@@ -60,6 +64,30 @@ def test_sweep_leaderboard_and_final_score(spark, data_dir, parts, folder):
     assert folder.read("predictions").count() == len(holdout)
 
 
+def test_every_holdout_row_gets_the_final_models_prediction(spark, data_dir, parts):
+    train, test, holdout = parts
+    model = Model(train + test, lam=3, mu=mean(train))
+    expected = {
+        rating_of(row): (row["delay"], model.predict(row) if model.knows(row) else None)
+        for row in by_weeks(holdout)
+    }
+    found = selection.holdout_predictions(spark, data_dir, grid=[3]).collect()
+    assert Counter(map(rating_of, found)) == Counter(map(rating_of, holdout))
+    for row in found:
+        wanted = pytest.approx(expected[rating_of(row)], abs=1e-12)
+        assert (row.review_delay, row.prediction) == wanted
+
+
+def test_drawn_rows_go_back_for_a_lone_user_or_movie(spark):
+    data_dir = sample_data("sf0.01")
+    drawn, rest = by_hand.draw(by_hand.finite_rows(data_dir), "holdout", 10)
+    known = {key: {row[key] for row in rest} for key in ("user_id", "movie_id")}
+    judged = [(*rating_of(row), *(row[key] not in known[key] for key in known)) for row in drawn]
+    expected = Counter(row for row in judged if any(row[-2:]))
+    assert {(True, False), (False, True)} <= {row[-2:] for row in expected}
+    assert Counter(map(tuple, splitting.sent_back_ratings(spark, data_dir).collect())) == expected
+
+
 def test_each_convention_of_the_final_fit_changes_the_score(spark):
     data_dir = sample_data("sf0.01")
     train, test, holdout = by_hand.split(by_hand.finite_rows(data_dir))
