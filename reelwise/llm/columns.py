@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,12 @@ def utf8(text: Column) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
+def to_grid(vector: Column, scale: int) -> Column:
+    """Each component x of a vector as ``floor(scale * x)``, or null unless it is finite."""
+    doubles = vector.cast("array<double>")
+    return F.transform(doubles, lambda x: F.when(F.abs(x) < math.inf, F.floor(scale * x)))
+
+
 def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
