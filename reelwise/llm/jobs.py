@@ -1,9 +1,9 @@
 """The corpus operators as jobs of ``(spark, data_dir)``, each over one whole stored table.
 
-The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``pages`` (``page_id``, ``url``,
-``html``) and ``embeddings`` (``vec_id``, ``embedding``), each at ``<data_dir>/<name>.parquet``.
-Where an operator's output is as large as the corpus, a job may report digests of it, so that runs
-can be compared cheaply.
+The tables are ``documents`` (``doc_id``, ``text``, ``source``, ``lang``, ``n_chars``), ``pages``
+(``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``), each at
+``<data_dir>/<name>.parquet``. Where an operator's output is as large as the corpus, a job may
+report digests of it, so that runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.columns import SPACE
+from reelwise.llm.clustering import cluster_vectors
+from reelwise.llm.columns import SPACE, to_grid
 from reelwise.llm.html_text import extract_main_text
+from reelwise.llm.language_id import KernelRidge, fit_language_model
 from reelwise.llm.line_dedup import remove_repeated_lines
+from reelwise.llm.manifest import Manifest, build_manifest
 from reelwise.llm.maxscore import quantize, search_top_k
+from reelwise.llm.merkle import digest_of, siblings_in
 from reelwise.llm.minhash_arrow import ArrowMinHash
 from reelwise.llm.mixing import Mixture, plan_mixture
 from reelwise.llm.quality import assess_quality
@@ -22,8 +26,12 @@ from reelwise.llm.sentence_pieces import Tokenizer
 from reelwise.llm.simhash import group_near_duplicates
 from reelwise.llm.substring_dedup import remove_repeated_spans
 from reelwise.llm.url_filter import UrlRule, judge_urls
+from reelwise.operators.lookups import lookup
+from reelwise.sources.folders import output_folder
 
 VECTOR_SCALE = 256
+CLUSTERING_SCALE = 1024
+HOLD_OUT_EVERY = 5
 URL_RULES = (
     UrlRule("block", "net"),
     UrlRule("allow", "example.net", "/en/"),
@@ -108,5 +116,62 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", n_chars)
 
 
+def vector_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    n_clusters: int = 8,
+    n_dimensions: int = 64,
+    n_rounds: int = 10,
+    seed: int = 3,
+) -> DataFrame:
+    """Cluster the embeddings by exact k-means, and say how tight each vector's cluster is."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vector = to_grid(F.col("embedding"), CLUSTERING_SCALE).alias("vector")
+    clustering = cluster_vectors(
+        embeddings.select("vec_id", vector), n_clusters, n_dimensions, n_rounds=n_rounds, seed=seed
+    )
+    return lookup(clustering.members, clustering.summary(), "cluster").selectExpr(
+        "id AS vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, max_texts: int = KernelRidge.max_texts
+) -> DataFrame:
+    """Predict every document's language, holding a fifth of the labels out of the training.
+
+    The model learns from at most ``max_texts`` of the other texts of each language.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(documents.where(~held_out), KernelRidge(max_texts=max_texts))
+    predicted = model.predict(documents.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_proofs(
+    spark: SparkSession, data_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
+    """Prove each document against the Merkle manifest in ``manifest_dir``.
+
+    If that folder holds none yet, these documents are recorded there first. Later calls check the
+    same table, or a copy of it, against that record.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    folder = output_folder(spark, manifest_dir, "manifest")
+    try:
+        manifest = Manifest.open(folder)
+    except FileNotFoundError:
+        manifest = build_manifest(documents, folder)
+    return proof_digests(manifest, documents)
+
+
+def proof_digests(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """Verify documents, and report a digest of each one's siblings in place of its proof."""
+    proof_sha256 = digest_of(siblings_in(F.col("proof")))
+    verified = manifest.verify(documents).withColumn("proof", proof_sha256)
+    return verified.withColumnRenamed("proof", "proof_sha256")
+
+
 def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
