@@ -3,11 +3,15 @@
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less the
 further up they are. An element's score is discounted by the share of its text that lies in links.
 The best container is kept, with those of its siblings that look like more of the same.
+
+Class and id words only scale points. They never delete an element before it is scored, and nothing
+that holds the best container is removed, so an article survives a misleading name.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +22,21 @@ from reelwise.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words in a class or id that mark what surrounds an article, and those that mark the article.
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+# Words in a class or id that mark what others add to a page, what its layout puts around an
+# article, and the article itself. The second kind also turns up on wrappers of whole articles.
+INTRUDER_NAMES = set(
+    "ad ads advert advertisement adverts comment comments consent cookie cookies disqus gdpr "
+    "newsletter promo replies reply signup sponsor sponsored subscribe".split()
+)
+LAYOUT_NAMES = set(
+    "banner breadcrumb breadcrumbs footer masthead menu modal nav navbar navigation notice pager "
+    "pagination popup related share sharing sidebar social toolbar topbar widget".split()
 )
 CONTENT_NAMES = set("article body content entry main post story text".split())
 CONTENT_TAGS = {"article", "main"}
-CONTENT_BONUS = 25
+INTRUDER_FACTOR, LAYOUT_FACTOR, CONTENT_FACTOR = 0.01, 0.1, 1.5
+# To count as an article, scaled-down text must still earn as much as one plain sentence.
+MIN_SCALED_POINTS = 1
 
 # The share of a paragraph's points that its container gets, then that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -36,6 +45,9 @@ SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY, MENU_LINK_DENSITY = 0.25, 0.5
 # Lists, tables and quotations belong to a text; they aren't its container.
 PARTS_OF_TEXT = (PARAGRAPHS - {"td"}) | set("dl figure ol table tbody tfoot thead tr ul".split())
+TITLE_TAGS = {"h1", "header", "hgroup"}
+
+Points = dict[Element | None, float]
 
 
 def extract_main_text(
@@ -46,7 +58,8 @@ def extract_main_text(
     Character references are decoded, white space becomes single spaces, and blocks are joined by a
     space in page order. Pages are read whole, however long, deep or badly formed. Null or empty
     HTML, and a page without an article, give the empty text. Of equally good containers the first
-    wins. Each row is handled alone, so repeated rows agree and nothing is shuffled.
+    wins. Each row is handled alone, so repeated rows agree, an empty table gives no rows and
+    nothing is shuffled. A column named like ``text_column`` is replaced.
     """
     html = utf8(F.col(html_column))
     text = per_row(lambda data: main_text(data.decode("utf-8-sig", "replace")), "string", html)
@@ -55,79 +68,104 @@ def extract_main_text(
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = Page(html, FURNITURE_NAMES)
-    root, furniture = page.elements[0], set()
+    page = Page(html, INTRUDER_NAMES | LAYOUT_NAMES)
+    weights = {None: 1.0}
     for element in page.elements:
-        if element.parent in furniture or _is_furniture(element, root):
-            furniture.add(element)
-    blocks = [block for block in page.blocks if block.element not in furniture]
-    scores = _score(blocks)
-    if not any(scores.values()):
+        weights[element] = weights[element.parent] * _name_factor(element, page.elements[0])
+    scores, held = _score(page, weights)
+
+    def is_credible(element: Element) -> bool:
+        return weights[element] == 1 or held[element] >= MIN_SCALED_POINTS
+
+    candidates = (each for each in page.elements if scores.get(each) and is_credible(each))
+    best = max(candidates, key=lambda each: scores[each] * _content_factor(each), default=None)
+    if best is None:
         return ""
+    container, holds_best = _widen(best), set(_lineage(best))
+
+    def is_furniture(element: Element) -> bool:
+        """Scaled down by a name of its own, and then only a small part of the article."""
+        is_large = is_credible(element) and held[element] >= SIBLING_SHARE * held[container]
+        return weights[element] < weights[element.parent] and not is_large
 
-    best = max(scores, key=lambda element: scores[element] + _bonus(element))
-    container = _widen(best)
     kept = {container}
     for element in page.elements[1:]:
         if element.parent in kept:
             belongs = element.tag in PARAGRAPHS or element.link_density <= MENU_LINK_DENSITY
+        elif element.parent is container.parent:
+            scores_well = scores.get(element, 0) >= SIBLING_SHARE * scores[best]
+            belongs = _continues(element, container, scores_well)
         else:
-            belongs = element.parent is container.parent and _continues(
-                element, container, scores.get(element, 0) >= SIBLING_SHARE * scores[best]
-            )
-        if belongs:
+            continue
+        if element in holds_best or (belongs and not is_furniture(element)):
             kept.add(element)
-    return " ".join(block.text for block in blocks if block.element in kept)
+    return " ".join(block.text for block in page.blocks if block.element in kept)
 
 
-def _is_furniture(element: Element, root: Element) -> bool:
-    """Whether an element is named or built like page furniture, and doesn't wrap the whole page."""
-    names = element.names
-    is_page_header = "header" in names and CONTENT_NAMES.isdisjoint(names)
-    if not (element.tag == "form" or is_page_header or names & FURNITURE_NAMES):
-        return False
-    holds_most = 2 * element.n_chars > root.n_chars
-    wraps_article = element.has_main or (element.has_headline and holds_most)
-    return not (wraps_article or element.tag in {"html", "body", "main", *HEADINGS})
+def _name_factor(element: Element, root: Element) -> float:
+    """What an element's names do to the points of all text in it."""
+    names, factor = element.names, 1.0
+    names_content = not CONTENT_NAMES.isdisjoint(names)
+    if not INTRUDER_NAMES.isdisjoint(names | element.topic):
+        factor = INTRUDER_FACTOR
+    elif names & LAYOUT_NAMES or element.tag == "form" or ("header" in names and not names_content):
+        factor = LAYOUT_FACTOR
+    wraps_page = element.has_main or (element.has_headline and 2 * element.n_chars > root.n_chars)
+    if wraps_page or element.tag in {"html", "body", "main"} or element.tag in HEADINGS:
+        return 1.0
+    return factor**0.5 if names_content else factor
 
 
-def _score(blocks: list[Block]) -> dict[Element, float]:
-    points = defaultdict(float)
-    for text, element in blocks:
+def _content_factor(element: Element) -> float:
+    is_marked = element.tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(element.names)
+    return CONTENT_FACTOR if is_marked else 1.0
+
+
+def _score(page: Page, weights: Points) -> tuple[Points, Points]:
+    """The containers' scores, and for every element the points of all text that it holds."""
+    containers = {None: None}
+    for element in page.elements:
+        is_part = element.tag in PARTS_OF_TEXT
+        containers[element] = containers[element.parent] if is_part else element
+
+    points, held = defaultdict(float), defaultdict(float)
+    for text, element in page.blocks:
         n_commas = sum(map(text.count, ",，、،"))
         earned = min(len(text) / SHORT_PARAGRAPH, 1) + n_commas + min(len(text) // 100, 3)
+        earned *= weights[element]
+        held[element] += earned
         # A division that holds nothing but this text serves as a paragraph.
-        is_division = element.tag in ("div", "section") and not _bonus(element)
+        is_division = element.tag in ("div", "section") and _content_factor(element) == 1
         if is_division and element.n_chars == len(text):
             element = element.parent
         for share in ANCESTOR_SHARES:
-            while element.tag in PARTS_OF_TEXT:
-                element = element.parent
-            points[element] += earned * share
-            if (element := element.parent) is None:
+            if (element := containers[element]) is None:
                 break
-    return {element: total * (1 - element.link_density) for element, total in points.items()}
+            points[element] += earned * share
+            element = element.parent
+    for element in reversed(page.elements):
+        held[element.parent] += held[element]
+    return {element: total * (1 - element.link_density) for element, total in points.items()}, held
 
 
-def _bonus(element: Element) -> float:
-    is_marked = element.tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(element.names)
-    return CONTENT_BONUS * (1 - element.link_density) * is_marked
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 def _widen(best: Element) -> Element:
     """The article that the best element is a section of, or else the outermost bare wrapper."""
-    around = best
-    while around and around.tag != "article":
-        around = around.parent
-    while not around and best.parent and best.parent.n_chars == best.n_chars:
-        best = best.parent
-    return around or best
+    article = next((each for each in _lineage(best) if each.tag == "article"), None)
+    return article or [each for each in _lineage(best) if each.n_chars == best.n_chars][-1]
 
 
 def _continues(sibling: Element, container: Element, scores_well: bool) -> bool:
     """Markup that declares where the article ends is believed, unless more of its kind follows."""
     if container.tag in CONTENT_TAGS:
-        return scores_well and (sibling.tag, sibling.names) == (container.tag, container.names)
-    is_prose = sibling.tag in PARTS_OF_TEXT and sibling.n_chars >= LONG_PARAGRAPH
-    is_wanted = scores_well or is_prose or sibling.tag == "h1"
-    return is_wanted and sibling.link_density <= PROSE_LINK_DENSITY
+        is_wanted = scores_well and (sibling.tag, sibling.names) == (container.tag, container.names)
+    else:
+        is_prose = sibling.tag in PARTS_OF_TEXT and sibling.n_chars >= LONG_PARAGRAPH
+        is_wanted = scores_well or is_prose
+    is_title = sibling.tag in TITLE_TAGS and sibling.has_headline and not container.has_headline
+    return (is_wanted or is_title) and sibling.link_density <= PROSE_LINK_DENSITY

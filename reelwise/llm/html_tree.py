@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -40,15 +40,24 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes like "has-comments" and "category-social" say something about an element, not what it is.
+REMARK = re.compile(r"(?<!\S)(?:category|has|is|no|tag|topic|with|without)[-_]\S*")
+# Endings that are often written in one word with a name, as in "commentlist".
+GENERIC_ENDING = re.compile(r"(?<=..)(?:area|block|box|buttons|form|links|list|section|wrapper)$")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element with the words of its class and id, and totals over the visible text in it."""
+    """An element with totals over the visible text in it.
+
+    ``names`` are the words of its class and id. A section's id of several words is usually made
+    from its heading, so those words are its ``topic`` instead.
+    """
 
     tag: str
     parent: Element | None
     names: frozenset[str] = frozenset()
+    topic: frozenset[str] = frozenset()
     n_chars: int = 0
     n_link_chars: int = 0
     has_headline: bool = False
@@ -64,103 +73,118 @@ class Block(NamedTuple):
     element: Element
 
 
+class _OpenTag(NamedTuple):
+    """A tag, the block element that it is or lies in, and the names of inline tags in that."""
+
+    tag: str
+    element: Element
+    is_hidden: bool = False
+    inline_names: frozenset[str] = frozenset()
+
+
 class Page(HTMLParser):
     """The block-level ``elements`` of a page, parents first, and its text ``blocks`` in order.
 
-    Text in hidden elements is left out, and so is that of inline elements with a ``skipped_names``
-    word in their class or id. Nothing here recurses, so nesting may be of any depth.
+    Text in hidden elements is left out. An inline element with one of the ``telling_names`` is no
+    part of the sentence around it, and hands that name on to any blocks inside it. Nothing here
+    recurses or searches the open tags, so any nesting, right or wrong, takes linear time.
     """
 
-    def __init__(self, html: str, skipped_names: set[str]):
+    def __init__(self, html: str, telling_names: set[str]):
         super().__init__()
-        self._skipped_names = skipped_names
+        self._telling_names = telling_names
         self.elements, self.blocks = [Element("", None)], []
-        # Per open tag: its name, the block element that it is or lies in, and whether it is hidden.
-        self._stack = [("", self.elements[0], False)]
-        self._n_open, self._pieces, self._n_link_chars = Counter(), [], 0
+        # A tag that ends while later ones are open leaves None, so that those keep their depth.
+        self._stack: list[_OpenTag | None] = [_OpenTag("", self.elements[0])]
+        self._depths = defaultdict(list, {"": [0]})
+        self._pieces, self._n_link_chars, self._is_link = [], 0, False
         self.feed(html)
         self.close()
         self._end_block()
         for element in reversed(self.elements[1:]):
             element.parent.n_chars += element.n_chars
             element.parent.n_link_chars += element.n_link_chars
-            element.parent.has_headline |= element.has_headline or element.tag == "h1"
+            element.has_headline |= element.tag == "h1" and element.n_chars > 0
+            element.parent.has_headline |= element.has_headline
             element.parent.has_main |= element.has_main or element.tag == "main"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = dict(attrs)
         if tag in BLOCKS:
             self._end_block()
-            while (around := self._stack[-1][1].tag) == "p" or around in IMPLIED_ENDS.get(tag, ()):
+            while (around := self._stack[-1].element.tag) in {"p", *IMPLIED_ENDS.get(tag, ())}:
                 self._close(around)
         elif tag == "a":
             self.handle_endtag("a")
+            self._is_link = "href" in attributes
         if tag in VOID:
             self._pieces.append(" " * (tag == "br"))
             return
 
-        _, element, is_hidden = self._stack[-1]
-        names, hides = _read_attributes(dict(attrs)) if attrs else (frozenset(), False)
-        is_hidden = is_hidden or hides or tag in NEVER_TEXT
+        _, element, is_hidden, inline_names = self._stack[-1]
+        is_hidden = is_hidden or tag in NEVER_TEXT or _hides(attributes)
+        names, topic = _names_and_topic(tag, attributes)
         if tag in BLOCKS:
-            is_hidden = is_hidden or (tag == "header" and not self._n_open["article"])
-            element = Element(tag, element, names)
+            is_hidden = is_hidden or (tag == "header" and not self._is_in("article", "main"))
+            element, inline_names = Element(tag, element, names | inline_names, topic), frozenset()
             self.elements.append(element)
-        elif not (self._n_open["pre"] or self._n_open["code"]):
-            is_hidden = is_hidden or not self._skipped_names.isdisjoint(names)
-        self._stack.append((tag, element, is_hidden))
-        self._n_open[tag] += 1
+        elif names and not self._is_in("pre", "code"):
+            inline_names |= names & self._telling_names
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(_OpenTag(tag, element, is_hidden, inline_names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
-        if not self._n_open[tag]:
+        if not self._depths[tag]:
             return
-        if tag in BLOCKS or tag in NEVER_TEXT or self._is_open_in_block(tag):
+        is_in_same_block = self._depths[tag][-1] > self._depths[self._stack[-1].element.tag][-1]
+        if tag in BLOCKS or tag in NEVER_TEXT or is_in_same_block:
             self._close(tag)
         else:
-            self._forget(tag)
+            self._stack[self._depths[tag].pop()] = None
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1][2]:
+        if not (self._stack[-1].is_hidden or self._stack[-1].inline_names):
             self._pieces.append(data)
-            self._n_link_chars += len(data.strip()) if self._n_open["a"] else 0
+            self._n_link_chars += len(data.strip()) if self._is_link and self._depths["a"] else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as browsers do; the base class raises on keywords it doesn't know."""
         return self.parse_bogus_comment(i, report)
 
-    def _is_open_in_block(self, tag: str) -> bool:
-        names = (name for name, _, _ in reversed(self._stack))
-        return next(name for name in names if name == tag or name in BLOCKS) == tag
+    def _is_in(self, *tags: str) -> bool:
+        return any(self._depths[tag] for tag in tags)
 
     def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self._stack.pop()[0]
-            self._n_open[closed] -= 1
-
-    def _forget(self, tag: str) -> None:
-        """End a misnested inline element without ending the blocks that were opened inside it."""
-        at = next(at for at in reversed(range(len(self._stack))) if self._stack[at][0] == tag)
-        del self._stack[at]
-        self._n_open[tag] -= 1
+        depth = self._depths[tag][-1]
+        while len(self._stack) > depth or self._stack[-1] is None:
+            if closed := self._stack.pop():
+                self._depths[closed.tag].pop()
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            element = self._stack[-1][1]
+            element = self._stack[-1].element
             element.n_chars += len(text)
             element.n_link_chars += min(self._n_link_chars, len(text))
             self.blocks.append(Block(text, element))
         self._pieces, self._n_link_chars = [], 0
 
 
-def _read_attributes(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
-    """The words of an element's class and id, and whether its attributes hide it."""
-    words = NAME_WORD.findall(f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
-    hides = (
+def _names_and_topic(tag: str, attributes: dict[str, str | None]) -> tuple[frozenset, frozenset]:
+    names, in_id = _words(attributes.get("class")), _words(attributes.get("id"))
+    return (names, in_id) if tag == "section" and len(in_id) > 1 else (names | in_id, frozenset())
+
+
+def _words(value: str | None) -> frozenset[str]:
+    words = NAME_WORD.findall(REMARK.sub("", value)) if value else ()
+    return frozenset([GENERIC_ENDING.sub("", word.lower()) for word in words])
+
+
+def _hides(attributes: dict[str, str | None]) -> bool:
+    return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in NEVER_TEXT_ROLES
         or bool(HIDDEN_STYLE.search(attributes.get("style") or ""))
     )
-    return frozenset(map(str.lower, words)), hides

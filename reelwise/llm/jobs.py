@@ -1,19 +1,24 @@
 """The corpus operators as jobs of ``(spark, data_dir)``, each over one whole stored table.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``source``, ``lang``, ``n_chars``), ``pages``
-(``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``), each at
-``<data_dir>/<name>.parquet``. Where an operator's output is as large as the corpus, a job may
-report digests of it, so that runs can be compared cheaply.
+(``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``) and ``conversations``
+(``conv_id``, ``turn``, ``role``, ``text``), each at ``<data_dir>/<name>.parquet``. Where an
+operator's output is as large as the corpus, a job may report digests of it, so that runs can be
+compared cheaply.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm.clustering import cluster_vectors
 from reelwise.llm.columns import SPACE, to_grid
 from reelwise.llm.html_text import extract_main_text
+from reelwise.llm.json_schema import Schema
 from reelwise.llm.language_id import KernelRidge, fit_language_model
 from reelwise.llm.line_dedup import remove_repeated_lines
 from reelwise.llm.manifest import Manifest, build_manifest
@@ -25,13 +30,17 @@ from reelwise.llm.quality import assess_quality
 from reelwise.llm.sentence_pieces import Tokenizer
 from reelwise.llm.simhash import group_near_duplicates
 from reelwise.llm.substring_dedup import remove_repeated_spans
+from reelwise.llm.tool_calls import link_tool_calls, serialise_conversations
 from reelwise.llm.url_filter import UrlRule, judge_urls
 from reelwise.operators.lookups import lookup
-from reelwise.sources.folders import output_folder
+from reelwise.sources.folders import output_folder, read_small_file
 
 VECTOR_SCALE = 256
 CLUSTERING_SCALE = 1024
 HOLD_OUT_EVERY = 5
+# Far more messages than a model can take in, and few enough for one row.
+PART_SIZE = 20_000
+MAX_TOOLS_BYTES = 1 << 24
 URL_RULES = (
     UrlRule("block", "net"),
     UrlRule("allow", "example.net", "/en/"),
@@ -79,6 +88,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_read_texts(spark, data_dir), ArrowMinHash())
 
 
+def chat_documents(
+    spark: SparkSession, data_dir: str, tools_path: str | None = None, part_size: int = PART_SIZE
+) -> DataFrame:
+    """Write each conversation as canonical JSON, with its tool calls linked, ordered and checked.
+
+    ``tools_path`` is a JSON file that maps tool names to the schemas of their arguments.
+    """
+    tools = json.loads(read_small_file(spark, tools_path, MAX_TOOLS_BYTES)) if tools_path else {}
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"), tools, part_size)
+
+
+def format_chats(
+    turns: DataFrame, tools: Mapping[str, Schema], part_size: int = PART_SIZE
+) -> DataFrame:
+    """Link and serialise turns. Only a conversation of over ``part_size`` messages gets parts."""
+    return serialise_conversations(link_tool_calls(turns, tools), part_size)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document the training mixture takes."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")

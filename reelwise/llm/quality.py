@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,10 +19,13 @@ ship_with_tasks(__name__)
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Marks that end a sentence or lead into one, in Latin, CJK, Arabic and Indic scripts.
-SENTENCE_MARK = r"[.!?…。！？؟۔।]|[:;：；]\s*$"
+# A mark that ends a sentence, in Latin, CJK, Arabic or Indic script, or that leads into the next
+# line. A dot inside a word, as in an address or a number, ends nothing.
+SENTENCE_END = r"(?:[.!?…؟۔।][\"'”’»)\]]*+(?=\s|$)|[。！？][」』）”]*+|[:;：；](?=\s*+$))"
 MARK_RUN = r"[!?#*$%&~^=+<>]{2,}"
-MENU_SEPARATOR = r"[|¦•·›»>]\s"
+# Bars, bullets and arrows part menu items. So do slashes and dashes, if a capital follows.
+MENU_SEPARATOR = r"[|¦•·›»>/–-]\s(?:(?<![/–-]\s)|(?<=\s.\s)(?=\p{Lu}))"
+ROW_OF_LABELS = r"^\s*+(?:\p{Lu}\p{Ll}++\b\s*+){4,}+\W*+$"
 # What a line of page navigation says when it stands alone.
 MENU_PHRASES = (
     "home",
@@ -37,24 +41,30 @@ MENU_PHRASES = (
     "(log|sign) ?(in|out|up)",
     "share( this)?",
 )
-# Notices that sites put around their content.
-BOILERPLATE_PHRASES = (
+# Every notice that sites put around their content is about one of these.
+NOTICE_TOPICS = (
+    *("cookie", "privacy", "terms of", "javascript", "newsletter", "lorem ipsum"),
+    *("©", "copyright", "reserv", "réserv", "vorbehalten"),
+)
+# Words in which a site addresses its visitor. They mark their whole sentence as a notice.
+NOTICE_CUES = (
     "all rights reserved",
     "alle rechte vorbehalten",
     "tous droits réservés",
     "todos los derechos reservados",
-    r"^\W*copyright\W+(c\W+)?\d{4}",
-    r"^\s*©",
-    "privacy policy",
-    "cookie policy",
-    "terms of (use|service)",
-    "uses? (of )?cookies",
-    "enable javascript",
-    "subscribe to our newsletter",
+    "©",
+    r"^\W*copyright\b(\W+\w+){0,4}\W+\d{4}\b",
+    r"\b(we|our|site|website)( \w+){0,4} (use|uses|using)( \S+){0,3} cookies",
+    r"\bour (privacy|cookie|terms|newsletter)",
+    r"\bby (continuing|clicking|using (this|our))",
+    r"\byou (agree|accept|consent)\b",
+    r"\byour (consent|preferences|settings)",
+    "(enable|turn on|requires) javascript",
     "lorem ipsum",
 )
-# A longer line that mentions one of those phrases is prose about it.
-LONGEST_NOTICE = 160
+# Names of legal pages. Prose may be about them, so they mark nothing but themselves.
+NOTICE_NAMES = "(privacy|cookie) (policy|notice|settings)|terms of (use|service)"
+NOTICE_SHARE = 1 / 3
 # Prose has far fewer runs of marks, or menu separators, than one in so many characters.
 CHARS_PER_MARK = 30
 
@@ -62,19 +72,32 @@ LineRule = Callable[[Column], Column]
 
 
 def fails_punctuation(line: Column) -> Column:
-    """The line has no sentence mark anywhere, or is studded with runs like ``!!`` and ``$$$``."""
-    return ~line.rlike(SENTENCE_MARK) | _is_studded_with(MARK_RUN, line)
+    """Most of the line follows its last terminal mark, or it is studded with runs like ``$$$``."""
+    terminated = F.regexp_extract(line, f"(?s)^.*{SENTENCE_END}", 0)
+    return (2 * F.length(terminated) < F.length(F.rtrim(line))) | _is_studded_with(MARK_RUN, line)
 
 
 def is_navigation(line: Column) -> Column:
-    """The line is a row of menu items or breadcrumbs, or nothing but a phrase like "Read more"."""
-    only_phrase = rf"^\W*+({'|'.join(MENU_PHRASES)})\W*$"
-    return _is_studded_with(MENU_SEPARATOR, line) | _is_notice(only_phrase, line)
+    """The line is a row of short items or capitalised labels, or just a phrase like "Read more"."""
+    only_phrase = rf"^\W*+(?i:{'|'.join(MENU_PHRASES)})\W*+$"
+    is_labels = line.rlike(f"(?U){ROW_OF_LABELS}") | line.rlike(f"(?U){only_phrase}")
+    return is_labels | _is_studded_with(MENU_SEPARATOR, line)
 
 
 def is_boilerplate(line: Column) -> Column:
-    """The line is a short legal, cookie or subscription notice."""
-    return _is_notice("|".join(BOILERPLATE_PHRASES), line)
+    """Legal, cookie or subscription notices cover a third of the line, however long it is."""
+
+    def n_covered(sentence: Column) -> Column:
+        names = F.array_join(F.regexp_extract_all(sentence, F.lit(NOTICE_NAMES), 0), "")
+        return F.length(F.when(sentence.rlike("|".join(NOTICE_CUES)), sentence).otherwise(names))
+
+    def is_notice(text: Column) -> Column:
+        sentences = F.split(text, r"(?<=[.!?])\s")
+        covered = F.aggregate(sentences, F.lit(0), lambda total, one: total + n_covered(one))
+        is_on_topic = functools.reduce(operator.or_, map(text.contains, NOTICE_TOPICS))
+        return is_on_topic & (covered >= NOTICE_SHARE * F.length(text))
+
+    return let(F.lower(line), is_notice)
 
 
 @dataclass(frozen=True)
@@ -104,7 +127,8 @@ def assess_quality(
     It also adds ``clean_text``, without the ``n_failed_lines`` that break a rule, the
     ``lost_share`` of the lines' characters, and ``kept``: the base is met and not too much is lost.
     Values exactly at a limit pass. Blank lines stay. A null text counts as empty, and is rejected.
-    Each row is judged alone and whole, so repeated rows agree and nothing is shuffled.
+    Each row is judged alone and whole, so repeated rows agree, an empty table gives no rows and
+    nothing is shuffled. Columns named like a result are replaced.
     """
     work = pack(documents, text=F.coalesce(F.col(text_column).cast("string"), F.lit("")))
     measures = per_row(
@@ -130,14 +154,10 @@ def _is_studded_with(pattern: str, line: Column) -> Column:
     )
 
 
-def _is_notice(pattern: str, line: Column) -> Column:
-    return (F.length(line) <= LONGEST_NOTICE) & F.lower(line).rlike(f"(?U){pattern}")
-
-
 def _clean(text: Column, line_rules: Sequence[LineRule]) -> Column:
     def passes(line: Column) -> Column:
         failures = (F.coalesce(rule(line), F.lit(False)) for rule in line_rules)
-        return ~(has_word(line) & functools.reduce(lambda a, b: a | b, failures, F.lit(False)))
+        return ~(has_word(line) & functools.reduce(operator.or_, failures, F.lit(False)))
 
     def summary(lines: Column, good: Column) -> Column:
         before, after = (F.length(F.array_join(some, "")) for some in (lines, good))

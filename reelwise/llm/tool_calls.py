@@ -7,7 +7,7 @@ A log has one row per turn: ``conv_id``, a whole-number ``turn``, ``role`` and `
     {"id": "b", "content": ...}
 
 Results may arrive in any order. Canonical JSON has its keys sorted and no optional white space.
-No step gathers a whole conversation, so one may be of any length.
+Linking never gathers a conversation, so one may be of any length, and frequent ids are salted.
 """
 
 from __future__ import annotations
@@ -19,13 +19,22 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.columns import has_word, let, record, with_fields
 from reelwise.llm.json_schema import Schema, violations
-from reelwise.operators.lookups import lookup
+from reelwise.operators.lookups import Dimension, FactTable, lookup
+from reelwise.operators.ordering import with_position
 from reelwise.operators.unions import stack
-from reelwise.sources.folders import Scratch, materialize
+from reelwise.sources.folders import Scratch, materialize, write_measured
 
 CALL_START, CALL_END = "<tool_call>", "</tool_call>"
-TURNS_PER_PART = 256
-MESSAGES_PER_PART = 4096
+JSON_STRING = r'"(?:[^"\\\n]++|\\.)*+"'
+# A call runs to the first delimiter outside its JSON strings; if unclosed, to the next call.
+# A quotation mark opens a string only if that ends where JSON allows one to.
+CALL = (
+    rf'{CALL_START}((?:[^"<\\]++|{JSON_STRING}(?=\s*+[,:}}\]])|"|\\["\\]?|<(?!/?tool_call>))*+)'
+    f"(?:{CALL_END})?"
+)
+# Numbers that neither a 38-digit decimal nor a double is sure to hold.
+EXTREME_NUMBER = r"\d(?:[eE][+-]?0*+(?:[3-9]\d\d|\d{4})|[\d.]{38}|[\d.]{18}[eE])"
+CALL_MEMBERS, RESULT_MEMBERS = ["id", "name", "arguments", "depends_on"], ["id", "content"]
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -41,6 +50,10 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     an id, the first is linked. A result may be an ``early_result``; an ``orphan_result``, a
     ``duplicate_result`` and a ``malformed_result`` stay at their own turns.
 
+    Nor is any part of a call or result lost. An ``unknown_member`` is kept under ``extra``. A name
+    that is no string, or a dependency outside a list, is a ``mistyped_member`` and is read as if it
+    were. With an ``extreme_number``, which may not survive parsing, the text is kept as ``raw``.
+
     Repeated rows count once, and different rows with one turn number are ordered by a digest. A
     null text is empty, a null role is ``unknown``, and a null ``conv_id`` is a conversation like
     any other. An empty table gives no rows. Other columns are ignored.
@@ -62,46 +75,58 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         turns = scratch.store(turns.select("conv_id", place.alias("place"), "role", "text"))
         calls = scratch.store(_calls(turns.where(role == "assistant"), tools))
         results = _results(turns.where(role == "tool"))
-        ledger = scratch.store(_ledger(calls, results)).hint("shuffle_hash")
+        ledger = _ledger(calls, results, scratch)
         parts = _speech(turns), _linked_calls(calls, ledger), _linked_results(results, ledger)
         columns = "conv_id", "place", "role", "json", "problems"
         return materialize(stack(part.select(*columns) for part in parts))
 
 
-def serialise_conversations(
-    messages: DataFrame,
-    *,
-    turns_per_part: int = TURNS_PER_PART,
-    messages_per_part: int = MESSAGES_PER_PART,
-) -> DataFrame:
-    """Gather ``link_tool_calls``' messages into documents ``{"messages":[...]}``.
+def serialise_conversations(messages: DataFrame, part_size: int | None = None) -> DataFrame:
+    """Gather linked messages into one document ``{"messages":[...]}`` per ``conv_id``.
+
+    The rows also have ``part``, ``n_messages``, ``n_calls`` and the distinct ``problems``. No
+    messages give no rows.
 
-    A conversation gets one row per range of ``turns_per_part`` turn numbers, which for most is one
-    row. A range with over ``messages_per_part`` messages is cut further, by turn and by digest. The
-    rows, in order of ``first_turn`` (null last) and ``piece``, hold all messages in order, and a
-    call is never parted from its result. They also have ``n_messages``, ``n_calls`` and the
-    distinct ``problems``.
+    A document is one value, so a log with endless conversations needs a ``part_size``. Each
+    further stretch of so many messages then begins a new part at its first user turn, if it has
+    one. No answer is parted from its question, and no result from its call. Parts count from 0.
     """
-    turn = F.col("place.turn")
-    ranged = messages.withColumn("range_start", turn - F.pmod(turn, F.lit(turns_per_part)))
-    sizes = ranged.groupBy("conv_id", "range_start").agg(
-        F.ceil(F.count("*") / messages_per_part).alias("n_pieces")
-    )
-    crowded = materialize(sizes.where(F.col("n_pieces") > 1))
-    first_turn = F.when(F.col("n_pieces").isNull(), F.col("range_start")).otherwise(turn)
-    piece = F.floor((F.col("place.digest") / 2.0**64 + 0.5) * F.coalesce("n_pieces", F.lit(0)))
+    parts = _cut_into_parts(messages, part_size) if part_size else _as_one_part(messages)
     in_order = F.sort_array(F.collect_list(F.struct("place", "json")))["json"]
     document = F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}"))
-    return (
-        lookup(ranged, crowded, "conv_id", "range_start", nulls_match=True)
-        .groupBy("conv_id", first_turn.alias("first_turn"), piece.alias("piece"))
-        .agg(
-            document.alias("json"),
-            F.count("*").alias("n_messages"),
-            F.count_if(F.col("place.step") % 2 == 1).alias("n_calls"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
-        )
+    return parts.groupBy("conv_id", "part").agg(
+        document.alias("json"),
+        F.count("*").alias("n_messages"),
+        F.count_if(F.col("place.step") % 2 == 1).alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("problems")))).alias("problems"),
+    )
+
+
+def _as_one_part(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("part", F.lit(0).cast("bigint"))
+
+
+def _cut_into_parts(messages: DataFrame, part_size: int) -> DataFrame:
+    """Only the long conversations are sorted, in ranges; a window sees one row per stretch."""
+    sizes = messages.groupBy("conv_id").count()
+    long, n_long = Scratch().store_counted(sizes.where(F.col("count") > part_size))
+    if not n_long:
+        return _as_one_part(messages)
+    short, cut = (
+        FactTable(messages).lookup(Dimension(long, ["conv_id"], how, True, counts="count"))
+        for how in ("left_anti", "left_semi")
     )
+    placed = materialize(with_position(cut, ["conv_id", "place"], "at"))
+    starts = materialize(placed.groupBy("conv_id").agg(F.min("at").alias("start")))
+    placed = lookup(placed, starts, "conv_id", nulls_match=True)
+    placed = placed.withColumn("stretch", F.expr(f"(at - start) div {part_size}"))
+
+    first_question = F.expr("min(at) FILTER (WHERE role = 'user' AND stretch > 0) AS cut")
+    n_cuts = F.count("cut").over(Window.partitionBy("conv_id").orderBy("stretch"))
+    cuts = placed.groupBy("conv_id", "stretch").agg(first_question).withColumn("n_cuts", n_cuts)
+    placed = lookup(placed, materialize(cuts), "conv_id", "stretch", nulls_match=True)
+    numbered = placed.selectExpr(*messages.columns, "n_cuts - if(at < cut, 1, 0) AS part")
+    return _as_one_part(short).unionByName(numbered)
 
 
 def _canonical(**members: Column) -> Column:
@@ -121,18 +146,27 @@ def _call_key(call_id: Column) -> Column:
     return record(conv_id=F.col("conv_id"), id=call_id)
 
 
-def _sections(text: Column) -> Column:
-    """Per call, its body and the words after it. An unclosed call runs up to the next one."""
-    later = F.filter(F.split(text, CALL_START), lambda _, at: at > 0)
-    return F.transform(later, lambda section: F.split(section, CALL_END, 2))
+def _is_other_than(opening: str, value: Column, name: str) -> Column:
+    """Whether a member is there and not null, but its JSON text doesn't begin as it should."""
+    return ~F.left(F.to_json(_member(value, name, "variant")), F.lit(1)).isin(opening, "n")
+
+
+def _unknown_members(value: Column, known: list[str]) -> Column:
+    members = F.try_variant_get(value, "$", "map<string, variant>")
+    others = F.map_filter(members, lambda name, _: ~name.isin(known))
+    return let(others, lambda found: F.when(F.size(found) > 0, found))
+
+
+def _has_extreme_number(json: Column) -> Column:
+    outside_strings = F.regexp_replace(json, JSON_STRING, "")
+    return json.rlike(EXTREME_NUMBER) & outside_strings.rlike(EXTREME_NUMBER)
 
 
 def _speech(turns: DataFrame) -> DataFrame:
     """What is said outside calls and results. A turn of nothing but calls says nothing."""
     role, text = F.col("role"), F.col("text")
     has_calls = (role == "assistant") & text.contains(CALL_START)
-    after = F.array_join(F.transform(_sections(text), lambda section: F.get(section, 1)), "")
-    words = F.when(has_calls, F.concat(F.substring_index(text, CALL_START, 1), after))
+    words = F.when(has_calls, F.regexp_replace(text, CALL, ""))
     return (
         turns.withColumn("content", F.coalesce(words, text))
         .where((role != "tool") & (~has_calls | has_word(F.col("content"))))
@@ -142,14 +176,21 @@ def _speech(turns: DataFrame) -> DataFrame:
 
 
 def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    def parse(section: Column) -> Column:
-        return let(F.try_parse_json(section[0]), lambda call: _call_fields(call, section[0]))
+    def parse(body: Column) -> Column:
+        return let(F.try_parse_json(body), lambda call: _call_fields(call, body))
 
-    ordered = _order_topologically(F.transform(_sections(F.col("text")), parse))
+    ordered = _order_topologically(F.transform(F.regexp_extract_all("text", F.lit(CALL)), parse))
     calls = turns.select("conv_id", "place", F.posexplode(ordered).alias("rank", "call"))
     name, arguments = F.col("name"), F.col("arguments")
     is_malformed = F.col("id").isNull() | name.isNull()
     broken = (F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items())
+    oddities = _problems(
+        malformed_call=is_malformed,
+        cyclic_dependency=F.col("is_stuck"),
+        unknown_member=~is_malformed & F.isnotnull("extra"),
+        mistyped_member=F.col("is_mistyped"),
+        extreme_number=~is_malformed & F.col("is_extreme"),
+    )
     return calls.select("conv_id", "place", "rank", "call.*").select(
         "conv_id",
         F.col("place").withField("step", 2 * F.col("rank") + 1).alias("place"),
@@ -163,27 +204,33 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
             arguments=F.when(~is_malformed, arguments),
             depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
             content=F.when(is_malformed, F.col("raw")),
+            extra=F.when(~is_malformed, F.col("extra")),
+            raw=F.when(~is_malformed & F.col("is_extreme"), F.col("raw")),
         ).alias("json"),
         F.concat(
-            _problems(malformed_call=is_malformed, cyclic_dependency=F.col("is_stuck")),
-            F.coalesce(*broken, _problems(unknown_tool=name.isNotNull())),
+            oddities, F.coalesce(*broken, _problems(unknown_tool=name.isNotNull()))
         ).alias("problems"),
     )
 
 
 def _call_fields(call: Column, raw: Column) -> Column:
-    needs = F.array_distinct(F.array_compact(_member(call, "depends_on", "array<string>")))
+    listed, single = (_member(call, "depends_on", kind) for kind in ("array<string>", "string"))
+    needs = F.array_distinct(F.array_compact(F.coalesce(listed, F.array(single))))
+    # Some logs hold the arguments as a string of JSON; reading them as text covers both forms.
+    arguments = _member(call, "arguments", "string")
     return record(
         id=_member(call, "id", "string"),
         name=_member(call, "name", "string"),
-        # Some logs hold the arguments as a string of JSON; reading them as text covers both forms.
         arguments=F.coalesce(
-            F.try_parse_json(_member(call, "arguments", "string")),
+            F.try_parse_json(arguments),
             _member(call, "arguments", "variant"),
             F.parse_json(F.lit("{}")),
         ),
-        depends_on=F.coalesce(F.sort_array(needs), F.array()),
+        depends_on=F.sort_array(needs),
+        extra=_unknown_members(call, CALL_MEMBERS),
         raw=raw,
+        is_mistyped=_is_other_than('"', call, "name") | _is_other_than("[", call, "depends_on"),
+        is_extreme=_has_extreme_number(raw) | _has_extreme_number(arguments),
         is_stuck=F.lit(False),
     )
 
@@ -228,22 +275,28 @@ def _results(turns: DataFrame) -> DataFrame:
     return parsed.withColumns({"key": key, "content": content})
 
 
-def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """Per id, its first call and first result. Joins to it are many-to-one, whatever repeats."""
+def _ledger(calls: DataFrame, results: DataFrame, scratch: Scratch) -> Dimension:
+    """Per id, its first call and result. Hash joins to it are many-to-one, whatever repeats."""
     entries = calls.select("key", F.struct("place", "name").alias("first_call")).unionByName(
         results.select("key", F.col("place").alias("first_result")), allowMissingColumns=True
     )
-    firsts = (F.min(name).alias(name) for name in ("first_call", "first_result"))
-    return entries.where(F.col("key.id").isNotNull()).groupBy("key").agg(*firsts)
+    firsts = (
+        F.when(F.isnotnull("key.id"), F.min(name)).alias(name)
+        for name in ("first_call", "first_result")
+    )
+    ledger = entries.groupBy("key").agg(*firsts, F.count("*").alias("uses"))
+    ledger, found = write_measured(scratch.store, ledger, share=F.max("uses") / F.sum("uses"))
+    table = ledger.hint("shuffle_hash")
+    return Dimension(table, ["key"], counts="uses", top_share=found["share"] or 0.0)
 
 
-def _linked_calls(calls: DataFrame, ledger: DataFrame) -> DataFrame:
+def _linked_calls(calls: DataFrame, ledger: Dimension) -> DataFrame:
     place, first = F.col("place"), F.col("first_call.place")
     calls = calls.withColumn("at", F.struct("conv_id", "place"))
+    needs = calls.select("conv_id", "place", "at", F.explode("depends_on").alias("needed"))
     unmet = (
-        calls.select("conv_id", "place", "at", F.explode("depends_on").alias("needed"))
-        .withColumn("key", _call_key(F.col("needed")))
-        .join(ledger, "key", "left")
+        FactTable(needs.withColumn("key", _call_key(F.col("needed"))))
+        .lookup(ledger._replace(counts=None, top_share=1.0))
         .where(first.isNull() | (first.dropFields("step") > place.dropFields("step")))
         .select("at", F.lit(True).alias("is_unmet"))
         .distinct()
@@ -253,19 +306,25 @@ def _linked_calls(calls: DataFrame, ledger: DataFrame) -> DataFrame:
         duplicate_id=first != place,
         no_result=(first == place) & F.col("first_result").isNull(),
     )
-    linked = calls.join(ledger, "key", "left").join(unmet, "at", "left")
+    linked = FactTable(calls).lookup(ledger).join(unmet, "at", "left")
     linked = linked.withColumn("problems", F.concat("problems", problems))
     return linked.withColumn("role", F.lit("tool_call"))
 
 
-def _linked_results(results: DataFrame, ledger: DataFrame) -> DataFrame:
+def _linked_results(results: DataFrame, ledger: Dimension) -> DataFrame:
     place, call, role = F.col("place"), F.col("first_call"), F.col("role")
     is_malformed = F.col("key.id").isNull()
     is_linked = call.isNotNull() & (F.col("first_result") == place)
     after_call = call["place"].withField("step", call["place"]["step"] + 1)
-    members = {"id": F.col("key.id"), "name": call["name"], "content": F.col("content")}
+    members = {name: F.col(name) for name in ("content", "extra", "raw")}
+    members |= {"id": F.col("key.id"), "name": call["name"]}
+    oddities = record(
+        extra=F.when(~is_malformed, _unknown_members(F.col("result"), RESULT_MEMBERS)),
+        raw=F.when(~is_malformed & _has_extreme_number(F.col("text")), F.col("text")),
+    )
     as_it_came = F.when(is_malformed, _canonical(role=role, content=F.col("text")))
-    return results.join(ledger, "key", "left").select(
+    linked = FactTable(with_fields(results, oddities)).lookup(ledger)
+    return linked.select(
         "conv_id",
         "role",
         F.when(is_linked, after_call).otherwise(place).alias("place"),
@@ -275,5 +334,7 @@ def _linked_results(results: DataFrame, ledger: DataFrame) -> DataFrame:
             orphan_result=~is_malformed & call.isNull(),
             duplicate_result=F.col("first_result") != place,
             early_result=is_linked & (place["turn"] < call["place"]["turn"]),
+            unknown_member=F.isnotnull("extra"),
+            extreme_number=F.isnotnull("raw"),
         ).alias("problems"),
     )

@@ -12,6 +12,7 @@ from reelwise.operators.lookups import Dimension, FactTable
 from reelwise.operators.unions import stack
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import Versions
 
 # Each effect with its key column, in the order of fitting.
 EFFECT_KEYS = {
@@ -95,16 +96,16 @@ class BiasModel:
         return stack([mean, *effects])
 
     def save(self, folder: TableFolder) -> None:
-        """Store one table per effect and one with the parameters."""
+        """Store one table per effect and one with the parameters, as the folder's next version."""
         values = (self.mu, self.lam, self.n_rows, list(self.effects))
         tables = {f"{name}_effects": table for name, table in self.effects.items()}
         tables["parameters"] = literal_table(folder.spark, [values], PARAMETERS_SCHEMA)
-        folder.write_set(tables)
+        Versions(folder).write(tables)
 
     @classmethod
     def load(cls, folder: TableFolder) -> BiasModel:
-        """Read back what ``save`` stored."""
-        folder.require_complete_set()
+        """Read back the last model that ``save`` stored completely."""
+        folder = Versions(folder).require_current().folder
         mu, lam, n_rows, names = folder.read("parameters", PARAMETERS_SCHEMA).first()
         effects = {name: folder.read(f"{name}_effects", _effect_schema(name)) for name in names}
         return cls(mu, lam, n_rows, effects)

@@ -4,9 +4,11 @@ Effects are fitted once each, in order. For every value of its key, an effect is
 
     sum(rating - mu - earlier effects) / (count + lam)
 
-However many candidates are asked for, the ratings are read three times: for the movies, for the
-users, and for what both leave over per genre combination, release year and delay. Each table holds
-one array entry per candidate. The last three effects need only those residual sums.
+The ratings are read three times: for the movies, for the users, and for what both leave over per
+genre combination, release year and delay. The last three effects need only those residual sums.
+Candidates that are fitted together share these passes, with one array entry each in every table.
+Long lists of them are cut into batches, which bounds the width of plans and rows; all batches share
+the first pass and its join.
 
 The long expression lists are written as SQL text: building thousands of ``Column`` objects, one
 call into the JVM each, would take longer than running them.
@@ -17,23 +19,36 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from enum import Enum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import nearest_day
-from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
+from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.operators.features import DateRounding, with_review_delay
 from reelwise.operators.lookups import Dimension, FactTable, gather_users
-from reelwise.operators.sizing import can_broadcast
-from reelwise.sources.folders import materialize, write_measured
+from reelwise.operators.sizing import can_broadcast, in_one_task_if_small
+from reelwise.sources.folders import Scratch, write_measured
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
 SWITCHED_OFF = math.inf
 # Up to this many sums take no more room than the row that they come from.
 FEW_CANDIDATES = 6
+# Spark compiles a stage as a whole only up to 100 columns, which leaves room for this many.
+CANDIDATES_PER_BATCH = 48
+CONTEXT_KEYS = [EFFECT_KEYS[name] for name in CONTEXT_EFFECTS]
+
+
+class Prepared(Enum):
+    PREPARED = "The rows have genres, release_year and review_delay already."
+
+
+PREPARED = Prepared.PREPARED
+# Where the keys of the last three effects come from: the ``movie_features``, or the rows.
+Catalog = DataFrame | Prepared
 
 
 @dataclass(frozen=True)
@@ -67,6 +82,11 @@ class Predictor(NamedTuple):
     n_effects: int
 
 
+class Score(NamedTuple):
+    rmse: float | None
+    n_scored: int
+
+
 @dataclass(frozen=True)
 class ModelSet:
     """Candidates that were fitted together. ``mean`` is that of the training ratings."""
@@ -75,6 +95,7 @@ class ModelSet:
     mean: float | None
     n_rows: int
     tables: Mapping[str, DataFrame]
+    catalog: Catalog | None
 
     def model(self, index: int) -> BiasModel:
         """One candidate as a model of its own."""
@@ -96,7 +117,8 @@ class ModelSet:
         """Score predictors, by default the whole candidates, in one pass over finite ratings.
 
         Returns ``(index, n_scored, rmse, is_best)``. A row with a key that training lacked has no
-        prediction and isn't scored. ``is_best`` marks the first of the lowest errors.
+        prediction and isn't scored. ``is_best`` marks the first of the lowest errors. Models that
+        were fitted on ``PREPARED`` rows score such rows, whose dates are rounded already.
         """
         if predictors is None:
             predictors = [Predictor(at, len(self.tables)) for at in range(len(self.candidates))]
@@ -125,53 +147,102 @@ class ModelSet:
 
     def _attach(self, ratings: DataFrame, rounding: DateRounding) -> DataFrame:
         dimensions = {name: effect_dimension(name, table) for name, table in self.tables.items()}
-        by_delay = dimensions.pop("delay", None)
-        rows = _observations(ratings, rounding, by_delay is not None)
+        by_delay = dimensions.pop("delay") if isinstance(self.catalog, DataFrame) else None
+        rows = _observations(ratings, self.catalog, rounding)
         rows = FactTable(rows, fits_one_task=can_broadcast(rows)).lookup(*dimensions.values())
         return rows if by_delay is None else FactTable(with_review_delay(rows)).lookup(by_delay)
 
 
+@dataclass(frozen=True)
+class Training:
+    """What no candidate changes: the ratings, each with the count and sum of its movie's."""
+
+    rows: DataFrame
+    movies: DataFrame
+    mean: float | None
+    n_rows: int
+    catalog: Catalog | None
+
+    @classmethod
+    def on(cls, ratings: DataFrame, catalog: Catalog | None = None) -> Training:
+        """Prepare finite ratings. Without a ``catalog``, only movies and users get effects."""
+        movies = ratings.groupBy("movie_id").agg(
+            F.count("*").alias("movie_n"), F.sum("rating").alias("movie_total")
+        )
+        if isinstance(catalog, DataFrame):
+            features = catalog.select("movie_id", "genres", "release_year")
+            movies = movies.join(features, "movie_id", "left")
+        movies, sums = _store_effect("movie", movies, Scratch(), total=F.sum("movie_total"))
+        mean = sums["total"] / sums["n"] if sums["n"] else None
+        rows = FactTable(_observations(ratings, catalog, nearest_day)).lookup(movies)
+        return cls(rows, movies.table, mean, sums["n"] or 0, catalog)
+
+    def fit(self, candidates: Sequence[Candidate], scratch: Scratch) -> ModelSet:
+        """Fit one batch of candidates, keeping their tables in ``scratch``."""
+        candidates = [replace(one, mu=self.mean) if one.mu is None else one for one in candidates]
+        residuals = [f"rating - {_number(one.mu)} - {_movie_effect(one)}" for one in candidates]
+        are_many = len(candidates) > FEW_CANDIDATES
+        by_user = gather_users(self.rows, self.movies) if are_many else self.rows
+        users = _fit_effect(by_user, "user", candidates, "count(*)", residuals)
+        users, _ = _store_effect("user", users, scratch)
+        tables = {"movie": self.movies, "user": users.table}
+        if self.catalog is not None:
+            sums = _array(f"sum({one} - user_effects[{at}])" for at, one in enumerate(residuals))
+            rows = FactTable(self.rows).lookup(users)
+            contexts = (
+                (rows if self.catalog is PREPARED else with_review_delay(rows))
+                .groupBy(*CONTEXT_KEYS)
+                .agg(F.count("*").alias("n"), sums.alias("residuals"))
+            )
+            tables |= _fit_context(scratch.store(contexts), candidates, scratch)
+        return ModelSet(candidates, self.mean, self.n_rows, tables, self.catalog)
+
+    def scores(
+        self,
+        candidates: Sequence[Candidate],
+        test: DataFrame,
+        predictors: Sequence[Predictor] | None = None,
+        batch_size: int = CANDIDATES_PER_BATCH,
+    ) -> list[Score]:
+        """Fit any number of candidates and score each, or each predictor, on finite ratings.
+
+        The batches are equally long and run in turn. A batch's tables go once it is scored, so
+        neither memory nor storage grows with the number of candidates.
+        """
+        if batch_size < 1:
+            raise ValueError("A batch needs at least one candidate")
+        if predictors is None:
+            predictors = [Predictor(at, len(EFFECT_KEYS)) for at in range(len(candidates))]
+        n_batches, scores = math.ceil(len(candidates) / batch_size), {}
+        with Scratch() as shared:
+            training = self
+            if n_batches > 1:
+                training, test = replace(self, rows=shared.store(self.rows)), shared.store(test)
+            for batch in range(n_batches):
+                wanted = {
+                    at: Predictor(index // n_batches, n_effects)
+                    for at, (index, n_effects) in enumerate(predictors)
+                    if index % n_batches == batch
+                }
+                with Scratch() as scratch:
+                    models = training.fit(candidates[batch::n_batches], scratch)
+                    errors = sorted(models.errors(test, list(wanted.values())).collect())
+                scores |= {at: Score(row.rmse, row.n_scored) for at, row in zip(wanted, errors)}
+        return [scores[at] for at in range(len(predictors))]
+
+
 def fit_models(
-    ratings: DataFrame, candidates: Sequence[Candidate], catalog: DataFrame | None = None
+    ratings: DataFrame, candidates: Sequence[Candidate], catalog: Catalog | None = None
 ) -> ModelSet:
-    """Fit all candidates on finite ratings.
+    """Fit a few dozen candidates at most on finite ratings; ``Training.scores`` takes any number.
 
-    With the ``movie_features`` as ``catalog`` they have all five effects, without it only those
-    of movie and user.
+    With a ``catalog`` they have all five effects, without it only those of movie and user.
     """
-    movies = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("movie_n"), F.sum("rating").alias("movie_total")
-    )
-    if catalog is not None:
-        features = catalog.select("movie_id", "genres", "release_year")
-        movies = movies.join(features, "movie_id", "left")
-    movies, sums = _store_effect("movie", movies, total=F.sum("movie_total"))
-    n_rows, total = sums["n"], sums["total"]
-    mean = total / n_rows if n_rows else None
-    candidates = [replace(each, mu=mean) if each.mu is None else each for each in candidates]
-
-    # A movie travels as its count and sum, from which each candidate's effect follows.
-    rows = _observations(ratings, nearest_day, catalog is not None)
-    rows = FactTable(rows).lookup(movies)
-    residuals = [f"rating - {_number(each.mu)} - {_movie_effect(each)}" for each in candidates]
-    by_user = gather_users(rows, movies.table) if len(candidates) > FEW_CANDIDATES else rows
-    users = _fit_effect(by_user, "user", candidates, "count(*)", residuals)
-    users, _ = _store_effect("user", users)
-    tables = {"movie": movies.table, "user": users.table}
-    if catalog is not None:
-        rows = FactTable(rows).lookup(users)
-        sums = _array(f"sum({each} - user_effects[{at}])" for at, each in enumerate(residuals))
-        contexts = (
-            with_review_delay(rows)
-            .groupBy("genres", "release_year", "review_delay")
-            .agg(F.count("*").alias("n"), sums.alias("residuals"))
-        )
-        tables |= _fit_context(materialize(contexts), candidates)
-    return ModelSet(candidates, mean, n_rows or 0, tables)
+    return Training.on(ratings, catalog).fit(candidates, Scratch())
 
 
 def fit_model(
-    ratings: DataFrame, catalog: DataFrame | None = None, candidate: Candidate = Candidate()
+    ratings: DataFrame, catalog: Catalog | None = None, candidate: Candidate = Candidate()
 ) -> BiasModel:
     """Fit one model: all five effects with a ``catalog``, else those of movie and user."""
     return fit_models(ratings, [candidate], catalog).model(0)
@@ -196,16 +267,21 @@ def _movie_effect(candidate: Candidate) -> str:
     return f"(movie_total - movie_n * {_number(candidate.mu)}) / (movie_n + {lam})"
 
 
-def _observations(ratings: DataFrame, rounding: DateRounding, dated: bool) -> DataFrame:
-    year = [F.year(rounding(F.col("ts"))).alias("review_year")] if dated else []
-    return ratings.select("user_id", "movie_id", "rating", *year)
+def _observations(ratings: DataFrame, catalog: Catalog | None, rounding: DateRounding) -> DataFrame:
+    """The columns that a fit needs of the ratings themselves."""
+    context = CONTEXT_KEYS if catalog is PREPARED else []
+    if isinstance(catalog, DataFrame):
+        context = [F.year(rounding(F.col("ts"))).alias("review_year")]
+    return ratings.select("user_id", "movie_id", "rating", *context)
 
 
-def _store_effect(name: str, table: DataFrame, **measures: Column) -> tuple[Dimension, dict]:
+def _store_effect(
+    name: str, table: DataFrame, scratch: Scratch, **measures: Column
+) -> tuple[Dimension, dict]:
     """Store an effect's table for joining to the ratings, and count them as ``n`` on the way."""
     counts = f"{name}_n"
     measures |= {"n": F.sum(counts), "top": F.max(counts)}
-    table, found = write_measured(materialize, table, **measures)
+    table, found = write_measured(scratch.store, table, **measures)
     top_share = found["top"] / found["n"] if found["n"] else 0.0
     return effect_dimension(name, table, counts=counts)._replace(top_share=top_share), found
 
@@ -232,8 +308,11 @@ def _fit_effect(
     return rows.groupBy(EFFECT_KEYS[name]).agg(*_shrunk_means(name, candidates, count, sums))
 
 
-def _fit_context(contexts: DataFrame, candidates: Sequence[Candidate]) -> dict[str, DataFrame]:
+def _fit_context(
+    contexts: DataFrame, candidates: Sequence[Candidate], scratch: Scratch
+) -> dict[str, DataFrame]:
     """The last three effects, from the ``residuals`` per genres, release year and delay."""
+    contexts = in_one_task_if_small(contexts)
 
     def left_by(earlier: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
         residuals = []
@@ -246,29 +325,31 @@ def _fit_context(contexts: DataFrame, candidates: Sequence[Candidate]) -> dict[s
 
     def fit(name: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
         rows, residuals = left_by(earlier)
-        return materialize(_fit_effect(rows, name, candidates, "sum(n)", residuals))
+        return scratch.store(_fit_effect(rows, name, candidates, "sum(n)", residuals))
 
     tables = {"genres": fit("genres", {})}
     if any(candidate.delay_after_year for candidate in candidates):
         tables["year"] = fit("year", tables)
         return tables | {"delay": fit("delay", tables)}
-    return tables | _fit_side_by_side(("year", "delay"), candidates, *left_by(tables))
+    return tables | _fit_side_by_side(("year", "delay"), candidates, *left_by(tables), scratch)
 
 
 def _fit_side_by_side(
-    names: Sequence[str], candidates: Sequence[Candidate], rows: DataFrame, residuals: Sequence[str]
+    names: Sequence[str],
+    candidates: Sequence[Candidate],
+    rows: DataFrame,
+    residuals: Sequence[str],
+    scratch: Scratch,
 ) -> dict[str, DataFrame]:
     """Effects that are fitted on the same residuals, from one pass over them."""
     keys = [EFFECT_KEYS[name] for name in names]
-    summed = materialize(
-        rows.groupingSets([[key] for key in keys], *keys).agg(
-            *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys),
-            F.sum("n").alias("n"),
-            _array(f"sum({residual})" for residual in residuals).alias("sums"),
-        )
-    )
-    sums = [f"sums[{index}]" for index in range(len(candidates))]
+    # Unlike grouping sets, an explosion keeps the partitioning, so one task needs no shuffle.
+    copies = rows.withColumn("effect", F.explode(F.lit(list(names))))
+    own_keys = (F.expr(f"if(effect = '{n}', {key}, NULL) AS {key}") for n, key in zip(names, keys))
+    totals = F.sum("n").alias("n"), _array(f"sum({each})" for each in residuals).alias("sums")
+    summed = scratch.store(copies.groupBy("effect", *own_keys).agg(*totals))
+    sums, effect = [f"sums[{index}]" for index in range(len(candidates))], F.col("effect")
     return {
-        name: summed.where(f"by_{key}").select(key, *_shrunk_means(name, candidates, "n", sums))
+        name: summed.where(effect == name).select(key, *_shrunk_means(name, candidates, "n", sums))
         for name, key in zip(names, keys)
     }

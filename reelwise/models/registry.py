@@ -6,6 +6,7 @@ from reelwise.models.bias import BiasModel
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.segments import AppendTable
 from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import Versions
 
 PROMOTION_SCHEMA = "version string"
 
@@ -22,7 +23,7 @@ class ModelRegistry:
 
     def store(self, version: str, model: BiasModel) -> BiasModel:
         """Save a model under a new name and return it as read back."""
-        if (self._versions / version).has_complete_set():
+        if Versions(self._versions / version).current():
             raise FileExistsError(f"There is a version {version} already")
         model.save(self._versions / version)
         return self.load(version)
@@ -31,7 +32,7 @@ class ModelRegistry:
         return BiasModel.load(self._versions / version)
 
     def promote(self, version: str) -> None:
-        (self._versions / version).require_complete_set()
+        Versions(self._versions / version).require_current()
         self._promotions.add(literal_table(self._versions.spark, [(version,)], PROMOTION_SCHEMA))
 
     def live_version(self) -> str | None:

@@ -17,6 +17,11 @@ from reelwise.operators.lookups import lookup
 
 DateRounding = Callable[[Column], Column]
 
+FEATURES_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating double, ts bigint, title string, genres string, "
+    "review_date date, release_year int, review_delay int"
+)
+
 
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating with the other columns of its movie."""

@@ -87,12 +87,8 @@ def mark_drawn(prepared: DataFrame, draw: Draw) -> tuple[DataFrame, list[Stratum
     rows = prepared.withColumn("stratum", _stratum_number(strata))
     if not strata:
         return rows.withColumn("drawn", F.lit(False)), strata
-    edges = _find_edges(counts, draw, strata)
-    # Only the front of the order needs a closer look, so it is stored on its own.
-    in_front = F.col(draw.prefix_column) <= max(edge.prefix for edge in edges)
-    front = materialize(rows.where(in_front))
-    rest = rows.where(~in_front).withColumn("drawn", F.lit(False))
-    return _apply_cuts(front, draw, _find_cuts(front, draw, edges)).unionByName(rest), strata
+    cuts = _find_cuts(rows, draw, _find_edges(counts, draw, strata))
+    return _apply_cuts(rows, draw, cuts), strata
 
 
 class _Edge(NamedTuple):
@@ -199,8 +195,8 @@ def _apply_cuts(rows: DataFrame, draw: Draw, cuts: Sequence[_Cut]) -> DataFrame:
     if not parted:
         return marked
     is_parted = F.col("stratum").isin([cut.row["stratum"] for cut in parted])
-    others = marked.where(~((prefix == last_prefix) & is_parted & (place == last_place)))
-    return stack([others, *(_copies(rows, cut) for cut in parted)])
+    is_other = F.when((prefix == last_prefix) & is_parted, place != last_place).otherwise(True)
+    return stack([marked.where(is_other), *(_copies(rows, cut) for cut in parted)])
 
 
 def _copies(rows: DataFrame, cut: _Cut) -> DataFrame:

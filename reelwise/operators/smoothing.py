@@ -3,6 +3,10 @@
 The nearest neighbours of any position are consecutive points of the sorted series. Each position
 therefore finds the rank of its first neighbour, joins only the blocks of points that its
 neighbourhood covers and sums weighted moments; the 3 by 3 system is solved in column expressions.
+
+A band needs a fit at each of the n points. On either side of a position the weights are a
+polynomial, so those fits take long stretches from the stored moments of ``point_blocks``, and all
+of them together cost about n log n.
 """
 
 from __future__ import annotations
@@ -10,9 +14,10 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.operators import point_blocks
 from reelwise.operators.lookups import lookup
 from reelwise.operators.ordering import with_position, with_running_total
 from reelwise.sources.folders import materialize
@@ -25,7 +30,6 @@ BAND_WIDTH = 1.96
 MIN_DEGREES_OF_FREEDOM = 1e-6
 # A quadratic needs this many points of positive weight.
 MIN_POINTS = 3
-BLOCK_POINTS = 64
 
 
 def smooth(
@@ -35,13 +39,15 @@ def smooth(
     span: Fraction = DEFAULT_SPAN,
     grid_size: int = GRID_SIZE,
     band: bool = False,
+    student: bool = False,
 ) -> DataFrame:
     """Smooth a series with one point per ``x`` and return ``(grid_step, x, fit)``.
 
     The grid runs evenly from the first point to the last, and each fit uses the nearest ``span``
     of the points. ``band`` adds the standard error ``se`` and the 95% bounds ``low`` and ``high``,
-    for which the curve is also fitted at every point. Where too few points have weight, values
-    are null.
+    for which the curve is also fitted at every point. The bounds lie 1.96 standard errors out or,
+    with ``student``, as many as the t distribution asks for at the residual degrees of freedom,
+    which matters on short series. Where too few points have weight, values are null.
     """
     points = series.select(x.cast("double").alias("x"), y.alias("y")).dropna()
     points = materialize(with_position(points, ["x"], "rank"))
@@ -59,27 +65,41 @@ def smooth(
         return grid.withColumns(dict.fromkeys(missing, F.lit(None).cast("double")))
     if not band:
         return _local_fits(grid, points, n_neighbours).select("grid_step", "x", "fit")
-    observed = points.select("x", F.col("y").alias("observed"))
+    observed = points.select("x", "rank", F.col("y").alias("observed"))
     positions = grid.unionByName(observed, allowMissingColumns=True)
-    return _with_band(materialize(_local_fits(positions, points, n_neighbours)))
+    return _with_band(materialize(_local_fits(positions, points, n_neighbours)), student)
 
 
-def _with_band(fits: DataFrame) -> DataFrame:
-    degrees_of_freedom = F.sum(1 - 2 * F.col("leverage") + F.col("squared_coefficients"))
-    usable = (F.count("fit") == F.count("*")) & (degrees_of_freedom >= MIN_DEGREES_OF_FREEDOM)
-    squared_residuals = F.sum(F.pow(F.col("observed") - F.col("fit"), 2))
-    variance = fits.where(F.col("grid_step").isNull()).agg(
-        F.when(usable, squared_residuals / degrees_of_freedom)
+def _with_band(fits: DataFrame, student: bool) -> DataFrame:
+    fit, is_on_grid = F.col("fit"), F.col("grid_step").isNotNull()
+    n_missing, squared_residuals, degrees_of_freedom = (
+        fits.where(~is_on_grid)
+        .agg(
+            F.count_if(fit.isNull()),
+            F.sum(F.pow(F.col("observed") - fit, 2)),
+            F.sum(1 - 2 * F.col("leverage") + F.col("squared_coefficients")),
+        )
+        .first()
     )
-    fit, margin = F.col("fit"), BAND_WIDTH * F.col("se")
+    variance, width = None, BAND_WIDTH
+    if not n_missing and (degrees_of_freedom or 0) >= MIN_DEGREES_OF_FREEDOM:
+        variance = squared_residuals / degrees_of_freedom
+        width = _t_quantile(fits.sparkSession, degrees_of_freedom) if student else width
+    margin = width * F.col("se")
     return (
-        fits.where(F.col("grid_step").isNotNull())
-        .withColumn("se", F.sqrt(variance.scalar() * F.col("squared_coefficients")))
+        fits.where(is_on_grid)
+        .withColumn("se", F.sqrt(F.col("squared_coefficients") * variance))
         .select("grid_step", "x", "fit", "se")
         .withColumns({"low": fit - margin, "high": fit + margin})
     )
 
 
+def _t_quantile(spark: SparkSession, degrees_of_freedom: float) -> float:
+    """The half width of a 95% band. Spark SQL has no such function, but Spark ships this class."""
+    distributions = spark._jvm.org.apache.commons.math3.distribution
+    return distributions.TDistribution(degrees_of_freedom).inverseCumulativeProbability(0.975)
+
+
 def _neighbourhoods(positions: DataFrame, points: DataFrame, n_neighbours: int) -> DataFrame:
     """Add the ``first`` rank of a position's neighbours and the ``reach`` to the farthest."""
 
@@ -109,20 +129,22 @@ def _local_fits(positions: DataFrame, points: DataFrame, n_neighbours: int) -> D
 
     A fit is a weighted sum of the points' values. ``squared_coefficients`` sums the squares of
     those weights, and ``leverage`` is the weight of a point that lies at the position itself.
+    A position that is a point has its ``rank``. The few others visit every neighbour.
     """
-    blocks = materialize(
-        points.groupBy(F.expr(f"rank div {BLOCK_POINTS}").alias("block")).agg(
-            F.collect_list(F.struct(F.col("x").alias("point"), "y")).alias("points")
-        )
-    )
-    covered = f"sequence(first div {BLOCK_POINTS}, (first + {n_neighbours - 1}) div {BLOCK_POINTS})"
+    last, top = f"first + {n_neighbours - 1}", 0
+    covering = point_blocks.blocks_between("first", last)
+    if "rank" in positions.columns:
+        top = point_blocks.top_level(n_neighbours)
+        few = point_blocks.few_blocks_between("first", "rank", last, top)
+        covering = F.when(F.isnull("rank"), covering).otherwise(few)
+    blocks = point_blocks.build_blocks(points, top)
     n_tasks = points.sparkSession.sparkContext.defaultParallelism
 
     def sum_over_neighbours(places: DataFrame, sums: list[str]) -> DataFrame:
         # Few rows cause much work here, so their size says nothing about the tasks needed.
-        wanted = places.repartition(n_tasks, "x").selectExpr("*", f"explode({covered}) AS block")
+        wanted = places.repartition(n_tasks, "x").select("*", F.inline(covering))
         return (
-            lookup(wanted, blocks, "block")
+            lookup(wanted, blocks, *point_blocks.BLOCK_KEYS)
             .selectExpr(*places.columns, "inline(points)")
             .where("abs(point - x) < reach")
             .selectExpr("*", "abs(point - x) / reach AS u")
@@ -132,17 +154,16 @@ def _local_fits(positions: DataFrame, points: DataFrame, n_neighbours: int) -> D
         )
 
     # Moments around the weighted mean stay well conditioned, even across a wide gap in the series.
-    centred = sum_over_neighbours(
-        _neighbourhoods(positions, points, n_neighbours), ["sum(w * point) / sum(w) AS centre"]
-    )
+    centre = "sum(mass * w * point) / sum(mass * w) AS centre"
+    centred = sum_over_neighbours(_neighbourhoods(positions, points, n_neighbours), [centre])
     powers = [" * (point - centre)" * power for power in range(5)]
     moments = sum_over_neighbours(
         centred,
         [
-            "count(*) AS n_weighted",
-            *(f"sum(w{term}) AS s{power}" for power, term in enumerate(powers)),
-            *(f"sum(w * w{term}) AS q{power}" for power, term in enumerate(powers)),
-            *(f"sum(w * y{term}) AS t{power}" for power, term in enumerate(powers[:3])),
+            "rint(sum(mass)) AS n_weighted",
+            *(f"sum(mass * w{term}) AS s{power}" for power, term in enumerate(powers)),
+            *(f"sum(mass * w * w{term}) AS q{power}" for power, term in enumerate(powers)),
+            *(f"sum(y_mass * w{term}) AS t{power}" for power, term in enumerate(powers[:3])),
         ],
     )
     return _solve(moments).select(*positions.columns, "fit", "leverage", "squared_coefficients")

@@ -99,12 +99,14 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     rows, strata = mark_drawn(prepared, draw)
     # Ids whose rows were all drawn are far fewer than the known ones, and only drawn rows join.
     drawn = FactTable(rows.where("drawn")).lookup(*_lone_ids(rows))
-    drawn = materialize(drawn.fillna(False, ["lone_user", "lone_movie"]))
+    drawn = drawn.fillna(False, ["lone_user", "lone_movie"])
     goes_back = F.col("lone_user") | F.col("lone_movie")
+    # Only these few rows are stored, so that no pass over the development set needs the join.
+    sent_back = materialize(drawn.where(goes_back))
     return HoldoutSplit(
-        dev=rows.where(~F.col("drawn")).unionByName(drawn.where(goes_back).select(*rows.columns)),
+        dev=rows.where(~F.col("drawn")).unionByName(sent_back.select(*rows.columns)),
         holdout=drawn.where(~goes_back).select(*rows.columns),
-        sent_back=drawn.where(goes_back),
+        sent_back=sent_back,
         strata=strata,
     )
 

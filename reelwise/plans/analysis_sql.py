@@ -10,3 +10,12 @@ FULL_ANALYSIS_RUN = statement(
     """SELECT * FROM leaderboard
     UNION ALL SELECT 8, 'Hold-out', lam, holdout_rmse, n_scored FROM final_score""",
 )
+
+RUN_FIGURES = statement(
+    PARSED_LINES,
+    PARSED_MOVIES,
+    tuning_tables("exported_ratings", "exported_movies"),
+    """SELECT (SELECT count(reason) FROM judged_lines) AS n_rejected,
+        (SELECT count(*) FROM dev) AS n_dev, n_holdout, lam, tuning_rmse, holdout_rmse
+    FROM final_score""",
+)

@@ -37,20 +37,29 @@ def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_histogram(users, F.col("n")).withColumnRenamed("n", "n_users")
 
 
-def release_year_trend(spark: SparkSession, data_dir: str, band: bool = False) -> DataFrame:
+def release_year_trend(
+    spark: SparkSession, data_dir: str, band: bool = False, student: bool = False
+) -> DataFrame:
     """Smooth the mean rating over release years. Every year weighs the same."""
     years = release_year_stats(spark, data_dir)
-    return smooth(years, F.col("release_year"), F.col("mean_rating"), band=band)
+    return smooth(years, F.col("release_year"), F.col("mean_rating"), band=band, student=student)
 
 
-def review_date_trend(spark: SparkSession, data_dir: str, band: bool = False) -> DataFrame:
+def review_date_trend(
+    spark: SparkSession, data_dir: str, band: bool = False, student: bool = False
+) -> DataFrame:
     """Smooth the daily mean rating over time; ``x`` is in days since 1970-01-01."""
-    days = review_date_stats(spark, data_dir)
-    return smooth(days, F.unix_date("review_date"), F.col("mean_rating"), band=band)
+    days, x = review_date_stats(spark, data_dir), F.unix_date("review_date")
+    return smooth(days, x, F.col("mean_rating"), band=band, student=student)
 
 
-def trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both trends with standard errors and 95% bands."""
+def trend_bands(spark: SparkSession, data_dir: str, student: bool = False) -> DataFrame:
+    """Give both trends with standard errors and 95% bands.
+
+    ``student`` takes the bands' width from the t distribution instead of the normal one.
+    """
     trends = {"release_year": release_year_trend, "review_date": review_date_trend}
-    bands = map_concurrently(spark, lambda name: trends[name](spark, data_dir, band=True), trends)
+    bands = map_concurrently(
+        spark, lambda trend: trend(spark, data_dir, band=True, student=student), trends.values()
+    )
     return label_parts(dict(zip(trends, bands)), "series").select("series", *bands[0].columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.stars import usable_rating
 from reelwise.functions.statistics import ranking_score, rmse
+from reelwise.models.bias import BiasModel
 from reelwise.models.fitting import fit_model
 from reelwise.models.registry import ModelRegistry
 from reelwise.operators.features import movie_features, with_features
@@ -35,9 +37,10 @@ RESULT_SCHEMA = (
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit with the feed's ratings, and go live if that beats the history's model on the latest.
+    """Refit with the feed's ratings, and go live if that beats the current model on the latest.
 
-    The tenth of the events that was received last is the trial, which neither version learns from.
+    The current model is the live one or, in a new registry, that of the history. The tenth of the
+    events that was received last is the trial, which the candidate doesn't learn from.
     ``output_dir`` is a registry: as the ``model_dir`` of a scoring job it gives the live version.
     """
     registry, run = ModelRegistry(output_folder(spark, output_dir, "models")), uuid.uuid4().hex
@@ -49,19 +52,27 @@ def retrain_and_promote(
         is_trial = F.col("position") > n_events - math.ceil(TRIAL_SHARE * n_events)
         trial = scratch.store(with_features(events.where(is_trial), catalog))
         additions = events.where(~is_trial).select(*RATING_COLUMNS)
-        training = {"current": history, "candidate": history.unionByName(additions)}
 
-        def judge(version: str) -> Row:
-            model = registry.store(f"{run}-{version}", fit_model(training[version], catalog))
-            if version == "current" and registry.live_version() is None:
-                registry.promote(f"{run}-{version}")
+        def current() -> BiasModel:
+            if registry.live_version() is None:
+                registry.store(f"{run}-current", fit_model(history, catalog))
+                registry.promote(f"{run}-current")
+            return registry.load(registry.live_version())
+
+        def candidate() -> BiasModel:
+            model = fit_model(history.unionByName(additions), catalog)
+            return registry.store(f"{run}-candidate", model)
+
+        def judge(version: Callable[[], BiasModel]) -> Row:
+            model = version()
             error = rmse(F.col("rating"), usable_rating(model.prediction(unseen_as_zero=True)))
             figures = F.lit(model.n_rows), F.count("*"), F.count_if(model.unseen_effects() != "")
             return model.attach(trial).agg(*figures, error, ranking_score(error)).first()
 
-        (*current, to_beat), (*candidate, achieved) = map_concurrently(spark, judge, training)
+        (*old, to_beat), (*new, achieved) = map_concurrently(spark, judge, [current, candidate])
 
     is_better = achieved is not None and achieved < to_beat
-    registry.promote(f"{run}-{'candidate' if is_better else 'current'}")
-    rows = [("current", *current, not is_better), ("candidate", *candidate, is_better)]
+    if is_better:
+        registry.promote(f"{run}-candidate")
+    rows = [("current", *old, not is_better), ("candidate", *new, is_better)]
     return literal_table(spark, rows, RESULT_SCHEMA)

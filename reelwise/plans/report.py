@@ -15,9 +15,10 @@ from reelwise.operators import summaries
 from reelwise.operators.histograms import fixed_width_histogram, histogram, log_histogram
 from reelwise.operators.smoothing import smooth
 from reelwise.operators.unions import stack
-from reelwise.plans.analysis import Analysis, Source
+from reelwise.plans.runs import Analysis, Run, Source
 from reelwise.session import map_concurrently
 from reelwise.sources.folders import TableFolder, output_folder
+from reelwise.sources.versions import Versions
 
 # Every item has these columns, so that one piece of drawing code can render them all.
 MARK_COLUMNS = {
@@ -38,19 +39,23 @@ def full_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Returns one row per mark, by ``kind`` (figure, table or number) and ``item``.
     """
     folder = output_folder(spark, output_dir, "analysis")
-    return write_report(Analysis.finished(folder, Source.of_tables(data_dir)), folder / "report")
+    run = Analysis(Source.of_tables(data_dir), folder).open_or_make()
+    report = Versions(folder / "report").begin(run=run.folder.path)
+    marks = write_report(run, report.folder)
+    report.finish()
+    return marks
 
 
-def write_report(analysis: Analysis, folder: TableFolder) -> DataFrame:
+def write_report(run: Run, folder: TableFolder) -> DataFrame:
     """Store each item of the report as a table of marks, and return them all.
 
     A ``bar`` spans ``low`` to ``high`` along x. For a ``point`` or a ``trend`` they bound y, and
     ``n`` is the number of ratings behind it. A table's ``row`` has its position as x.
     """
     items = [
-        *(("figure", name, build) for name, build in _figures(analysis).items()),
-        *(("table", name, build) for name, build in _tables(analysis).items()),
-        ("number", "quoted_numbers", lambda: _numbers(analysis)),
+        *(("figure", name, build) for name, build in _figures(run).items()),
+        *(("table", name, build) for name, build in _tables(run).items()),
+        ("number", "quoted_numbers", lambda: _numbers(run)),
     ]
 
     def write(item: tuple[str, str, Callable[[], DataFrame]]) -> DataFrame:
@@ -61,8 +66,8 @@ def write_report(analysis: Analysis, folder: TableFolder) -> DataFrame:
     return stack(map_concurrently(folder.spark, write, items))
 
 
-def _figures(analysis: Analysis) -> dict[str, Callable[[], DataFrame]]:
-    summary, mean, n = analysis.summary, F.col("mean_rating"), F.col("n")
+def _figures(run: Run) -> dict[str, Callable[[], DataFrame]]:
+    summary, mean, n = run.summary, F.col("mean_rating"), F.col("n")
 
     def bars(bins: DataFrame) -> DataFrame:
         return _marks(bins, "bar", y="n", low="low", high="high")
@@ -98,36 +103,36 @@ def _figures(analysis: Analysis) -> dict[str, Callable[[], DataFrame]]:
         "ratings_by_review_delay": lambda: points("review_delay", "log10(n)"),
         "mean_by_review_delay": lambda: points("review_delay", "mean_rating"),
         "error_by_shrinkage": lambda: _marks(
-            analysis.sweep(), "point", label="if(is_best, 'best', NULL)", x="lam", y="rmse"
+            run.sweep(), "point", label="if(is_best, 'best', NULL)", x="lam", y="rmse"
         ),
     }
 
 
-def _tables(analysis: Analysis) -> dict[str, Callable[[], DataFrame]]:
+def _tables(run: Run) -> dict[str, Callable[[], DataFrame]]:
     def genres() -> DataFrame:
-        ranked = summaries.genres_by_count(analysis.summary("genre"))
+        ranked = summaries.genres_by_count(run.summary("genre"))
         return _marks(ranked, "row", label="genre", x="place", y="mean_rating", n="n")
 
     return {
         "genres_by_count": genres,
-        "models": lambda: _marks(analysis.leaderboard(), "row", label="model", x="step"),
+        "models": lambda: _marks(run.leaderboard(), "row", label="model", x="step"),
         "model_errors": lambda: _marks(
-            analysis.leaderboard(), "row", label="model", x="step", y="rmse", n="n_scored"
+            run.leaderboard(), "row", label="model", x="step", y="rmse", n="n_scored"
         ),
     }
 
 
-def _numbers(analysis: Analysis) -> DataFrame:
+def _numbers(run: Run) -> DataFrame:
     """The numbers that the text quotes, and each title that several movies share."""
-    movies = analysis.movies()
-    rated = analysis.summary("movie").join(movies, "movie_id", "left")
-    n_columns = len({*analysis.split().holdout.columns, *movies.columns})
+    movies = run.movies()
+    rated = run.summary("movie").join(movies, "movie_id", "left")
+    n_columns = len({*run.split().holdout.columns, *movies.columns})
 
     def values(table: DataFrame, **numbers: Column) -> DataFrame:
         row = table.select(*(value.cast("double").alias(name) for name, value in numbers.items()))
         return _marks(row.unpivot([], None, "name", "value"), "value", label="name", y="value")
 
-    score = analysis.score().withColumn("rmse_goal", F.lit(RMSE_GOAL))
+    score = run.score().withColumn("rmse_goal", F.lit(RMSE_GOAL))
     shared = summaries.shared_titles(rated.dropna(subset="title"))
     return stack(
         [
@@ -138,7 +143,7 @@ def _numbers(analysis: Analysis) -> DataFrame:
                 n_movies=F.count("*"),
                 n_titles=count_values(F.col("title")),
             ),
-            values(analysis.summary("user"), n_users=F.count("*")),
+            values(run.summary("user"), n_users=F.count("*")),
             values(score, **{name: score[name] for name in score.columns}),
             _marks(shared, "shared_title", label="title", y="n_movies"),
         ]

@@ -12,37 +12,50 @@ from reelwise.functions.lines import (
     rejection_reason,
     to_tab_separated,
 )
-from reelwise.session import map_concurrently
-from reelwise.sources.folders import TableFolder, first_bytes
-from reelwise.sources.tables import read_table
+from reelwise.sources.folders import TableFolder
+from reelwise.sources.tables import literal_table, read_table
+from reelwise.sources.text_files import read_text
 
-RATING_FILES = "ratings*.dat*"
-MOVIE_FILES = "movies*.dat*"
-BYTE_ORDER_MARK = "\ufeff"
+RATING_TABLE, RATING_FILES = "rating_lines.parquet", "ratings*.dat*"
+MOVIE_TABLE, MOVIE_FILES = "movie_lines.parquet", "movies*.dat*"
+
+
+def export_names(folder: TableFolder) -> list[str]:
+    """What each export is read from: its table or, without one, its text files.
+
+    The catalogue must be there. Beside it, rating files may be yet to come.
+    """
+    movies = MOVIE_TABLE if folder.exists(MOVIE_TABLE) else MOVIE_FILES
+    ratings = RATING_TABLE if folder.exists(RATING_TABLE) else RATING_FILES
+    is_yet_to_come = folder.has_match(movies) and not folder.has_match(ratings)
+    return [movies] if is_yet_to_come else [movies, ratings]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Headerless text files, plain or compressed, as ``(file_name, line)``."""
-    return _read_text(spark, path).select("position.file_name", "line")
+    return read_text(spark, path).select("file_name", "line")
 
 
 def read_rating_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """The folder's ``rating_lines`` table or, without one, its ``ratings*.dat`` files."""
     folder = TableFolder(spark, input_dir)
-    if folder.exists("rating_lines.parquet"):
+    names = export_names(folder)
+    if RATING_TABLE in names:
         return read_table(spark, input_dir, "rating_lines")
-    return read_lines(spark, folder.path_of(RATING_FILES))
+    if RATING_FILES in names:
+        return read_lines(spark, folder.path_of(RATING_FILES))
+    return literal_table(spark, [], "file_name string, line string")
 
 
 def read_movie_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """The folder's ``movie_lines`` table or, without one, its ``movies*.dat`` files.
 
-    ``line_id`` sorts the lines from old to new; for files, by file name and then by position.
+    ``line_id`` sorts the lines from old to new; for files, by path and then by position.
     """
     folder = TableFolder(spark, input_dir)
-    if folder.exists("movie_lines.parquet"):
+    if MOVIE_TABLE in export_names(folder):
         return read_table(spark, input_dir, "movie_lines")
-    return _read_text(spark, folder.path_of(MOVIE_FILES)).selectExpr("position AS line_id", "line")
+    return read_text(spark, folder.path_of(MOVIE_FILES)).selectExpr("position AS line_id", "line")
 
 
 def parse_rating_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -97,29 +110,8 @@ def write_tab_separated(lines: DataFrame, folder: TableFolder) -> DataFrame:
     path = folder.path_of("tsv")
     writer = converted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file_name").text(path)
-    stored = _read_text(lines.sparkSession, path, "line string, file_name string")
+    stored = read_text(lines.sparkSession, path, "file_name string")
     if not stored.inputFiles():
         stored = converted.limit(0)
     # Spark reads the folder of an empty name back as null.
     return stored.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line")
-
-
-def _read_text(spark: SparkSession, path: str, schema: str = "line string") -> DataFrame:
-    """The lines of text files exactly as written, each with its ``position``.
-
-    Spark drops a byte order mark at the start of a file. It is put back, so that how a line is
-    judged doesn't depend on whether it happens to come first.
-    """
-    files, mark = spark.read.schema(schema).text(path), BYTE_ORDER_MARK.encode()
-    row = F.monotonically_increasing_id().alias("row")
-    position = F.struct("_metadata.file_name", "_metadata.file_block_start", row)
-    lines = files.select("*", position.alias("position"), "_metadata.file_path")
-
-    uris = files.inputFiles()
-    starts = map_concurrently(spark, lambda uri: first_bytes(spark, uri, len(mark)), uris)
-    if marked := [uri.replace(":///", ":/") for uri, start in zip(uris, starts) if start == mark]:
-        is_marked = F.regexp_replace("file_path", ":///", ":/").isin(marked)
-        firsts = lines.where(is_marked).groupBy("file_path").agg(F.min("position")["row"]).collect()
-        lost = F.when(F.col("position.row").isin([first[1] for first in firsts]), BYTE_ORDER_MARK)
-        lines = lines.withColumn("line", F.concat(lost.otherwise(""), "line"))
-    return lines.drop("file_path")

@@ -22,7 +22,6 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark puts this file into a table's folder once every task's output is in place.
 SUCCESS_FILE = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-SET_NOTE = "_set"
 # Once a table is stored, nothing reads the shuffle files that led to it.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -52,7 +51,7 @@ class TableFolder:
             self.write_note(f"_buckets/{name}", {"keys": list(bucket_keys), "count": n_buckets})
             with _catalog_entry(self.spark) as entry:
                 writer = writer.bucketBy(n_buckets, *bucket_keys).sortBy(*bucket_keys)
-                writer.saveAsTable(entry, "parquet", path=self._qualified(name))
+                writer.saveAsTable(entry, "parquet", path=self.qualified(name))
         else:
             writer.parquet(self.path_of(name))
         return self.read(name, table.schema)
@@ -62,20 +61,6 @@ class TableFolder:
         stored = map_concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def write_set(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store tables that make sense only together, such as the parts of a model."""
-        self.write_note(SET_NOTE, {"complete": False})
-        self.write_all(tables)
-        self.write_note(SET_NOTE, {"complete": True})
-
-    def has_complete_set(self) -> bool:
-        return self.read_note(SET_NOTE) == {"complete": True}
-
-    def require_complete_set(self) -> None:
-        """Raise unless the last ``write_set`` ended, so old and new tables are never mixed."""
-        if not self.has_complete_set():
-            raise FileNotFoundError(f"{self.path} holds no completely written set of tables")
-
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a stored table. A known schema saves the job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -87,7 +72,7 @@ class TableFolder:
         if buckets is None:
             return plain
         keys = ", ".join(f"`{key}`" for key in buckets["keys"])
-        location = json.dumps(self._qualified(name), ensure_ascii=False)[1:-1].replace("'", r"\'")
+        location = json.dumps(self.qualified(name), ensure_ascii=False)[1:-1].replace("'", r"\'")
         with _catalog_entry(self.spark) as entry:
             self.spark.sql(
                 f"CREATE TABLE {entry} ({plain.schema.toDDL()}) USING parquet "
@@ -95,10 +80,10 @@ class TableFolder:
             )
             return self.spark.table(entry)
 
-    def write_note(self, name: str, values: Mapping[str, Any]) -> None:
+    def write_note(self, name: str, values: Mapping[str, Any], overwrite: bool = True) -> None:
         """Store a few values of bookkeeping as a JSON file."""
         file_system, path = self._locate(f"{name}.json")
-        stream = file_system.create(path, True)
+        stream = file_system.create(path, overwrite)
         try:
             stream.write(json.dumps(values).encode())
         finally:
@@ -121,6 +106,10 @@ class TableFolder:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def has_match(self, pattern: str) -> bool:
+        file_system, path = self._locate(pattern)
+        return bool(file_system.globStatus(path))
+
     def last_children_with(self, file_name: str) -> Iterator[str]:
         """The subfolders that hold a file of this name, backwards by name and checked on demand."""
         file_system, pattern = self._locate("*")
@@ -130,7 +119,8 @@ class TableFolder:
             if children[index].isDirectory() and self.exists(f"{name}/{file_name}"):
                 yield name
 
-    def _qualified(self, name: str) -> str:
+    def qualified(self, name: str = "") -> str:
+        """The full path, with its file system, of the folder or of something in it."""
         file_system, path = self._locate(name)
         return file_system.makeQualified(path).toString()
 
@@ -156,18 +146,6 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def first_bytes(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
-    """How the content of a plain or compressed file begins."""
-    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
-    stream = path.getFileSystem(settings).open(path)
-    try:
-        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
-    finally:
-        stream.close()
-
-
 def read_small_file(spark: SparkSession, location: str, max_bytes: int) -> bytes:
     """The content of a file at any path that Spark can read, unless it is too large."""
     file_system, path = _hadoop_path(spark, location)

@@ -20,6 +20,7 @@ from reelwise.models.bias import CONTEXT_EFFECTS, BiasModel
 from reelwise.operators.features import movie_features, with_features
 from reelwise.sources.folders import Scratch, TableFolder
 from reelwise.sources.segments import AppendTable, KeyedTable
+from reelwise.sources.versions import Versions
 from reelwise.streaming.runner import StreamJob, first_deliveries, table_sink
 
 PREDICTIONS_SCHEMA = "request_id bigint, user_id bigint, movie_id bigint, prediction double"
@@ -115,6 +116,6 @@ def user_effects(feed: DataFrame, model: BiasModel, folder: TableFolder) -> Stre
 
 
 def _pin(model: BiasModel, folder: TableFolder) -> BiasModel:
-    if not (folder / "model").has_complete_set():
+    if Versions(folder / "model").current() is None:
         model.save(folder / "model")
     return BiasModel.load(folder / "model")

@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from operator import itemgetter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -93,13 +94,33 @@ def error_of(residuals: Sequence[float]) -> float | None:
     return math.sqrt(np.mean(np.square(residuals))) if residuals else None
 
 
+def local_coefficients(x: np.ndarray, at: float, span: float) -> np.ndarray:
+    """The weight of each point in the fit at one position, by a singular value decomposition."""
+    distance = np.abs(x - at)
+    reach = np.sort(distance)[math.floor(span * len(x)) - 1]
+    root_weight = np.clip(1 - (distance / reach) ** 3, 0, None) ** 1.5
+    nearest = x[distance.argmin()]
+    design = np.vander(x - nearest, 3) * root_weight[:, None]
+    scale = np.linalg.norm(design, axis=0)
+    return (np.vander([at - nearest], 3)[0] / scale) @ np.linalg.pinv(design / scale) * root_weight
+
+
+def local_regression(x: np.ndarray, y: np.ndarray, span: float) -> SimpleNamespace:
+    """``fit`` and ``se`` on a ``grid`` of 80 positions, from the whole matrix of coefficients."""
+    grid = np.linspace(x.min(), x.max(), 80)
+    hat, on_grid = (np.array([local_coefficients(x, at, span) for at in xs]) for xs in (x, grid))
+    freedom = len(x) - 2 * hat.trace() + (hat**2).sum()
+    se = np.sqrt(((y - hat @ y) ** 2).sum() / freedom * (on_grid**2).sum(axis=1))
+    return SimpleNamespace(grid=grid, fit=on_grid @ y, se=se, freedom=freedom)
+
+
 class Model:
     """Effects fitted in order. The delay's leaves out the year's, unless ``chained``."""
 
     def __init__(
         self,
         rows: list[dict],
-        lam: float = 5,
+        lam: float | dict[str, float] = 5,
         mu: float | None = None,
         keys: Sequence[str] = KEYS,
         chained: bool = False,
@@ -111,8 +132,9 @@ class Model:
             for row in rows:
                 explained = sum(self.effects[name][row[name]] for name in earlier)
                 left[row[key]].append(row["rating"] - self.mu - explained)
+            shrinkage = lam[key] if isinstance(lam, dict) else lam
             self.effects[key] = {
-                value: sum(rest) / (len(rest) + lam) for value, rest in left.items()
+                value: sum(rest) / (len(rest) + shrinkage) for value, rest in left.items()
             }
 
     def knows(self, row: dict) -> bool:

@@ -1,5 +1,7 @@
 import html
+import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -56,6 +58,114 @@ def test_everything_inside_the_article_is_kept_in_order():
     assert main_text(page) == f"A & B unbreakable 😀<p> link loose one two 1 2 {ONE} {TWO} x # y Hi"
 
 
+FOUR, STORY = BODY * 2, f"{ONE} {TWO} {ONE} {TWO}"
+MISLEADING = {
+    f'<article class="post category-social"><h2>T</h2>{FOUR}</article>': f"T {STORY}",
+    f'<article class="story sponsored">{FOUR}</article><div>Imprint</div>': STORY,
+    f'<div class="content-sidebar-wrap"><article>{FOUR}</article></div>': STORY,
+    f'<div class="sidebar-left"><div>{FOUR}</div></div><div>Imprint</div>': STORY,
+    f'<x-shell class="menu-open"><div>{FOUR}</div></x-shell>': STORY,
+    f'<form><div id="content"><h2>T</h2>{FOUR}</div></form>': f"T {STORY}",
+    f'<main><h1>T</h1><article class="post has-comments">{FOUR}</article></main>': f"T {STORY}",
+    f'<div><a name="top">{FOUR}</div>': STORY,
+    f'<div>{FOUR}</div><div class="text-center"><p>Call us today.</p></div>': STORY,
+    f"<div>{FOUR}</div><article><p>Next week, a story about something else.</p></article>": STORY,
+    f"<main><header><h1>T</h1></header>{FOUR}</main>": f"T {STORY}",
+    f'<article>{BODY}<section id="related-work">{BODY}</section></article>': STORY,
+    f'<article>{FOUR}<ol class="commentlist"><li>{CHATTER}</ol></article>': STORY,
+    f'<article>{FOUR}<section id="reader-comments">{CHATTER}</section></article>': STORY,
+    f'<article>{FOUR}<div id="comments">{CHATTER * 20}</div></article>': STORY,
+    f'<div>{FOUR}</div><div class="post-comments">{CHATTER}</div>': STORY,
+}
+
+
+@pytest.mark.parametrize("page", MISLEADING, ids=range(len(MISLEADING)))
+def test_scores_outweigh_misleading_names_and_tags(page):
+    assert main_text(page) == MISLEADING[page]
+
+
+def random_division(draw, depth):
+    """A list of at least two children: divisions, and paragraphs as ``(link text, plain text)``."""
+
+    def words(most):
+        return "".join(f"w{draw.randrange(99)}{draw.choice('----,')}" for _ in range(most))
+
+    def paragraph():
+        return words(draw.choice([0, 0, 2, 20])), words(draw.randint(1, 90))
+
+    children = range(draw.randint(2, 4))
+    nests = [depth and draw.random() < 0.5 for _ in children]
+    return [random_division(draw, depth - 1) if nested else paragraph() for nested in nests]
+
+
+def markup(node):
+    if isinstance(node, list):
+        return f"<div>{''.join(map(markup, node))}</div>"
+    return f"<p><a href=x>{node[0]}</a>{node[1]}</p>"
+
+
+def scored_by_recursion(root):
+    """The main text of a tree of unnamed divisions, scoring each from scratch."""
+
+    def below(node, depth=0):
+        yield node, depth
+        for child in node if isinstance(node, list) else ():
+            yield from below(child, depth + 1)
+
+    def paragraphs(node):
+        return [(each, depth) for each, depth in below(node) if isinstance(each, tuple)]
+
+    def density(node):
+        linked, plain = (sum(len(each[side]) for each, _ in paragraphs(node)) for side in (0, 1))
+        return linked / (linked + plain)
+
+    def score(node):
+        shares, total = {1: 1, 2: 1 / 2, 3: 1 / 6, 4: 1 / 9, 5: 1 / 12}, 0
+        for parts, depth in paragraphs(node):
+            text = "".join(parts)
+            earned = min(len(text) / 25, 1) + text.count(",") + min(len(text) // 100, 3)
+            total += earned * shares.get(depth, 0)
+        return total * (1 - density(node))
+
+    def texts(node):
+        if isinstance(node, tuple):
+            return ["".join(node)]
+        kept = (child for child in node if isinstance(child, tuple) or density(child) <= 0.5)
+        return [text for child in kept for text in texts(child)]
+
+    def continues(node):
+        is_prose = isinstance(node, tuple) and len("".join(node)) >= 80
+        return density(node) <= 0.25 and (is_prose or score(node) >= 0.2 * score(best))
+
+    divisions = [node for node, _ in below(root) if isinstance(node, list)]
+    best = max(divisions, key=score)
+    family = next((node for node in divisions if any(child is best for child in node)), [best])
+    return " ".join(t for node in family if node is best or continues(node) for t in texts(node))
+
+
+def test_the_job_matches_a_recursive_scorer_on_pages_without_any_hints(spark, tmp_path):
+    trees = [random_division(random.Random(seed), depth=6) for seed in range(300)]
+    rows = [(number, "url", markup(tree)) for number, tree in enumerate(trees)]
+    pages = table(spark, rows, "page_id bigint, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    found = [text for _, _, text, _ in tuples(jobs.page_texts(spark, str(tmp_path)))]
+    assert found == list(map(scored_by_recursion, trees))
+
+
+@pytest.mark.parametrize(
+    "page_of",
+    [lambda n: "<b>" * n + "<div>" + "<i>" * n + "text" + "</b>" * n, lambda n: "<ul>text" * n],
+    ids=["misnested", "nested lists"],
+)
+def test_time_grows_in_proportion_to_the_page(page_of):
+    def seconds(n_tags):
+        started = time.process_time()
+        assert main_text(page_of(n_tags)).endswith("text")
+        return time.process_time() - started
+
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
 FRAGMENTS = (
     "<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <tr> <table> </table> <nav> </nav> "
     "<article> <svg/> </svg> <br/> <form> <h1> <![x <!-- --> <? & &#99999999999; < > text,text"

@@ -1,8 +1,10 @@
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.llm import jobs
 from reelwise.llm.json_schema import violations
 from reelwise.llm.tool_calls import link_tool_calls, serialise_conversations
 from tests.llm.support import table
@@ -57,7 +59,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, without_
     ]
     text = json.dumps({"messages": expected}, sort_keys=True, separators=",:", ensure_ascii=False)
     found = serialise_conversations(link_tool_calls(table(spark, rows[::-1] + rows, TURNS), TOOLS))
-    assert [tuple(row) for row in found.collect()] == [(1, 0, 0, text, 12, 5, [])]
+    assert [tuple(row) for row in found.collect()] == [(1, 0, text, 12, 5, [])]
 
 
 def test_every_fault_is_named_and_nothing_is_dropped(shuffling_spark):
@@ -94,16 +96,131 @@ def test_every_fault_is_named_and_nothing_is_dropped(shuffling_spark):
     ]
 
 
-def test_a_long_conversation_with_tied_turns_is_cut_into_ordered_parts(spark):
-    rows = [(1, turn, "user", f"{turn}") for turn in range(-3, 60)]
-    rows += [(1, turn, "user", f"tie {n}") for turn in (25, None) for n in range(200)]
-    messages = link_tool_calls(table(spark, rows, TURNS), TOOLS)
-    parts = serialise_conversations(messages, turns_per_part=10, messages_per_part=20)
-    parts = parts.orderBy(F.asc_nulls_last("first_turn"), "piece").collect()
-    expected = [json.loads(row.json) for row in messages.orderBy("place").collect()]
-    assert [message for part in parts for message in json.loads(part.json)["messages"]] == expected
-    assert len(expected) == len(rows)
-    assert max(part.n_messages for part in parts) < 40
+def test_odd_members_are_kept_and_flagged(spark):
+    quoted, huge = {"n": 1, "say": 'a \\" </tool_call> b <tool_call>'}, '{"id":"b","content":1e400}'
+    calls = [
+        '{"id":"b","name":"add","parameters":{"n":1},"depends_on":"a"}',
+        '{"id":"never closed',
+        json.dumps({"id": "a", "name": "add", "arguments": quoted}),
+        '{"id":"c","name":"add","arguments":{"m":1e400,"text":"1e400"}}',
+    ]
+    texts = [
+        ("assistant", "".join(f"<tool_call>{body}</tool_call>" for body in calls)),
+        ("tool", '{"id":"a","error":"disk full","is_error":true}'),
+        ("tool", huge),
+        ("tool", result("c", "1e400")),
+    ]
+    turns = table(spark, [(1, turn, *said) for turn, said in enumerate(texts)], TURNS)
+    rows = link_tool_calls(turns, TOOLS).orderBy("place").collect()
+    expected = [
+        ({"content": calls[1]}, ["malformed_call"]),
+        ({"id": "a", "arguments": quoted}, []),
+        ({"id": "a", "extra": {"error": "disk full", "is_error": True}}, ["unknown_member"]),
+        ({"id": "c", "raw": calls[3]}, ["extreme_number"]),
+        ({"id": "c", "content": "1e400"}, []),
+        (
+            {"id": "b", "depends_on": ["a"], "extra": {"parameters": {"n": 1}}},
+            ["unknown_member", "mistyped_member"],
+        ),
+        ({"id": "b", "raw": huge}, ["extreme_number"]),
+    ]
+    for row, (members, problems) in zip(rows, expected, strict=True):
+        assert {name: json.loads(row.json)[name] for name in members} == members
+        assert row.problems == problems
+
+
+def random_log(draw):
+    turns = []
+    for _ in range(draw.randint(1, 14)):
+        role, ids = draw.choice(["user", "assistant", "tool", "tool"]), "abcdefg"
+        text = result(draw.choice(ids), len(turns)) if role == "tool" else draw.choice(["", "é"])
+        for _ in range(draw.randint(0, 4) * (role == "assistant")):
+            name, n = draw.choice(["add"] * 5 + ["no"]), draw.choice([1, 2, "</tool_call>"])
+            needs = draw.sample(ids, draw.randint(0, 2))
+            text += call(draw.choice(ids), *needs, name=name, arguments={"n": n})
+        turns.append((role, text))
+    return turns
+
+
+def plain_linker(turns):
+    """The messages and problems of one conversation, with all of it in memory."""
+    messages, problems, first_calls, needs = {}, set(), {}, []
+    for turn, (role, text) in enumerate(turns):
+        speech, start, rest = text.partition("<tool_call>")
+        if role != "tool" and (speech or not start):
+            messages[turn, 0] = {"role": role, "content": speech}
+        waiting, ordered = [], []
+        while rest:
+            body, end = json.JSONDecoder().raw_decode(rest)
+            waiting.append(body)
+            rest = rest[end:].partition("<tool_call>")[2]
+        while free := [c for c in waiting if not {w["id"] for w in waiting} & {*c["depends_on"]}]:
+            ordered, waiting = ordered + free, [body for body in waiting if body not in free]
+        problems |= {"cyclic_dependency"} if waiting else set()
+        for rank, body in enumerate(ordered + waiting):
+            place, needed = (turn, 2 * rank + 1), sorted(body.pop("depends_on"))
+            messages[place] = body | {"role": "tool_call"}
+            messages[place] |= {"depends_on": needed} if needed else {}
+            needs += [(turn, other) for other in needed]
+            if first_calls.setdefault(body["id"], place) != place:
+                problems.add("duplicate_id")
+            if body["name"] not in TOOLS or isinstance(body["arguments"]["n"], str):
+                problems.add("$.n: type" if body["name"] in TOOLS else "unknown_tool")
+    if any(other not in first_calls or first_calls[other][0] > turn for turn, other in needs):
+        problems.add("unmet_dependency")
+
+    answered = set()
+    for turn, body in ((n, json.loads(t)) for n, (role, t) in enumerate(turns) if role == "tool"):
+        asked, place, body["role"] = first_calls.get(body["id"]), (turn, 0), "tool"
+        body |= {"name": messages[asked]["name"]} if asked else {}
+        problems |= set() if asked else {"orphan_result"}
+        if body["id"] in answered:
+            problems.add("duplicate_result")
+        elif asked:
+            place = (asked[0], asked[1] + 1)
+            problems |= {"early_result"} if turn < asked[0] else set()
+        messages[place] = body
+        answered.add(body["id"])
+    problems |= {"no_result"} if set(first_calls) - answered else set()
+    return [messages[place] for place in sorted(messages)], sorted(problems)
+
+
+def test_the_job_matches_a_plain_linker_on_random_logs(shuffling_spark, tmp_path, without_python):
+    logs = [random_log(random.Random(seed)) for seed in range(200)]
+    logs.append([("assistant", call("a", "a", arguments={"n": 1})), ("tool", result("a"))] * 600)
+    rows = [(n, turn, *said) for n, log in enumerate(logs) for turn, said in enumerate(log)]
+    table(shuffling_spark, rows, TURNS).write.parquet(str(tmp_path / "conversations.parquet"))
+    (tmp_path / "tools.json").write_text(json.dumps(TOOLS))
+    found = jobs.chat_documents(shuffling_spark, str(tmp_path), str(tmp_path / "tools.json"))
+    for row, (said, problems) in zip(sorted(found.collect()), map(plain_linker, logs), strict=True):
+        text = json.dumps({"messages": said}, sort_keys=True, separators=",:", ensure_ascii=False)
+        assert (json.loads(row.json), row.problems) == ({"messages": said}, problems)
+        assert row.json == text
+
+
+def test_a_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    rows = [(1, 5 * turn + 4, ("user", "assistant")[turn % 2], "hi") for turn in range(52)]
+    rows += [(2, turn, "user", "hi") for turn in (0, 1000, 2000, 10**12, None)]
+    rows += [(3, turn, "user", "hi") for turn in range(5000)]
+    found = serialise_conversations(link_tool_calls(table(spark, rows, TURNS), TOOLS))
+    assert sorted(found.select("conv_id", "n_messages").collect()) == [(1, 52), (2, 5), (3, 5000)]
+
+
+def test_parts_count_messages_and_begin_with_a_user_turn(shuffling_spark, without_python):
+    roles = {turn: "assistant" if turn % 3 or 20 < turn < 70 else "user" for turn in range(-2, 99)}
+    rows = [(None, 1000 * turn, role, f"{turn}") for turn, role in roles.items()]
+    rows += [(None, turn, "user", f"tie {n}") for turn in (80_000, None) for n in range(200)]
+    rows += [(2, 1000 * turn, "user", "short") for turn in range(20)]
+    messages = link_tool_calls(table(shuffling_spark, rows, TURNS), TOOLS)
+    *parts, short = serialise_conversations(messages, 20).orderBy("conv_id", "part").collect()
+    assert (short.part, short.n_messages) == (0, 20)
+    assert [part.part for part in parts] == list(range(len(parts)))
+
+    said = [json.loads(part.json)["messages"] for part in parts]
+    in_order = messages.where("conv_id IS NULL").orderBy("place").collect()
+    assert sum(said, []) == [json.loads(row.json) for row in in_order] and len(in_order) == 501
+    assert all(part[0]["role"] == "user" for part in said[1:])
+    assert [len(part) for part in said if len(part) > 23] == [54]
 
 
 def test_an_empty_table(spark):

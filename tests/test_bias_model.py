@@ -116,12 +116,18 @@ def test_a_saved_model_comes_back_whole(models, folder):
     assert_same_rows(loaded.as_table(), model.as_table())
 
 
-def test_a_partly_replaced_model_is_refused(spark, models, folder):
-    models.model(INDEX["shrunk"]).save(folder)
-    with pytest.raises(Stopped):
-        models.model(INDEX["plain"]).save(StoppingFolder(spark, folder.path, "user_effects"))
+def test_a_partly_saved_model_is_never_loaded_and_spares_the_one_before(spark, models, folder):
+    def save_partly():
+        with pytest.raises(Stopped):
+            models.model(INDEX["plain"]).save(StoppingFolder(spark, folder.path, "user_effects"))
+
+    save_partly()
     with pytest.raises(FileNotFoundError):
         BiasModel.load(folder)
+    shrunk = models.model(INDEX["shrunk"])
+    shrunk.save(folder)
+    save_partly()
+    assert_same_rows(BiasModel.load(folder).as_table(), shrunk.as_table())
 
 
 def test_scoring_with_a_saved_model_needs_no_ratings(spark, awkward_dir, folder, tmp_path):

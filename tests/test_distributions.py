@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.operators import point_blocks
 from reelwise.operators.histograms import fixed_width_histogram, histogram, log_histogram
 from reelwise.operators.smoothing import smooth
+from reelwise.sources.folders import materialize
 from reelwise.sources.tables import literal_table
+from tests.by_hand import local_regression
 
 
 def values_of(spark, values):
@@ -22,17 +25,6 @@ def smoothed(spark, x, y, **options):
     return curve.toPandas().sort_values("grid_step")
 
 
-def coefficients(x, at, span):
-    """The weight of each point in the fit at one position, by a singular value decomposition."""
-    distance = np.abs(x - at)
-    reach = np.sort(distance)[math.floor(span * len(x)) - 1]
-    root_weight = np.clip(1 - (distance / reach) ** 3, 0, None) ** 1.5
-    nearest = x[distance.argmin()]
-    design = np.vander(x - nearest, 3) * root_weight[:, None]
-    scale = np.linalg.norm(design, axis=0)
-    return (np.vander([at - nearest], 3)[0] / scale) @ np.linalg.pinv(design / scale) * root_weight
-
-
 def test_half_star_bins_are_right_closed_and_complete(spark):
     bins = fixed_width_histogram(values_of(spark, [-0.5, 0.75, 0.76, 1.0]), F.col("x"))
     assert sorted(bins.collect()) == [(-1, -0.5, 1), (0, 0.0, 0), (1, 0.5, 1), (2, 1.0, 2)]
@@ -55,20 +47,51 @@ def test_a_quadratic_is_reproduced(spark):
     assert curve["fit"].to_numpy() == pytest.approx(2 - 0.3 * curve["x"] + 0.01 * curve["x"] ** 2)
 
 
-@pytest.mark.parametrize("outliers", [[], [9999]])
-def test_fit_and_band_equal_weighted_least_squares(spark, outliers):
+@pytest.mark.parametrize(
+    "n_points, outliers",
+    [(250, []), (250, [9999]), (2000, [9999]), (1500, [*range(-(10**7), 450 - 10**7)])],
+)
+def test_fit_and_band_equal_weighted_least_squares(spark, n_points, outliers):
     rng, span = np.random.default_rng(2), Fraction(3, 10)
-    x = np.r_[1500 + np.cumsum(rng.integers(1, 3, size=250)), outliers].astype(float)
+    x = np.r_[1500 + np.cumsum(rng.integers(1, 3, size=n_points)), outliers].astype(float)
     y = np.sin(x / 30) + rng.normal(scale=0.2, size=len(x))
-    curve = smoothed(spark, x, y, span=span, band=True)
-
-    hat = np.array([coefficients(x, at, span) for at in x])
-    variance = ((y - hat @ y) ** 2).sum() / (len(x) - 2 * hat.trace() + (hat**2).sum())
-    on_grid = np.array([coefficients(x, at, span) for at in curve["x"]])
-    se = np.sqrt(variance * (on_grid**2).sum(axis=1))
-    assert curve["fit"].to_numpy() == pytest.approx(on_grid @ y, rel=1e-7)
-    assert curve["se"].to_numpy() == pytest.approx(se, rel=1e-7)
-    assert (curve["high"] - curve["low"]).to_numpy() == pytest.approx(2 * 1.96 * se, rel=1e-7)
+    curve, expected = smoothed(spark, x, y, span=span, band=True), local_regression(x, y, span)
+    assert curve["fit"].to_numpy() == pytest.approx(expected.fit, rel=1e-7)
+    assert curve["se"].to_numpy() == pytest.approx(expected.se, rel=1e-7)
+    width = (curve["high"] - curve["low"]).to_numpy()
+    assert width == pytest.approx(2 * 1.96 * expected.se, rel=1e-7)
+
+
+def test_a_few_stand_ins_give_the_exact_sums_over_long_stretches(spark):
+    n_points, n_neighbours = 100_000, 15_000
+    x = np.cumsum(np.random.default_rng(4).exponential(size=n_points) ** 3)
+    rows = zip(range(n_points), x.tolist(), np.cos(x).tolist())
+    top = point_blocks.top_level(n_neighbours)
+    points = materialize(literal_table(spark, rows, "rank bigint, x double, y double"))
+    covering = point_blocks.few_blocks_between("id", "id + 5000", f"id + {n_neighbours - 1}", top)
+    stretches = spark.range(0, n_points - n_neighbours, 997).select("id", F.inline(covering))
+    found = stretches.join(point_blocks.build_blocks(points, top), point_blocks.BLOCK_KEYS)
+
+    for first, own in found.selectExpr("id", "inline(points)").toPandas().groupby("id"):
+        low, middle, high = x[[first, first + 5000, first + n_neighbours - 1]]
+
+        def weight(at):
+            u = (at - middle) / (np.where(at < middle, low, high) - middle)
+            return np.maximum(1 - u**3, 0) ** 6 * u**4
+
+        assert len(own) < 1400
+        assert own.mass @ weight(own.point) == pytest.approx(weight(x).sum(), rel=1e-10)
+        assert own.y_mass @ weight(own.point) == pytest.approx(weight(x) @ np.cos(x), abs=1e-9)
+
+
+def test_a_student_band_leaves_five_percent_outside(spark):
+    x, y = np.arange(20.0), np.random.default_rng(5).normal(size=20)
+    curve = smoothed(spark, x, y, span=Fraction(1, 2), band=True, student=True)
+    width, freedom = (curve.high - curve.fit) / curve.se, local_regression(x, y, 0.5).freedom
+    t = np.linspace(0, width.mean(), 10_001)
+    peak = math.gamma((freedom + 1) / 2) / math.gamma(freedom / 2) / math.sqrt(freedom * math.pi)
+    density = peak * (1 + t**2 / freedom) ** (-(freedom + 1) / 2)
+    assert width.min() > 2.1 and 2 * np.trapezoid(density, t) == pytest.approx(0.95)
 
 
 def test_a_short_series_keeps_its_grid_but_has_no_fit(spark):

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from reelwise.models.registry import load_model
+from reelwise.models.registry import ModelRegistry, load_model
 from reelwise.plans import analysis, promotion, selection, splitting
 from tests import by_hand
 from tests.by_hand import KEYS, Model, by_weeks, mean
@@ -152,3 +152,8 @@ def test_the_better_model_goes_live_and_a_stop_leaves_the_current(
     expected = [("current", *current, not wins), ("candidate", *candidate, wins)]
     assert_rows(promotion.retrain_and_promote(spark, data_dir, folder.path), expected)
     assert load_model(folder).n_rows == (candidate if wins else current)[0]
+
+    live = ModelRegistry(folder).live_version()
+    again = promotion.retrain_and_promote(spark, data_dir, folder.path)
+    assert_rows(again.where("is_live"), [("current", *(candidate if wins else current), True)])
+    assert ModelRegistry(folder).live_version() == live
