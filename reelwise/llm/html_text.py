@@ -35,6 +35,8 @@ LAYOUT_NAMES = set(
 CONTENT_NAMES = set("article body content entry main post story text".split())
 CONTENT_TAGS = {"article", "main"}
 INTRUDER_FACTOR, LAYOUT_FACTOR, CONTENT_FACTOR = 0.01, 0.1, 1.5
+# However long a thread of comments grows, it weighs no more than one of so many characters.
+THREAD_CHARS = 4000
 # To count as an article, scaled-down text must still earn as much as one plain sentence.
 MIN_SCALED_POINTS = 1
 
@@ -84,9 +86,11 @@ def main_text(html: str) -> str:
     container, holds_best = _widen(best), set(_lineage(best))
 
     def is_furniture(element: Element) -> bool:
-        """Scaled down by a name of its own, and then only a small part of the article."""
+        """Scaled down by a name of its own: an intruder, or a small part of the article."""
+        if weights[element] == weights[element.parent]:
+            return False
         is_large = is_credible(element) and held[element] >= SIBLING_SHARE * held[container]
-        return weights[element] < weights[element.parent] and not is_large
+        return _is_intruder(element) or not is_large
 
     kept = {container}
     for element in page.elements[1:]:
@@ -102,12 +106,16 @@ def main_text(html: str) -> str:
     return " ".join(block.text for block in page.blocks if block.element in kept)
 
 
+def _is_intruder(element: Element) -> bool:
+    return not INTRUDER_NAMES.isdisjoint(element.names | element.topic)
+
+
 def _name_factor(element: Element, root: Element) -> float:
     """What an element's names do to the points of all text in it."""
     names, factor = element.names, 1.0
     names_content = not CONTENT_NAMES.isdisjoint(names)
-    if not INTRUDER_NAMES.isdisjoint(names | element.topic):
-        factor = INTRUDER_FACTOR
+    if _is_intruder(element):
+        factor = INTRUDER_FACTOR * THREAD_CHARS / max(element.n_chars, THREAD_CHARS)
     elif names & LAYOUT_NAMES or element.tag == "form" or ("header" in names and not names_content):
         factor = LAYOUT_FACTOR
     wraps_page = element.has_main or (element.has_headline and 2 * element.n_chars > root.n_chars)

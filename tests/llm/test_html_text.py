@@ -76,6 +76,7 @@ MISLEADING = {
     f'<article>{FOUR}<section id="reader-comments">{CHATTER}</section></article>': STORY,
     f'<article>{FOUR}<div id="comments">{CHATTER * 20}</div></article>': STORY,
     f'<div>{FOUR}</div><div class="post-comments">{CHATTER}</div>': STORY,
+    f'<div>{FOUR}</div><div id="comments">{CHATTER * 500}</div>': STORY,
 }
 
 
