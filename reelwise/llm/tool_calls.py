@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import has_word, let, record, with_fields
@@ -184,6 +184,7 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     name, arguments = F.col("name"), F.col("arguments")
     is_malformed = F.col("id").isNull() | name.isNull()
     broken = (F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items())
+    against_schema = F.coalesce(*broken, _problems(unknown_tool=name.isNotNull()))
     oddities = _problems(
         malformed_call=is_malformed,
         cyclic_dependency=F.col("is_stuck"),
@@ -207,9 +208,7 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
             extra=F.when(~is_malformed, F.col("extra")),
             raw=F.when(~is_malformed & F.col("is_extreme"), F.col("raw")),
         ).alias("json"),
-        F.concat(
-            oddities, F.coalesce(*broken, _problems(unknown_tool=name.isNotNull()))
-        ).alias("problems"),
+        F.concat(oddities, against_schema).alias("problems"),
     )
 
 

@@ -24,10 +24,8 @@ def result(id_, content="done"):
 
 
 def linked(spark, rows):
-    messages = link_tool_calls(
-        table(spark, rows, TURNS), TOOLS
-    ).orderBy("conv_id", "place").collect()
-    return [(row.role, json.loads(row.json).get("id"), *row.problems) for row in messages]
+    messages = link_tool_calls(table(spark, rows, TURNS), TOOLS).orderBy("conv_id", "place")
+    return [(row.role, json.loads(row.json).get("id"), *row.problems) for row in messages.collect()]
 
 
 def test_calls_follow_their_dependencies_and_results_their_calls(spark, without_python):
@@ -43,9 +41,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, without_
 
     def exchange(id_, content, arguments, *needs):
         common = {"id": id_, "name": "add"}
-        asked = {
-            "role": "tool_call", "arguments": arguments
-        } | ({"depends_on": needs} if needs else {})
+        asked = {"role": "tool_call", "arguments": arguments}
+        asked |= {"depends_on": needs} if needs else {}
         return common | asked, common | {"role": "tool", "content": content}
 
     expected = [
