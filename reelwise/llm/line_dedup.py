@@ -8,7 +8,9 @@ operations are used.
 A bucket is never expanded into all its pairs. Each member is compared with the bucket's leader, its
 most frequent line, which joins most of a family of variants. Only the members left outside are then
 held against the leader's other members, in tiles and through a cheap bound that never rules out a
-link. So no link that would join two groups is lost.
+link. Lines that share a template without being alike are nearly all outsiders, so a family with
+more than one block of them is first dealt anew, by each line's rarest shingles. That is exact too,
+and no link that would join two groups is lost.
 """
 
 from __future__ import annotations
@@ -30,10 +32,11 @@ from reelwise.llm.columns import (
 from reelwise.llm.components import connected_components
 from reelwise.llm.groups import with_group_values
 from reelwise.llm.minhash import MinHash, jaccard
+from reelwise.llm.prefix_filter import file_under_rarest
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.sizing import shuffle_partitions
 from reelwise.operators.unions import label_parts
-from reelwise.sources.folders import Scratch, materialize
+from reelwise.sources.folders import Scratch, materialize, write_measured
 
 LINES_PER_BLOCK = 1024
 # Spark's row numbers leave the bits from here on free, up to 16 million partitions.
@@ -118,11 +121,13 @@ def _group_alike(
     groups = connected_components(_verify(candidates, lines, minhash))
 
     members = candidates.join(groups, "node", "left")
-    members = scratch.store(members.withColumn("component", F.coalesce("component", "node")))
-    divided, n_divided = scratch.store_counted(_divided_families(members, block_size))
-    if not n_divided:
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    members, n_rows = _keep_divided(members, block_size, scratch)
+    if n_rows > 1:
+        members = _redeal_crowded(members, lines, minhash, scratch)
+        members, n_rows = _keep_divided(members, block_size, scratch)
+    if not n_rows:
         return groups
-    members = lookup(members, divided, "leader", how="inner")
     parities = minhash.parities(lines.join(members, "node", "left_semi"))
     close = _close_to_outsiders(scratch.store(members.join(parities, "node")), minhash)
     further, n_further = scratch.store_counted(_verify(scratch.store(close), lines, minhash))
@@ -139,6 +144,28 @@ def _verify(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     return compared.where(F.col("value") >= minhash.threshold).select(*ends)
 
 
+def _keep_divided(members: DataFrame, block_size: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The members of ``_divided_families``, and the most blocks of outsiders that one has."""
+    members = scratch.store(members)
+    families = _divided_families(members, block_size)
+    families, found = write_measured(scratch.store, families, n_rows=F.max("n_rows"))
+    return lookup(members, families, "leader", how="inner"), found["n_rows"] or 0
+
+
+def _redeal_crowded(
+    members: DataFrame, lines: DataFrame, minhash: MinHash, scratch: Scratch
+) -> DataFrame:
+    """Replace the families with several blocks of outsiders by families of rare shingles."""
+    columns, is_crowded = ["node", "leader", "component"], F.col("n_rows") > 1
+    crowd = lines.join(members.where(is_crowded).select("node", "component").distinct(), "node")
+    codes = F.array_distinct(minhash.shingles(F.col("line"))).alias("codes")
+    sets = scratch.store(crowd.select("node", "component", codes))
+    filed = scratch.store(file_under_rarest(sets, minhash.threshold))
+    scratch.release(sets)
+    redealt = with_group_values(filed, "bucket", leader=F.min("node")).select(columns)
+    return redealt.union(members.where(~is_crowded).select(columns)).distinct()
+
+
 def _divided_families(members: DataFrame, block_size: int) -> DataFrame:
     """The leaders whose members lie in several components, with the ``main`` one among them."""
     n_members, n_main = F.sum("count"), F.max("count")

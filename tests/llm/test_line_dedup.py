@@ -1,9 +1,11 @@
 import functools
 import random
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelwise.llm import jobs
+from reelwise.llm import jobs, line_dedup
 from reelwise.llm.line_dedup import _group_alike, remove_repeated_lines
 from reelwise.llm.minhash import MinHash
 from reelwise.llm.minhash_arrow import ArrowMinHash
@@ -74,7 +76,8 @@ def test_odd_rows_chains_and_the_threshold(shuffling_spark, without_python):
     assert rows_of(cleaned, "id", "old", "body", "n_removed_lines") == in_order(expected)
 
 
-def test_members_of_a_bucket_are_linked_even_if_they_are_unlike_its_leader(spark):
+@pytest.mark.parametrize("block", [7, 100], ids=["dealt anew", "compared as they are"])
+def test_members_of_a_bucket_are_linked_even_if_they_are_unlike_its_leader(spark, block):
     draw, base, lines = random.Random(3), prose(2, 24).split(), set()
     while len(lines) < 60:
         words = base.copy()
@@ -88,7 +91,7 @@ def test_members_of_a_bucket_are_linked_even_if_they_are_unlike_its_leader(spark
     candidates = literal_table(spark, [(n, 0) for n in range(1, 61)], "node bigint, leader bigint")
     texts = literal_table(spark, enumerate(lines), "node bigint, line string")
     with Scratch() as scratch:
-        found = dict(_group_alike(candidates, texts, MinHash(), 7, scratch).collect())
+        found = dict(_group_alike(candidates, texts, MinHash(), block, scratch).collect())
     assert {node: found.get(node, node) for node in expected} == expected
 
 
@@ -120,3 +123,32 @@ def test_recall_at_the_threshold_holds_for_short_and_long_lines(spark, minhash):
 
 def test_an_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch, without_python):
+    n_lines, n_compared, compare = 20_000, [], line_dedup._close_to_outsiders
+
+    def counting(members, minhash):
+        tiles = members.groupBy("leader").agg(F.expr("count_if(NOT is_main) * count(*) AS n"))
+        n_compared.append(tiles.agg(F.sum("n")).first()[0])
+        return compare(members, minhash)
+
+    monkeypatch.setattr(line_dedup, "_close_to_outsiders", counting)
+    # Every hundredth line repeats the one before it, but for a last character.
+    source, ending = "if(id % 100 = 1, id - 1, id)", "if(id % 100 = 1, '!', '')"
+    text = f"'Your request was received and filed as ' || left(md5(string({source})), 16)"
+    documents = spark.range(n_lines).selectExpr("id AS doc_id", f"{text} || {ending} AS text")
+    removed = remove_repeated_lines(documents, block_size=32).where("n_removed_lines > 0")
+
+    # Five common digits give 37 of 59 shingles, so alike lines have more than that in common.
+    by_start = defaultdict(dict)
+    for doc_id, line in documents.collect():
+        by_start[line[:44]][doc_id] = line
+    expected = {
+        doc_id
+        for few in by_start.values()
+        for doc_id, first in smallest_reachable(few, lambda a, b: is_alike(few[a], few[b])).items()
+        if doc_id != first
+    }
+    assert {row.doc_id for row in removed.collect()} == expected and len(expected) >= 200
+    assert sum(n_compared) < 100 * n_lines
