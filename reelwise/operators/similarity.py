@@ -6,8 +6,9 @@ A user's entries in a block, a parcel, travel only to tiles in whose other block
 entries too, and the parcels for one tile travel in bundles. A task multiplies out one tile and
 returns only each movie's best neighbours in it.
 
-A movie whose raters alone would crowd a tile stays out of the tiles. Each user's entries for such
-popular movies are attached to the user's other entries, and plain sums give those similarities.
+A movie whose raters alone would crowd a tile is popular. It stays out of the tiles, and ``panels``
+gives its similarities. The more blocks there are, the fewer of a movie's raters reach any one tile,
+so the number of raters that makes a movie popular grows with the data.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.statistics import RANKING_DECIMALS, ranking_score
-from reelwise.operators.lookups import lookup
+from reelwise.functions.statistics import ranking_score
+from reelwise.operators.links import LINK_SCHEMA, best_links, both_ways, in_chunks, list_lengths
+from reelwise.operators.lookups import Dimension, FactTable, lookup
+from reelwise.operators.panels import links_with_popular
 from reelwise.operators.ranking import top_per_group
 from reelwise.operators.sizing import group_into_tasks
 from reelwise.session import ship_with_tasks
-from reelwise.sources.folders import materialize, write_measured
+from reelwise.sources.folders import Scratch, materialize, write_measured
 from reelwise.sources.tables import PAIR
 
 ship_with_tasks(__name__)
@@ -51,7 +54,6 @@ BUNDLE_SCHEMA = (
     "low_block int, high_block int, block int, "
     "user_ids array<bigint>, movie_ids array<bigint>, weights array<double>"
 )
-LINK_SCHEMA = "movie_id bigint, neighbour_id bigint, n_common bigint, similarity double"
 
 
 def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> DataFrame:
@@ -73,16 +75,36 @@ def candidate_links(vectors: DataFrame, value: str, k: int, min_common: int) ->
         vectors.groupBy("movie_id")
         .agg(F.count("*").alias("n"), F.sqrt(F.sum(F.pow(value, 2))).alias("norm"))
         .where((F.col("n") >= min_common) & (F.col("norm") > MIN_NORM))
-        .withColumn("is_popular", F.col("n") > POPULAR_ENTRIES)
     )
-    norms, measured = write_measured(materialize, norms, n_popular=F.count_if("is_popular"))
-    entries = lookup(vectors, norms, "movie_id", how="inner").select(
-        "user_id", "movie_id", "is_popular", (F.col(value) / F.col("norm")).alias("weight")
+    norms, measured = write_measured(materialize, norms, most_raters=F.max("n"))
+    weight = (F.col(value) / F.col("norm")).alias("weight")
+    entries = lookup(vectors, norms, "movie_id", how="inner").select(*PAIR, weight, "n")
+    if (measured["most_raters"] or 0) > POPULAR_ENTRIES:
+        popular, n_popular = Scratch().store_counted(popular_movies(entries))
+        if n_popular:
+            movies = norms.join(popular.withColumn("is_popular", F.lit(True)), "movie_id", "left")
+            movies, entries = movies.fillna(False, "is_popular"), entries.drop("n")
+            ordinary = lookup(entries, popular, "movie_id", how="left_anti")
+            links = links_with_popular(entries, movies, k, min_common, TILE_ENTRIES)
+            return links.unionByName(_links_in_tiles(ordinary, k, min_common))
+    return _links_in_tiles(entries, k, min_common)
+
+
+def popular_movies(entries: DataFrame) -> DataFrame:
+    """The ids of the movies that would add over ``POPULAR_ENTRIES`` to a tile, of their ``n``.
+
+    An entry reaches a tile only if its user has another in that tile's other block.
+    """
+    activity = materialize(entries.groupBy("user_id").count())
+    reach = F.least(F.col("count") / _count_blocks(activity), F.lit(1.0))
+    return (
+        FactTable(entries.where(F.col("n") > POPULAR_ENTRIES))
+        .lookup(Dimension(activity, ["user_id"], counts="count"))
+        .groupBy("movie_id")
+        .agg(F.sum(reach).alias("load"))
+        .where(F.col("load") > POPULAR_ENTRIES)
+        .select("movie_id")
     )
-    links = _links_in_tiles(entries.where(~F.col("is_popular")), k, min_common)
-    if not measured["n_popular"]:
-        return links
-    return links.unionByName(_links_with_popular_movies(entries, min_common))
 
 
 def _links_in_tiles(entries: DataFrame, k: int, min_common: int) -> DataFrame:
@@ -91,54 +113,27 @@ def _links_in_tiles(entries: DataFrame, k: int, min_common: int) -> DataFrame:
         left, right = _Side.of(tile, low_block), _Side.of(tile, high_block)
         best, n_held = [], 0
         for links in _links(left, right, low_block == high_block, min_common):
-            best.append(_best_links(links, k))
+            best.append(best_links(links, k))
             if sum(map(len, best)) > 2 * n_held + CHUNK_PRODUCTS:
-                best = [_best_links(pa.concat_batches(best), k)]
+                best = [best_links(pa.concat_batches(best), k)]
                 n_held = len(best[0])
-        return pa.Table.from_batches([_best_links(pa.concat_batches(best), k)])
+        return pa.Table.from_batches([best_links(pa.concat_batches(best), k)])
 
-    n_blocks = _count_blocks(entries)
+    n_blocks = _count_blocks(entries.groupBy("user_id").count())
     tiles = group_into_tasks(_address_to_tiles(entries, n_blocks), TILE, math.comb(n_blocks + 1, 2))
     return tiles.applyInArrow(multiply, LINK_SCHEMA)
 
 
-def _links_with_popular_movies(entries: DataFrame, min_common: int) -> DataFrame:
-    """The links, in both directions, that have a popular movie at either end.
-
-    An ordinary movie's entries are brought into one task first, which finishes its sums there.
-    Sums between two popular movies are built where their users lie, and only totals are shuffled.
-    """
-    pick = F.struct(F.col("movie_id").alias("neighbour_id"), F.col("weight").alias("other_weight"))
-    picks = entries.where("is_popular").groupBy("user_id").agg(F.collect_list(pick).alias("picks"))
-    rows = lookup(entries, materialize(picks), "user_id", how="inner")
-
-    def sums(some: DataFrame) -> DataFrame:
-        return (
-            some.select("movie_id", "weight", F.inline("picks"))
-            .where("movie_id != neighbour_id")
-            .groupBy("movie_id", "neighbour_id")
-            .agg(F.count("*").alias("n_common"), F.expr("sum(weight * other_weight) AS similarity"))
-            .where((F.col("n_common") >= min_common) & (F.col("similarity") > 0))
-        )
-
-    both_ways = sums(rows.where(~F.col("is_popular")).repartition("movie_id")).selectExpr(
-        "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
-        "n_common",
-        "similarity",
-    )
-    return both_ways.unionByName(sums(rows.where("is_popular")))
-
-
-def _count_blocks(entries: DataFrame) -> int:
+def _count_blocks(activity: DataFrame) -> int:
     """As few blocks as keep tiles small and all cores busy: each block is a copy to shuffle."""
     n = F.col("count").cast("double")
     totals = F.sum(n), F.sum(n * F.least(n, F.lit(ORDINARY_ACTIVITY)))
-    n_entries, n_products = entries.groupBy("user_id").count().agg(*totals).first()
+    n_entries, n_products = activity.agg(*totals).first()
     # A tile holds no more than its two blocks, and no more than two entries per product.
     for_size = min(
         2 * (n_entries or 0) / TILE_ENTRIES, math.sqrt(2 * (n_products or 0) / TILE_ENTRIES)
     )
-    for_cores = 2 * math.sqrt(entries.sparkSession.sparkContext.defaultParallelism)
+    for_cores = 2 * math.sqrt(activity.sparkSession.sparkContext.defaultParallelism)
     return math.ceil(max(for_size, for_cores))
 
 
@@ -162,34 +157,28 @@ def _address_to_tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
 
 def _bundle_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for parcels in batches:
-        n_entries, n_tiles = (_lengths(parcels[name]) for name in ("entries", "blocks"))
-        chunk_of = (n_entries * n_tiles).cumsum() // CHUNK_COPIES
-        for chunk in np.split(np.arange(len(parcels)), np.flatnonzero(np.diff(chunk_of)) + 1):
-            yield _bundle(parcels.take(chunk))
+        n_entries, n_tiles = (list_lengths(parcels[name]) for name in ("entries", "blocks"))
+        yield from map(_bundle, in_chunks(parcels, n_entries * n_tiles, CHUNK_COPIES))
 
 
 def _bundle(parcels: pa.RecordBatch) -> pa.RecordBatch:
     """Copy each parcel for all ``blocks`` of its user, and put those for one tile in one row."""
-    parcel = np.repeat(np.arange(len(parcels)), _lengths(parcels["blocks"]))
+    parcel = np.repeat(np.arange(len(parcels)), list_lengths(parcels["blocks"]))
     block, other = parcels["block"].to_numpy()[parcel], parcels["blocks"].flatten().to_numpy()
-    has_partner = (block != other) | (_lengths(parcels["entries"])[parcel] > 1)
+    has_partner = (block != other) | (list_lengths(parcels["entries"])[parcel] > 1)
     order = np.lexsort((other, block))
     parcel, block, other = (each[order[has_partner[order]]] for each in (parcel, block, other))
     firsts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(other, prepend=-1))
     block, other = block[firsts], other[firsts]
 
     entries = parcels["entries"].take(parcel)
-    users = np.repeat(parcels["user_id"].to_numpy()[parcel], _lengths(entries))
+    users = np.repeat(parcels["user_id"].to_numpy()[parcel], list_lengths(entries))
     offsets = entries.offsets.take(np.r_[firsts, len(entries)])
     lists = (pa.ListArray.from_arrays(offsets, v) for v in (users, *entries.flatten().flatten()))
     columns = [np.minimum(block, other), np.maximum(block, other), block, *lists]
     return pa.record_batch(columns, names=[*TILE, "block", *ENTRY_COLUMNS])
 
 
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return lists.value_lengths().to_numpy().astype(np.int64)
-
-
 class _Side(NamedTuple):
     """A tile's entries in one block, grouped by user. Both sides list the same users.
 
@@ -245,14 +234,7 @@ def _links(
         kept = n_common >= min_common
         a, b = a[kept], b[kept]
         dot = dot[kept] + (left_weight[:, a] * right_weight[:, b]).sum(axis=0)
-        yield pa.record_batch(
-            {
-                "movie_id": np.r_[left.movie_ids[a], right.movie_ids[b]],
-                "neighbour_id": np.r_[right.movie_ids[b], left.movie_ids[a]],
-                "n_common": np.tile(n_common[kept], 2),
-                "similarity": np.tile(dot, 2),
-            }
-        )
+        yield both_ways(left.movie_ids[a], right.movie_ids[b], n_common[kept], dot)
 
 
 def _matching_entries(
@@ -281,10 +263,3 @@ def _sum_per_cell(cell: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]
         return used + first, counts[used], np.bincount(cell - first, value)[used]
     cells, index, counts = np.unique(cell, return_inverse=True, return_counts=True)
     return cells, counts, np.bincount(index, value)
-
-
-def _best_links(links: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    movie, neighbour, _, similarity = (column.to_numpy() for column in links.columns)
-    order = np.lexsort((neighbour, -similarity.round(RANKING_DECIMALS), movie))
-    place = np.arange(len(order)) - np.searchsorted(movie[order], movie[order])
-    return links.take(order[(place < k) & (similarity[order] > 0)])

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.operators import similarity
+from reelwise.operators import panels, similarity
 from reelwise.sources.tables import literal_table
 from tests.support import assert_same_rows
 
@@ -89,3 +89,37 @@ def test_a_hit_movie_and_an_avid_user_do_not_bring_out_all_pairs(shuffling_spark
     assert_same_rows(similarity.nearest_movies(vectors, "value", K, 5), dense_neighbours(values, 5))
     n_co_rated = np.count_nonzero(rated.T @ rated)
     assert similarity.candidate_links(vectors, "value", K, 5).count() < n_co_rated / 10
+
+
+@pytest.mark.parametrize("panel_movies", [128, 24])
+def test_many_popular_movies_are_multiplied_in_panels(shuffling_spark, monkeypatch, panel_movies):
+    monkeypatch.setattr(similarity, "POPULAR_ENTRIES", 50)
+    monkeypatch.setattr(similarity, "TILE_ENTRIES", 2000)
+    monkeypatch.setattr(panels, "PANEL_MOVIES", panel_movies)
+    monkeypatch.setattr(panels, "CHUNK_ENTRIES", 100)
+    rng = np.random.default_rng(9)
+    shares = rng.permutation([0.7] * 200 + [0.15] * 700)
+    rated = rng.random((150, 900)) < shares
+    values = np.where(rated, rng.normal(size=rated.shape), np.nan)
+    hits = np.flatnonzero(shares > 0.5)
+    values[:, hits[::25]] = values[:, hits[[1]]]
+    assert np.count_nonzero(rated.sum(axis=0) > 50) == 200
+    vectors, n_links, multiply = vectors_of(shuffling_spark, values), [], panels.links_with_popular
+
+    def counting(entries, movies, *limits):
+        assert movies.where("is_popular").count() == 200
+        links = multiply(entries, movies, *limits)
+        n_links.append(links.count())
+        return links
+
+    monkeypatch.setattr(similarity, "links_with_popular", counting)
+    assert_same_rows(similarity.nearest_movies(vectors, "value", K, 5), dense_neighbours(values, 5))
+    assert n_links[0] < (2 * 200 * 700 + 200**2) / 6
+
+
+def test_a_movie_is_popular_only_if_many_of_its_raters_reach_one_tile(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "POPULAR_ENTRIES", 60)
+    one_off = spark.range(100).selectExpr("id user_id", "-1L movie_id", "100 n")
+    regular = spark.range(7000).selectExpr("100 + id % 70 user_id", "id div 70 movie_id", "70 n")
+    popular = similarity.popular_movies(one_off.union(regular))
+    assert sorted(row.movie_id for row in popular.collect()) == list(range(100))
