@@ -9,6 +9,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -67,13 +68,18 @@ class FrequencyTable:
     """The distinct rows of a table, with their numbers of copies, searchable by rank.
 
     ``order`` names non-null columns that tell all distinct rows apart. Rows that were counted
-    already can be given as a mapping from their values in those columns to their copies.
+    already can be given as a mapping from their values in those columns to their copies. A known
+    ``n_rows`` may show that they are few enough to be counted without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame | Mapping[tuple, int], order: Sequence[str]):
-        self._order = order
+    def __init__(
+        self, rows: DataFrame | Mapping[tuple, int], order: Sequence[str], n_rows: float = math.inf
+    ):
+        self._order, names = order, order
+        if n_rows <= MAX_LOCAL_ROWS:
+            rows, names = Counter(rows.collect()), rows.columns
         if isinstance(rows, Mapping):
-            self._hold([Row(*order, "_copies")(*values, n) for values, n in rows.items()])
+            self._hold([Row(*names, "_copies")(*values, n) for values, n in rows.items()])
             return
         groups = in_one_task_if_small(rows).groupBy(*rows.columns)
         counts = groups.agg(F.count("*").alias("_copies"))

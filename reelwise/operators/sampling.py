@@ -170,7 +170,9 @@ def _find_cuts(rows: DataFrame, draw: Draw, edges: Sequence[_Edge]) -> list[_Cut
     edge_prefix = _per_stratum({edge.stratum: edge.prefix for edge in edges})
     at_edge = rows.where(F.col(draw.prefix_column) == edge_prefix)
     ordered = FrequencyTable(
-        at_edge.withColumn("digest", draw.digest()), ["stratum", "digest", "rating"]
+        at_edge.withColumn("digest", draw.digest()),
+        ["stratum", "digest", "rating"],
+        n_rows=sum(edge.n_rows for edge in edges),
     )
     offsets = accumulate((edge.n_rows for edge in edges), initial=0)
     ranks = [offset + edge.n_drawn for offset, edge in zip(offsets, edges)]
