@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.columns import pack, record, unpack
 from reelwise.llm.url_model import UrlModel, fit_url_model
-from reelwise.operators.lookups import Dimension, FactTable
+from reelwise.operators.lookups import Dimension, FactTable, lookup
+from reelwise.sources.folders import Scratch, materialize, write_measured
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -33,7 +34,7 @@ class UrlRule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     model: UrlModel | None = None,
     *,
     url_column: str = "url",
@@ -45,6 +46,9 @@ def judge_urls(
     the model's probability exceeds the limit. Without a ``model``, one is learnt from the URLs that
     the rules decide, so that the rest is treated like the URLs it resembles.
 
+    A long blocklist is given as a table with the fields of ``UrlRule``, and is joined. As its rows
+    have no order, blocking wins between equally long rules. Rows with a null field are ignored.
+
     The host follows the first ``://`` and has A-Z lower-cased. A URL without ``://`` has an empty
     host and path, and a null URL is judged like the empty one. URLs of any length are scored whole,
     repeated rows get the same result, and an empty table gives no rows.
@@ -52,7 +56,11 @@ def judge_urls(
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    work = pack(pages, url=url, host=host, path=path).withColumn("ruling", _ruling(rules))
+    work = pack(pages, url=url, host=host, path=path)
+    if isinstance(rules, DataFrame):
+        work = lookup(work, _join_rules(work, rules), "host", "path")
+    else:
+        work = work.withColumn("ruling", _ruling(rules))
     if model is None:
         model = fit_url_model(work.withColumn("rejected", F.col("ruling.verdict") == "block"))
 
@@ -80,3 +88,31 @@ def _ruling(rules: Sequence[UrlRule]) -> Column:
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     )
     return F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+
+def _join_rules(work: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``ruling`` of each ``host`` and ``path`` that some rule of a table fits.
+
+    A host is cut at its dots, and a path at the lengths that the rules of such a suffix have. The
+    work for a URL therefore depends on its own length, however many rules one host has.
+    """
+    rules = rules.selectExpr("host AS suffix", "path AS prefix", "verdict").dropna()
+    with Scratch() as scratch:
+        rules, found = write_measured(
+            scratch.store,
+            rules.groupBy("suffix", "prefix").agg(F.max("verdict").alias("verdict")),
+            n_labels=F.max(F.size(F.split("suffix", r"\."))),
+        )
+        lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+        depths = f"sequence(1, {found['n_labels'] or 1})"
+        suffixes = F.expr(f"transform({depths}, n -> substring_index(host, '.', -n))")
+        prefixes = F.transform("lengths", lambda n: F.left("path", n))
+
+        places = scratch.store(work.select("host", "path").distinct())
+        places = places.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+        places = lookup(places, scratch.store(lengths), "suffix", how="inner")
+        places = places.withColumn("prefix", F.explode(F.array_distinct(prefixes))).drop("lengths")
+        fitting = lookup(places, rules, "suffix", "prefix", how="inner")
+        name = F.concat("suffix", "prefix")
+        longest = F.max(record(length=F.length(name), verdict=F.col("verdict"), rule=name))
+        return materialize(fitting.groupBy("host", "path").agg(longest.alias("ruling")))

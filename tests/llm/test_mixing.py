@@ -5,10 +5,12 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.llm.jobs import source_mixture
 from reelwise.llm.mixing import Mixture, mix_sources, plan_mixture
 from reelwise.llm.rounding import round_pivotally
 from reelwise.sources.folders import Scratch
-from tests.llm.support import in_order, rows_of, table, words_of
+from tests.llm.support import in_order, rows_of, sample_table, table, words_of
+from tests.support import sample_data
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 RESULTS = "doc_id", "text", "source", "size", "source_size", "target", "taken", "copies"
@@ -90,3 +92,20 @@ def test_named_weights_and_more_volume_than_the_sources_can_give(spark):
 def test_a_corpus_without_words(spark, rows):
     plan = plan_mixture(table(spark, rows, DOCUMENTS), Mixture((5, 2, 1)))
     assert rows_of(plan, *RESULTS) == [(*row, 0, 0, 0.0, 0, 0) for row in rows]
+
+
+def test_the_job_meets_the_targets_of_the_sample(spark):
+    documents = {row["doc_id"]: row for row in sample_table("documents", "sf0.01").to_pylist()}
+    sizes, taken, largest = Counter(), Counter(), Counter()
+    for document in documents.values():
+        sizes[document["source"]] += len(words_of(document["text"]))
+    targets, rows = water_fill(sizes), source_mixture(spark, sample_data("sf0.01")).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(documents)
+    for row in rows:
+        source, size = documents[row.doc_id]["source"], len(words_of(documents[row.doc_id]["text"]))
+        assert (row.size, row.source_size) == (size, sizes[source])
+        assert row.target == pytest.approx(float(targets[source]), rel=1e-12)
+        assert row.taken in (0, size, 2 * size)
+        taken[source] += row.taken
+        largest[source] = max(largest[source], size)
+    assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 for source in sizes)

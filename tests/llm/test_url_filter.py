@@ -1,24 +1,26 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm.columns import own_piece
-from reelwise.llm.jobs import URL_RULES
-from reelwise.llm.url_filter import judge_urls
+from reelwise.llm.jobs import URL_RULES, url_verdicts
+from reelwise.llm.url_filter import UrlRule, judge_urls
 from reelwise.llm.url_model import fit_url_model
-from tests.llm.support import in_order, rows_of, table
+from tests.llm.support import in_order, rows_of, sample_table, table
+from tests.support import sample_data
 
 EXAMPLES = "url string, rejected boolean"
+RULES = "verdict string, host string, path string"
 
 
 def made_up_urls(seed, n_urls):
     """Addresses that are made up for the test."""
-    draw, topics = random.Random(seed), (
-        ["news", "wiki", "docs", "bücher😀"], ["bet", "pills", "win"]
-    )
+    draw = random.Random(seed)
+    topics = ["news", "wiki", "docs", "bücher😀"], ["bet", "pills", "win"]
     for number in range(n_urls):
         first, second = draw.choices(topics[number % 2], k=2)
         yield f"https://{first}-{second}.example.com/{draw.randrange(10**4)}", bool(number % 2)
@@ -89,3 +91,55 @@ def test_without_examples_of_both_kinds_only_the_rules_block(spark, urls):
     judged = judge_urls(table(spark, zip(urls), "url string"), URL_RULES)
     expected = [(url, "block" if ".net" in url else "allow") for url in urls]
     assert rows_of(judged, "url", "verdict") == in_order(expected)
+
+
+def ruled_by_trying_all(url, rules):
+    """Host, path, and the name and verdict of the longest fitting rule."""
+    parts = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (parts[1].lower(), parts[2]) if parts else ("", "")
+    fitting = [
+        (len(rule.name), rule.verdict, rule.name)
+        for rule in rules
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    _, verdict, name = max(fitting, default=(0, None, None))
+    return host, path, name, verdict
+
+
+def test_a_table_of_rules_decides_like_trying_them_all(shuffling_spark, without_python):
+    draw = random.Random(6)
+
+    # Hosts and paths that are made up for the test.
+    def place(n_labels, n_chars):
+        host = ".".join(draw.choices(["a", "b", "ab", "net", "org"], k=draw.randint(*n_labels)))
+        return host, "/" + "".join(draw.choices("xyé/", k=draw.randint(*n_chars)))
+
+    rules = [UrlRule(draw.choice(["allow", "block"]), *place((2, 3), (1, 4))) for _ in range(900)]
+    urls = ["http://{}{}?q".format(*place((1, 5), (0, 6))) for _ in range(300)] * 2 + [None, ""]
+    listed = table(shuffling_spark, [*rules, (None, "a", "/")], RULES)
+    judged = judge_urls(table(shuffling_spark, zip(urls), "url string"), listed)
+    ruled = judged.withColumn("verdict", F.when(F.isnotnull("rule"), F.col("verdict")))
+    expected = in_order((url, *ruled_by_trying_all(url, rules)) for url in urls)
+    assert rows_of(ruled, "url", "host", "path", "rule", "verdict") == expected
+    assert {row[-1] for row in expected} == {"allow", "block", None}
+
+
+def test_the_job_follows_its_rules_and_else_the_plain_models(spark):
+    pages = sample_table("pages").select(["page_id", "url"]).to_pydict()
+    urls = dict(zip(pages["page_id"], pages["url"]))
+    rulings = {url: ruled_by_trying_all(url, URL_RULES) for url in urls.values()}
+    counted = table(spark, zip(rulings), "url string").where(own_piece("url", F.lit(5)) > 0)
+    counted = [row.url for row in counted.collect()]
+    good, bad = ([url for url in counted if rulings[url][3] == v] for v in ("allow", "block"))
+
+    rows = url_verdicts(spark, sample_data("sf0.001")).collect()
+    assert sorted(row.page_id for row in rows) == sorted(urls)
+    ratios = {"allow": [], "block": []}
+    for row in rows:
+        url = urls[row.page_id]
+        assert (row.host, row.path, row.rule, row.rule and row.verdict) == rulings[url]
+        if row.rule is None:
+            ratio = log_likelihood(url.lower(), bad) - log_likelihood(url.lower(), good)
+            assert row.log_ratio == pytest.approx(ratio, abs=1e-5)
+            ratios[row.verdict].append(ratio)
+    assert max(ratios["allow"]) < min(ratios["block"])
