@@ -3,7 +3,9 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given, with ``n_chars`` following the text.
+they were given, with ``n_chars`` following the text. Every stage reads texts of any length whole,
+passes extra columns through whatever their names (the last ignores them), and turns an empty table
+into an empty one.
 """
 
 from __future__ import annotations
@@ -25,28 +27,50 @@ from reelwise.sources.folders import output_folder
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that aren't prose, and the rejected documents, null and empty ones too."""
+    """Remove the lines that aren't prose, and the rejected documents, null and empty ones too.
+
+    Each text is judged alone and whole, so repeated rows stay or go together, and a value exactly
+    at a limit passes. Nulls in other columns stay. An empty table gives no rows.
+    """
     assessed = assess_quality(_text_apart(docs)).where("kept")
     return _with_text(assessed.withColumn("text", F.col("clean_text")), docs)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that copy an earlier one. Every document stays, even if it is emptied."""
+    """Remove the lines that copy an earlier one. Every document stays, even if it is emptied.
+
+    Lines of any length are compared whole. Of alike lines, that of the smallest id stays, null
+    last; equal ids are ordered by a digest of the text. Repeated rows are one document and all get
+    its result. A null text stays null, and an empty table gives no rows.
+    """
     return _with_text(remove_repeated_lines(_text_apart(docs)), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies. Null and empty texts form one group."""
+    """Keep one document of each group of near copies. Null and empty texts form one group.
+
+    Fingerprints cover whole texts. The smallest id stays, null last; equal ids are ordered by a
+    digest of the text, and of repeated rows one stays. An empty table gives no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet their sources' targets. Wordless ones go."""
+    """Repeat or leave out documents to meet their sources' targets. Wordless ones go.
+
+    Null is a source and an id like any other. A document is taken whole or not at all, however
+    long. Ties are settled by seeded hashes, so reruns agree, and repeated rows are taken equally
+    often. An empty table gives no rows.
+    """
     return mix_sources(docs, TRAINING_MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``ids`` (none for null), and whether they decode to exactly its text."""
+    """Give each row's ``ids`` (none for null), and whether they decode to exactly its text.
+
+    Each text is encoded alone and whole, so repeated rows all stay and agree. Of equally ranked
+    merges the leftmost comes first. An empty table gives no rows.
+    """
     both = Tokenizer(spark).round_trip(F.col("text")).alias("both")
     return docs.select("doc_id", "source", "text", both).select(
         "doc_id",

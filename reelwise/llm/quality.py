@@ -174,6 +174,7 @@ def _clean(text: Column, line_rules: Sequence[LineRule]) -> Column:
 
 
 def _measure(text: bytes, window: int) -> tuple[int, ...]:
+    """The windows need the words here anyway, so the plain counts save four scans in SQL."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (

@@ -155,8 +155,9 @@ class Tokenizer:
 
     ``model_path`` is any path that Spark can read; the default is ``piece_bpe_32k.model`` in the
     local folder ``TOKENIZER_DIR``. Every row is handled alone and whole, without a shuffle, so
-    repeated rows agree. A null text or list counts as empty, and an empty text has no ids. No begin
-    or end ids are added.
+    repeated rows agree and an empty table gives no rows. A null text or list counts as empty, and
+    an empty text has no ids. Of equally ranked merges the leftmost comes first. No begin or end ids
+    are added.
     """
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
