@@ -2,8 +2,7 @@
 
 Equal lines are collapsed first, so a line that every page carries is signed once. Bands of MinHash
 signatures then deal the distinct lines into buckets, exact Jaccard similarity decides which
-candidates are linked, and union-find groups them. With the default ``MinHash``, only DataFrame
-operations are used.
+candidates are linked, and union-find groups them. Only DataFrame operations are used.
 
 A bucket is never expanded into all its pairs. Each member is compared with the bucket's leader, its
 most frequent line, which joins most of a family of variants. Only the members left outside are then
@@ -31,7 +30,7 @@ from reelwise.llm.columns import (
 )
 from reelwise.llm.components import connected_components
 from reelwise.llm.groups import with_group_values
-from reelwise.llm.minhash import MinHash, jaccard
+from reelwise.llm.minhash import MinHash
 from reelwise.llm.prefix_filter import file_under_rarest
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.sizing import shuffle_partitions
@@ -89,7 +88,10 @@ def _sign_distinct_lines(work: DataFrame, minhash: MinHash) -> DataFrame:
         )
     )
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), RANK_BIT)
-    return minhash.with_buckets(distinct).select(node.alias("node"), "place", "buckets")
+    flat_place = "place.doc.id", "place.doc.digest", "place.line_no"
+    flat = distinct.select("digest_high", "digest_low", node.alias("node"), *flat_place, "line")
+    place = "struct(struct(id IS NULL AS unnamed, id, digest) AS doc, line_no) AS place"
+    return minhash.with_buckets(flat).selectExpr("node", place, "buckets")
 
 
 def _pair_with_leaders(signed: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def _verify(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     texts = (Dimension(lines.toDF(end, f"{end}_line"), [end]) for end in ends)
     sets = {f"{end}_set": minhash.shingles(F.col(f"{end}_line")) for end in ends}
     shingled = FactTable(pairs.toDF(*ends)).lookup(*texts).withColumns(sets)
-    compared = with_fields(shingled, record(value=jaccard(*sets)))
-    return compared.where(F.col("value") >= minhash.threshold).select(*ends)
+    compared = with_fields(shingled, record(are_alike=minhash.are_alike(*sets)))
+    return compared.where("are_alike").select(*ends)
 
 
 def _keep_divided(members: DataFrame, block_size: int, scratch: Scratch) -> tuple[DataFrame, int]:

@@ -2,8 +2,8 @@
 
 Each shingle is hashed once, onto a ring. Going round the ring from some point, in either direction,
 is one random order of the shingles, and its minimum is the hash nearest to that point (after
-Shrivastava and Li, "Densifying one permutation hashing via rotation", 2014). With the hashes
-sorted, a minimum costs a binary search instead of a comparison for every shingle.
+Shrivastava and Li, "Densifying one permutation hashing via rotation", 2014). The points cut the
+ring into arcs, so a shingle changes only the two extremes of its own arc instead of every minimum.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from reelwise.llm.columns import let
 
 # In a fixed-width encoding, a shingle is found without walking the text from its start.
 ENCODING, CHAR_BYTES = "UTF-32", 4
-# Hashing this many shingles per row spreads the cost of an aggregate's row over all of them.
-SHINGLES_PER_ROW = 32
-# A band takes every second point of an arc. Closer points would often pick the same shingle of a
+# A band takes every second point of a stretch. Closer points would often pick the same shingle of a
 # short line, and points all round the ring would seldom miss the one shingle that differs.
 POINT_STRIDE = 2
 PARITY_WORDS = 32
@@ -53,39 +51,50 @@ class MinHash:
 
     def shingles(self, line: Column) -> Column:
         """A 64-bit code for every shingle of a line. A shorter line is one shingle."""
-        width = self.shingle_chars * CHAR_BYTES
 
         def cut(encoded: Column) -> Column:
-            starts = F.sequence(F.lit(1), self._last_start(encoded), F.lit(CHAR_BYTES))
-            return F.transform(starts, lambda at: F.xxhash64(F.substring(encoded, at, width)))
+            return F.transform(self._starts(encoded), lambda start: self._code(encoded, start))
 
         return let(_fixed_width(line), cut)
 
     def with_buckets(self, lines: DataFrame) -> DataFrame:
         """Replace ``line`` by its ``buckets``, one per band. The other columns must be unique.
 
-        If the rows are already partitioned by some of those columns, nothing is shuffled.
+        If the rows are already partitioned by some of those columns, nothing is shuffled. Spark
+        looks them up for every shingle, which is much faster if none of them is nested.
         """
         keys = [name for name in lines.columns if name != "line"]
-        last, width = self._last_start(F.col("encoded")), self.shingle_chars * CHAR_BYTES
-        starts = F.sequence(F.lit(1), last, F.lit(CHAR_BYTES * SHINGLES_PER_ROW))
-        hashes = (
-            f"hash(substring(encoded, least(start + {offset}, last), {width}))"
-            for offset in range(0, CHAR_BYTES * SHINGLES_PER_ROW, CHAR_BYTES)
+        encoded, salt = F.col("encoded"), random.Random(self.seed).getrandbits(63)
+        code = F.shiftrightunsigned(self._code(encoded, F.col("start")).bitwiseXOR(salt), 1)
+        extremes = (
+            F.expr(f"{extreme}(code) FILTER (WHERE arc = {arc}) AS {extreme}_{arc}")
+            for arc in range(self._n_arcs)
+            for extreme in ("min", "max")
         )
         minima = iter(self._minima())
-        bands = (
-            f"xxhash64({band}, {', '.join(islice(minima, self.rows_per_band))})"
-            for band in range(self.n_bands)
-        )
+        bands = (", ".join(islice(minima, self.rows_per_band)) for _ in range(self.n_bands))
+        digests = ", ".join(f"xxhash64({band})" for band in bands)
         return (
             lines.select(*keys, _fixed_width(F.col("line")).alias("encoded"))
-            .select("*", last.alias("last"), F.explode(starts).alias("start"))
-            .selectExpr(*keys, f"sort_array(array({', '.join(hashes)})) AS ring")
+            .withColumn("start", F.explode(self._starts(encoded)))
+            .select(*keys, code.alias("code"))
+            .withColumn("arc", F.col("code") % self._n_arcs)
             .groupBy(*keys)
-            .agg(F.expr(f"array({', '.join(bands)})").alias("buckets"))
+            .agg(*extremes)
+            # The lambda also keeps these long expressions out of the aggregate's compiled loop.
+            .selectExpr(*keys, f"transform(array({digests}), (key, band) -> key ^ band) AS buckets")
         )
 
+    def are_alike(self, one: str, other: str) -> Column:
+        """Whether two columns of ``shingles``, taken as sets, reach the threshold exactly.
+
+        Their lengths bound the size of their union, so that most alike pairs needn't build it.
+        """
+        n_shared = F.size(F.array_intersect(one, other))
+        n_at_most = F.size(one) + F.size(other) - n_shared
+        n_united = F.size(F.array_union(one, other))
+        return (n_shared / n_at_most >= self.threshold) | (n_shared / n_united >= self.threshold)
+
     def parities(self, lines: DataFrame) -> DataFrame:
         """Per ``node``, a ``parity`` struct: its number of shingles, each of which flips a bit."""
         code = F.explode(F.array_distinct(self.shingles(F.col("line")))).alias("code")
@@ -108,35 +117,24 @@ class MinHash:
         n_shingles = F.col(f"{one}.size") + F.col(f"{other}.size")
         return F.expr(" + ".join(bits)) <= F.ceil(unshared_share * n_shingles)
 
+    @property
+    def _n_arcs(self) -> int:
+        return math.ceil(self.n_bands * self.rows_per_band / 2)
+
     def _minima(self) -> list[str]:
-        """Aggregates for the hashes just after and just before evenly spaced points of the ring."""
-        n_points = math.ceil(self.n_bands * self.rows_per_band / 2)
-        gap = 2**32 // n_points
-        origin = random.Random(self.seed).randrange(gap) - 2**31
-        ranks = [_count_below(origin + at * gap) for at in range(n_points)]
-        lowest, highest = "min(get(ring, 0))", f"max(get(ring, {SHINGLES_PER_ROW - 1}))"
-        minima = [
-            *(f"coalesce(min(get(ring, {rank})), {lowest})" for rank in ranks),
-            *(f"coalesce(max(get(ring, {rank} - 1)), {highest})" for rank in ranks),
-        ]
+        """The hashes just after and just before each point, from the nearest arc that has any."""
+        n = self._n_arcs
+        after = ([f"min_{(point + step) % n}" for step in range(n)] for point in range(n))
+        before = ([f"max_{(point - 1 - step) % n}" for step in range(n)] for point in range(n))
+        minima = [f"coalesce({', '.join(arcs)})" for arcs in (*after, *before)]
         return [minimum for at in range(POINT_STRIDE) for minimum in minima[at::POINT_STRIDE]]
 
-    def _last_start(self, encoded: Column) -> Column:
-        return F.greatest(F.length(encoded) - self.shingle_chars * CHAR_BYTES + 1, F.lit(1))
-
-
-def jaccard(one: str, other: str) -> Column:
-    """The exact similarity of two columns of non-empty arrays, taken as sets."""
-    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
-
+    def _starts(self, encoded: Column) -> Column:
+        last = F.greatest(F.length(encoded) - self.shingle_chars * CHAR_BYTES + 1, F.lit(1))
+        return F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
 
-def _count_below(point: int, at_least: int = 0, at_most: int = SHINGLES_PER_ROW) -> str:
-    """A binary search for how many hashes of the sorted ``ring`` lie below a point."""
-    if at_least == at_most:
-        return str(at_least)
-    middle = (at_least + at_most) // 2
-    few, many = _count_below(point, at_least, middle), _count_below(point, middle + 1, at_most)
-    return f"if(get(ring, {middle}) >= {point}, {few}, {many})"
+    def _code(self, encoded: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(encoded, start, self.shingle_chars * CHAR_BYTES))
 
 
 def _fixed_width(line: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelwise.llm import jobs, line_dedup
 from reelwise.llm.line_dedup import _group_alike, remove_repeated_lines
 from reelwise.llm.minhash import MinHash
-from reelwise.llm.minhash_arrow import ArrowMinHash
 from reelwise.sources.folders import Scratch
 from reelwise.sources.tables import literal_table
 from tests.llm.support import (
@@ -95,27 +94,25 @@ def test_members_of_a_bucket_are_linked_even_if_they_are_unlike_its_leader(spark
     assert {node: found.get(node, node) for node in expected} == expected
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), ArrowMinHash()])
-def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark, minhash):
+def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_unrelated_ones(spark):
     texts = [prose(seed, 40) for seed in range(500)]
     rows = [(pair, at, text[at : at + 97]) for pair, text in enumerate(texts) for at in (0, 10)]
     rows += [(-1, 0, "ab" * 9), (-1, 10, "ba" * 50), (-2, 0, "x"), (-2, 10, "y")]
-    signed = minhash.with_buckets(literal_table(spark, rows, "pair int, shift int, line string"))
+    signed = MinHash().with_buckets(literal_table(spark, rows, "pair int, shift int, line string"))
     buckets = {(row.pair, row.shift): set(row.buckets) for row in signed.collect()}
     assert sum(bool(buckets[pair, 0] & buckets[pair, 10]) for pair in range(500)) >= 485
     assert buckets[-1, 0] == buckets[-1, 10] and not buckets[-2, 0] & buckets[-2, 10]
     assert not any(buckets[pair, 0] & buckets[pair + 1, 0] for pair in range(499))
 
 
-@pytest.mark.parametrize("minhash", [MinHash(), ArrowMinHash()])
-def test_recall_at_the_threshold_holds_for_short_and_long_lines(spark, minhash):
+def test_recall_at_the_threshold_holds_for_short_and_long_lines(spark):
     draw, rows, sizes = random.Random(5), [], (5, 10, 35, 500)
     for size in sizes:
         for pair in range(400):
             line = "".join(draw.choices("abcdefgh é雪", k=size + 7))
             rows += [(size, pair, 0, line), (size, pair, 1, line[size // 5 :])]
     lines = literal_table(spark, rows, "size int, pair int, side int, line string")
-    buckets = {row[:3]: set(row.buckets) for row in minhash.with_buckets(lines).collect()}
+    buckets = {row[:3]: set(row.buckets) for row in MinHash().with_buckets(lines).collect()}
     for size in sizes:
         found = [buckets[size, pair, 0] & buckets[size, pair, 1] for pair in range(400)]
         assert sum(map(bool, found)) >= 388
@@ -129,8 +126,8 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch, without_
     n_lines, n_compared, compare = 20_000, [], line_dedup._close_to_outsiders
 
     def counting(members, minhash):
-        tiles = members.groupBy("leader").agg(F.expr("count_if(NOT is_main) * count(*) AS n"))
-        n_compared.append(tiles.agg(F.sum("n")).first()[0])
+        n_pairs = F.expr("count_if(component != main) * count(*) AS n")
+        n_compared.append(members.groupBy("leader").agg(n_pairs).agg(F.sum("n")).first()[0])
         return compare(members, minhash)
 
     monkeypatch.setattr(line_dedup, "_close_to_outsiders", counting)
