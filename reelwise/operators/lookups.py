@@ -97,7 +97,7 @@ class FactTable:
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """Join rows to a table that has at most one row per key.
+    """Join rows to a table that has one row per key at most, or else few enough to be copied.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """

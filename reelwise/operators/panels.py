@@ -81,7 +81,7 @@ def links_with_popular(
     by_movie = Dimension(numbered.select("movie_id", "n", "number"), ["movie_id"], counts="n")
     with Scratch() as scratch:
         parcels = scratch.store(_pack(FactTable(entries).lookup(by_movie), layout))
-        links = materialize(_multiply(_pair_up(parcels, layout, scratch), layout, k, min_common))
+        links = materialize(_multiply(_pair_up(parcels, layout), layout, k, min_common))
     ends = {"movie_id": "one", "neighbour_id": "other"}
     ids = numbered.select("movie_id", "number")
     by_end = (Dimension(ids.toDF(name, end), [end]) for name, end in ends.items())
@@ -122,17 +122,11 @@ def _pack(entries: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _pair_up(parcels: DataFrame, layout: Layout, scratch: Scratch) -> DataFrame:
+def _pair_up(parcels: DataFrame, layout: Layout) -> DataFrame:
     """Each parcel beside each of its user's parcels in a ``panel`` that isn't a later block."""
     in_panels = parcels.where(F.col("block") < layout.n_panels)
-    in_panels = scratch.store(in_panels.toDF("user_id", "panel", "panel_slots", "panel_weights"))
-    addresses = in_panels.groupBy("user_id").agg(F.collect_list("panel").alias("panels"))
-    addressed = (
-        lookup(parcels, scratch.store(addresses), "user_id", how="inner")
-        .select(*parcels.columns, F.explode("panels").alias("panel"))
-        .where(F.col("panel") <= F.col("block"))
-    )
-    return lookup(addressed, in_panels, "user_id", "panel", how="inner")
+    in_panels = in_panels.toDF("user_id", "panel", "panel_slots", "panel_weights")
+    return lookup(parcels, in_panels, "user_id", how="inner").where("panel <= block")
 
 
 def _multiply(pairs: DataFrame, layout: Layout, k: int, min_common: int) -> DataFrame:
