@@ -62,20 +62,30 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Keep exactly one row, with the smallest id, of each of ``group_near_duplicates``' groups."""
+    """Keep exactly one row, with the smallest id, of each of ``group_near_duplicates``' groups.
+
+    The rows are shuffled at most once. Only those that repeat in both id and text are then reduced
+    to one, which is any of them.
+    """
     work = pack(documents, doc=document_key(id_column, text_column), text=F.col(text_column))
     firsts = _label(work, shingle_words, max_distance).where(F.col("doc") == F.col("first"))
-    return unpack(work.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]), documents)
+    kept = work.join(firsts.where("copies = 1"), "doc", "left_semi")
+    repeated, n_repeated = Scratch().store_counted(firsts.where("copies > 1").select("doc"))
+    if n_repeated:
+        copies = lookup(work, repeated, "doc", how="left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["doc"]))
+    return unpack(kept, documents)
 
 
 def _label(work: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each ``doc`` with its ``fingerprint`` and the ``first`` document of its component.
+    """Each ``doc`` with its ``copies``, its ``fingerprint`` and the ``first`` of its component.
 
     Copies share a fingerprint, so however many there are, the search sees them as one.
     """
     with Scratch() as scratch:
         fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-        members = scratch.store(work.select("doc", fingerprint).distinct())
+        members = work.select("doc", fingerprint).groupBy("doc", "fingerprint")
+        members = scratch.store(members.agg(F.count("*").alias("copies")))
         classes = scratch.store(
             members.groupBy("fingerprint").agg(F.min("doc").alias("own"), F.count("*").alias("n"))
         )
