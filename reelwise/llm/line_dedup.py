@@ -77,21 +77,22 @@ def _sign_distinct_lines(work: DataFrame, minhash: MinHash) -> DataFrame:
     """Each distinct line as a numbered ``node``, frequent ones first, with place and buckets."""
     line = F.col("line")
     digest = F.xxhash64(line).alias("digest_high"), F.xxhash64(F.lit(1), line).alias("digest_low")
+    first = F.min(F.struct("doc", "line_no"))
+    # The place is taken apart here, or else Spark would do so again for every shingle.
     distinct = (
         work.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(has_word(line))
         .groupBy(*digest)
         .agg(
             F.first(line).alias("line"),
-            F.min(F.struct("doc", "line_no")).alias("place"),
+            *(first["doc"][name].alias(name) for name in ("id", "digest")),
+            first["line_no"].alias("line_no"),
             F.count("*").alias("copies"),
         )
     )
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), RANK_BIT)
-    flat_place = "place.doc.id", "place.doc.digest", "place.line_no"
-    flat = distinct.select("digest_high", "digest_low", node.alias("node"), *flat_place, "line")
-    place = "struct(struct(id IS NULL AS unnamed, id, digest) AS doc, line_no) AS place"
-    return minhash.with_buckets(flat).selectExpr("node", place, "buckets")
+    place = F.expr("struct(struct(id IS NULL AS unnamed, id, digest) AS doc, line_no) AS place")
+    return minhash.with_buckets(distinct).select(node.alias("node"), place, "buckets")
 
 
 def _pair_with_leaders(signed: DataFrame) -> DataFrame:
@@ -142,7 +143,8 @@ def _verify(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
     texts = (Dimension(lines.toDF(end, f"{end}_line"), [end]) for end in ends)
     sets = {f"{end}_set": minhash.shingles(F.col(f"{end}_line")) for end in ends}
     shingled = FactTable(pairs.toDF(*ends)).lookup(*texts).withColumns(sets)
-    compared = with_fields(shingled, record(are_alike=minhash.are_alike(*sets)))
+    counted = with_fields(shingled, record(n_shared=F.size(F.array_intersect(*sets))))
+    compared = with_fields(counted, record(are_alike=minhash.are_alike(*sets, F.col("n_shared"))))
     return compared.where("are_alike").select(*ends)
 
 

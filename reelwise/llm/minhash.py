@@ -24,6 +24,8 @@ ENCODING, CHAR_BYTES = "UTF-32", 4
 # short line, and points all round the ring would seldom miss the one shingle that differs.
 POINT_STRIDE = 2
 PARITY_WORDS = 32
+# A place on the ring has so many bits, which leaves room to multiply it by the number of arcs.
+RING_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class MinHash:
         """
         keys = [name for name in lines.columns if name != "line"]
         encoded, salt = F.col("encoded"), random.Random(self.seed).getrandbits(63)
-        code = F.shiftrightunsigned(self._code(encoded, F.col("start")).bitwiseXOR(salt), 1)
+        code = self._code(encoded, F.col("start")).bitwiseXOR(salt)
         extremes = (
             F.expr(f"{extreme}(code) FILTER (WHERE arc = {arc}) AS {extreme}_{arc}")
             for arc in range(self._n_arcs)
@@ -77,20 +79,19 @@ class MinHash:
         return (
             lines.select(*keys, _fixed_width(F.col("line")).alias("encoded"))
             .withColumn("start", F.explode(self._starts(encoded)))
-            .select(*keys, code.alias("code"))
-            .withColumn("arc", F.col("code") % self._n_arcs)
+            .select(*keys, F.shiftrightunsigned(code, 64 - RING_BITS).alias("code"))
+            .withColumn("arc", F.shiftright(F.col("code") * self._n_arcs, RING_BITS).cast("int"))
             .groupBy(*keys)
             .agg(*extremes)
             # The lambda also keeps these long expressions out of the aggregate's compiled loop.
             .selectExpr(*keys, f"transform(array({digests}), (key, band) -> key ^ band) AS buckets")
         )
 
-    def are_alike(self, one: str, other: str) -> Column:
+    def are_alike(self, one: str, other: str, n_shared: Column) -> Column:
         """Whether two columns of ``shingles``, taken as sets, reach the threshold exactly.
 
         Their lengths bound the size of their union, so that most alike pairs needn't build it.
         """
-        n_shared = F.size(F.array_intersect(one, other))
         n_at_most = F.size(one) + F.size(other) - n_shared
         n_united = F.size(F.array_union(one, other))
         return (n_shared / n_at_most >= self.threshold) | (n_shared / n_united >= self.threshold)
