@@ -135,7 +135,9 @@ def probe_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Estimate the ``hot_keys_of`` rows. A stream has none: its trigger bounds each batch."""
     if rows.isStreaming:
         return None
-    return hot_keys_of(rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count())
+    # PySpark ignores a named seed unless the fraction is named too.
+    probe = rows.select(*keys).sample(fraction=PROBE_FRACTION, seed=0)
+    return hot_keys_of(probe.groupBy(*keys).count())
 
 
 def _join(rows: DataFrame, dimension: Dimension) -> DataFrame:
