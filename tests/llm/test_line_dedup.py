@@ -118,6 +118,14 @@ def test_recall_at_the_threshold_holds_for_short_and_long_lines(spark):
         assert sum(map(bool, found)) >= 388
 
 
+def test_a_rare_character_costs_a_line_only_the_shingles_that_hold_it(spark):
+    lines = [prose(seed, 10)[:39] for seed in range(400)]
+    rows = [(pair, n, line + "😀" * n) for pair, line in enumerate(lines) for n in (0, 8)]
+    signed = MinHash().with_buckets(literal_table(spark, rows, "pair int, n int, line string"))
+    buckets = {(row.pair, row.n): set(row.buckets) for row in signed.collect()}
+    assert sum(bool(buckets[pair, 0] & buckets[pair, 8]) for pair in range(400)) >= 388
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(table(spark, [])).count() == 0
 
