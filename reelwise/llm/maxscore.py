@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, with MaxScore (Turtle and Flood, 1995).
 
 Spark cuts the documents into shards and the queries into blocks. A task indexes one shard and
-answers one block from it; the shards' short lists are then merged.
+answers one block from it; the shards' short lists are then merged. Every block needs a copy of each
+shard, so a block is as large as a shard, which makes the least shuffle for a task's memory.
 """
 
 from __future__ import annotations
@@ -16,15 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.llm.columns import every_piece, own_piece, record
+from reelwise.llm.columns import ROWS_PER_SLICE, every_piece, own_piece, record
 from reelwise.operators.sizing import group_into_tasks
 from reelwise.session import ship_with_tasks
 from reelwise.sources.folders import Scratch, materialize, write_measured
 
 ship_with_tasks(__name__)
 
-POSTINGS_PER_SHARD = 1_000_000
-TERMS_PER_QUERY_BLOCK = 40_000
+POSTINGS_PER_SHARD = TERMS_PER_QUERY_BLOCK = 1_000_000
 # A shard is searched in growing segments, so that a threshold is known before most of the work.
 FIRST_SEGMENT, SEGMENT_GROWTH = 512, 32
 LARGEST_SCORE = 2**63 - 1
@@ -111,24 +111,26 @@ class Postings:
 
     def __init__(self, documents: np.ndarray, weights: np.ndarray, n_documents: int):
         self.lowest, self.highest = min(int(weights.min()), 0), max(int(weights.max()), 0)
-        self._is_dense = 4 * len(documents) >= n_documents
-        self._documents, self._weights = documents, weights
-        if self._is_dense:
-            self._documents, self._weights = slice(None), np.zeros(n_documents, np.int64)
+        self.is_dense = 4 * len(documents) >= n_documents
+        self.documents, self._weights = documents, weights
+        if self.is_dense:
+            self._weights = np.zeros(n_documents, np.int64)
             self._weights[documents] = weights
 
     def bound(self, factor: int) -> int:
         """The most that the term can add to any score, given its weight in the query."""
         return factor * (self.highest if factor > 0 else self.lowest)
 
-    def traverse(self, factor: int, scores: np.ndarray) -> None:
-        scores[self._documents] += factor * self._weights.astype(scores.dtype, copy=False)
+    def traverse(self, factor: int, candidates: np.ndarray, scores: np.ndarray) -> None:
+        """Add to the scores of candidates that include the term's documents; if dense, all."""
+        at = slice(None) if self.is_dense else np.searchsorted(candidates, self.documents)
+        scores[at] += factor * self._weights.astype(scores.dtype, copy=False)
 
     def probe(self, candidates: np.ndarray) -> np.ndarray:
-        if self._is_dense:
+        if self.is_dense:
             return self._weights[candidates]
-        at = np.minimum(np.searchsorted(self._documents, candidates), len(self._documents) - 1)
-        return np.where(self._documents[at] == candidates, self._weights[at], 0)
+        at = np.minimum(np.searchsorted(self.documents, candidates), len(self.documents) - 1)
+        return np.where(self.documents[at] == candidates, self._weights[at], 0)
 
 
 class Segment:
@@ -160,11 +162,11 @@ class Segment:
         n_optional = max(bisect.bisect_right(reach, threshold) - 1, 0)
 
         widest = sum(abs(factor) * (term.highest - term.lowest) for term, factor in terms)
-        scores = np.zeros(len(self.ids), np.int64 if widest <= LARGEST_SCORE else object)
+        candidates = self._reached_by([term for term, _ in terms[n_optional:]], threshold)
+        scores = np.zeros(len(candidates), np.int64 if widest <= LARGEST_SCORE else object)
         for term, factor in terms[n_optional:]:
-            term.traverse(factor, scores)
+            term.traverse(factor, candidates, scores)
 
-        candidates = np.arange(len(self.ids))
         for n_left in range(n_optional, -1, -1):
             competitive = np.flatnonzero(scores > threshold - reach[n_left])
             candidates, scores = candidates[competitive], scores[competitive]
@@ -174,6 +176,12 @@ class Segment:
             scores += factor * term.probe(candidates).astype(scores.dtype, copy=False)
         return self.ids[candidates], scores.clip(~LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
 
+    def _reached_by(self, essential: list[Postings], threshold: float) -> np.ndarray:
+        """The documents with an essential term. Below zero, having no term at all can win too."""
+        if threshold < 0 or any(term.is_dense for term in essential):
+            return np.arange(len(self.ids))
+        return np.unique(np.concatenate([np.arange(0), *(term.documents for term in essential)]))
+
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     shard, segments, start, size = shard.sort_by("id"), [], 0, FIRST_SEGMENT
@@ -181,8 +189,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -
         segments.append(Segment(shard.slice(start, size)))
         start, size = start + size, size * SEGMENT_GROWTH
 
-    rows = []
-    for row in block.to_pylist():
+    rows, slices = [], block.to_batches(ROWS_PER_SLICE)
+    for row in itertools.chain.from_iterable(some.to_pylist() for some in slices):
         query = [(term, factor) for term, factor in zip(row["terms"], row["weights"]) if factor]
         hits = _best_hits(segments, query, k, row["id"] if skip_own_id else None)
         rows += [(row["id"], found, -negated) for negated, found in hits]

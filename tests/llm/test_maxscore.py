@@ -1,11 +1,13 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from reelwise.llm import jobs, jobs_sql
-from reelwise.llm.maxscore import Postings, Segment, quantize, search_top_k
+from reelwise.llm.maxscore import Postings, Segment, _search_shard, quantize, search_top_k
 from tests.llm.support import in_order, sql_on_sample, table
 from tests.support import assert_same_rows, sample_data, tuples
 
@@ -31,9 +33,8 @@ def sparse_vector(draw):
 def test_sparse_signed_vectors_with_ties_match_brute_force_over_several_shards(spark):
     draw = random.Random(2)
     documents = [(i, sparse_vector(draw) if i % 3 else {"t1": 5, "t2": -1}) for i in range(2500)]
-    queries = [
-        (i, sparse_vector(draw)) for i in range(60)
-    ] + [(-1, {"unseen": 3}), (-2, {"t1": -9})]
+    queries = [(i, sparse_vector(draw)) for i in range(60)]
+    queries += [(-1, {"unseen": 3}), (-2, {"t1": -9})]
     tables = table(spark, documents, VECTORS), table(spark, queries, VECTORS)
     found = search_top_k(*tables, 4, postings_per_shard=4000, terms_per_query_block=100)
     assert tuples(found) == brute_force(documents, queries, 4)
@@ -77,3 +78,27 @@ def test_odd_vectors(spark):
 def test_the_job_matches_its_statement(spark):
     found = jobs.nearest_vectors(spark, sample_data("sf0.001"))
     assert_same_rows(found, sql_on_sample(jobs_sql.NEAREST_VECTORS, "embeddings"))
+
+
+def test_the_job_matches_a_matrix_product_though_it_skips_terms(spark, tmp_path, monkeypatch):
+    ids, decay = np.arange(40_000), 0.8 ** np.arange(32)
+    vectors = (np.random.default_rng(3).normal(size=(len(ids), 32)) * decay).astype(np.float32)
+    embeddings = pa.table({"vec_id": ids, "embedding": list(vectors)})
+    pq.write_table(embeddings, tmp_path / "embeddings.parquet")
+    weights, expected = np.floor(256 * vectors.astype(float)).astype(np.int64), []
+    for query in ids[::50].tolist():
+        scores = weights @ weights[query]
+        best = [at for at in np.argsort(-scores, kind="stable")[:6].tolist() if at != query][:5]
+        expected += [(query, rank, at, scores[at]) for rank, at in enumerate(best, 1)]
+    assert tuples(jobs.nearest_vectors(spark, str(tmp_path))) == expected
+
+    traversed, traverse = [], Postings.traverse
+
+    def counting(postings, *arguments):
+        traversed.append(len(postings.documents))
+        traverse(postings, *arguments)
+
+    monkeypatch.setattr(Postings, "traverse", counting)
+    shard = pa.table({"id": ids, "terms": [[*range(32)]] * len(ids), "weights": list(weights)})
+    _search_shard(shard, shard[:20], 5, skip_own_id=True)
+    assert sum(traversed) < 20 * weights.size / 2
