@@ -74,6 +74,7 @@ def batch_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callabl
         and job.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and all(option.default is not option.empty for option in _options(job))
         and inspect.signature(job).return_annotation == "DataFrame"
     }
 
