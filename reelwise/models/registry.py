@@ -9,6 +9,8 @@ from reelwise.sources.tables import literal_table
 from reelwise.sources.versions import Versions
 
 PROMOTION_SCHEMA = "version string"
+# Where a hold-out evaluation and a whole analysis keep their final model.
+FINAL_MODELS = ("model", "evaluate/model")
 
 
 class ModelRegistry:
@@ -41,7 +43,10 @@ class ModelRegistry:
 
 
 def load_model(folder: TableFolder) -> BiasModel:
-    """The live version if the folder is a registry, or else the model that is saved in it."""
+    """A registry's live version, the final model of the last finished run, or a saved model."""
     registry = ModelRegistry(folder)
-    version = registry.live_version()
-    return registry.load(version) if version else BiasModel.load(folder)
+    if version := registry.live_version():
+        return registry.load(version)
+    run = Versions(folder).current()
+    finals = (run.folder / name for name in FINAL_MODELS if run and run.folder.exists(name))
+    return BiasModel.load(next(finals, folder))

@@ -21,6 +21,7 @@ from reelwise.plans.training import fit_on_history
 from reelwise.session import map_concurrently
 from reelwise.sources.folders import TableFolder, materialize, output_folder
 from reelwise.sources.tables import PAIR, read_history, read_movies, read_table, with_finite_rating
+from reelwise.sources.versions import publishing
 
 # A rating of at least this many stars says that the user liked the movie.
 LIKED = 4.0
@@ -38,7 +39,8 @@ def saved_model_scoring(
         fit_on_history(spark, data_dir).save(folder / "model")
     model = load_model(TableFolder(spark, model_dir or folder.path_of("model")))
     predictions = model.predict(_requests_with_features(spark, data_dir))
-    return folder.write("predictions", predictions.select("request_id", "prediction"))
+    with publishing(spark, folder.path, "scoring") as scores:
+        return scores.write("predictions", predictions.select("request_id", "prediction"))
 
 
 def cold_start_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,8 @@ def recommend_unseen_movies(
     lists = first_unseen(users, materialize(scores), history, k, offset="user_effect").selectExpr(
         "user_id", "place", "movie_id", "score + user_effect AS prediction"
     )
-    return output_folder(spark, output_dir, "recommendations").write("recommendations", lists)
+    with publishing(spark, output_dir, "recommendations") as folder:
+        return folder.write("recommendations", lists)
 
 
 def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

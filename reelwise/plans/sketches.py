@@ -11,8 +11,8 @@ from reelwise.functions.statistics import sum_or_zero
 from reelwise.operators.lookups import lookup
 from reelwise.operators.summaries import rating_means
 from reelwise.operators.unions import stack
-from reelwise.sources.folders import output_folder
 from reelwise.sources.tables import read_history, read_movies, read_table
+from reelwise.sources.versions import publishing
 
 # HyperLogLog sketches have 2^14 registers: 8 KiB each, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -62,17 +62,14 @@ def approx_genre_audience(
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
     )
     to_date = Window.partitionBy("genre").orderBy("review_year")
-    return (
-        output_folder(spark, output_dir, "audience")
-        .write("sketches", sketches)
-        .select(
+    with publishing(spark, output_dir, "audience") as folder:
+        return folder.write("sketches", sketches).select(
             "genre",
             "review_year",
             "n",
             F.hll_sketch_estimate("users").alias("users_in_year"),
             F.hll_sketch_estimate(F.hll_union_agg("users").over(to_date)).alias("users_to_date"),
         )
-    )
 
 
 def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from reelwise.operators.lookups import FactTable
 from reelwise.operators.sampling import mark_drawn, prepare_for_draws
 from reelwise.operators.splits import HOLDOUT_DRAW, split_for_tuning, split_holdout
 from reelwise.operators.unions import label_parts, stack
-from reelwise.sources.folders import materialize, materialize_all, output_folder
+from reelwise.sources.folders import materialize, materialize_all
 from reelwise.sources.tables import RATING_COLUMNS, literal_table, read_history, read_movies
+from reelwise.sources.versions import publishing
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "dev": split.dev.select(*RATING_COLUMNS, F.col("drawn").alias("sent_back")),
         "holdout": split.holdout.select(*RATING_COLUMNS, F.lit(False).alias("sent_back")),
     }
-    stored = output_folder(spark, output_dir, "holdout").write_all(tables)
+    with publishing(spark, output_dir, "holdout") as folder:
+        stored = folder.write_all(tables)
     return label_parts(stored).select(*RATING_COLUMNS, "split", "sent_back")
 
 
@@ -49,7 +51,8 @@ def sent_back_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuning_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hold-out, and the development set divided 80:20 into training and test rows."""
     split = split_for_tuning(read_history(spark, data_dir))
-    return label_parts(output_folder(spark, output_dir, "tuning-split").write_all(split.parts()))
+    with publishing(spark, output_dir, "tuning-split") as folder:
+        return label_parts(folder.write_all(split.parts()))
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +124,10 @@ def exploration_tables(
 
     The hold-out stays out of sight. Returns all tables stacked, with their keys as text.
     """
-    folder = output_folder(spark, output_dir, "exploration")
     dev = split_holdout(read_history(spark, data_dir)).dev.select(*RATING_COLUMNS)
-    features = folder.write("dev", feature_table(dev, read_movies(spark, data_dir)))
-    tables = (folder / "dimensions").write_all(summaries.dimension_summaries(features))
+    with publishing(spark, output_dir, "exploration") as folder:
+        features = folder.write("dev", feature_table(dev, read_movies(spark, data_dir)))
+        tables = (folder / "dimensions").write_all(summaries.dimension_summaries(features))
     return stack(
         table.select(
             F.lit(name).alias("dimension"),

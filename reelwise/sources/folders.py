@@ -102,6 +102,19 @@ class TableFolder:
         finally:
             stream.close()
 
+    def seal(self, name: str, **values: Any) -> None:
+        """Write a note that also records how many files and bytes each subfolder holds.
+
+        Sealing again, after a repair, covers the same subfolders and not those added since.
+        """
+        covered = (self.read_note(name) or {}).get("contents") or self._subfolders()
+        self.write_note(name, values | {"contents": {each: self._size(each) for each in covered}})
+
+    def changed_since(self, seal: Mapping[str, Any]) -> list[str]:
+        """The subfolders whose files or bytes differ in number from a seal's. None is opened."""
+        recorded = seal.get("contents", {})
+        return sorted(name for name, size in recorded.items() if self._size(name) != size)
+
     def exists(self, name: str) -> bool:
         file_system, path = self._locate(name)
         return file_system.exists(path)
@@ -124,6 +137,18 @@ class TableFolder:
         file_system, path = self._locate(name)
         return file_system.makeQualified(path).toString()
 
+    def _subfolders(self) -> list[str]:
+        file_system, path = self._locate("")
+        children = file_system.listStatus(path) if file_system.exists(path) else []
+        return [child.getPath().getName() for child in children if child.isDirectory()]
+
+    def _size(self, name: str) -> dict[str, int] | None:
+        file_system, path = self._locate(name)
+        if not file_system.exists(path):
+            return None
+        summary = file_system.getContentSummary(path)
+        return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+
     def _locate(self, name: str) -> tuple[Any, Any]:
         return _hadoop_path(self.spark, self.path_of(name))
 

@@ -4,21 +4,29 @@ Each result gets a numbered subfolder of its own and ends with a note. Readers t
 that has this note, so the last good result stays readable while the next is written, and for good
 if that write stops. Nothing is renamed, which object stores can't do at once, and nothing is
 deleted: older versions are no longer read and can be archived.
+
+Spark reads a table that has lost some of its files without complaint. The last note therefore
+records every table's size, and a version that no longer matches it is refused.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources.folders import TableFolder
+from reelwise.sources.folders import TableFolder, output_folder
 
 BEGUN_NOTE, FINISHED_NOTE = "_begun", "_finished"
 
 
+class DamagedVersionError(OSError):
+    """Files of a finished version have been removed, added or resized since."""
+
+
 @dataclass(frozen=True)
 class Version:
     """A subfolder, with the ``facts`` that it was begun with."""
@@ -29,10 +37,14 @@ class Version:
     def is_finished(self) -> bool:
         return self.folder.read_note(FINISHED_NOTE) is not None
 
+    def damage(self) -> list[str]:
+        """The subfolders that are no longer as they were when this version was finished."""
+        return self.folder.changed_since(self.folder.read_note(FINISHED_NOTE) or {})
+
     def finish(self) -> None:
         """Show this version to readers. Its tables must all be stored."""
-        if not self.is_finished():
-            self.folder.write_note(FINISHED_NOTE, {})
+        if not self.is_finished() or self.damage():
+            self.folder.seal(FINISHED_NOTE)
 
 
 @dataclass(frozen=True)
@@ -63,8 +75,11 @@ class Versions:
         return next(filter(Version.is_finished, self._newest_first()), None)
 
     def require_current(self) -> Version:
+        """The newest finished version, if it is intact. An older one never stands in for it."""
         if (version := self.current()) is None:
             raise FileNotFoundError(f"{self.folder.path} holds no completely written version")
+        if damage := version.damage():
+            raise DamagedVersionError(f"{version.folder.path} has changed in: {', '.join(damage)}")
         return version
 
     def _names(self) -> Iterator[str]:
@@ -74,3 +89,19 @@ class Versions:
         for name in self._names():
             if (facts := (self.folder / name).read_note(BEGUN_NOTE)) is not None:
                 yield Version(self.folder / name, facts)
+
+
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str | None, label: str) -> Iterator[TableFolder]:
+    """The folder for a job's tables: the next version under ``<output_dir>/<label>``.
+
+    They replace those of the last run all at once, and only if the block ends without an error.
+    """
+    version = Versions(output_folder(spark, output_dir, label) / label).begin()
+    yield version.folder
+    version.finish()
+
+
+def published(folder: TableFolder) -> TableFolder:
+    """The tables that the last successful run of a job left under ``<output_dir>/<label>``."""
+    return Versions(folder).require_current().folder

@@ -11,7 +11,7 @@ from reelwise.plans import runs
 from reelwise.plans.runs import STAGES, Analysis, Outcome, Run, Source
 from reelwise.sources.folders import TableFolder, materialize
 from reelwise.sources.inventory import Inventory
-from reelwise.sources.versions import Versions
+from reelwise.sources.versions import DamagedVersionError, Versions
 from tests.support import Stopped, file_states, tuples
 
 
@@ -128,6 +128,28 @@ def test_a_stopped_refresh_leaves_the_last_run_and_is_continued_only_on_its_own_
     assert files.items() <= file_states(Path(folder.path)).items()
 
 
+def test_a_run_that_lost_a_file_is_refused_and_then_repaired_or_made_anew(inbox, folder, stages):
+    analysis = Analysis(Source.of_exports(str(inbox)), folder)
+    analysis.start()
+    first = Run.current(folder)
+
+    def lose_a_file():
+        stages.computed()
+        next(Path(first.folder.path).glob("split/input_files/*.parquet")).unlink()
+        with pytest.raises(DamagedVersionError, match="split"):
+            Run.current(folder)
+
+    first.retuned([1.0])
+    lose_a_file()
+    assert not any(stage.reused for stage in analysis.resume()) and stages.computed() == STAGES
+    first.retuned([2.0])
+    assert Run.current(folder) == first and first.input_files().count() == 2
+
+    lose_a_file()
+    assert (analysis.refresh(), stages.computed()) == ("built", STAGES)
+    assert Run.current(folder) != first and analysis.refresh() == "reused"
+
+
 def test_files_that_change_while_they_are_read_make_no_stage(inbox, folder, monkeypatch):
     load = Source.load
 

@@ -10,6 +10,7 @@ import pytest
 
 from reelwise.models.registry import ModelRegistry, load_model
 from reelwise.plans import analysis, promotion, selection, splitting
+from reelwise.sources.versions import published
 from tests import by_hand
 from tests.by_hand import KEYS, Model, by_weeks, mean
 from tests.support import Stopped, StoppingFolder, file_states, sample_data, tuples
@@ -54,14 +55,14 @@ def test_sweep_leaderboard_and_final_score(spark, data_dir, parts, folder):
 
     leaderboard = selection.model_leaderboard(spark, data_dir, folder.path)
     assert_rows(leaderboard.drop("model"), [(at + 1, *score) for at, score in enumerate(scores)])
-    assert_rows(folder.read("sweep"), rows)
-    assert_rows(folder.read("choice"), [(lam, mean(train), tuning_rmse)])
+    assert_rows(published(folder / "tuning").read("sweep"), rows)
+    assert_rows(published(folder / "tuning").read("choice"), [(lam, mean(train), tuning_rmse)])
 
     error, n_scored = holdout_score(parts, lam)
     expected = (lam, mean(train), tuning_rmse, error, len(holdout), n_scored, error < 0.8649)
     assert_rows(selection.holdout_evaluation(spark, data_dir, folder.path), [expected])
-    assert load_model(folder / "model").n_rows == len(train + test)
-    assert folder.read("predictions").count() == len(holdout)
+    assert load_model(folder / "final").n_rows == len(train + test)
+    assert published(folder / "final").read("predictions").count() == len(holdout)
 
 
 def test_every_holdout_row_gets_the_final_models_prediction(spark, data_dir, parts):
@@ -123,7 +124,8 @@ def test_retuning_adds_a_branch_per_grid_and_changes_no_file(spark, data_dir, pa
 def test_cross_validation_stores_its_winner(spark, awkward_dir, folder):
     scores = selection.cross_validated_lambda(spark, awkward_dir, folder.path).toPandas()
     means = scores.groupby("lam").rmse.mean()
-    assert tuples(folder.read("best")) == [pytest.approx((means.idxmin(), means.min()))]
+    best = published(folder / "cross-validation").read("best")
+    assert tuples(best) == [pytest.approx((means.idxmin(), means.min()))]
 
 
 def test_the_better_model_goes_live_and_a_stop_leaves_the_current(

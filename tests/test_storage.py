@@ -12,6 +12,7 @@ from reelwise.sources import exports
 from reelwise.sources.folders import Scratch, TableFolder, materialize, shared_root
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import published
 from tests.support import Stopped, StoppingFolder, physical_plan, tuples, write_tables
 
 SCHEMA = "id int, value string"
@@ -152,7 +153,7 @@ def test_the_last_line_of_the_last_movie_file_wins(spark, tmp_path):
 
 def test_accepted_and_rejected_lines_add_up_per_file(spark, awkward_dir, folder):
     rejected = ingest.validate_rating_lines(spark, awkward_dir, folder.path)
-    counts = folder.read("file_counts")
+    counts = published(folder / "validation").read("file_counts")
     lines = exports.read_rating_export(spark, awkward_dir)
     assert tuples(counts.drop("n_accepted")) == tuples(rejected.groupBy("file_name").count())
     assert tuples(counts.selectExpr("file_name", "n_accepted + n_rejected")) == tuples(
