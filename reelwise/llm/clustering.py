@@ -9,7 +9,7 @@ only the centroids travel to and from the driver. The result doesn't depend on t
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.zone_maps import VECTORS_PER_BLOCK, Space, build_blocks, candidate_centroids
 from reelwise.session import ship_with_tasks
-from reelwise.sources.folders import Scratch, materialize
+from reelwise.sources.folders import Scratch, TableFolder, materialize
 from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import Versions, published
 
 ship_with_tasks(__name__)
 
@@ -60,6 +61,16 @@ class Clustering:
         )
         return literal_table(self.members.sparkSession, rows, schema)
 
+    def save(self, folder: TableFolder) -> None:
+        """Store the summary as the folder's next version, for ``load_centroids``."""
+        Versions(folder).write({"clusters": self.summary()})
+
+
+def load_centroids(folder: TableFolder) -> list[list[int]]:
+    """The centroids of the clustering that was last saved completely, by cluster number."""
+    clusters = published(folder).read("clusters", "cluster int, centroid array<bigint>")
+    return [centroid for _, centroid in sorted(clusters.collect())]
+
 
 def cluster_vectors(
     rows: DataFrame,
@@ -86,19 +97,52 @@ def cluster_vectors(
     """
     if min(n_clusters, n_dimensions, block_size) < 1:
         raise ValueError("n_clusters, n_dimensions and block_size must be positive")
-    vector = F.col(vector_column).cast("array<bigint>").alias("vector")
-    given = rows.select(F.col(id_column).cast("bigint").alias("id"), vector)
-    is_whole = (F.array_size("vector") == n_dimensions) & ~F.exists("vector", F.isnull)
     with Scratch() as scratch:
-        vectors = scratch.store(given.where(is_whole))
+        vectors = scratch.store(_whole_vectors(rows, n_dimensions, id_column, vector_column))
         lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
         seeds = vectors.orderBy(lot.asc_nulls_last(), "vector").limit(n_clusters).collect()
         if not seeds:
             return Clustering([], literal_table(rows.sparkSession, [], MEMBERS_SCHEMA))
         space = Space.around(vectors)
         blocks = build_blocks(vectors, space, block_size)
+    return _iterate(blocks, space, [row.vector for row in seeds], n_rounds)
+
 
-    centroids = np.array([row.vector for row in seeds], np.int64) - space.origin
+def assign_vectors(
+    rows: DataFrame,
+    centroids: Sequence[Sequence[int]],
+    *,
+    n_rounds: int = 0,
+    id_column: str = "vec_id",
+    vector_column: str = "vector",
+    block_size: int = VECTORS_PER_BLOCK,
+) -> Clustering:
+    """Give new vectors the nearest of known centroids, which may lie anywhere.
+
+    With ``n_rounds`` the centroids first move on as in ``cluster_vectors`` and keep their numbers.
+    Ties, repeated rows and broken vectors are treated as there. An empty table has no members.
+    """
+    lengths = set(map(len, centroids))
+    if len(lengths) != 1 or min(*lengths, block_size) < 1:
+        raise ValueError("Centroids of one positive length and a positive block_size are needed")
+    known = literal_table(rows.sparkSession, zip(map(list, centroids)), "vector array<bigint>")
+    with Scratch() as scratch:
+        vectors = scratch.store(_whole_vectors(rows, *lengths, id_column, vector_column))
+        space = Space.around(vectors.select("vector").union(known))
+        blocks = build_blocks(vectors, space, block_size)
+    return _iterate(blocks, space, centroids, n_rounds)
+
+
+def _whole_vectors(rows: DataFrame, length: int, id_column: str, vector_column: str) -> DataFrame:
+    vector = F.col(vector_column).cast("array<bigint>").alias("vector")
+    given = rows.select(F.col(id_column).cast("bigint").alias("id"), vector)
+    return given.where((F.array_size("vector") == length) & ~F.exists("vector", F.isnull))
+
+
+def _iterate(
+    blocks: DataFrame, space: Space, start: Sequence[Sequence[int]], n_rounds: int
+) -> Clustering:
+    centroids = np.array(start, np.int64) - space.origin
     for _ in range(n_rounds):
         previous, centroids = centroids, _move(blocks, space, centroids)
         if np.array_equal(previous, centroids):

@@ -15,11 +15,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.clustering import cluster_vectors
+from reelwise.llm.clustering import assign_vectors, cluster_vectors, load_centroids
 from reelwise.llm.columns import SPACE, to_grid
 from reelwise.llm.html_text import extract_main_text
 from reelwise.llm.json_schema import Schema
-from reelwise.llm.language_id import KernelRidge, fit_language_model
+from reelwise.llm.language_id import KernelRidge, LanguageModel, fit_language_model
 from reelwise.llm.line_dedup import remove_repeated_lines
 from reelwise.llm.manifest import Manifest, build_manifest
 from reelwise.llm.maxscore import quantize, search_top_k
@@ -32,7 +32,8 @@ from reelwise.llm.substring_dedup import remove_repeated_spans
 from reelwise.llm.tool_calls import link_tool_calls, serialise_conversations
 from reelwise.llm.url_filter import UrlRule, judge_urls
 from reelwise.operators.lookups import lookup
-from reelwise.sources.folders import output_folder, read_small_file
+from reelwise.sources.folders import TableFolder, output_folder, read_small_file
+from reelwise.sources.versions import Versions
 
 VECTOR_SCALE = 256
 CLUSTERING_SCALE = 1024
@@ -149,28 +150,48 @@ def vector_clusters(
     n_dimensions: int = 64,
     n_rounds: int = 10,
     seed: int = 3,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Cluster the embeddings by exact k-means, and say how tight each vector's cluster is."""
+    """Cluster the embeddings by exact k-means, and say how tight each vector's cluster is.
+
+    The first call with a ``model_dir`` saves the centroids there. Later ones only assign their
+    vectors to those, whatever the other settings, so that a cluster's number keeps its meaning.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     vector = to_grid(F.col("embedding"), CLUSTERING_SCALE).alias("vector")
-    clustering = cluster_vectors(
-        embeddings.select("vec_id", vector), n_clusters, n_dimensions, n_rounds=n_rounds, seed=seed
-    )
+    vectors = embeddings.select("vec_id", vector)
+    if saved := _saved_model(spark, model_dir):
+        clustering = assign_vectors(vectors, load_centroids(saved))
+    else:
+        clustering = cluster_vectors(
+            vectors, n_clusters, n_dimensions, n_rounds=n_rounds, seed=seed
+        )
+        if model_dir and clustering.centroids:
+            clustering.save(TableFolder(spark, model_dir))
     return lookup(clustering.members, clustering.summary(), "cluster").selectExpr(
         "id AS vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
 
 
 def document_languages(
-    spark: SparkSession, data_dir: str, max_texts: int = KernelRidge.max_texts
+    spark: SparkSession,
+    data_dir: str,
+    max_texts: int = KernelRidge.max_texts,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict every document's language, holding a fifth of the labels out of the training.
 
-    The model learns from at most ``max_texts`` of the other texts of each language.
+    The model learns from at most ``max_texts`` of the other texts of each language. The first call
+    with a ``model_dir`` saves it there; later ones only predict, and need no ``lang`` column.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
     documents = read_corpus_table(spark, data_dir, "documents")
-    model = fit_language_model(documents.where(~held_out), KernelRidge(max_texts=max_texts))
+    if saved := _saved_model(spark, model_dir):
+        model = LanguageModel.load(saved)
+    else:
+        model = fit_language_model(documents.where(~held_out), KernelRidge(max_texts=max_texts))
+        if model_dir and model.languages:
+            model.save(TableFolder(spark, model_dir))
     predicted = model.predict(documents.select("doc_id", "text"))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -199,5 +220,11 @@ def proof_digests(manifest: Manifest, documents: DataFrame) -> DataFrame:
     return verified.withColumnRenamed("proof", "proof_sha256")
 
 
+def _saved_model(spark: SparkSession, model_dir: str | None) -> TableFolder | None:
+    """The folder, if one is named and a model has been saved in it."""
+    folder = TableFolder(spark, model_dir) if model_dir else None
+    return folder if folder and Versions(folder).current() else None
+
+
 def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from reelwise.llm.columns import ROWS_PER_SLICE, pack, per_slice, unpack, with_fields
 from reelwise.llm.string_kernel import LandmarkKernel
 from reelwise.session import ship_with_tasks
-from reelwise.sources.folders import Scratch
+from reelwise.sources.folders import Scratch, TableFolder
+from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import Versions, published
 
 ship_with_tasks(__name__)
 
@@ -30,6 +32,9 @@ FIXED_POINT = 1 << 16
 # Drawing this much more than needed makes up for chance and for the estimated number of texts.
 OVERSAMPLING = 1.25
 
+PARAMETERS_SCHEMA = "languages array<string>, longest_gram int"
+LANDMARKS_SCHEMA = "place int, landmark string, weights array<double>"
+
 
 @dataclass(frozen=True)
 class KernelRidge:
@@ -77,6 +82,49 @@ class LanguageModel:
         verdict = per_slice(classify, "struct<lang_pred: string, score: double>", F.col("text"))
         return unpack(with_fields(work, verdict), documents, "lang_pred", "score")
 
+    def evaluate(
+        self, documents: DataFrame, text_column: str = "text", language_column: str = "lang"
+    ) -> DataFrame:
+        """Hold predictions against labels: a row per ``language`` that is labelled or predicted.
+
+        Gives ``n_labelled``, ``n_predicted`` and ``n_correct``, and from these ``precision`` and
+        ``recall``, null if undefined. Rows without a label are left out; repeated ones all count.
+        """
+        label = F.col(language_column).cast("string").alias("label")
+        labelled = documents.select(F.col(text_column).alias("text"), label).dropna(subset="label")
+        cases = self.predict(labelled).groupBy("label", "lang_pred").count()
+        return (
+            cases.selectExpr("*", "explode(array_distinct(array(label, lang_pred))) AS language")
+            .groupBy("language")
+            .agg(
+                F.expr("sum(if(language = label, count, 0)) AS n_labelled"),
+                F.expr("sum(if(language = lang_pred, count, 0)) AS n_predicted"),
+                F.expr("sum(if(label = lang_pred, count, 0)) AS n_correct"),
+            )
+            .withColumn("precision", F.try_divide("n_correct", "n_predicted"))
+            .withColumn("recall", F.try_divide("n_correct", "n_labelled"))
+        )
+
+    def save(self, folder: TableFolder) -> None:
+        """Store the model as the folder's next version. Its landmarks quote the training texts."""
+        parameters = [(list(self.languages), self.longest_gram)]
+        landmarks = zip(range(len(self.landmarks)), self.landmarks, self.weights.tolist())
+        Versions(folder).write(
+            {
+                "parameters": literal_table(folder.spark, parameters, PARAMETERS_SCHEMA),
+                "landmarks": literal_table(folder.spark, landmarks, LANDMARKS_SCHEMA),
+            }
+        )
+
+    @classmethod
+    def load(cls, folder: TableFolder) -> LanguageModel:
+        """Read back the last model that ``save`` stored completely."""
+        folder = published(folder)
+        languages, longest_gram = folder.read("parameters", PARAMETERS_SCHEMA).first()
+        rows = sorted(folder.read("landmarks", LANDMARKS_SCHEMA).collect())
+        weights = np.reshape([row.weights for row in rows], (len(rows), len(languages)))
+        return cls(languages, [row.landmark for row in rows], weights, longest_gram)
+
 
 def fit_language_model(
     documents: DataFrame,

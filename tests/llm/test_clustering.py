@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from reelwise.llm import jobs
-from reelwise.llm.clustering import cluster_vectors
+from reelwise.llm.clustering import assign_vectors, cluster_vectors, load_centroids
 from reelwise.llm.zone_maps import Block, candidate_centroids, hilbert_positions
 from tests.llm.support import in_order, sample_table, table
-from tests.support import tuples
+from tests.support import sample_data, tuples
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -114,3 +114,33 @@ def test_no_vectors_give_no_clusters_and_too_wide_ones_are_refused(spark):
     assert clustering.summary().count() == 0
     with pytest.raises(OverflowError):
         cluster_vectors(table(spark, [(1, [0]), (2, [2**32])], VECTORS), 2, 1)
+
+
+def test_going_on_from_saved_centroids_equals_one_longer_run(spark, folder):
+    rows = list(enumerate(np.random.default_rng(2).integers(-99, 99, (300, 3)).tolist()))
+    vectors = table(spark, rows, VECTORS)
+    cluster_vectors(vectors, 6, 3, n_rounds=1).save(folder)
+    continued = assign_vectors(vectors, load_centroids(folder), n_rounds=2, block_size=8)
+    assert_like_plain_lloyd(continued, rows, 6, n_rounds=3)
+
+
+def test_known_centroids_may_lie_far_outside_the_new_vectors(spark):
+    centroids = [[-70_000, 0], [0, 500], [0, -500]]
+    rows = [(1, [0, 0]), (1, [0, 0]), (None, [3, -1]), (2, None), (3, [1]), (4, [None, 1])]
+    found = assign_vectors(table(spark, rows, VECTORS), centroids)
+    expected = [(1, 1, 500**2), (1, 1, 500**2), (None, 2, 9 + 499**2)]
+    assert in_order(tuples(found.members.drop("n_candidates"))) == expected
+    unmoved = assign_vectors(table(spark, [], VECTORS), centroids, n_rounds=1)
+    assert found.centroids == unmoved.centroids == centroids and not unmoved.members.count()
+    for unusable in ([], [[]], [[1], [1, 2]]):
+        with pytest.raises(ValueError, match="Centroids"):
+            assign_vectors(table(spark, rows, VECTORS), unusable)
+
+
+def test_the_job_gives_a_later_delivery_the_clusters_of_the_first(spark, folder, tmp_path):
+    first = jobs.vector_clusters(spark, sample_data("sf0.001"), n_rounds=2, model_dir=folder.path)
+    embeddings = jobs.read_corpus_table(spark, sample_data("sf0.001"), "embeddings")
+    embeddings.where("vec_id % 7 = 0").write.parquet(str(tmp_path / "embeddings.parquet"))
+    later = jobs.vector_clusters(spark, str(tmp_path), model_dir=folder.path)
+    columns = "vec_id", "cluster", "distance", "centroid_sha256"
+    assert tuples(later.select(*columns)) == tuples(first.where("vec_id % 7 = 0").select(*columns))

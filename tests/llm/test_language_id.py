@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm import jobs, string_kernel
-from reelwise.llm.language_id import KernelRidge, fit_language_model
+from reelwise.llm.language_id import KernelRidge, LanguageModel, fit_language_model
 from reelwise.llm.string_kernel import LandmarkKernel
 from tests.llm.support import rows_of, sample_table, table
 from tests.support import sample_data, tuples
@@ -107,3 +107,30 @@ def test_the_job_is_accurate_on_held_out_documents_whose_labels_it_never_sees(sp
     hidden = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
     documents.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
     assert tuples(jobs.document_languages(spark, str(tmp_path))) == found
+
+
+def test_a_reloaded_model_is_the_same_and_is_judged_per_language(spark, folder):
+    fitted = fit_language_model(table(spark, training_rows(), LABELLED))
+    fitted.save(folder)
+    model = LanguageModel.load(folder)
+    assert (model.languages, model.landmarks) == (fitted.languages, fitted.landmarks)
+    assert np.array_equal(model.weights, fitted.weights)
+
+    cases = [("ka", "ka"), ("ka", "ka"), ("ka", "ak"), ("ak", "ak"), ("zh", "xx"), ("zh", None)]
+    rows = [(1, utterance(spoken, 60), label) for spoken, label in cases] + [(2, None, "ka")]
+    assert tuples(model.evaluate(table(spark, rows, LABELLED))) == [
+        ("ak", 2, 1, 1, 1.0, 0.5),
+        ("ka", 3, 3, 2, 2 / 3, 2 / 3),
+        ("und", 0, 1, 0, 0.0, None),
+        ("xx", 1, 0, 0, None, 0.0),
+        ("zh", 0, 1, 0, 0.0, None),
+    ]
+    assert not model.evaluate(table(spark, [], LABELLED)).count()
+
+
+def test_the_job_predicts_unlabelled_texts_from_its_saved_model(spark, folder, tmp_path):
+    first = jobs.document_languages(spark, sample_data("sf0.001"), model_dir=folder.path)
+    documents = jobs.read_corpus_table(spark, sample_data("sf0.001"), "documents")
+    documents.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    later = jobs.document_languages(spark, str(tmp_path), model_dir=folder.path)
+    assert tuples(later) == tuples(first)
