@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.merkle import LEVEL_SCHEMA, PROOF_TYPE, TreeShape, digest_of, fold_proof
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.ordering import with_position
+from reelwise.operators.unions import label_parts
 from reelwise.sources.folders import Scratch, TableFolder, materialize, write_measured
 from reelwise.sources.tables import literal_table
 
@@ -98,6 +99,38 @@ class Manifest:
             F.col("id").alias(self.row_format.id_column), F.col("digest").alias("leaf")
         )
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each id whose rows differ from an earlier manifest's, found without either data set.
+
+        ``n_added`` and ``n_removed`` count the id's new and lost rows, copies included, and its
+        ``change`` is "added", "removed" or, with both, "changed". Null is an id like any other.
+        Only the leaves of groups whose subroots differ are compared.
+        """
+        if self.row_format != earlier.row_format:
+            raise ValueError("Manifests of different row formats can't be compared")
+        sides = {"now": self._leaves_unlike(earlier), "then": earlier._leaves_unlike(self)}
+        change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed")
+        return (
+            label_parts(sides, "side")
+            .groupBy("id", "digest")
+            .agg(F.expr("sum(if(side = 'now', 1, -1)) AS gain"))
+            .where("gain != 0")
+            .groupBy("id")
+            .agg(
+                F.expr("sum(greatest(gain, 0)) AS n_added"),
+                F.expr("sum(greatest(-gain, 0)) AS n_removed"),
+            )
+            .withColumn("change", change.otherwise("changed"))
+            .withColumnRenamed("id", self.row_format.id_column)
+        )
+
+    def _leaves_unlike(self, other: Manifest) -> DataFrame:
+        # A leaf covers its group, so equal subroots can only be those of one group.
+        subroots, others = (each._levels("groups")[0] for each in (self, other))
+        trees = subroots.join(others, "digest", "left_anti").selectExpr("position AS tree")
+        leaves = lookup(self._levels("rows")[0], materialize(trees), "tree", how="left_semi")
+        return leaves.select("id", "digest")
+
     def _levels(self, forest: str) -> list[DataFrame]:
         folder, heights = self.folder / forest, range(1, self.n_levels[forest])
         higher = (folder.read(f"level_{at * self.shape.stride}", LEVEL_SCHEMA) for at in heights)
@@ -164,6 +197,18 @@ def build_manifest(
     return Manifest.open(folder)
 
 
+def check_proofs(
+    rows: DataFrame, root: str, row_format: RowFormat = RowFormat(), proof_column: str = "proof"
+) -> DataFrame:
+    """Add ``verified``: whether the proof that a row carries leads from it to a trusted root.
+
+    This is the recipient's check. It needs no manifest and no shuffle. A row with a null proof
+    isn't verified. All rows and columns stay, but for one that is called ``verified`` already.
+    """
+    folded = fold_proof(row_format.leaf(), F.col(proof_column))
+    return rows.withColumn("verified", F.coalesce(folded == root, F.lit(False)))
+
+
 def _number_groups(ranked: DataFrame) -> DataFrame:
     """Each group's ``tree``, counted from 0, the rank at its ``start`` and its ``width``."""
     spans = ranked.groupBy("group").agg(F.min("rank").alias("start"), F.count("*").alias("width"))

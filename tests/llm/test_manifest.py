@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from reelwise.llm import jobs
-from reelwise.llm.manifest import Manifest, RowFormat, build_manifest
-from reelwise.llm.merkle import TreeShape
+from reelwise.llm.manifest import Manifest, RowFormat, build_manifest, check_proofs
+from reelwise.llm.merkle import PROOF_TYPE, TreeShape
 from reelwise.operators import ordering
-from tests.llm.support import in_order, prose, sample_table, table
+from tests.llm.support import in_order, prose, rows_of, sample_table, table
 from tests.support import Stopped, StoppingFolder, sample_data, tuples
 
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
@@ -136,3 +136,37 @@ def test_the_job_proves_every_document(spark):
         siblings = sha(*(node for left, right in proof for node in left + right))
         expected.append((row[0], leaf_of(row), subroot, root, siblings, root, True))
     assert tuples(jobs.document_proofs(spark, sample_data("sf0.001"))) == expected
+
+
+def test_two_manifests_tell_what_changed_from_the_groups_that_differ(shuffling_spark, folder):
+    folder, rows = type(folder)(shuffling_spark, folder.path), odd_rows()
+    unnamed, lone, edited, moved = rows[0], rows[4], rows[30], rows[110]
+    kept = [row for row in rows[:-2] if row not in (unnamed, lone, edited, moved)]
+    new = [(*edited[:4], "edited"), (moved[0], "z", *moved[2:]), (None, "a", "en", 3, "new")]
+    then, now = (
+        build_manifest(table(shuffling_spark, each, DOCUMENTS), folder / name)
+        for name, each in {"then": rows, "now": kept + new}.items()
+    )
+    assert in_order(tuples(now.changes_since(then))) == in_order(
+        [
+            *((row[0], 0, 1, "removed") for row in (unnamed, lone)),
+            *((row[0], 1, 1, "changed") for row in (edited, moved)),
+            (902, 0, 2, "removed"),
+            (None, 1, 0, "added"),
+        ]
+    )
+    assert then._leaves_unlike(now).count() == sum(row[1] in (None, "", "a", "b") for row in rows)
+    assert not now.changes_since(now).count()
+
+
+def test_a_recipient_checks_rows_with_the_root_alone(spark):
+    rows = odd_rows()[:40]
+    root, proofs = whole_manifest(rows)
+    carried = [(*row, proofs[row][1], True) for row in rows]
+    row, proof = rows[20], proofs[rows[20]][1]
+    for wrong in (None, [], proof[:-1], proof[::-1], proofs[rows[21]][1]):
+        carried.append((*row, wrong, False))
+    carried.append((*row[:4], "edited", proof, False))
+    delivery = table(spark, carried, f"{DOCUMENTS}, proof {PROOF_TYPE}, is_sound boolean")
+    found = rows_of(check_proofs(delivery, root), "is_sound", "verified")
+    assert found == [(False, False)] * 6 + [(True, True)] * 40
