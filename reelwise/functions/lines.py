@@ -17,6 +17,8 @@ NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 HALF_STEP = r"0*(?:[0-4](?:\.[05]0*)?|5(?:\.0+)?)"
 EPOCH_SECONDS = r"[0-9]{1,10}"
 
+REJECTION_REASONS = ("blank", "field_count", "bad_id", "bad_rating", "off_scale", "bad_time")
+
 
 def _reads(text: Column, *fields: str) -> Column:
     """Whether the whole text is these fields, each with optional spaces around it."""
