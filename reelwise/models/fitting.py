@@ -16,6 +16,7 @@ call into the JVM each, would take longer than running them.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -30,7 +31,7 @@ from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect
 from reelwise.operators.features import DateRounding, with_review_delay
 from reelwise.operators.lookups import Dimension, FactTable, gather_users
 from reelwise.operators.sizing import can_broadcast, in_one_task_if_small
-from reelwise.sources.folders import Scratch, write_measured
+from reelwise.sources.folders import Scratch, TableFolder, write_measured
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
@@ -203,11 +204,15 @@ class Training:
         test: DataFrame,
         predictors: Sequence[Predictor] | None = None,
         batch_size: int = CANDIDATES_PER_BATCH,
+        journal: TableFolder | None = None,
     ) -> list[Score]:
         """Fit any number of candidates and score each, or each predictor, on finite ratings.
 
         The batches are equally long and run in turn. A batch's tables go once it is scored, so
         neither memory nor storage grows with the number of candidates.
+
+        If there are several, each leaves its scores in the ``journal``, and a later call fits only
+        the batches that it lacks. That folder must be used for no other training or test rows.
         """
         if batch_size < 1:
             raise ValueError("A batch needs at least one candidate")
@@ -224,12 +229,28 @@ class Training:
                     for at, (index, n_effects) in enumerate(predictors)
                     if index % n_batches == batch
                 }
-                with Scratch() as scratch:
-                    models = training.fit(candidates[batch::n_batches], scratch)
-                    errors = sorted(models.errors(test, list(wanted.values())).collect())
-                scores |= {at: Score(row.rmse, row.n_scored) for at, row in zip(wanted, errors)}
+                work = list(candidates[batch::n_batches]), list(wanted.values())
+                found = training._score_batch(*work, test, journal if n_batches > 1 else None)
+                scores.update(zip(wanted, found))
         return [scores[at] for at in range(len(predictors))]
 
+    def _score_batch(
+        self,
+        candidates: list[Candidate],
+        predictors: list[Predictor],
+        test: DataFrame,
+        journal: TableFolder | None,
+    ) -> list[Score]:
+        entry = "_scores-" + hashlib.sha256(repr((candidates, predictors)).encode()).hexdigest()
+        if note := journal and journal.read_note(entry):
+            return [Score(*score) for score in note["scores"]]
+        with Scratch() as scratch:
+            errors = sorted(self.fit(candidates, scratch).errors(test, predictors).collect())
+        scores = [Score(row.rmse, row.n_scored) for row in errors]
+        if journal:
+            journal.write_note(entry, {"scores": scores})
+        return scores
+
 
 def fit_models(
     ratings: DataFrame, candidates: Sequence[Candidate], catalog: Catalog | None = None
