@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and ``stream`` for the streaming jobs."""
+"""The command line: a subcommand per batch job, ``stream``, and ``versions`` for stored results."""
 
 from __future__ import annotations
 
@@ -30,6 +30,7 @@ from reelwise.plans import (
 from reelwise.session import build_session
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.tables import read_movies
+from reelwise.sources.versions import Versions
 from reelwise.streaming import feed, scoring
 from reelwise.streaming.runner import FILES_PER_BATCH, read_stream
 
@@ -104,6 +105,9 @@ def build_parser(modules: Sequence[ModuleType], with_streams: bool) -> argparse.
     if with_streams:
         summary = "Keep a table up to date as files arrive."
         _add_stream_options(commands.add_parser("stream", help=summary))
+    versions = commands.add_parser("versions", help="List a result's versions, or go back one.")
+    versions.add_argument("folder", help="the folder that holds the version-NNNNNN folders")
+    versions.add_argument("--roll-back", metavar="REASON", help="withdraw the current version")
     return parser
 
 
@@ -124,7 +128,7 @@ def main(
 ) -> None:
     options = build_parser(modules, with_streams).parse_args(arguments)
     spark = build_session(options.master)
-    run = _run_stream if options.command == "stream" else _run_batch
+    run = {"stream": _run_stream, "versions": _run_versions}.get(options.command, _run_batch)
     run(spark, options).show(options.rows, truncate=60)
 
 
@@ -142,6 +146,13 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.read.schema(result.schema).parquet(options.result)
 
 
+def _run_versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    versions = Versions(TableFolder(spark, options.folder))
+    if options.roll_back is not None:
+        versions.roll_back(options.roll_back)
+    return versions.history()
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     def required(name: str) -> str:
         if getattr(options, name) is None:

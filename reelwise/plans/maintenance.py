@@ -15,6 +15,7 @@ from reelwise.sources import exports
 from reelwise.sources.folders import output_folder
 from reelwise.sources.segments import AppendTable, KeyedTable
 from reelwise.sources.tables import RATING_COLUMNS, SCHEMAS, read_history, read_movies, read_table
+from reelwise.sources.versions import publishing
 
 
 def merge_rating_feed(
@@ -63,7 +64,8 @@ def refresh_movie_effects(
     state = MovieEffectState(folder / "state")
     state.seed(read_history(spark, data_dir))
     state.refresh(read_table(spark, data_dir, "rating_feed"))
-    return folder.write("movie_effects", state.effects())
+    with publishing(spark, folder.path, "movie-effects") as version:
+        return version.write("movie_effects", state.effects())
 
 
 def _quarantine_of_next_load(table: AppendTable) -> str:

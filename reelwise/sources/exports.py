@@ -15,6 +15,7 @@ from reelwise.functions.lines import (
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.tables import literal_table, read_table
 from reelwise.sources.text_files import read_text
+from reelwise.sources.versions import Versions
 
 RATING_TABLE, RATING_FILES = "rating_lines.parquet", "ratings*.dat*"
 MOVIE_TABLE, MOVIE_FILES = "movie_lines.parquet", "movies*.dat*"
@@ -93,9 +94,13 @@ def newest_catalog_entries(lines: DataFrame) -> DataFrame:
 
 
 def load_rating_files(path: str, folder: TableFolder) -> DataFrame:
-    """Read rating files into typed columns, storing rejected lines in ``folder``'s quarantine."""
+    """Read rating files into typed columns.
+
+    The rejected lines become the table ``quarantine`` of ``folder``'s next version, so that no
+    load wipes out those of an earlier one.
+    """
     lines = read_lines(folder.spark, path)
-    folder.write("quarantine", rejected_rating_lines(lines))
+    Versions(folder).write({"quarantine": rejected_rating_lines(lines)})
     return parse_rating_lines(lines)
 
 
@@ -108,8 +113,7 @@ def write_tab_separated(lines: DataFrame, folder: TableFolder) -> DataFrame:
     """Rewrite lines as tab-separated text, a folder per ``file_name``, and read them back."""
     converted = lines.select(to_tab_separated(F.col("line")).alias("line"), "file_name")
     path = folder.path_of("tsv")
-    writer = converted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_name").text(path)
+    converted.write.mode("errorifexists").partitionBy("file_name").text(path)
     stored = read_text(lines.sparkSession, path, "file_name string")
     if not stored.inputFiles():
         stored = converted.limit(0)

@@ -7,6 +7,8 @@ deleted: older versions are no longer read and can be archived.
 
 Spark reads a table that has lost some of its files without complaint. The last note therefore
 records every table's size, and a version that no longer matches it is refused.
+
+A version that is whole but wrong can be withdrawn by one more note. Readers then pass over it.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.sources.folders import TableFolder, output_folder
+from reelwise.sources.tables import literal_table
 
-BEGUN_NOTE, FINISHED_NOTE = "_begun", "_finished"
+BEGUN_NOTE, FINISHED_NOTE, WITHDRAWN_NOTE = "_begun", "_finished", "_withdrawn"
+HISTORY_SCHEMA = "version string, state string, detail string, is_current boolean"
 
 
 class DamagedVersionError(OSError):
@@ -37,6 +41,23 @@ class Version:
     def is_finished(self) -> bool:
         return self.folder.read_note(FINISHED_NOTE) is not None
 
+    def withdrawal(self) -> str | None:
+        """The reason for which this version was withdrawn, if it was."""
+        return (self.folder.read_note(WITHDRAWN_NOTE) or {}).get("reason")
+
+    def state(self) -> tuple[str, str | None]:
+        """One of "withdrawn", "unfinished", "damaged" and "finished", and why or where."""
+        if (reason := self.withdrawal()) is not None:
+            return "withdrawn", reason
+        if damage := self.damage():
+            return "damaged", ", ".join(damage)
+        return "finished" if self.is_finished() else "unfinished", None
+
+    def require_intact(self) -> Version:
+        if damage := self.damage():
+            raise DamagedVersionError(f"{self.folder.path} has changed in: {', '.join(damage)}")
+        return self
+
     def damage(self) -> list[str]:
         """The subfolders that are no longer as they were when this version was finished."""
         return self.folder.changed_since(self.folder.read_note(FINISHED_NOTE) or {})
@@ -67,20 +88,49 @@ class Versions:
         version.finish()
 
     def newest(self) -> Version | None:
-        """The version that was begun last, finished or not."""
-        return next(self._newest_first(), None)
+        """The version that was begun last, finished or not, and hasn't been withdrawn."""
+        return next(self._standing(), None)
 
     def current(self) -> Version | None:
-        """The newest finished version."""
-        return next(filter(Version.is_finished, self._newest_first()), None)
+        """The newest finished version that hasn't been withdrawn."""
+        return next(filter(Version.is_finished, self._standing()), None)
 
     def require_current(self) -> Version:
         """The newest finished version, if it is intact. An older one never stands in for it."""
         if (version := self.current()) is None:
             raise FileNotFoundError(f"{self.folder.path} holds no completely written version")
-        if damage := version.damage():
-            raise DamagedVersionError(f"{version.folder.path} has changed in: {', '.join(damage)}")
-        return version
+        return version.require_intact()
+
+    def roll_back(self, reason: str) -> Version:
+        """Withdraw the current version, and return the one before it, which readers now get.
+
+        If there is none before it, or that one is damaged, this raises and changes nothing.
+        """
+        finished = filter(Version.is_finished, self._standing())
+        current, earlier = next(finished, None), next(finished, None)
+        if earlier is None:
+            raise FileNotFoundError(f"{self.folder.path} holds no earlier version to go back to")
+        earlier.require_intact()
+        current.folder.write_note(WITHDRAWN_NOTE, {"reason": reason})
+        return earlier
+
+    def was_withdrawn(self, facts: Mapping[str, Any]) -> bool:
+        """Whether the last finished version that was begun with these facts has been withdrawn."""
+        alike = (each for each in self._newest_first() if each.facts == facts)
+        last = next(filter(Version.is_finished, alike), None)
+        return last is not None and last.withdrawal() is not None
+
+    def history(self) -> DataFrame:
+        """Every version with its ``state``, the newest first. No table is opened."""
+        current = self.current()
+        rows = [
+            (version.folder.path.rpartition("/")[2], *version.state(), version == current)
+            for version in self._newest_first()
+        ]
+        return literal_table(self.folder.spark, rows, HISTORY_SCHEMA)
+
+    def _standing(self) -> Iterator[Version]:
+        return (version for version in self._newest_first() if version.withdrawal() is None)
 
     def _names(self) -> Iterator[str]:
         return self.folder.last_children_with(f"{BEGUN_NOTE}.json")

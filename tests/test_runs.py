@@ -178,3 +178,17 @@ def test_a_version_whose_notes_were_cut_off_is_passed_over(spark, folder):
     assert versions.current().folder.read("rows").count() == 1
     versions.write({"rows": spark.range(4)})
     assert versions.current().folder.path.endswith("version-000004")
+
+
+def test_a_refresh_does_not_undo_a_rollback(inbox, folder, stages):
+    analysis = Analysis(Source.of_exports(str(inbox)), folder)
+    analysis.refresh()
+    (inbox / "ratings_2.dat").write_text("2::1::0::1420070400\n")
+    assert analysis.refresh() == "built"
+    good = Versions(folder).roll_back("all ratings are zero")
+    stages.computed()
+    assert (analysis.refresh(), stages.computed()) == ("withheld", ())
+    assert Run.current(folder).folder == good.folder
+
+    (inbox / "ratings_2.dat").write_text("2::1::4.5::1420070400\n")
+    assert (analysis.refresh(), stages.computed()) == ("built", STAGES)

@@ -114,7 +114,8 @@ def test_a_byte_order_mark_counts_wherever_its_line_lies(spark, folder, tmp_path
     (tmp_path / "ratings_2.dat.gz").write_bytes(gzip.compress(line.encode()))
     files = str(tmp_path / "ratings*")
     assert tuples(exports.load_rating_files(files, folder)) == [(1, 2, 3.0, 4)]
-    assert [row[1:] for row in tuples(folder.read("quarantine"))] == [(line, "bad_id")] * 3
+    quarantine = published(folder).read("quarantine")
+    assert [row[1:] for row in tuples(quarantine)] == [(line, "bad_id")] * 3
     assert [row[0] for row in tuples(exports.load_movie_files(spark, files))] == [None] * 3 + [1]
     data_dir = write_tables(tmp_path / "tables", {"rating_lines": [(1, "a b%", line)]})
     converted = ingest.convert_lines_to_tsv(spark, data_dir)
@@ -126,7 +127,7 @@ def test_rating_files_are_parsed_or_quarantined(folder, tmp_path):
     (tmp_path / "ratings_2.dat.gz").write_bytes(gzip.compress(b"007 :: 12::3.50::11\n1::2::9::4\n"))
     ratings = exports.load_rating_files(str(tmp_path / "ratings_*"), folder)
     assert tuples(ratings) == [(1, 2, 3.5, 4), (1, 2, 3.5, 4), (7, 12, 3.5, 11)]
-    assert tuples(folder.read("quarantine")) == [
+    assert tuples(published(folder).read("quarantine")) == [
         ("ratings_1.dat", "", "blank"),
         ("ratings_1.dat", '"1"::2::3::4', "bad_id"),
         ("ratings_2.dat.gz", "1::2::9::4", "off_scale"),

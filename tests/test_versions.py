@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from reelwise.plans import ingest, splitting
+from reelwise import cli
+from reelwise.plans import ingest, maintenance, splitting
+from reelwise.sources import exports
 from reelwise.sources.folders import TableFolder
 from reelwise.sources.versions import DamagedVersionError, Versions, published, publishing
-from tests.support import Stopped, tuples
+from tests.support import Stopped, file_states, tuples
 
 JOBS = [
     (ingest.ingest_and_holdout, "ingest", ["dev", "holdout"]),
@@ -76,3 +78,51 @@ def test_a_copy_without_checksum_files_is_intact_on_another_file_system(spark, f
     copy = shutil.copytree(folder.path, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc"))
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.copies.link./out", copy.as_uri())
     assert published(TableFolder(spark, "viewfs://copies/out/job")).read("rows").count() == 3
+
+
+def test_a_rollback_shows_the_earlier_version_and_touches_no_file(spark, folder, capsys):
+    versions = Versions(folder)
+    versions.write({"rows": spark.range(1)})
+    versions.begin()
+    versions.write({"rows": spark.range(3)})
+    before = file_states(Path(folder.path))
+    cli.main(["versions", folder.path, "--roll-back", "wrong export"])
+    assert "wrong export" in capsys.readouterr().out
+    assert published(folder).read("rows").count() == 1
+    assert before.items() <= file_states(Path(folder.path)).items()
+    with pytest.raises(FileNotFoundError):
+        versions.roll_back("nothing is left")
+    assert tuples(versions.history()) == [
+        ("version-000001", "finished", None, True),
+        ("version-000002", "unfinished", None, False),
+        ("version-000003", "withdrawn", "wrong export", False),
+    ]
+    versions.write({"rows": spark.range(4)})
+    assert published(folder).path.endswith("version-000004")
+
+
+def test_no_rollback_leads_to_a_damaged_version(spark, folder):
+    versions = Versions(folder)
+    for n_rows in (1, 2):
+        versions.write({"rows": spark.range(n_rows)})
+    next(Path(folder.path).glob("version-000001/rows/*.parquet")).unlink()
+    with pytest.raises(DamagedVersionError):
+        versions.roll_back("")
+    assert [row[1:] for row in tuples(versions.history())] == [
+        ("damaged", "rows", False),
+        ("finished", None, True),
+    ]
+
+
+def test_refreshed_effects_stay_readable_through_the_next_refresh(spark, uniform_dir, folder):
+    first = maintenance.refresh_movie_effects(spark, uniform_dir, folder.path)
+    second = maintenance.refresh_movie_effects(spark, uniform_dir, folder.path)
+    assert tuples(first) == tuples(second) != []
+
+
+def test_a_load_keeps_the_quarantine_of_the_one_before(folder, tmp_path):
+    for name in ("first", "second"):
+        (tmp_path / name).write_text(f"{name}\n")
+        exports.load_rating_files(str(tmp_path / name), folder)
+    kept = [folder.read(f"version-00000{number}/quarantine").first().line for number in (1, 2)]
+    assert kept == ["first", "second"]
