@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from reelwise.llm.merkle import LEVEL_SCHEMA, PROOF_TYPE, TreeShape, digest_of, fold_proof
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.ordering import with_position
-from reelwise.operators.unions import label_parts
+from reelwise.operators.unions import label_parts, stack
 from reelwise.sources.folders import Scratch, TableFolder, materialize, write_measured
 from reelwise.sources.tables import literal_table
 
@@ -41,6 +42,11 @@ class RowFormat:
         framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
         return digest_of(*(F.coalesce(field, F.lit("-")) for field in framed))
 
+    def leaves(self, rows: DataFrame) -> DataFrame:
+        """The ``group``, ``id`` and leaf ``digest`` of each row."""
+        leaves = rows.select(self.group_column, self.id_column, self.leaf())
+        return leaves.toDF("group", "id", "digest")
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -124,6 +130,52 @@ class Manifest:
             .withColumnRenamed("id", self.row_format.id_column)
         )
 
+    def updated(
+        self, rows: DataFrame, folder: TableFolder, deleted: DataFrame | None = None
+    ) -> Manifest:
+        """Store the manifest of the data set after a change, without reading its unchanged rows.
+
+        Every recorded row whose id is in ``rows`` or ``deleted`` goes, and all of ``rows`` come,
+        copies included. Null is an id like any other. The result is what ``build_manifest`` makes
+        of the changed data set. This manifest stays as it is; its stored leaves are trusted, so
+        ``audit`` it first if they may have been touched.
+        """
+        new, id_column = self.row_format.leaves(rows), self.row_format.id_column
+        ids = stack(each.select(id_column) for each in (rows, deleted) if each is not None)
+        groups = self._levels("groups")[0].select(F.col("position").alias("tree"), "group")
+        with Scratch() as scratch:
+            gone = scratch.store(ids.toDF("id").distinct())
+            kept = lookup(self._levels("rows")[0], gone, "id", how="left_anti", nulls_match=True)
+            leaves = lookup(kept, groups, "tree").select(new.columns).union(new)
+            return _store_manifest(leaves, folder, self.row_format, self.shape)
+
+    def audit(self) -> DataFrame:
+        """The stored nodes that don't follow from those below them; none if the trees are sound.
+
+        Each row names a node by ``forest``, ``level``, ``tree`` and ``position``, with its
+        ``stored`` and ``recomputed`` digest, null where that node is missing. The forest "header"
+        stands for ``root``. Without such a row, every stored leaf leads to that root. The data
+        set isn't needed, so the ids and group names that lie beside the digests aren't checked.
+        """
+        place = ["tree", "position"]
+
+        def unlike(forest: str, level: int, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+            stored = stored.selectExpr(*place, "digest AS stored")
+            both = stored.join(recomputed.selectExpr(*place, "digest AS recomputed"), place, "full")
+            labels = F.lit(forest).alias("forest"), F.lit(level).alias("level")
+            return both.where("NOT stored <=> recomputed").select(*labels, "*")
+
+        forests = {forest: self._levels(forest) for forest in self.n_levels}
+        subroots = forests["rows"][-1].selectExpr("0L AS tree", "tree AS position", "digest")
+        root = literal_table(self.folder.spark, [(0, 0, self.root, 1)], LEVEL_SCHEMA)
+        faults = [
+            unlike(forest, at * self.shape.stride, above, self.shape.next_level(below))
+            for forest, levels in forests.items()
+            for at, (below, above) in enumerate(pairwise(levels), start=1)
+        ]
+        faults.append(unlike("groups", 0, forests["groups"][0], subroots))
+        return stack([*faults, unlike("header", 0, root, forests["groups"][-1])])
+
     def _leaves_unlike(self, other: Manifest) -> DataFrame:
         # A leaf covers its group, so equal subroots can only be those of one group.
         subroots, others = (each._levels("groups")[0] for each in (self, other))
@@ -165,13 +217,14 @@ def build_manifest(
     ``row_format`` doesn't name are ignored. An empty table has the root ``None``.
     The header is written last, so a build that stopped can't be opened and can be run again.
     """
+    return _store_manifest(row_format.leaves(rows), folder, row_format, shape)
+
+
+def _store_manifest(
+    leaves: DataFrame, folder: TableFolder, row_format: RowFormat, shape: TreeShape
+) -> Manifest:
     if folder.read_note(HEADER_NOTE) is not None:
         raise FileExistsError(f"{folder.path} holds a manifest already")
-    leaves = rows.select(
-        F.col(row_format.group_column).alias("group"),
-        F.col(row_format.id_column).alias("id"),
-        row_format.leaf().alias("digest"),
-    )
     with Scratch() as scratch:
         # One order over all rows spreads a large group over many tasks, as a window would not.
         ranked = scratch.store(with_position(leaves, ["group", "id", "digest"], "rank"))

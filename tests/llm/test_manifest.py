@@ -1,13 +1,16 @@
 import hashlib
 import itertools
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelwise.llm import jobs
 from reelwise.llm.manifest import Manifest, RowFormat, build_manifest, check_proofs
 from reelwise.llm.merkle import PROOF_TYPE, TreeShape
 from reelwise.operators import ordering
+from reelwise.sources.folders import materialize
 from tests.llm.support import in_order, prose, rows_of, sample_table, table
 from tests.support import Stopped, StoppingFolder, sample_data, tuples
 
@@ -170,3 +173,31 @@ def test_a_recipient_checks_rows_with_the_root_alone(spark):
     delivery = table(spark, carried, f"{DOCUMENTS}, proof {PROOF_TYPE}, is_sound boolean")
     found = rows_of(check_proofs(delivery, root), "is_sound", "verified")
     assert found == [(False, False)] * 6 + [(True, True)] * 40
+
+
+def test_an_update_gives_the_manifest_of_the_changed_data_set(shuffling_spark, folder):
+    folder, rows = type(folder)(shuffling_spark, folder.path), odd_rows()
+    lone, edited, moved = rows[4], rows[30], rows[110]
+    changed = [(*edited[:4], "edited"), (moved[0], "z", *moved[2:]), *[(None,) * 5] * 2]
+    deleted = [lone[0], edited[0], 902, 902, 5000]
+    then = build_manifest(table(shuffling_spark, rows, DOCUMENTS), folder / "then")
+    now = then.updated(
+        table(shuffling_spark, changed, DOCUMENTS),
+        folder / "now",
+        table(shuffling_spark, zip(deleted), "doc_id bigint"),
+    )
+    gone = {*deleted, *(row[0] for row in changed)}
+    assert now.root == whole_manifest([row for row in rows if row[0] not in gone] + changed)[0]
+    assert Manifest.open(folder / "then").root == whole_manifest(rows)[0]
+
+
+def test_an_audit_names_the_nodes_above_altered_and_lost_leaves(spark, folder):
+    manifest = build_manifest(table(spark, odd_rows(), DOCUMENTS), folder)
+    faults = replace(manifest, root="forged").audit()
+    assert tuples(faults) == [("header", 0, 0, 0, "forged", manifest.root)]
+
+    altered = F.expr("if(tree = 2 AND position = 100, sha2(digest, 256), digest)")
+    leaves = folder.read("rows/level_0").where("tree != 1").withColumn("digest", altered)
+    folder.write("rows/level_0", materialize(leaves))
+    faults = [(*row[:4], row[-1] is None) for row in tuples(manifest.audit())]
+    assert faults == [("rows", 4, 1, 0, True), ("rows", 4, 2, 1, False)]
