@@ -31,6 +31,8 @@ UNDETERMINED = "und"
 FIXED_POINT = 1 << 16
 # Drawing this much more than needed makes up for chance and for the estimated number of texts.
 OVERSAMPLING = 1.25
+# Thresholds are multiples of one over this, which bounds the rows that a language's window sorts.
+SCORE_STEPS = 1024
 
 PARAMETERS_SCHEMA = "languages array<string>, longest_gram int"
 LANDMARKS_SCHEMA = "place int, landmark string, weights array<double>"
@@ -160,6 +162,34 @@ def fit_language_model(
     return LanguageModel(list(counts), landmarks, weights, settings.longest_gram)
 
 
+def score_thresholds(
+    predicted: DataFrame, min_precision: float = 0.99, language_column: str = "lang"
+) -> DataFrame:
+    """Per ``lang_pred``, the ``min_score`` that keeps the most rows at a wanted precision.
+
+    Give it predictions for labelled rows that the model didn't learn from. ``n_kept`` of them
+    score ``min_score`` or more, and ``precision`` is the share of those that is right. A language
+    that no threshold brings to ``min_precision`` has no row, and neither has ``und``. Rows without
+    a label are left out; repeated ones all count, and equal scores stay or go together.
+    """
+    if not 0 <= min_precision <= 1:
+        raise ValueError("min_precision must lie between 0 and 1")
+    label, language = F.col(language_column).cast("string"), F.col("lang_pred")
+    step = (F.floor(F.col("score") * SCORE_STEPS) / SCORE_STEPS).alias("min_score")
+    from_top = Window.partitionBy(language).orderBy(F.desc("min_score"))
+    n_kept, n_right = (F.sum(name).over(from_top) for name in ("n", "n_right"))
+    return (
+        predicted.where(label.isNotNull() & (language != UNDETERMINED))
+        .groupBy(language, step)
+        .agg(F.count("*").alias("n"), F.count_if(label == language).alias("n_right"))
+        .withColumns({"n_kept": n_kept, "precision": n_right / n_kept})
+        .where(F.col("precision") >= min_precision)
+        .groupBy(language)
+        .agg(F.min(F.struct("min_score", "n_kept", "precision")).alias("lowest"))
+        .select(language, "lowest.*")
+    )
+
+
 def _with_letters(text: Column) -> Column:
     """The text if it has a letter of any script, else null."""
     text = text.cast("string")
