@@ -23,7 +23,7 @@ from reelwise.llm.quality import assess_quality
 from reelwise.llm.sentence_pieces import Tokenizer
 from reelwise.llm.simhash import drop_near_duplicates
 from reelwise.session import build_session
-from reelwise.sources.folders import output_folder
+from reelwise.sources.versions import publishing
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,11 +91,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each under its name, and return the last."""
-    folder = output_folder(spark, output_dir, "corpus")
+    """Apply the stages to ``documents``, storing each under its name, and return the last.
+
+    The tables are the next version in ``<output_dir>/corpus``, so a stop spoils no earlier run.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = folder.write(name, stage(spark, docs, sf_dir))
+    with publishing(spark, output_dir, "corpus") as folder:
+        for name, stage in STAGES:
+            docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
