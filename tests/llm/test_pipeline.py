@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from reelwise.sources.tables import literal_table
+from reelwise.sources.versions import published
 from tests.llm.support import prose, rows_of, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -11,7 +12,7 @@ def documents(texts):
     return [(i, text, None, source, len(text or "")) for i, text, source in texts]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, folder):
     footer, article = prose(1, 12), prose(2, 200)
     # Junk and copies that are made up for the test.
     texts = [
@@ -26,11 +27,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     ]
     given = table(spark, documents(texts), DOCUMENTS)
     pq.write_table(given.toArrow(), tmp_path / "documents.parquet")
-    tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    tokens = corpus_pipeline.run(spark, str(tmp_path), folder.path).collect()
 
-    stages = [
-        spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
-    ]
+    stages = [published(folder / "corpus").read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == given.dtypes for stage in stages)
     good, lines, unique, mixed = (rows_of(stage, "doc_id", "text", "n_chars") for stage in stages)
     assert all(len(text) == n_chars for _, text, n_chars in good + lines + unique + mixed)
