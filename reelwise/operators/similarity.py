@@ -2,9 +2,9 @@
 
 Joining ratings with themselves would shuffle every pair of movies that any user has rated. Here
 the movies are hashed into blocks instead, and the similarity matrix into one tile per two blocks.
-A user's entries in a block, a parcel, travel only to tiles in whose other block that user has
-entries too, and the parcels for one tile travel in bundles. A task multiplies out one tile and
-returns only each movie's best neighbours in it.
+Each block is stored once. A task reads the two blocks of its tile where they lie, multiplies out
+the users whom they share and returns only each movie's best neighbours in it. No entry is copied on
+disk for a tile, so the storage that the search needs grows in proportion to the entries.
 
 A movie whose raters alone would crowd a tile is popular. It stays out of the tiles, and ``panels``
 gives its similarities. The more blocks there are, the fewer of a movie's raters reach any one tile,
@@ -13,8 +13,9 @@ so the number of raters that makes a movie popular grows with the data.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,37 +24,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.statistics import ranking_score
-from reelwise.operators.links import LINK_SCHEMA, best_links, both_ways, in_chunks, list_lengths
+from reelwise.operators.links import LINK_SCHEMA, best_links, both_ways
 from reelwise.operators.lookups import Dimension, FactTable, lookup
 from reelwise.operators.panels import links_with_popular
 from reelwise.operators.ranking import top_per_group
-from reelwise.operators.sizing import group_into_tasks
-from reelwise.session import ship_with_tasks
+from reelwise.operators.sizing import bucket_labels
+from reelwise.operators.unions import stack
+from reelwise.session import ship_with_tasks, temporary_defaults
 from reelwise.sources.folders import Scratch, materialize, write_measured
 from reelwise.sources.tables import PAIR
 
 ship_with_tasks(__name__)
 
 # The entries that an average tile should hold, and the most that one movie may add to it.
-TILE_ENTRIES = 2_000_000
+TILE_ENTRIES = 6_000_000
 POPULAR_ENTRIES = 250_000
-# Tiles are sized for users with up to this many movies, so that one outlier can't shatter them.
-ORDINARY_ACTIVITY = 10_000
 # The products that a task holds in memory at a time.
 CHUNK_PRODUCTS = 250_000
-# The copies of entries that a task sorts into bundles at a time.
-CHUNK_COPIES = 1_000_000
+# The tiles of one job. This bounds the size of its plan, and of the links that it has to rank.
+WAVE_TILES = 192
 # Products are summed in a dense array if it has at most this many cells for each of them.
-DENSE_CELLS = 16
+DENSE_CELLS = 3
 # Below this, a vector is rounding noise and has no direction.
 MIN_NORM = 1e-12
 
-TILE = ["low_block", "high_block"]
-ENTRY_COLUMNS = ["user_ids", "movie_ids", "weights"]
-BUNDLE_SCHEMA = (
-    "low_block int, high_block int, block int, "
-    "user_ids array<bigint>, movie_ids array<bigint>, weights array<double>"
+BLOCK_SCHEMA = (
+    "movie_ids array<bigint>, user_ids array<bigint>, per_user array<int>, movies array<int>, "
+    "weights array<double>, block int"
 )
+# Spark would otherwise run a union of single partitions in one task.
+TASK_PER_TILE = {"spark.sql.unionOutputPartitioning": "false"}
+
+Tile = tuple[int, int]
 
 
 def nearest_movies(vectors: DataFrame, value: str, k: int, min_common: int) -> DataFrame:
@@ -79,21 +81,25 @@ def candidate_links(vectors: DataFrame, value: str, k: int, min_common: int) ->
     norms, measured = write_measured(materialize, norms, most_raters=F.max("n"))
     weight = (F.col(value) / F.col("norm")).alias("weight")
     entries = lookup(vectors, norms, "movie_id", how="inner").select(*PAIR, weight, "n")
-    if (measured["most_raters"] or 0) > POPULAR_ENTRIES:
-        popular, n_popular = Scratch().store_counted(popular_movies(entries))
-        if n_popular:
-            movies = norms.join(popular.withColumn("is_popular", F.lit(True)), "movie_id", "left")
-            movies, entries = movies.fillna(False, "is_popular"), entries.drop("n")
-            ordinary = lookup(entries, popular, "movie_id", how="left_anti")
-            links = links_with_popular(entries, movies, k, min_common, TILE_ENTRIES)
-            return links.unionByName(_links_in_tiles(ordinary, k, min_common))
-    return _links_in_tiles(entries, k, min_common)
+    with Scratch() as scratch:
+        entries = scratch.store(entries)
+        if (measured["most_raters"] or 0) > POPULAR_ENTRIES:
+            popular, n_popular = scratch.store_counted(popular_movies(entries))
+            if n_popular:
+                marked = popular.withColumn("is_popular", F.lit(True))
+                movies = norms.join(marked, "movie_id", "left").fillna(False, "is_popular")
+                entries = entries.drop("n")
+                ordinary = lookup(entries, popular, "movie_id", how="left_anti")
+                links = links_with_popular(entries, movies, k, min_common, TILE_ENTRIES)
+                return links.unionByName(_links_in_tiles(ordinary, k, min_common))
+        return _links_in_tiles(entries, k, min_common)
 
 
 def popular_movies(entries: DataFrame) -> DataFrame:
     """The ids of the movies that would add over ``POPULAR_ENTRIES`` to a tile, of their ``n``.
 
-    An entry reaches a tile only if its user has another in that tile's other block.
+    An entry counts in a tile only if its user has another in that tile's other block. A movie that
+    would fill a block by itself is popular in any case.
     """
     activity = materialize(entries.groupBy("user_id").count())
     reach = F.least(F.col("count") / _count_blocks(activity), F.lit(1.0))
@@ -101,82 +107,95 @@ def popular_movies(entries: DataFrame) -> DataFrame:
         FactTable(entries.where(F.col("n") > POPULAR_ENTRIES))
         .lookup(Dimension(activity, ["user_id"], counts="count"))
         .groupBy("movie_id")
-        .agg(F.sum(reach).alias("load"))
-        .where(F.col("load") > POPULAR_ENTRIES)
+        .agg(F.sum(reach).alias("load"), F.count("*").alias("n"))
+        .where((F.col("load") > POPULAR_ENTRIES) | (2 * F.col("n") > TILE_ENTRIES))
         .select("movie_id")
     )
 
 
 def _links_in_tiles(entries: DataFrame, k: int, min_common: int) -> DataFrame:
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        low_block, high_block = (part.as_py() for part in key)
-        left, right = _Side.of(tile, low_block), _Side.of(tile, high_block)
-        best, n_held = [], 0
-        for links in _links(left, right, low_block == high_block, min_common):
-            best.append(best_links(links, k))
-            if sum(map(len, best)) > 2 * n_held + CHUNK_PRODUCTS:
-                best = [best_links(pa.concat_batches(best), k)]
-                n_held = len(best[0])
-        return pa.Table.from_batches([best_links(pa.concat_batches(best), k)])
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch[at : at + 1] for batch in batches for at in range(len(batch)))
+        for (low, high), blocks in itertools.groupby(rows, _tile_of):
+            blocks = {row["block"][0].as_py(): row for row in blocks}
+            if low not in blocks or high not in blocks:
+                continue
+            left, right = _Side.of(blocks[low], blocks[high]), _Side.of(blocks[high], blocks[low])
+            best, n_held = [], 0
+            for links in _links(left, right, low == high, min_common):
+                best.append(best_links(links, k))
+                if sum(map(len, best)) > 2 * n_held + CHUNK_PRODUCTS:
+                    best = [best_links(pa.concat_batches(best), k)]
+                    n_held = len(best[0])
+            yield best_links(pa.concat_batches(best), k)
 
     n_blocks = _count_blocks(entries.groupBy("user_id").count())
-    tiles = group_into_tasks(_address_to_tiles(entries, n_blocks), TILE, math.comb(n_blocks + 1, 2))
-    return tiles.applyInArrow(multiply, LINK_SCHEMA)
+    tiles, order = _tiles(n_blocks), [ranking_score(F.col("similarity")).desc(), "neighbour_id"]
+    with Scratch() as scratch, temporary_defaults(entries.sparkSession, TASK_PER_TILE):
+        blocks, earlier = _store_blocks(entries, n_blocks, scratch), []
+        for start in range(0, len(tiles), WAVE_TILES):
+            wave = _address_to_tiles(entries, n_blocks, tiles[start : start + WAVE_TILES], blocks)
+            links = stack([wave.mapInArrow(multiply, LINK_SCHEMA), *earlier])
+            best = scratch.store(top_per_group(links, "movie_id", order, k).drop("place"))
+            scratch.release(*earlier)
+            earlier = [best]
+        return scratch.keep(best)
 
 
 def _count_blocks(activity: DataFrame) -> int:
-    """As few blocks as keep tiles small and all cores busy: each block is a copy to shuffle."""
-    n = F.col("count").cast("double")
-    totals = F.sum(n), F.sum(n * F.least(n, F.lit(ORDINARY_ACTIVITY)))
-    n_entries, n_products = activity.agg(*totals).first()
-    # A tile holds no more than its two blocks, and no more than two entries per product.
-    for_size = min(
-        2 * (n_entries or 0) / TILE_ENTRIES, math.sqrt(2 * (n_products or 0) / TILE_ENTRIES)
-    )
+    """As few blocks as keep tiles small and all cores busy: each block is one more reading."""
+    for_size = 2 * (activity.agg(F.sum("count")).first()[0] or 0) / TILE_ENTRIES
     for_cores = 2 * math.sqrt(activity.sparkSession.sparkContext.defaultParallelism)
     return math.ceil(max(for_size, for_cores))
 
 
-def _address_to_tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """Rows of many users' entries in one ``block``, for a tile that needs them."""
-    entries = entries.withColumns({key: F.col(key).cast("bigint") for key in PAIR})
-    parcels = materialize(
-        entries.groupBy("user_id", F.pmod(F.hash("movie_id"), n_blocks).alias("block")).agg(
-            F.collect_list(F.struct("movie_id", "weight")).alias("entries")
-        )
+def _tiles(n_blocks: int) -> list[Tile]:
+    return list(itertools.combinations_with_replacement(range(n_blocks), 2))
+
+
+def _tile_of(row: pa.RecordBatch) -> Tile:
+    return tuple(row["tile"][0].as_py())
+
+
+def _store_blocks(entries: DataFrame, n_blocks: int, scratch: Scratch) -> DataFrame:
+    """One row per ``block``, with its entries in order of user. ``movies`` index ``movie_ids``."""
+    labels = bucket_labels(entries.sparkSession, n_blocks)
+
+    def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        users, movies, weights = (block[name].to_numpy() for name in (*PAIR, "weight"))
+        user_ids, per_user = np.unique(users, return_counts=True)
+        movie_ids, movies = np.unique(movies, return_inverse=True)
+        by_user = np.argsort(users)
+        lists = {
+            "movie_ids": movie_ids,
+            "user_ids": user_ids,
+            "per_user": per_user.astype(np.int32),
+            "movies": movies[by_user].astype(np.int32),
+            "weights": weights[by_user],
+        }
+        row = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}
+        return pa.table(row | {"block": pa.array([labels.index(key[0].as_py())], pa.int32())})
+
+    label = F.lit(labels)[F.pmod(F.hash("movie_id"), n_blocks)].alias("label")
+    rows = entries.select(*(F.col(key).cast("bigint") for key in PAIR), "weight", label)
+    blocks = rows.repartition(n_blocks, "label").groupBy("label").applyInArrow(pack, BLOCK_SCHEMA)
+    return scratch.store_partitioned(blocks, "block")
+
+
+def _address_to_tiles(
+    entries: DataFrame,
+    n_blocks: int,
+    tiles: Sequence[Tile] | None = None,
+    blocks: DataFrame | None = None,
+) -> DataFrame:
+    """A partition per ``tile`` that reads its blocks, which are stored first unless given."""
+    blocks = _store_blocks(entries, n_blocks, Scratch()) if blocks is None else blocks
+    return stack(
+        blocks.where(f"block IN ({low}, {high})")
+        .selectExpr("*", f"array({low}, {high}) AS tile")
+        .coalesce(1)
+        for low, high in tiles or _tiles(n_blocks)
     )
-    addresses = (
-        parcels.groupBy("user_id")
-        .agg(F.collect_list("block").alias("blocks"))
-        .withColumn("block", F.explode("blocks"))
-    )
-    # The join leaves each task's parcels in order of block, which makes for full bundles.
-    addressed = parcels.join(addresses.hint("merge"), ["block", "user_id"])
-    return addressed.mapInArrow(_bundle_in_chunks, BUNDLE_SCHEMA)
-
-
-def _bundle_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for parcels in batches:
-        n_entries, n_tiles = (list_lengths(parcels[name]) for name in ("entries", "blocks"))
-        yield from map(_bundle, in_chunks(parcels, n_entries * n_tiles, CHUNK_COPIES))
-
-
-def _bundle(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """Copy each parcel for all ``blocks`` of its user, and put those for one tile in one row."""
-    parcel = np.repeat(np.arange(len(parcels)), list_lengths(parcels["blocks"]))
-    block, other = parcels["block"].to_numpy()[parcel], parcels["blocks"].flatten().to_numpy()
-    has_partner = (block != other) | (list_lengths(parcels["entries"])[parcel] > 1)
-    order = np.lexsort((other, block))
-    parcel, block, other = (each[order[has_partner[order]]] for each in (parcel, block, other))
-    firsts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(other, prepend=-1))
-    block, other = block[firsts], other[firsts]
-
-    entries = parcels["entries"].take(parcel)
-    users = np.repeat(parcels["user_id"].to_numpy()[parcel], list_lengths(entries))
-    offsets = entries.offsets.take(np.r_[firsts, len(entries)])
-    lists = (pa.ListArray.from_arrays(offsets, v) for v in (users, *entries.flatten().flatten()))
-    columns = [np.minimum(block, other), np.maximum(block, other), block, *lists]
-    return pa.record_batch(columns, names=[*TILE, "block", *ENTRY_COLUMNS])
 
 
 class _Side(NamedTuple):
@@ -193,13 +212,15 @@ class _Side(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def of(cls, tile: pa.Table, block: int) -> _Side:
-        rows = tile.filter(tile["block"].to_numpy() == block).select(ENTRY_COLUMNS)
-        users, movies, weight = (each.combine_chunks().flatten().to_numpy() for each in rows)
-        by_user = np.argsort(users, kind="stable")
-        _, user, per_user = np.unique(users[by_user], return_inverse=True, return_counts=True)
-        movie_ids, movie = np.unique(movies[by_user], return_inverse=True)
-        return cls(movie_ids, per_user, user, movie, weight[by_user])
+    def of(cls, block: pa.RecordBatch, other: pa.RecordBatch) -> _Side:
+        """The entries of a stored block whose users are in the other block too."""
+        names = ["movie_ids", "user_ids", "per_user", "movies", "weights"]
+        lists = (block[name].flatten().to_numpy() for name in names)
+        movie_ids, user_ids, per_user, movie, weight = lists
+        is_shared = np.isin(user_ids, other["user_ids"].flatten().to_numpy(), assume_unique=True)
+        kept, per_user = np.repeat(is_shared, per_user), per_user[is_shared].astype(np.int64)
+        user = np.repeat(np.arange(len(per_user), dtype=np.int32), per_user)
+        return cls(movie_ids, per_user, user, movie[kept].astype(np.int64), weight[kept])
 
     def dense(self, users: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a few users, whether they have an entry for each movie, and its weight."""
@@ -219,7 +240,7 @@ def _links(
     """
     busiest = np.argsort(-left.per_user * right.per_user)[: min_common - 1]
     (left_has, left_weight), (right_has, right_weight) = left.dense(busiest), right.dense(busiest)
-    width = len(right.movie_ids)
+    width, most_added = len(right.movie_ids), left_has.sum(axis=0)
 
     for i, j in _matching_entries(left, right, skipped_users=busiest):
         if same_block:
@@ -228,7 +249,10 @@ def _links(
         cells, n_common, dot = _sum_per_cell(
             left.movie[i] * width + right.movie[j], left.weight[i] * right.weight[j]
         )
-        a, b = np.divmod(cells, width)
+        a = cells // width
+        kept = np.flatnonzero(n_common + most_added[a] >= min_common)
+        a, n_common, dot = a[kept], n_common[kept], dot[kept]
+        b = cells[kept] - a * width
         for in_left, in_right in zip(left_has, right_has):
             n_common += in_left[a] & in_right[b]
         kept = n_common >= min_common
@@ -261,5 +285,12 @@ def _sum_per_cell(cell: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, ...]
         counts = np.bincount(cell - first)
         used = np.flatnonzero(counts > 0)
         return used + first, counts[used], np.bincount(cell - first, value)[used]
-    cells, index, counts = np.unique(cell, return_inverse=True, return_counts=True)
-    return cells, counts, np.bincount(index, value)
+    bits = len(cell).bit_length()
+    if len(cell) and int(cell.max()).bit_length() + bits < 64:
+        # Sorting numbers that end in their own index is several times as fast as an argsort.
+        order = np.sort(cell << bits | np.arange(len(cell))) & (1 << bits) - 1
+    else:
+        order = np.argsort(cell)
+    cell = cell[order]
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    return cell[starts], np.diff(starts, append=len(cell)), np.add.reduceat(value[order], starts)

@@ -36,3 +36,10 @@ def group_into_tasks(rows: DataFrame, keys: Sequence[str], n_groups: int) -> Gro
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket_labels(spark: SparkSession, n_buckets: int) -> list[int]:
+    """A number for each hash bucket that falls into it, so that as many groups get a task each."""
+    buckets = f"transform(sequence(0, {64 * n_buckets}), label -> pmod(hash(label), {n_buckets}))"
+    found = spark.sql(f"SELECT {buckets} FROM VALUES (0)").collect()[0][0]
+    return [found.index(bucket) for bucket in range(n_buckets)]

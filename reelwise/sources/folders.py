@@ -232,13 +232,38 @@ class Scratch:
 
     def store(self, table: DataFrame) -> DataFrame:
         """Compute a table once and continue from the stored copy."""
+        return self.store_partitioned(table)
+
+    def store_partitioned(self, table: DataFrame, *keys: str) -> DataFrame:
+        """Store a table with a folder per value of the keys, which a filter then reads alone."""
         spark = table.sparkSession
         path = output_folder(spark, None, "scratch").path
         with temporary_defaults(spark, FREE_SHUFFLE_FILES):
-            table.write.mode("errorifexists").parquet(path)
-        file_system, location = _hadoop_path(spark, path)
+            table.write.mode("errorifexists").parquet(path, partitionBy=list(keys) or None)
+        return self._hold(spark.read.schema(table.schema).parquet(path), path)
+
+    def store_parts(self, table: DataFrame, *names: str) -> dict[str, DataFrame]:
+        """Store the several results of one pass, told apart by ``part``, as a table each."""
+        stored = self.store_partitioned(table, "part")
+        folder, rows = TableFolder(table.sparkSession, self._folders[stored]), stored.drop("part")
+        folders = {name: f"part={name}" for name in names}
+        return {
+            name: folder.read(part, rows.schema) if folder.exists(part) else rows.limit(0)
+            for name, part in folders.items()
+        }
+
+    def store_bucketed(self, table: DataFrame, key: str, n_buckets: int) -> DataFrame:
+        """Store a table in hash buckets, so that grouping it by ``key`` needs no shuffle."""
+        spark = table.sparkSession
+        folder = output_folder(spark, None, "scratch")
+        with temporary_defaults(spark, FREE_SHUFFLE_FILES), _catalog_entry(spark) as entry:
+            writer = table.write.mode("errorifexists").bucketBy(n_buckets, key)
+            writer.saveAsTable(entry, "parquet", path=folder.qualified())
+            return self._hold(spark.table(entry), folder.path)
+
+    def _hold(self, stored: DataFrame, path: str) -> DataFrame:
+        file_system, location = _hadoop_path(stored.sparkSession, path)
         file_system.deleteOnExit(location)
-        stored = spark.read.schema(table.schema).parquet(path)
         self._folders[stored] = path
         return stored
 

@@ -6,7 +6,7 @@ import pytest
 
 from reelwise.operators import panels, similarity
 from reelwise.sources.tables import literal_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_bytes
 
 K = 4
 FIRST_ID = 5_000_000_000
@@ -123,3 +123,17 @@ def test_a_movie_is_popular_only_if_many_of_its_raters_reach_one_tile(spark, mon
     regular = spark.range(7000).selectExpr("100 + id % 70 user_id", "id div 70 movie_id", "70 n")
     popular = similarity.popular_movies(one_off.union(regular))
     assert sorted(row.movie_id for row in popular.collect()) == list(range(100))
+
+
+def test_more_tiles_do_not_shuffle_more_copies_of_the_entries(spark, monkeypatch):
+    vectors = spark.range(60_000).selectExpr(
+        "id div 30 user_id", "pmod(hash(id), 6000) movie_id", "hash(id, 1) / 1e9 value"
+    )
+    vectors = vectors.groupBy("user_id", "movie_id").max("value").toDF(*vectors.columns)
+
+    def search(n_blocks):
+        monkeypatch.setattr(similarity, "_count_blocks", lambda _: n_blocks)
+        nearest = similarity.nearest_movies
+        return shuffled_bytes(spark, lambda: nearest(vectors, "value", K, 5).collect())
+
+    assert search(n_blocks=8) < 1.25 * search(n_blocks=2)
