@@ -3,25 +3,33 @@
 Given the movie effects, the best user effects follow directly, so only the movies are searched
 for, by conjugate gradients. Simply refitting both sides in turn costs the same per iteration, but
 needs hundreds of them when one user has rated one movie very often.
+
+The ratings are stored once in blocks of users; an iteration moves only values per movie.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.statistics import shrunk_mean
 from reelwise.models import conjugate_gradients
-from reelwise.models.bias import BiasModel, effect_dimension
+from reelwise.models.bias import BiasModel
 from reelwise.models.conjugate_gradients import MAX_ITERATIONS, NotSettledError
 from reelwise.models.fitting import DEFAULT_LAMBDA
-from reelwise.operators.lookups import FactTable
+from reelwise.operators.blocks import Block, RatingBlocks
 from reelwise.sources.folders import Scratch, TableFolder
 
 ITERATION_NOTE = "_iteration"
 TOLERANCE = 5e-5
+PASS_SCHEMA = (
+    "user_id bigint, movie_id bigint, n bigint, effect double, response double, total double, "
+    "part string"
+)
 
 
 def fit_jointly(
@@ -39,21 +47,25 @@ def fit_jointly(
     checksum = F.sum(F.hash("user_id", "movie_id", "rating").cast("decimal(18)")).cast("string")
     n_rows, mu, checksum = ratings.agg(F.count("*"), F.avg("rating"), checksum).first()
     problem = {"n_rows": n_rows, "checksum": checksum, "lam": lam}
-    rows = ratings.select("user_id", "movie_id", (F.col("rating") - mu).alias("deviation"))
-    system = _System(FactTable(rows), lam, Scratch())
+    rows = ratings.select("user_id", "movie_id", F.col("rating").cast("double"))
 
     done, largest_move = _last_iteration(folder, problem)
     tables = {side: _iteration(folder, done).read(side) for side in ("movies", "users") if done}
-    while not done or largest_move > tolerance:
-        if done >= max_iterations:
-            raise NotSettledError(f"The effects haven't settled after {done} iterations")
-        with system.scratch:
-            tables, largest_move = system.iterate(tables["movies"] if done else system.start())
-            done += 1
-            stored = _iteration(folder, done)
-            stored.write_note(ITERATION_NOTE, {})
-            tables = stored.write_all(tables)
-        stored.write_note(ITERATION_NOTE, {"problem": problem, "largest_move": largest_move})
+    with Scratch() as shared:
+        system = None
+        while not done or largest_move > tolerance:
+            if done >= max_iterations:
+                raise NotSettledError(f"The effects haven't settled after {done} iterations")
+            if system is None:
+                blocks = RatingBlocks.of(rows, "user_id", "movie_id", n_rows, shared)
+                system = _System(blocks, mu, lam, Scratch())
+            with system.scratch:
+                tables, largest_move = system.iterate(tables["movies"] if done else system.start())
+                done += 1
+                stored = _iteration(folder, done)
+                stored.write_note(ITERATION_NOTE, {})
+                tables = stored.write_all(tables)
+            stored.write_note(ITERATION_NOTE, {"problem": problem, "largest_move": largest_move})
 
     movies = tables["movies"].selectExpr("movie_id", "n", "solution AS effect")
     return BiasModel(mu, lam, n_rows, {"movie": movies, "user": tables["users"]})
@@ -63,39 +75,65 @@ def fit_jointly(
 class _System:
     """The equations of the movie effects, with every user effect at its best for them."""
 
-    ratings: FactTable
+    blocks: RatingBlocks
+    mu: float | None
     lam: float
     scratch: Scratch
 
     def start(self) -> DataFrame:
-        users = self._per_user(self.ratings.rows, effect="deviation")
-        movies = self._per_movie(users, n="count(*)", residual="sum(deviation - effect)")
+        sums = self._pass(None)["movies"].groupBy("movie_id")
+        movies = sums.agg(F.sum("n").alias("n"), F.sum("total").alias("residual"))
         return self.scratch.store(conjugate_gradients.start(movies, self.lam))
 
     def iterate(self, movies: DataFrame) -> tuple[dict[str, DataFrame], float]:
-        # A user's response is how far their effect falls if the movies move along the direction.
-        rows = self.ratings.lookup(effect_dimension("movie", movies))
-        users = self._per_user(rows, effect="deviation - solution", response="direction")
-        responses = self._per_movie(users, responses="sum(response)")
+        parts = self._pass(movies.select("movie_id", "solution", "direction"))
+        responses = parts["movies"].groupBy("movie_id").agg(F.sum("total").alias("responses"))
         product = f"(n + {self.lam}D) * direction - responses AS product"
         movies = movies.join(responses, "movie_id").selectExpr(*movies.columns, product)
         step = conjugate_gradients.advance(self.scratch.store(movies), self.lam)
         effect = F.col("effect") - step.length * F.col("response")
-        users = users.select("user_id", "n", effect.alias("effect"))
+        users = parts["users"].select("user_id", "n", effect.alias("effect"))
         return {"movies": step.state, "users": users}, step.largest_move
 
-    def _per_user(self, rows: DataFrame, **values: str) -> DataFrame:
-        n = F.count("*")
-        sums = {name: F.sum(F.expr(value)) for name, value in values.items()}
-        means = (shrunk_mean(total, n, self.lam).alias(name) for name, total in sums.items())
-        return self.scratch.store(rows.groupBy("user_id").agg(n.alias("n"), *means))
-
-    def _per_movie(self, users: DataFrame, **aggregates: str) -> DataFrame:
-        return (
-            self.ratings.lookup(effect_dimension("user", users))
-            .groupBy("movie_id")
-            .agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
-        )
+    def _pass(self, movies: DataFrame | None) -> dict[str, DataFrame]:
+        """The users' best ``effect`` and their ``response``, and its ``total`` per block and movie.
+
+        A user's response is how far their effect falls if the movies move along the direction.
+        Without ``movies``, the totals are those of the residuals that the users alone leave.
+        """
+        mu, lam, is_start = self.mu, self.lam, movies is None
+
+        def sums(block: Block) -> np.ndarray:
+            values = [block.own("rating") - mu]
+            if not is_start:
+                values = [values[0] - block.joined("solution"), block.joined("direction")]
+            return np.array(list(map(block.sum_per_key, [None, ~np.isnan(values[0]), *values])))
+
+        def finish(block: Block, found: np.ndarray, is_reported: np.ndarray) -> Iterator[dict]:
+            means = np.where(found[1] > 0, found[2:] / (found[0] + lam), np.nan)
+            values = block.per_rating(means[-1])
+            if is_start:
+                values = block.own("rating") - mu - values
+            else:
+                yield {
+                    "user_id": block.key_ids.filter(is_reported),
+                    "n": found[0, is_reported],
+                    "effect": pa.array(means[0, is_reported], from_pandas=True),
+                    "response": pa.array(means[1, is_reported], from_pandas=True),
+                    "part": pa.repeat("users", is_reported.sum()),
+                }
+            has_none = block.sum_per_other(~np.isnan(values)) == 0
+            yield {
+                "movie_id": block.other_ids,
+                "total": pa.array(block.sum_per_other(values), mask=has_none),
+                "part": pa.repeat("movies", len(block.other_ids)),
+                **({"n": block.sum_per_other()} if is_start else {}),
+            }
+
+        if is_start:
+            movies = self.blocks.routes.sparkSession.range(0).toDF("movie_id")
+        found = self.blocks.sweep(movies, sums, finish, PASS_SCHEMA)
+        return self.scratch.store_parts(found, "users", "movies")
 
 
 def _iteration(folder: TableFolder, number: int) -> TableFolder:

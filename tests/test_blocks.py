@@ -1,9 +1,11 @@
 """Fits on blocks of ratings: the same results however they are dealt, and little to shuffle."""
 
+from dataclasses import replace
 
 import pytest
 
 from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_factors
+from reelwise.models.joint import fit_jointly
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
 from reelwise.sources.tables import read_history, read_movies
@@ -64,3 +66,8 @@ def test_blocks_do_not_change_a_factor_model(spark, awkward_dir, monkeypatch):
         return fit_factors(history, SETTINGS).predict(history)
 
     assert_blocks_do_not_matter(spark, awkward_dir, monkeypatch, fit)
+
+
+def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
+    folder = replace(folder, spark=ratings.sparkSession)
+    assert bytes_per_rating(ratings, lambda: fit_jointly(ratings, folder)) < 8
