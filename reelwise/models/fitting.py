@@ -4,11 +4,12 @@ Effects are fitted once each, in order. For every value of its key, an effect is
 
     sum(rating - mu - earlier effects) / (count + lam)
 
-The ratings are read three times: for the movies, for the users, and for what both leave over per
-genre combination, release year and delay. The last three effects need only those residual sums.
-Candidates that are fitted together share these passes, with one array entry each in every table.
-Long lists of them are cut into batches, which bounds the width of plans and rows; all batches share
-the first pass and its join.
+The ratings are summed per movie and dealt into blocks of users, which is their only shuffle. One
+pass over the blocks fits the users and sums what both effects leave over per genre combination, per
+release year and per delay. The last three effects need only those sums, and how often their keys
+occur together. Candidates that are fitted together share the pass, with one array entry each in
+every table. Long lists of them are cut into batches, which bounds the width of plans and rows; all
+batches share the movies' sums and the blocks.
 
 The long expression lists are written as SQL text: building thousands of ``Column`` objects, one
 call into the JVM each, would take longer than running them.
@@ -21,6 +22,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,18 +30,23 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.dates import nearest_day
 from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect_dimension
+from reelwise.models.user_pass import Setting, fit_users, squared_errors
+from reelwise.operators.blocks import RatingBlocks
 from reelwise.operators.features import DateRounding, with_review_delay
-from reelwise.operators.lookups import Dimension, FactTable, gather_users
-from reelwise.operators.sizing import can_broadcast, in_one_task_if_small
+from reelwise.operators.lookups import FactTable
+from reelwise.operators.sizing import can_broadcast, in_one_task_if_small, planned_bytes
+from reelwise.operators.unions import stack
 from reelwise.sources.folders import Scratch, TableFolder, write_measured
+from reelwise.sources.tables import literal_table
 
 DEFAULT_LAMBDA = 5.0
 # Shrinking without limit pins an effect to zero.
 SWITCHED_OFF = math.inf
-# Up to this many sums take no more room than the row that they come from.
-FEW_CANDIDATES = 6
 # Spark compiles a stage as a whole only up to 100 columns, which leaves room for this many.
 CANDIDATES_PER_BATCH = 48
+# Tables of genres, years and delays up to this size, that of a block, are sent to every block.
+SHARED_BYTES = 64 * 2**20
+ERRORS_SCHEMA = "index int, n_scored bigint, rmse double, is_best boolean"
 CONTEXT_KEYS = [EFFECT_KEYS[name] for name in CONTEXT_EFFECTS]
 
 
@@ -83,6 +90,14 @@ class Predictor(NamedTuple):
     n_effects: int
 
 
+class HeldOut(NamedTuple):
+    """The ``ratings`` of one ``fold``, and ``blocks`` in which they lie beside those of a fit."""
+
+    ratings: DataFrame
+    blocks: RatingBlocks
+    fold: int
+
+
 class Score(NamedTuple):
     rmse: float | None
     n_scored: int
@@ -111,7 +126,7 @@ class ModelSet:
 
     def errors(
         self,
-        ratings: DataFrame,
+        ratings: DataFrame | HeldOut,
         predictors: Sequence[Predictor] | None = None,
         rounding: DateRounding = nearest_day,
     ) -> DataFrame:
@@ -120,9 +135,21 @@ class ModelSet:
         Returns ``(index, n_scored, rmse, is_best)``. A row with a key that training lacked has no
         prediction and isn't scored. ``is_best`` marks the first of the lowest errors. Models that
         were fitted on ``PREPARED`` rows score such rows, whose dates are rounded already.
+
+        Many ratings are scored in blocks of users, so that no row is shuffled with the effects of
+        all candidates attached. Those that were ``HeldOut`` of this very fit lie there already.
         """
         if predictors is None:
             predictors = [Predictor(at, len(self.tables)) for at in range(len(self.candidates))]
+        if isinstance(ratings, HeldOut):
+            if self._fits_blocks():
+                return self._errors_in_blocks(ratings.blocks, predictors, ratings.fold)
+            ratings = ratings.ratings
+        rows = _observations(ratings, self.catalog, rounding)
+        if not can_broadcast(rows) and self._fits_blocks():
+            with Scratch() as scratch:
+                blocks = _user_blocks(*scratch.store_counted(rows), scratch)
+                return self._errors_in_blocks(blocks, predictors)
         counts, errors = [], []
         for index, n_effects in predictors:
             names = list(self.tables)[:n_effects]
@@ -130,7 +157,7 @@ class ModelSet:
             counts.append(f"count({', '.join(['rating', *(f'{name}_n' for name in names)])})")
             errors.append(f"sqrt(sum(pow(rating - ({' + '.join(terms)}), 2)) / {counts[-1]})")
         return (
-            self._attach(ratings, rounding)
+            self._attach(rows)
             .agg(_array(counts).alias("counts"), _array(errors).alias("errors"))
             .selectExpr("*", "posexplode(errors) AS (index, rmse)")
             .selectExpr(
@@ -141,61 +168,82 @@ class ModelSet:
             )
         )
 
+    def _fits_blocks(self) -> bool:
+        """Whether the tables of genres, years and delays are small enough to go to every block."""
+        return sum(map(planned_bytes, list(self.tables.values())[2:])) <= SHARED_BYTES
+
+    def _errors_in_blocks(
+        self, blocks: RatingBlocks, predictors: Sequence[Predictor], fold: int | None = None
+    ) -> DataFrame:
+        scores = [(0, None)] * len(predictors)
+        sums = squared_errors(blocks, self.tables, _settings(self.candidates), predictors, fold)
+        for index, n_scored, squares in sums.collect():
+            scores[index] = n_scored, None if squares is None else math.sqrt(squares / n_scored)
+        scored = [index for index, (_, rmse) in enumerate(scores) if rmse is not None]
+        best = min(scored, key=lambda index: scores[index][1], default=None)
+        rows = [(index, *score, index == best) for index, score in enumerate(scores)]
+        return literal_table(sums.sparkSession, rows, ERRORS_SCHEMA)
+
     def _effect(self, name: str, index: int) -> str:
         if name == "movie":
             return _movie_effect(self.candidates[index])
         return f"{name}_effects[{index}]"
 
-    def _attach(self, ratings: DataFrame, rounding: DateRounding) -> DataFrame:
+    def _attach(self, rows: DataFrame) -> DataFrame:
         dimensions = {name: effect_dimension(name, table) for name, table in self.tables.items()}
         by_delay = dimensions.pop("delay") if isinstance(self.catalog, DataFrame) else None
-        rows = _observations(ratings, self.catalog, rounding)
         rows = FactTable(rows, fits_one_task=can_broadcast(rows)).lookup(*dimensions.values())
         return rows if by_delay is None else FactTable(with_review_delay(rows)).lookup(by_delay)
 
 
 @dataclass(frozen=True)
 class Training:
-    """What no candidate changes: the ratings, each with the count and sum of its movie's."""
+    """What no candidate changes: the ratings, and the count and sum of each movie's.
+
+    A training on some folds of its ``blocks`` is meant to be scored there, on a ``HeldOut`` fold.
+    Its user effects aren't stored, and can be read only as long as the blocks last.
+    """
 
     rows: DataFrame
     movies: DataFrame
     mean: float | None
     n_rows: int
     catalog: Catalog | None
+    blocks: RatingBlocks | None = None
 
     @classmethod
     def on(cls, ratings: DataFrame, catalog: Catalog | None = None) -> Training:
         """Prepare finite ratings. Without a ``catalog``, only movies and users get effects."""
         movies = ratings.groupBy("movie_id").agg(
-            F.count("*").alias("movie_n"), F.sum("rating").alias("movie_total")
+            F.count("*").alias("movie_n"), F.sum("rating").cast("double").alias("movie_total")
         )
         if isinstance(catalog, DataFrame):
             features = catalog.select("movie_id", "genres", "release_year")
             movies = movies.join(features, "movie_id", "left")
-        movies, sums = _store_effect("movie", movies, Scratch(), total=F.sum("movie_total"))
+        totals = {"n": F.sum("movie_n"), "total": F.sum("movie_total")}
+        movies, sums = write_measured(Scratch().store, movies, **totals)
         mean = sums["total"] / sums["n"] if sums["n"] else None
-        rows = FactTable(_observations(ratings, catalog, nearest_day)).lookup(movies)
-        return cls(rows, movies.table, mean, sums["n"] or 0, catalog)
+        rows = _observations(ratings, catalog, nearest_day)
+        return cls(rows, movies, mean, sums["n"] or 0, catalog)
+
+    def in_blocks(self, scratch: Scratch) -> Training:
+        """The same training with its ratings dealt into blocks, for any number of fits."""
+        if self.blocks is not None:
+            return self
+        return replace(self, blocks=_user_blocks(self.rows, self.n_rows, scratch))
 
     def fit(self, candidates: Sequence[Candidate], scratch: Scratch) -> ModelSet:
         """Fit one batch of candidates, keeping their tables in ``scratch``."""
         candidates = [replace(one, mu=self.mean) if one.mu is None else one for one in candidates]
-        residuals = [f"rating - {_number(one.mu)} - {_movie_effect(one)}" for one in candidates]
-        are_many = len(candidates) > FEW_CANDIDATES
-        by_user = gather_users(self.rows, self.movies) if are_many else self.rows
-        users = _fit_effect(by_user, "user", candidates, "count(*)", residuals)
-        users, _ = _store_effect("user", users, scratch)
-        tables = {"movie": self.movies, "user": users.table}
+        with Scratch() as passing:
+            blocks = self.in_blocks(passing).blocks
+            fitted = partial(fit_users, blocks, self.movies, _settings(candidates))
+            is_stored = {"users": blocks.selection is None, "contexts": self.catalog is not None}
+            parts = fitted([part for part in is_stored if is_stored[part]], scratch)
+        users = parts["users"] if is_stored["users"] else fitted(["users"])["users"]
+        tables = {"movie": self.movies, "user": users}
         if self.catalog is not None:
-            sums = _array(f"sum({one} - user_effects[{at}])" for at, one in enumerate(residuals))
-            rows = FactTable(self.rows).lookup(users)
-            contexts = (
-                (rows if self.catalog is PREPARED else with_review_delay(rows))
-                .groupBy(*CONTEXT_KEYS)
-                .agg(F.count("*").alias("n"), sums.alias("residuals"))
-            )
-            tables |= _fit_context(scratch.store(contexts), candidates, scratch)
+            tables |= _fit_context(parts["contexts"], candidates, scratch)
         return ModelSet(candidates, self.mean, self.n_rows, tables, self.catalog)
 
     def scores(
@@ -220,9 +268,11 @@ class Training:
             predictors = [Predictor(at, len(EFFECT_KEYS)) for at in range(len(candidates))]
         n_batches, scores = math.ceil(len(candidates) / batch_size), {}
         with Scratch() as shared:
-            training = self
-            if n_batches > 1:
-                training, test = replace(self, rows=shared.store(self.rows)), shared.store(test)
+            parts = self.rows, _observations(test, self.catalog, nearest_day)
+            rows = stack(part.withColumn("fold", F.lit(at)) for at, part in enumerate(parts))
+            blocks = _user_blocks(rows, self.n_rows + test.count(), shared)
+            training = replace(self, blocks=blocks.only("fold", [0]))
+            held = HeldOut(test, blocks, fold=1)
             for batch in range(n_batches):
                 wanted = {
                     at: Predictor(index // n_batches, n_effects)
@@ -230,7 +280,7 @@ class Training:
                     if index % n_batches == batch
                 }
                 work = list(candidates[batch::n_batches]), list(wanted.values())
-                found = training._score_batch(*work, test, journal if n_batches > 1 else None)
+                found = training._score_batch(*work, held, journal if n_batches > 1 else None)
                 scores.update(zip(wanted, found))
         return [scores[at] for at in range(len(predictors))]
 
@@ -238,7 +288,7 @@ class Training:
         self,
         candidates: list[Candidate],
         predictors: list[Predictor],
-        test: DataFrame,
+        test: HeldOut,
         journal: TableFolder | None,
     ) -> list[Score]:
         entry = "_scores-" + hashlib.sha256(repr((candidates, predictors)).encode()).hexdigest()
@@ -269,6 +319,13 @@ def fit_model(
     return fit_models(ratings, [candidate], catalog).model(0)
 
 
+def blocks_with_folds(
+    ratings: DataFrame, catalog: Catalog | None, n_rows: int, scratch: Scratch
+) -> RatingBlocks:
+    """Blocks of ratings that have a ``fold``, for trainings on some folds and scores on another."""
+    return _user_blocks(_observations(ratings, catalog, nearest_day, "fold"), n_rows, scratch)
+
+
 def label_of(labels: Iterable[object]) -> Column:
     """For a row of ``ModelSet.errors``, the label at its ``index``."""
     return F.lit(list(labels))[F.col("index")]
@@ -288,23 +345,26 @@ def _movie_effect(candidate: Candidate) -> str:
     return f"(movie_total - movie_n * {_number(candidate.mu)}) / (movie_n + {lam})"
 
 
-def _observations(ratings: DataFrame, catalog: Catalog | None, rounding: DateRounding) -> DataFrame:
-    """The columns that a fit needs of the ratings themselves."""
+def _settings(candidates: Sequence[Candidate]) -> list[Setting]:
+    return [
+        (math.nan if one.mu is None else one.mu, one.lam_of("movie"), one.lam_of("user"))
+        for one in candidates
+    ]
+
+
+def _user_blocks(rows: DataFrame, n_rows: int, scratch: Scratch) -> RatingBlocks:
+    traits = [name for name in ("genres", "release_year") if name in rows.columns]
+    return RatingBlocks.of(rows, "user_id", "movie_id", n_rows, scratch, traits)
+
+
+def _observations(
+    ratings: DataFrame, catalog: Catalog | None, rounding: DateRounding, *kept: str
+) -> DataFrame:
+    """The columns that a fit needs of the ratings themselves, and any that are to be ``kept``."""
     context = CONTEXT_KEYS if catalog is PREPARED else []
     if isinstance(catalog, DataFrame):
         context = [F.year(rounding(F.col("ts"))).alias("review_year")]
-    return ratings.select("user_id", "movie_id", "rating", *context)
-
-
-def _store_effect(
-    name: str, table: DataFrame, scratch: Scratch, **measures: Column
-) -> tuple[Dimension, dict]:
-    """Store an effect's table for joining to the ratings, and count them as ``n`` on the way."""
-    counts = f"{name}_n"
-    measures |= {"n": F.sum(counts), "top": F.max(counts)}
-    table, found = write_measured(scratch.store, table, **measures)
-    top_share = found["top"] / found["n"] if found["n"] else 0.0
-    return effect_dimension(name, table, counts=counts)._replace(top_share=top_share), found
+    return ratings.select("user_id", "movie_id", F.col("rating").cast("double"), *context, *kept)
 
 
 def _shrunk_means(
@@ -332,27 +392,28 @@ def _fit_effect(
 def _fit_context(
     contexts: DataFrame, candidates: Sequence[Candidate], scratch: Scratch
 ) -> dict[str, DataFrame]:
-    """The last three effects, from the ``residuals`` per genres, release year and delay."""
+    """The last three effects, from the contexts that ``fit_users`` gives."""
     contexts = in_one_task_if_small(contexts)
 
-    def left_by(earlier: Mapping[str, DataFrame]) -> tuple[DataFrame, list[str]]:
+    def left_by(earlier: Mapping[str, DataFrame], sums: str) -> tuple[DataFrame, list[str]]:
         residuals = []
         for index, candidate in enumerate(candidates):
             used = [other for other in earlier if other != "year" or candidate.delay_after_year]
             explained = "".join(f" - n * {other}_effects[{index}]" for other in used)
-            residuals.append(f"residuals[{index}]{explained}")
+            residuals.append(f"if(is_fitted, coalesce({sums}[{index}], 0D), NULL){explained}")
         rows = FactTable(contexts).lookup(*(effect_dimension(*each) for each in earlier.items()))
         return rows, residuals
 
     def fit(name: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
-        rows, residuals = left_by(earlier)
+        rows, residuals = left_by(earlier, f"{name}_residuals")
         return scratch.store(_fit_effect(rows, name, candidates, "sum(n)", residuals))
 
     tables = {"genres": fit("genres", {})}
     if any(candidate.delay_after_year for candidate in candidates):
         tables["year"] = fit("year", tables)
         return tables | {"delay": fit("delay", tables)}
-    return tables | _fit_side_by_side(("year", "delay"), candidates, *left_by(tables), scratch)
+    left = left_by(tables, "if(effect = 'year', year_residuals, delay_residuals)")
+    return tables | _fit_side_by_side(("year", "delay"), candidates, *left, scratch)
 
 
 def _fit_side_by_side(

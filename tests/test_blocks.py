@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_factors
+from reelwise.models.fitting import PREPARED, fit_model
 from reelwise.models.joint import fit_jointly
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
@@ -52,6 +53,24 @@ def assert_blocks_do_not_matter(spark, data_dir, monkeypatch, fit):
     assert_same_rows(fit(history, catalog), expected)
 
 
+def test_a_bias_fit_shuffles_the_ratings_once(ratings, catalog):
+    assert bytes_per_rating(ratings, lambda: fit_model(ratings, catalog)) < 8
+
+
+def test_blocks_do_not_change_a_bias_model(spark, awkward_dir, monkeypatch):
+    def fit(history, catalog):
+        return fit_model(history, catalog).as_table()
+
+    assert_blocks_do_not_matter(spark, awkward_dir, monkeypatch, fit)
+
+
+def test_prepared_rows_of_one_movie_may_differ_in_their_genres(ratings):
+    rows = ratings.limit(900).selectExpr(
+        "*", "string(ts % 3) AS genres", "2000 AS release_year", "1 AS review_delay"
+    )
+    assert [row.n for row in fit_model(rows, PREPARED).effects["genres"].collect()] == [300] * 3
+
+
 def test_factor_candidates_share_the_blocks_of_a_fold(ratings, monkeypatch):
     candidates = [FactorSettings(rank, n_iterations=1) for rank in (1, 2)]
     dealt, deal = [], blocks.RatingBlocks.of
