@@ -2,26 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.catalog import genre_list
 from reelwise.functions.statistics import shrunk_mean
 from reelwise.models.bias import BiasModel
-from reelwise.operators.features import enrich, per_genre
+from reelwise.operators.blocks import Block, RatingBlocks, encode
+from reelwise.operators.features import per_genre
 from reelwise.operators.lookups import Dimension, lookup
-from reelwise.sources.folders import materialize
+from reelwise.session import ship_with_tasks
+from reelwise.sources.folders import Scratch, materialize
+
+ship_with_tasks(__name__)
+
+# The ratings that a task copies for their single genres at a time.
+CHUNK_RATINGS = 250_000
 
 
 @dataclass(frozen=True)
 class GenreResiduals:
-    """Mean residuals of ``baseline``, shrunk like its effects, as ``n`` and ``effect``."""
+    """Mean residuals of ``baseline``, shrunk like its effects, as ``n`` and ``effect``.
+
+    ``baseline`` has the movie and user effects of the ``ratings``. Their ``blocks`` of users are
+    made on demand, unless those of the fit are given.
+    """
 
     ratings: DataFrame
     movies: DataFrame
     baseline: BiasModel
+    blocks: RatingBlocks | None = None
 
     def by_combination(self) -> DataFrame:
         """Per whole ``genres`` string, null included."""
@@ -31,21 +48,45 @@ class GenreResiduals:
         """Per single ``genre``. A rating counts fully in each of its genres."""
         return self._shrink(per_genre(self._combination_totals), "genre")
 
-    def by_user_and_genre(self) -> DataFrame:
-        """Per ``user_id`` and single ``genre``: the user's own tastes."""
-        rows = enrich(self._residuals, self.movies.select("movie_id", "genres"))
-        rows = rows.selectExpr("user_id", "genres", "1 AS n", "residual AS total")
-        return self._shrink(per_genre(rows), "user_id", "genre")
+    def by_user_and_genre(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Per ``user_id`` and single ``genre``: the user's own tastes.
+
+        Given rows with ``user_id`` and ``genres``, only the tastes ``wanted`` for them.
+        """
+        mu, users = self.baseline.mu, self._effects("user")
+        listed = self.movies.select("movie_id", genre_list(F.col("genres")).alias("genres"))
+        movies = self._effects("movie").join(listed, "movie_id")
+        if wanted is not None:
+            asked = F.collect_set("genre").alias("wanted")
+            asked = per_genre(wanted.select("user_id", "genres")).groupBy("user_id").agg(asked)
+            users = users.join(asked, "user_id")
+        schema = "user_id bigint, genre string, n bigint, total double"
+        totals = self._blocks.map(movies, lambda block: _tastes(block, mu), schema, keyed=users)
+        return self._shrink(totals, "user_id", "genre")
+
+    def _effects(self, side: str) -> DataFrame:
+        return self.baseline.effects[side].drop("n")
 
     @cached_property
-    def _residuals(self) -> DataFrame:
-        return self.baseline.residuals(self.ratings.select("user_id", "movie_id", "rating"))
+    def _blocks(self) -> RatingBlocks:
+        rows = self.ratings.select("user_id", "movie_id", F.col("rating").cast("double"))
+        return self.blocks or RatingBlocks.of(rows, "user_id", "movie_id", rows.count(), Scratch())
 
     @cached_property
     def _combination_totals(self) -> DataFrame:
+        mu = self.baseline.mu
+
+        def per_movie(block: Block) -> Iterator[dict]:
+            left = _residuals(block, mu)
+            n, total = block.sum_per_other(~np.isnan(left)), block.sum_per_other(left)
+            yield {"movie_id": block.other_ids, "n": n, "total": total}
+
+        schema = "movie_id bigint, n bigint, total double"
         return materialize(
-            self._residuals.groupBy("movie_id")
-            .agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
+            self._blocks.map(self._effects("movie"), per_movie, schema, keyed=self._effects("user"))
+            .where("n > 0")
+            .groupBy("movie_id")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
             .join(self.movies, "movie_id", "left")
             .groupBy("genres")
             .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
@@ -56,6 +97,32 @@ class GenreResiduals:
         return totals.groupBy(*keys).agg(F.sum("n").alias("n"), effect.alias("effect"))
 
 
+def _residuals(block: Block, mu: float) -> np.ndarray:
+    user_effect = block.per_rating(block.keyed["effect"].to_numpy())
+    return block.own("rating") - (mu + block.joined("effect") + user_effect)
+
+
+def _tastes(block: Block, mu: float) -> Iterator[dict]:
+    """Counts and sums of residuals per user and single genre, chunk by chunk."""
+    left, genres = _residuals(block, mu), block.table["genres"].combine_chunks()
+    names, codes = encode(genres.flatten())
+    lengths = genres.value_lengths().fill_null(0).to_numpy()
+    coded, wanted = pa.ListArray.from_arrays(np.r_[0, lengths.cumsum()], codes), None
+    if "wanted" in block.keyed.column_names:
+        asked = block.keyed["wanted"].combine_chunks()
+        users = np.repeat(np.arange(len(asked)), asked.value_lengths().fill_null(0))
+        wanted = pc.add(users * len(names), pc.index_in(asked.flatten(), names))
+    for start in range(0, len(left) if len(names) else 0, CHUNK_RATINGS):
+        rows = start + np.flatnonzero(~np.isnan(left[start : start + CHUNK_RATINGS]))
+        genre = coded.take(block.other[rows]).flatten().to_numpy()
+        rows = np.repeat(rows, lengths[block.other[rows]])
+        cells, cell = encode(pa.array(block.key[rows] * len(names) + genre))
+        kept = np.ones(len(cells), bool) if wanted is None else np.array(pc.is_in(cells, wanted))
+        user, genre = np.divmod(cells.to_numpy()[kept], len(names))
+        sums = {"n": np.bincount(cell)[kept], "total": np.bincount(cell, left[rows])[kept]}
+        yield {"user_id": block.key_ids.take(user), "genre": names.take(genre), **sums}
+
+
 def combination_term(effects: DataFrame, name: str) -> Dimension:
     """A lookup that gives a row the effect of its whole ``genres`` string, as column ``name``."""
     table = effects.select("genres", F.col("effect").alias(name))

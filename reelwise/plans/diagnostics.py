@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.statistics import rmse
 from reelwise.models.bias import EFFECT_KEYS
-from reelwise.models.fitting import SWITCHED_OFF, Candidate, fit_model, fit_models, label_of
+from reelwise.models.fitting import (
+    SWITCHED_OFF,
+    Candidate,
+    Training,
+    fit_model,
+    fit_models,
+    label_of,
+)
 from reelwise.models.genres import GenreResiduals, combination_term, mean_genre_term
 from reelwise.models.validation import bootstrap_rmse
 from reelwise.operators.features import enrich, movie_features, with_features
 from reelwise.operators.lookups import FactTable
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import Scratch, materialize
 from reelwise.sources.tables import read_history, read_movies, read_new_ratings
 
 CALIBRATION_BINS_PER_STAR = 4
@@ -34,16 +41,18 @@ def genre_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     genres, and ``user_single`` the mean of the user's own biases for them.
     """
     history, movies = read_history(spark, data_dir), read_movies(spark, data_dir).drop("title")
-    baseline = fit_model(history)
-    genres = GenreResiduals(history, movies, baseline)
-    events = materialize(enrich(baseline.residuals(read_new_ratings(spark, data_dir)), movies))
+    training = Training.on(history).in_blocks(Scratch())
+    baseline = training.fit([Candidate()], Scratch()).model(0)
+    genres = GenreResiduals(history, movies, baseline, training.blocks)
+    events = materialize(read_new_ratings(spark, data_dir).drop("event_id", "ts"))
+    events = materialize(enrich(baseline.residuals(events), movies).drop("movie_id", "rating"))
     terms = ["none", "combination", "single", "user_single"]
     return (
         FactTable(events.withColumn("none", F.lit(0.0)))
         .lookup(
             combination_term(genres.by_combination(), "combination"),
             mean_genre_term(events, genres.by_genre(), "single"),
-            mean_genre_term(events, genres.by_user_and_genre(), "user_single", "user_id"),
+            mean_genre_term(events, genres.by_user_and_genre(events), "user_single", "user_id"),
         )
         .fillna(0.0, terms)
         .agg(

@@ -6,6 +6,7 @@ import pytest
 
 from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_factors
 from reelwise.models.fitting import PREPARED, fit_model
+from reelwise.models.genres import GenreResiduals
 from reelwise.models.joint import fit_jointly
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
@@ -90,3 +91,8 @@ def test_blocks_do_not_change_a_factor_model(spark, awkward_dir, monkeypatch):
 def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
     folder = replace(folder, spark=ratings.sparkSession)
     assert bytes_per_rating(ratings, lambda: fit_jointly(ratings, folder)) < 8
+
+
+def test_tastes_are_summed_where_the_ratings_lie(ratings, catalog):
+    genres = GenreResiduals(ratings, catalog, fit_model(ratings))
+    assert bytes_per_rating(ratings, lambda: genres.by_user_and_genre().collect()) < 8
