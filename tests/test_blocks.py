@@ -8,6 +8,7 @@ from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_
 from reelwise.models.fitting import PREPARED, fit_model
 from reelwise.models.genres import GenreResiduals
 from reelwise.models.joint import fit_jointly
+from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
 from reelwise.sources.tables import read_history, read_movies
@@ -96,3 +97,8 @@ def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
 def test_tastes_are_summed_where_the_ratings_lie(ratings, catalog):
     genres = GenreResiduals(ratings, catalog, fit_model(ratings))
     assert bytes_per_rating(ratings, lambda: genres.by_user_and_genre().collect()) < 8
+
+
+def test_all_folds_share_one_shuffle_of_the_ratings(ratings, catalog):
+    cost = bytes_per_rating(ratings, lambda: cross_validate(ratings, catalog, [4, 6], 3).collect())
+    assert cost < 10
