@@ -41,6 +41,8 @@ TILE_ENTRIES = 6_000_000
 POPULAR_ENTRIES = 250_000
 # The products that a task holds in memory at a time.
 CHUNK_PRODUCTS = 250_000
+# The entries that a task copies into their stored form at a time.
+CHUNK_COPIES = 1_000_000
 # The tiles of one job. This bounds the size of its plan, and of the links that it has to rank.
 WAVE_TILES = 192
 # Products are summed in a dense array if it has at most this many cells for each of them.
@@ -164,13 +166,14 @@ def _store_blocks(entries: DataFrame, n_blocks: int, scratch: Scratch) -> DataFr
     def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         users, movies, weights = (block[name].to_numpy() for name in (*PAIR, "weight"))
         user_ids, per_user = np.unique(users, return_counts=True)
-        movie_ids, movies = np.unique(movies, return_inverse=True)
-        by_user = np.argsort(users)
+        movie_ids, by_user = np.unique(movies), np.argsort(users)
+        chunks = np.split(by_user, range(CHUNK_COPIES, len(by_user), CHUNK_COPIES))
+        places = [np.searchsorted(movie_ids, movies[chunk]).astype(np.int32) for chunk in chunks]
         lists = {
             "movie_ids": movie_ids,
             "user_ids": user_ids,
             "per_user": per_user.astype(np.int32),
-            "movies": movies[by_user].astype(np.int32),
+            "movies": np.concatenate(places),
             "weights": weights[by_user],
         }
         row = {name: pa.ListArray.from_arrays([0, len(each)], each) for name, each in lists.items()}

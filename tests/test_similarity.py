@@ -137,3 +137,10 @@ def test_more_tiles_do_not_shuffle_more_copies_of_the_entries(spark, monkeypatch
         return shuffled_bytes(spark, lambda: nearest(vectors, "value", K, 5).collect())
 
     assert search(n_blocks=8) < 1.25 * search(n_blocks=2)
+
+
+def test_neighbours_are_exact_across_waves_of_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_count_blocks", lambda _: 3)
+    monkeypatch.setattr(similarity, "WAVE_TILES", 2)
+    found = similarity.nearest_movies(vectors_of(spark, opinions()), "value", K, 5)
+    assert_same_rows(found, dense_neighbours(opinions(), 5))
