@@ -1,30 +1,38 @@
 """Refitting all five effects against each other, pass after pass, instead of once each.
 
-Everything but the user effect is the same for all ratings of a movie in one year. Such a *cell*
-holds the count, sum and sum of squares of what the mean and the user effects leave, along with its
-other four effects. Those four updates, and the error, need only the cells, so a pass reads the
-ratings twice: to refit the users, and to sum the cells again.
+The ratings are stored once in blocks of users. A pass reads them once, to refit the users and to
+sum what the mean and the users leave per movie and per delay. The other four updates, and the
+error, need only those sums and each movie's number of ratings per delay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import review_year
 from reelwise.functions.statistics import shrunk_mean
-from reelwise.models.bias import CONTEXT_EFFECTS, EFFECT_KEYS, BiasModel, effect_dimension
+from reelwise.models.bias import EFFECT_KEYS, BiasModel, effect_dimension
 from reelwise.models.fitting import DEFAULT_LAMBDA
+from reelwise.models.user_pass import review_delays
+from reelwise.operators.blocks import Block, RatingBlocks, encode, sum_per
 from reelwise.operators.features import with_review_delay
-from reelwise.operators.lookups import Dimension, FactTable
+from reelwise.operators.lookups import FactTable
 from reelwise.operators.unions import stack
 from reelwise.sources.folders import Scratch
 from reelwise.sources.tables import literal_table
 
-CELL_KEYS = ("movie_id", "review_year")
-CELL_SUMS = ("n", "total", "squares")
-CELL_EFFECTS = ("movie", *CONTEXT_EFFECTS)
 TRACE_SCHEMA = "pass_no int, train_rmse double, objective double"
+PASS_SCHEMA = (
+    "user_id bigint, movie_id bigint, review_delay int, n bigint, effect double, total double, "
+    "squares double, part string"
+)
 
 
 def backfit(
@@ -37,90 +45,166 @@ def backfit(
     tables of the one before it, so storage doesn't grow with the passes.
     """
     n_rows, mu = ratings.agg(F.count("*"), F.avg("rating")).first()
-    rows = FactTable(
-        ratings.select(
-            "user_id",
-            "movie_id",
-            review_year(F.col("ts")).alias("review_year"),
-            (F.col("rating") - mu).alias("deviation"),
-        )
-    )
-    cells = _cell_sums(rows.rows, F.col("deviation")).join(catalog, "movie_id", "left")
-    zeros = {f"{name}_effect": F.lit(0.0) for name in CELL_EFFECTS}
-    cells = with_review_delay(cells).withColumns(zeros)
-
-    squared_error = F.greatest(F.sum("error"), F.lit(0.0))
-    measures = F.sqrt(squared_error / n_rows), squared_error + lam * F.sum("size")
+    year = review_year(F.col("ts")).alias("review_year")
+    rows = ratings.select("user_id", "movie_id", year, F.col("rating").cast("double"))
     effects, trace, scratch = {}, [], Scratch()
-    for pass_no in range(1, n_passes + 1):
-        earlier_pass, scratch = scratch, Scratch()
-        with earlier_pass:
-            effects["movie"], cells = _refit_movies(cells, lam, scratch)
-        effects["user"], cells = _refit_users(rows, cells, lam, scratch)
-        for name in CONTEXT_EFFECTS:
-            effects[name], cells = _refit_context(name, cells, lam, scratch)
-        terms = _loss_terms(cells, effects).withColumn("pass_no", F.lit(pass_no))
-        trace += terms.groupBy("pass_no").agg(*measures).collect()
+    with Scratch() as shared:
+        blocks = RatingBlocks.of(rows, "user_id", "movie_id", n_rows, shared)
+        profiles = _movie_profiles(rows, catalog, mu).repartition(len(blocks.labels), "movie")
+        profiles = shared.store_bucketed(profiles, "movie", len(blocks.labels))
+        movies = profiles
+        for pass_no in range(1, n_passes + 1):
+            earlier_pass, scratch = scratch, Scratch()
+            with earlier_pass:
+                movies = _refit_movies(movies, profiles, effects, lam)
+                fitted = scratch.store_bucketed(movies, "movie", len(blocks.labels))
+                effect = F.col("movie_effect").alias("effect")
+                effects["movie"] = fitted.select("movie.movie_id", "n", effect)
+                movies = profiles.drop("total").join(fitted.drop("n"), "movie")
+                parts = _refit_users(blocks, movies, effects, mu, lam, scratch)
+                effects["user"] = parts["users"].select("user_id", "n", "effect")
+                totals = parts["movies"].select(F.struct("movie_id").alias("movie"), "total")
+                totals = totals.repartition(len(blocks.labels), "movie").groupBy("movie")
+                totals = totals.agg(F.sum("total").alias("total"))
+                totals = scratch.store_bucketed(totals, "movie", len(blocks.labels))
+                movies = movies.join(totals, "movie")
+                for name, other in [("genres", "year"), ("year", "genres")]:
+                    left = f"total - delay_total - n * (movie_effect + {other}_effect)"
+                    table = _fit_effect(name, _with_effects(movies, effects, other), left, lam)
+                    effects[name] = scratch.store(table)
+            explained = _with_explained(movies, effects)
+            effects["delay"] = scratch.store(_refit_delays(explained, parts["delays"], lam))
+            terms = _loss_terms(explained, parts["delays"], effects, lam)
+            error, size = terms.agg(F.greatest(F.sum("error"), F.lit(0.0)), F.sum("size")).first()
+            if n_rows:
+                trace.append((pass_no, math.sqrt(error / n_rows), error + lam * size))
+            movies = profiles.drop("total").join(totals, "movie")
     model = BiasModel(mu, lam, n_rows, effects)
     return model, literal_table(ratings.sparkSession, trace, TRACE_SCHEMA)
 
 
-def _refit_movies(cells: DataFrame, lam: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    # The calendar bounds this window: a movie has one cell per year.
-    movie = Window.partitionBy("movie_id")
-    effect = shrunk_mean(F.sum(_left_for("movie")).over(movie), F.sum("n").over(movie), lam)
-    cells = scratch.store(cells.withColumn("movie_effect", effect))
-    columns = F.sum("n").alias("n"), F.any_value("movie_effect").alias("effect")
-    return cells.groupBy("movie_id").agg(*columns), cells
+def _movie_profiles(rows: DataFrame, catalog: DataFrame, mu: float | None) -> DataFrame:
+    """Per ``movie`` its features, the ``n`` and ``total`` of its deviations, and its ``years``.
 
+    ``movie`` is a struct of the id: structs that hold null are equal, so a null id matches too.
+    """
+    sums = F.count("*").alias("n"), F.sum(F.col("rating") - mu).alias("total")
+    # The calendar bounds this list: a movie has one entry per year.
+    years = F.collect_list(F.struct("review_year", "n")).alias("years")
+    return (
+        rows.groupBy("movie_id", "review_year")
+        .agg(*sums)
+        .groupBy("movie_id")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), years)
+        .join(catalog, "movie_id", "left")
+        .selectExpr("struct(movie_id) AS movie", "genres", "release_year", "n", "total", "years")
+    )
 
-def _refit_users(
-    rows: FactTable, cells: DataFrame, lam: float, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    by_cell = cells.selectExpr(*CELL_KEYS, f"{_cell_effect()} AS effect")
-    left = F.expr("deviation - effect")
-    with_cells = rows.lookup(Dimension(by_cell, CELL_KEYS, nulls_match=True))
-    users = scratch.store(_fit_effect("user", with_cells, F.count("*"), left, lam))
 
-    # Structs that hold null are equal, which lets the cell of undated ratings match too.
-    cell = F.struct(*CELL_KEYS).alias("cell")
-    sums = _cell_sums(rows.lookup(effect_dimension("user", users)), left).select(cell, *CELL_SUMS)
-    cells = cells.drop(*CELL_SUMS).select("*", cell).join(sums, "cell").drop("cell")
-    return users, scratch.store(cells)
+def _with_effects(rows: DataFrame, effects: dict[str, DataFrame], *names: str) -> DataFrame:
+    """Add each ``<name>_effect``, which is 0 until it has been fitted."""
+    for name in names:
+        if name in effects:
+            table = effects[name].selectExpr(EFFECT_KEYS[name], f"effect AS {name}_effect")
+            rows = FactTable(rows).lookup(effect_dimension(name, table))
+        else:
+            rows = rows.withColumn(f"{name}_effect", F.lit(0.0))
+    return rows
 
 
-def _refit_context(
-    name: str, cells: DataFrame, lam: float, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    table = scratch.store(_fit_effect(name, cells, F.sum("n"), _left_for(name), lam))
-    renewed = table.selectExpr(EFFECT_KEYS[name], f"effect AS {name}_effect")
-    return table, FactTable(cells.drop(f"{name}_effect")).lookup(effect_dimension(name, renewed))
+def _with_explained(movies: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Add the sum of the three effects that all ratings of a movie share."""
+    explained = F.expr("movie_effect + genres_effect + year_effect")
+    return _with_effects(movies, effects, "genres", "year").withColumn("explained", explained)
 
 
-def _fit_effect(name: str, source: DataFrame, n: Column, left: Column, lam: float) -> DataFrame:
-    effect = shrunk_mean(F.sum(left), n, lam)
-    return source.groupBy(EFFECT_KEYS[name]).agg(n.alias("n"), effect.alias("effect"))
+def _per_delay(movies: DataFrame, column: str) -> DataFrame:
+    return with_review_delay(movies.select(column, "release_year", F.inline("years")))
 
 
-def _cell_sums(rows: DataFrame, left: Column) -> DataFrame:
-    return rows.groupBy(*CELL_KEYS).agg(
-        F.count("*").alias("n"), F.sum(left).alias("total"), F.sum(left * left).alias("squares")
+def _refit_movies(
+    movies: DataFrame, profiles: DataFrame, effects: dict[str, DataFrame], lam: float
+) -> DataFrame:
+    """Each movie's new effect, and the ``delay_total`` of the delay effects of its ratings."""
+    delays = _with_effects(_per_delay(profiles, "movie"), effects, "delay")
+    delays = delays.groupBy("movie").agg(F.expr("sum(n * delay_effect) AS delay_total"))
+    left = F.expr("total - delay_total - n * (genres_effect + year_effect)")
+    return _with_effects(movies.join(delays, "movie"), effects, "genres", "year").select(
+        "movie", "n", "delay_total", shrunk_mean(left, F.col("n"), lam).alias("movie_effect")
     )
 
 
-def _cell_effect(without: str | None = None) -> str:
-    return " + ".join(f"{name}_effect" for name in CELL_EFFECTS if name != without)
-
-
-def _left_for(name: str) -> Column:
-    """What a cell's ratings leave over after all effects but this one."""
-    return F.expr(f"total - n * ({_cell_effect(without=name)})")
-
-
-def _loss_terms(cells: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose ``error`` adds up to the squared error, and ``size`` to the squared effects."""
-    errors = cells.selectExpr(*CELL_SUMS, f"{_cell_effect()} AS effect").selectExpr(
-        "squares - 2 * effect * total + n * effect * effect AS error", "0D AS size"
-    )
+def _refit_users(
+    blocks: RatingBlocks,
+    movies: DataFrame,
+    effects: dict[str, DataFrame],
+    mu: float | None,
+    lam: float,
+    scratch: Scratch,
+) -> dict[str, DataFrame]:
+    """The ``users``, and per block the sums of what they leave for ``movies`` and ``delays``."""
+
+    def sums(block: Block) -> np.ndarray:
+        left = block.own("rating") - mu - block.joined("explained")
+        if block.shared is not None:
+            at = pc.index_in(review_delays(block), block.shared["review_delay"].combine_chunks())
+            left -= block.shared["effect"].to_numpy()[at.to_numpy()]
+        return np.array([block.sum_per_key(), block.sum_per_key(left)])
+
+    def finish(block: Block, found: np.ndarray, is_reported: np.ndarray) -> Iterator[dict]:
+        effect = found[1] / (found[0] + lam)
+        left = block.own("rating") - mu - block.per_rating(effect)
+        delays, delay = encode(review_delays(block))
+        yield {
+            "user_id": block.key_ids.filter(is_reported),
+            "n": found[0, is_reported],
+            "effect": effect[is_reported],
+            "part": pa.repeat("users", is_reported.sum()),
+        }
+        yield {
+            "movie_id": block.other_ids,
+            "total": block.sum_per_other(left),
+            "part": pa.repeat("movies", len(block.other_ids)),
+        }
+        yield {
+            "review_delay": delays,
+            "total": sum_per(delay, left, len(delays)),
+            "squares": sum_per(delay, left * left, len(delays)),
+            "part": pa.repeat("delays", len(delays)),
+        }
+
+    table = _with_explained(movies, effects).select("movie.movie_id", "release_year", "explained")
+    options = {"shared": effects.get("delay"), "nulls_match": True}
+    found = blocks.sweep(table, sums, finish, PASS_SCHEMA, **options)
+    return scratch.store_parts(found, "users", "movies", "delays")
+
+
+def _refit_delays(movies: DataFrame, totals: DataFrame, lam: float) -> DataFrame:
+    explained = _per_delay(movies, "explained")
+    terms = [
+        explained.selectExpr("review_delay", "n", "-n * explained AS total"),
+        totals.selectExpr("review_delay", "0L AS n", "total"),
+    ]
+    return _fit_effect("delay", stack(terms), "total", lam)
+
+
+def _fit_effect(name: str, source: DataFrame, left: str, lam: float) -> DataFrame:
+    effect = shrunk_mean(F.sum(F.expr(left)), F.sum("n"), lam)
+    return source.groupBy(EFFECT_KEYS[name]).agg(F.sum("n").alias("n"), effect.alias("effect"))
+
+
+def _loss_terms(
+    movies: DataFrame, totals: DataFrame, effects: dict[str, DataFrame], lam: float
+) -> DataFrame:
+    """Rows whose ``error`` adds up to the squared error, and ``size`` to the squared effects.
+
+    The error is what the users leave, less what each movie's effects and then each delay's gain.
+    """
+    errors = [
+        (totals, F.col("squares")),
+        (movies, F.expr("n * explained * explained - 2 * explained * total")),
+        (effects["delay"], -(F.col("n") + 2 * lam) * F.pow("effect", 2)),
+    ]
+    terms = [rows.select(error.alias("error"), F.lit(0.0).alias("size")) for rows, error in errors]
     sizes = (each.selectExpr("0D AS error", "effect * effect AS size") for each in effects.values())
-    return stack([errors, *sizes])
+    return stack([*terms, *sizes])

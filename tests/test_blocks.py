@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from reelwise.models.backfitting import backfit
 from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_factors
 from reelwise.models.fitting import PREPARED, fit_model
 from reelwise.models.genres import GenreResiduals
@@ -89,6 +90,17 @@ def test_blocks_do_not_change_a_factor_model(spark, awkward_dir, monkeypatch):
     assert_blocks_do_not_matter(spark, awkward_dir, monkeypatch, fit)
 
 
+def test_backfitting_passes_do_not_shuffle_the_ratings(ratings, catalog):
+    assert bytes_per_rating(ratings, lambda: backfit(ratings, catalog, n_passes=2)) < 8
+
+
+def test_blocks_do_not_change_backfitting(spark, awkward_dir, monkeypatch):
+    def fit(history, catalog):
+        return backfit(history, catalog, n_passes=2)[0].as_table()
+
+    assert_blocks_do_not_matter(spark, awkward_dir, monkeypatch, fit)
+
+
 def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
     folder = replace(folder, spark=ratings.sparkSession)
     assert bytes_per_rating(ratings, lambda: fit_jointly(ratings, folder)) < 8
