@@ -83,6 +83,10 @@ def test_factor_candidates_share_the_blocks_of_a_fold(ratings, monkeypatch):
     assert dealt == ["user_id", "movie_id"] * 2
 
 
+def test_factor_iterations_do_not_shuffle_the_ratings(ratings):
+    assert bytes_per_rating(ratings, lambda: fit_factors(ratings, SETTINGS)) < 16
+
+
 def test_blocks_do_not_change_a_factor_model(spark, awkward_dir, monkeypatch):
     def fit(history, _):
         return fit_factors(history, SETTINGS).predict(history)
