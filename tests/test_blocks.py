@@ -4,15 +4,17 @@ from dataclasses import replace
 
 import pytest
 
+from reelwise.models import fitting
 from reelwise.models.backfitting import backfit
 from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_factors
 from reelwise.models.fitting import PREPARED, fit_model
 from reelwise.models.genres import GenreResiduals
 from reelwise.models.joint import fit_jointly
+from reelwise.models.tuning import tune
 from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
-from reelwise.sources.tables import read_history, read_movies
+from reelwise.sources.tables import read_history, read_movies, read_new_ratings
 from tests.support import assert_same_rows, shuffled_bytes
 
 N_RATINGS = 200_000
@@ -110,6 +112,16 @@ def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
     assert bytes_per_rating(ratings, lambda: fit_jointly(ratings, folder)) < 8
 
 
+def test_scores_in_blocks_equal_those_by_joins(spark, awkward_dir, monkeypatch):
+    def sweep(history, catalog):
+        found = tune(history, read_new_ratings(spark, awkward_dir), catalog, [2, 7]).leaderboard
+        monkeypatch.setattr(fitting, "SHARED_BYTES", 2**30)
+        return found
+
+    monkeypatch.setattr(fitting, "SHARED_BYTES", 0)
+    assert_blocks_do_not_matter(spark, awkward_dir, monkeypatch, sweep)
+
+
 def test_tastes_are_summed_where_the_ratings_lie(ratings, catalog):
     genres = GenreResiduals(ratings, catalog, fit_model(ratings))
     assert bytes_per_rating(ratings, lambda: genres.by_user_and_genre().collect()) < 8
