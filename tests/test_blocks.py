@@ -10,7 +10,7 @@ from reelwise.models.factors import FactorSettings, cross_validate_factors, fit_
 from reelwise.models.fitting import PREPARED, fit_model
 from reelwise.models.genres import GenreResiduals
 from reelwise.models.joint import fit_jointly
-from reelwise.models.tuning import tune
+from reelwise.models.tuning import LAMBDA_GRID, tune
 from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
@@ -112,6 +112,11 @@ def test_joint_iterations_do_not_shuffle_the_ratings(ratings, folder):
     assert bytes_per_rating(ratings, lambda: fit_jointly(ratings, folder)) < 8
 
 
+def test_a_sweep_shuffles_no_rating_with_its_effects(ratings, catalog):
+    train, test = ratings.where("ts % 7 > 1"), ratings.where("ts % 7 <= 1")
+    assert bytes_per_rating(ratings, lambda: tune(train, test, catalog, LAMBDA_GRID)) < 10
+
+
 def test_scores_in_blocks_equal_those_by_joins(spark, awkward_dir, monkeypatch):
     def sweep(history, catalog):
         found = tune(history, read_new_ratings(spark, awkward_dir), catalog, [2, 7]).leaderboard
