@@ -126,6 +126,18 @@ def physical_plan(table: DataFrame) -> str:
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """How much the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def moved_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the jobs of an action shuffle, spill and write to tables."""
+    return sum(
+        stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes()
+        for stage in _stages_of(spark, action)
+    )
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -137,7 +149,7 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
     known = (stage for stage in stages if context.statusTracker().getStageInfo(stage))
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in known]
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

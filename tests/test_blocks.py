@@ -15,7 +15,7 @@ from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
 from reelwise.sources.tables import read_history, read_movies, read_new_ratings
-from tests.support import assert_same_rows, shuffled_bytes
+from tests.support import assert_same_rows, moved_bytes, shuffled_bytes
 
 N_RATINGS = 200_000
 SETTINGS = FactorSettings(rank=2, n_iterations=2)
@@ -89,6 +89,19 @@ def test_factor_iterations_do_not_shuffle_the_ratings(ratings):
     assert bytes_per_rating(ratings, lambda: fit_factors(ratings, SETTINGS)) < 16
 
 
+def test_an_iteration_writes_each_vector_about_once(ratings, monkeypatch):
+    """Each of the 10,000 users is needed by most of at least five blocks of movies."""
+    monkeypatch.setattr(blocks, "BLOCK_RATINGS", N_RATINGS // 5)
+    rows = ratings.selectExpr("pmod(hash(ts), 10000) AS user_id", "movie_id", "rating")
+
+    def cost(n_iterations):
+        settings = FactorSettings(n_iterations=n_iterations)
+        return moved_bytes(rows.sparkSession, lambda: fit_factors(rows, settings))
+
+    vector_bytes = 8 * (FactorSettings().rank + 2)
+    assert cost(2) - cost(1) < 1.5 * vector_bytes * 10_200
+
+
 def test_blocks_do_not_change_a_factor_model(spark, awkward_dir, monkeypatch):
     def fit(history, _):
         return fit_factors(history, SETTINGS).predict(history)
