@@ -14,6 +14,7 @@ from reelwise.models.tuning import LAMBDA_GRID, tune
 from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
+from reelwise.plans import selection
 from reelwise.sources.tables import read_history, read_movies, read_new_ratings
 from tests.support import assert_same_rows, moved_bytes, shuffled_bytes
 
@@ -148,3 +149,11 @@ def test_tastes_are_summed_where_the_ratings_lie(ratings, catalog):
 def test_all_folds_share_one_shuffle_of_the_ratings(ratings, catalog):
     cost = bytes_per_rating(ratings, lambda: cross_validate(ratings, catalog, [4, 6], 3).collect())
     assert cost < 10
+
+
+def test_the_sweep_and_the_final_fit_share_their_blocks(spark, awkward_dir, monkeypatch):
+    dealt, deal = [], blocks.RatingBlocks.of
+    monkeypatch.setattr(blocks.RatingBlocks, "of", lambda *how: dealt.append(how[1]) or deal(*how))
+    predictions = selection.holdout_predictions(spark, awkward_dir, grid=[5])
+    assert predictions.where("prediction > 0").count() > 0
+    assert dealt == ["user_id"]
