@@ -15,6 +15,7 @@ from reelwise.models.validation import cross_validate
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features
 from reelwise.plans import selection
+from reelwise.plans.runs import Analysis, Source
 from reelwise.sources.tables import read_history, read_movies, read_new_ratings
 from tests.support import assert_same_rows, moved_bytes, shuffled_bytes
 
@@ -157,3 +158,33 @@ def test_the_sweep_and_the_final_fit_share_their_blocks(spark, awkward_dir, monk
     predictions = selection.holdout_predictions(spark, awkward_dir, grid=[5])
     assert predictions.where("prediction > 0").count() > 0
     assert dealt == ["user_id"]
+
+
+def test_ratings_meet_a_large_catalogue_at_under_half_the_cost_of_a_join(ratings, catalog):
+    def cost(joined):
+        return bytes_per_rating(ratings, lambda: joined().write.save(format="noop", mode="append"))
+
+    in_blocks = cost(lambda: blocks.lookup_in_blocks(ratings, catalog, "movie_id"))
+    assert in_blocks < cost(lambda: ratings.join(catalog, "movie_id", "left")) / 2
+
+
+@pytest.mark.parametrize("listed", ["true", "false"])
+def test_a_lookup_in_blocks_equals_a_left_join(shuffling_spark, awkward_dir, monkeypatch, listed):
+    history = read_history(shuffling_spark, awkward_dir)
+    rows = history.union(history.selectExpr("user_id", "NULL", "rating", "ts"))
+    movies = read_movies(shuffling_spark, awkward_dir).where(listed)
+    spread = [None, history.first().movie_id]
+    monkeypatch.setattr(blocks, "BLOCK_RATINGS", rows.count() // 3)
+    monkeypatch.setattr(blocks, "RESULT_ROWS", 25)
+    monkeypatch.setattr(blocks, "KEY_RATINGS", 0)
+    monkeypatch.setattr(blocks, "_frequent_keys", lambda _: spread)
+    found = blocks.lookup_in_blocks(rows, movies, "movie_id")
+    assert_same_rows(found, rows.join(movies, "movie_id", "left").select(*found.columns))
+
+
+def test_the_stages_of_a_stored_run_share_their_blocks(awkward_dir, folder, monkeypatch):
+    dealt, deal = [], blocks.RatingBlocks.of
+    monkeypatch.setattr(blocks.RatingBlocks, "of", lambda *how: dealt.append(how[1]) or deal(*how))
+    run = Analysis(Source.of_tables(awkward_dir), folder, grid=[5]).open_or_make()
+    assert run.score().first().holdout_rmse > 0
+    assert dealt == ["user_id"]
