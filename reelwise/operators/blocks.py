@@ -176,7 +176,8 @@ class RatingBlocks:
                     route = {"page": np.full(len(ids), page), "bit": np.full(len(ids), 1 << bit)}
                     yield from pa.table({"_other": ids, **route}).to_batches()
 
-        dealt = _dealt_by_key(rows, ["_other"], spread, labels)
+        order_by = "_other" if traits else "_key"
+        dealt = _dealt_by_key(rows, ["_other"], spread, labels, order_by=order_by)
         blocks = dealt.repartition(n_blocks, "block").groupBy("block")
         parcels = blocks.applyInArrow(index, PARCEL_SCHEMA)
         parcels = scratch.store_bucketed(parcels, "block", n_blocks)
@@ -414,11 +415,12 @@ def _dealt_by_key(
     spread: list[int | None],
     labels: list[int],
     dropped: Sequence[str] = (),
+    order_by: str = "_key",
 ) -> DataFrame:
     """Each row in a parcel for its key's block, or for any one block if the key is spread."""
     scattered = F.hash(*scatter_by, F.spark_partition_id())
     home = F.pmod(F.when(_is_one_of(spread), scattered).otherwise(F.hash("_key")), len(labels))
-    return _dealt(rows.withColumn("_home", home).drop(*dropped), "rows", labels)
+    return _dealt(rows.withColumn("_home", home).drop(*dropped), "rows", labels, order_by)
 
 
 def _dealt_to_keys(keyed: DataFrame, spread: list[int | None], labels: list[int]) -> DataFrame:
@@ -428,12 +430,16 @@ def _dealt_to_keys(keyed: DataFrame, spread: list[int | None], labels: list[int]
     return _dealt(keyed.withColumn("_home", home), "keyed", labels)
 
 
-def _dealt(rows: DataFrame, part: str, labels: list[int]) -> DataFrame:
-    """The rows in parcels, each for the block whose number is its ``_home``."""
+def _dealt(rows: DataFrame, part: str, labels: list[int], order_by: str = "_key") -> DataFrame:
+    """The rows in parcels, each for the block whose number is its ``_home``.
+
+    Rows with the same id in ``order_by``, if they have one, lie side by side to compress better.
+    """
 
     def deal(batches: Batches) -> Batches:
         for chunk in _gathered(batches):
-            order = np.argsort(chunk["_home"].to_numpy(), kind="stable")
+            names = [name for name in (order_by, "_home") if name in chunk.column_names]
+            order = np.lexsort([chunk[name].fill_null(0).to_numpy() for name in names])
             homes, starts = np.unique(chunk["_home"].to_numpy()[order], return_index=True)
             for at, picked in zip(homes, np.split(order, starts[1:])):
                 yield from _pack(labels[at], part, chunk.drop_columns("_home").take(picked))

@@ -24,6 +24,9 @@ SUCCESS_FILE = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # Once a table is stored, nothing reads the shuffle files that led to it.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+# Stores ids and times as differences. Not every engine reads that, so it is for scratch tables.
+DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,7 +49,7 @@ class TableFolder:
         """
         n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         rows = table.repartition(n_buckets, *bucket_keys) if bucket_keys else table
-        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS)
+        writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, **_packing(table))
         if bucket_keys:
             self.write_note(f"_buckets/{name}", {"keys": list(bucket_keys), "count": n_buckets})
             with _catalog_entry(self.spark) as entry:
@@ -153,6 +156,16 @@ class TableFolder:
         return _hadoop_path(self.spark, self.path_of(name))
 
 
+def _packing(table: DataFrame, **options: str) -> dict[str, str]:
+    """Options that pack tables of ratings, users and movies tightly; others get none.
+
+    They use zstd unless the session names a codec.
+    """
+    if not {"user_id", "movie_id"} & set(table.columns):
+        return {}
+    return options | {"compression": table.sparkSession.conf.get(CODEC_SETTING, None) or "zstd"}
+
+
 def _hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -239,7 +252,8 @@ class Scratch:
         spark = table.sparkSession
         path = output_folder(spark, None, "scratch").path
         with temporary_defaults(spark, FREE_SHUFFLE_FILES):
-            table.write.mode("errorifexists").parquet(path, partitionBy=list(keys) or None)
+            writer = table.write.options(**_packing(table, **DELTA_ENCODING))
+            writer.mode("errorifexists").parquet(path, partitionBy=list(keys) or None)
         return self._hold(spark.read.schema(table.schema).parquet(path), path)
 
     def store_parts(self, table: DataFrame, *names: str) -> dict[str, DataFrame]:
