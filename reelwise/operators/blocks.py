@@ -44,11 +44,14 @@ MIN_BLOCK_RATINGS = 10_000
 # What a task deals out at a time, and the most rows in one parcel.
 GATHERED_BYTES = 16 * 2**20
 PARCEL_ROWS = 250_000
+# A task lists each id once for this many times what it deals out at a time.
+LISTED_CHUNKS = 4
 # The most rows in one batch of a block's result.
 RESULT_ROWS = 10_000
 # A route names the blocks that need an id, with one bit each, for a page of this many blocks.
 PAGE_BLOCKS = 63
 PARCEL_SCHEMA = "block int, part string, start bigint, payload binary"
+ROUTE_SCHEMA = "_other bigint, _page bigint, _bits bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -168,25 +171,25 @@ class RatingBlocks:
         rows = rows.withColumns(ids).drop(key, other)
         spread = _frequent_keys(rows) if n_rows > KEY_RATINGS else []
 
-        def list_others(batches: Batches) -> Batches:
+        def list_others(batches: Batches) -> Iterator[pa.Table]:
             for batch in batches:
                 for label, payload in zip(batch["block"].to_pylist(), batch["payload"]):
                     page, bit = divmod(labels.index(label), PAGE_BLOCKS)
                     ids = _read(payload)["id"]
                     route = {"page": np.full(len(ids), page), "bit": np.full(len(ids), 1 << bit)}
-                    yield from pa.table({"_other": ids, **route}).to_batches()
+                    yield pa.table({"_key": ids, **route})
+
+        def join_bits(listed: pa.Table) -> pa.Table:
+            # A block lists an id once, so the sum of the bits is their union.
+            return _grouped(listed, ["_key", "page"], "bit", "sum")
 
         order_by = "_other" if traits else "_key"
         dealt = _dealt_by_key(rows, ["_other"], spread, labels, order_by=order_by)
         blocks = dealt.repartition(n_blocks, "block").groupBy("block")
         parcels = blocks.applyInArrow(index, PARCEL_SCHEMA)
         parcels = scratch.store_bucketed(parcels, "block", n_blocks)
-        routes = (
-            parcels.where("part = 'other_ids'")
-            .mapInArrow(list_others, "_other bigint, page bigint, bit bigint")
-            .groupBy("_other", F.col("page").alias("_page"))
-            .agg(F.bit_or("bit").alias("_bits"))
-        )
+        others = parcels.where("part = 'other_ids'")
+        routes = _merged_per_key(others, list_others, join_bits, ROUTE_SCHEMA, labels)
         return cls(key, other, parcels, scratch.store(routes), labels, spread)
 
     def only(self, column: str, values: Sequence) -> RatingBlocks:
@@ -396,6 +399,30 @@ def lookup_in_blocks(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return parcels.repartition(len(labels), "block").groupBy("block").applyInArrow(join, schema)
 
 
+def ids_always_flagged(rows: DataFrame, keys: Sequence[str], flag: str, n_rows: int) -> DataFrame:
+    """``(key, id)`` for the whole-number ids of each key column whose rows all have a ``flag``.
+
+    Grouping shuffles a row per id and input partition, which with many of both nears one per row
+    and key. Here the ids travel sorted in parcels. Null ids are left out.
+    """
+
+    def list_ids(batches: Batches) -> Iterator[pa.Table]:
+        for chunk in _gathered(batches, LISTED_CHUNKS):
+            for at, key in enumerate(keys):
+                ids = pa.table({"_key": chunk[key], "flag": chunk[flag]}).drop_null()
+                ids = _grouped(ids, ["_key"], "flag", "all")
+                yield ids.append_column("at", pa.array(np.full(len(ids), at, np.int8)))
+
+    def keep_flagged(listed: pa.Table) -> pa.Table:
+        ids = _grouped(listed, ["at", "_key"], "flag", "all")
+        ids = ids.filter(ids["flag"])
+        return pa.table({"key": pa.array(keys).take(ids["at"]), "id": ids["_key"]})
+
+    rows = rows.select(*(F.col(key).cast("bigint") for key in keys), flag)
+    labels = _labels_for(rows, n_rows)
+    return _merged_per_key(rows, list_ids, keep_flagged, "key string, id bigint", labels)
+
+
 def sum_per(group: np.ndarray, values: np.ndarray | None, n_groups: int) -> np.ndarray:
     """Each group's sum of the values that aren't NaN; without values, its size."""
     if values is not None and (is_missing := np.isnan(values)).any():
@@ -469,11 +496,46 @@ def _dealt(rows: DataFrame, part: str, labels: list[int], order_by: str = "_key"
     return rows.mapInArrow(deal, PARCEL_SCHEMA)
 
 
-def _gathered(batches: Batches) -> Iterator[pa.Table]:
+def _merged_per_key(
+    rows: DataFrame,
+    pieces: Callable[[Batches], Iterable[pa.Table]],
+    merge: Callable[[pa.Table], pa.Table],
+    schema: str,
+    labels: list[int],
+) -> DataFrame:
+    """Send the ``pieces`` that tasks make of the rows in parcels, and ``merge`` them by ``_key``.
+
+    All rows of a key meet in one call, so a piece should have few of each.
+    """
+    result = _arrow_schema(schema)
+
+    def deal(batches: Batches) -> Batches:
+        for piece in pieces(batches):
+            ids = piece["_key"].fill_null(0).to_numpy()
+            homes = (pd.util.hash_array(ids) % len(labels)).astype(np.int32)
+            order = np.lexsort([ids, homes])
+            used, starts = np.unique(homes[order], return_index=True)
+            for at, picked in zip(used, np.split(order, starts[1:])):
+                yield from _pack(labels[at], "keyed", piece.take(picked))
+
+    def finish(_: tuple[pa.Scalar, ...], parcels: Batches) -> Batches:
+        merged = merge(_unpack(parcels)["keyed"]).rename_columns(result.names).cast(result)
+        yield from merged.to_batches(RESULT_ROWS)
+
+    dealt = rows.mapInArrow(deal, PARCEL_SCHEMA).repartition(len(labels), "block")
+    return dealt.groupBy("block").applyInArrow(finish, schema)
+
+
+def _grouped(rows: pa.Table, keys: list[str], column: str, function: str) -> pa.Table:
+    groups = rows.group_by(keys, use_threads=False).aggregate([(column, function)])
+    return groups.select([*keys, f"{column}_{function}"]).rename_columns([*keys, column])
+
+
+def _gathered(batches: Batches, n_chunks: int = 1) -> Iterator[pa.Table]:
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
-        if (n_held := n_held + batch.nbytes) >= GATHERED_BYTES:
+        if (n_held := n_held + batch.nbytes) >= n_chunks * GATHERED_BYTES:
             yield pa.Table.from_batches(held).combine_chunks()
             held, n_held = [], 0
     if held:

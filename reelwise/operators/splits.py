@@ -9,10 +9,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators.blocks import ids_always_flagged, lookup_in_blocks
 from reelwise.operators.lookups import Dimension, FactTable
 from reelwise.operators.sampling import Draw, Stratum, mark_drawn, prepare_for_draws
+from reelwise.operators.sizing import can_broadcast
 from reelwise.operators.unions import label_parts
-from reelwise.sources.folders import materialize
+from reelwise.sources.folders import Scratch, materialize
 from reelwise.sources.tables import PAIR, RATING_COLUMNS
 
 HOLDOUT_DRAW = Draw("holdout", Fraction(1, 10))
@@ -98,7 +100,8 @@ def check_holdout(dev: DataFrame, holdout: DataFrame, n_expected: int) -> None:
 def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     rows, strata = mark_drawn(prepared, draw)
     # Ids whose rows were all drawn are far fewer than the known ones, and only drawn rows join.
-    drawn = FactTable(rows.where("drawn")).lookup(*_lone_ids(rows))
+    lone = _lone_ids(rows, sum(stratum.n_rows for stratum in strata))
+    drawn = _with_lone_ids(rows.where("drawn"), *lone)
     drawn = drawn.fillna(False, ["lone_user", "lone_movie"])
     goes_back = F.col("lone_user") | F.col("lone_movie")
     # Only these few rows are stored, so that no pass over the development set needs the join.
@@ -111,11 +114,29 @@ def _split_prepared(prepared: DataFrame, draw: Draw) -> HoldoutSplit:
     )
 
 
-def _lone_ids(rows: DataFrame) -> list[Dimension]:
+def _lone_ids(rows: DataFrame, n_rows: int) -> list[DataFrame]:
     """The users and the movies that have no undrawn row, both from one pass."""
-    ids = rows.groupingSets([[key] for key in PAIR], *PAIR)
-    lone = materialize(ids.agg(F.bool_and("drawn").alias("lone")).where("lone"))
+    if can_broadcast(rows):
+        ids = rows.groupingSets([[key] for key in PAIR], *PAIR)
+        lone = ids.agg(F.bool_and("drawn").alias("lone")).where("lone")
+    else:
+        in_own_column = (F.when(F.col("key") == key, F.col("id")).alias(key) for key in PAIR)
+        ids = ids_always_flagged(rows, PAIR, "drawn", n_rows)
+        lone = ids.select(*in_own_column, F.lit(True).alias("lone"))
+    lone = materialize(lone)
     return [
-        Dimension(lone.selectExpr(f"{side}_id", f"lone AS lone_{side}").dropna(), [f"{side}_id"])
-        for side in ("user", "movie")
+        lone.selectExpr(f"{side}_id", f"lone AS lone_{side}").dropna() for side in ("user", "movie")
     ]
+
+
+def _with_lone_ids(drawn: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """The drawn rows with ``lone_user`` and ``lone_movie``.
+
+    Joins that shuffle are stored, or else every pass over the hold-out would repeat them.
+    """
+    if can_broadcast(users) and can_broadcast(movies):
+        dimensions = Dimension(users, ["user_id"]), Dimension(movies, ["movie_id"])
+        return FactTable(drawn).lookup(*dimensions)
+    with Scratch() as scratch:
+        with_users = scratch.store(lookup_in_blocks(drawn, users, "user_id"))
+        return materialize(lookup_in_blocks(with_users, movies, "movie_id"))

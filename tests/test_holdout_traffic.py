@@ -11,7 +11,7 @@ from reelwise.models.fitting import PREPARED, blocks_of_split, fit_model
 from reelwise.models.tuning import Choice, evaluate_on_holdout
 from reelwise.operators import blocks
 from reelwise.operators.features import movie_features, with_features
-from reelwise.operators.splits import TuningSplit
+from reelwise.operators.splits import TuningSplit, split_holdout
 from reelwise.sources.folders import Scratch, materialize
 from reelwise.sources.tables import read_history, read_movies
 from tests.support import assert_same_rows, moved_bytes, shuffled_bytes
@@ -96,3 +96,29 @@ def test_holdout_predictions_in_parcels_equal_those_by_joins(
     assert score.where("n_scored BETWEEN 1 AND n_holdout - 1").count() == 1
     featured = with_features(*holdout_and_catalog(spark), nearest_week)
     assert_same_rows(folder.read("predictions"), BiasModel.load(folder / "model").predict(featured))
+
+
+def test_a_split_shuffles_few_bytes_per_rating_if_ids_seldom_repeat(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    rows = made_up_ratings(session, 2).withColumn("movie_id", F.expr("pmod(xxhash64(ts), 50000)"))
+    rows = rows.withColumn("rating", F.lit(3.0))
+    assert shuffled_bytes(session, lambda: split_holdout(rows)) / N_RATINGS < 4
+
+
+def test_passes_over_a_holdout_repeat_no_shuffle(spark, shuffling_spark, awkward_dir):
+    """The ratings also have null ids, and users and movies with a single rating."""
+
+    def split_in(session):
+        history = read_history(session, awkward_dir)
+        single = session.range(1, 201, numPartitions=1).selectExpr(
+            "if(id % 3 = 0, NULL, -id)", "if(id % 5 = 0, NULL, -id)", "3D", "id"
+        )
+        return split_holdout(history.union(single))
+
+    split, expected = split_in(shuffling_spark), split_in(spark)
+    one_pass = split.holdout.write.format("noop").mode("overwrite").save
+    assert shuffled_bytes(shuffling_spark, one_pass) == 0
+    assert expected.sent_back.select("lone_user", "lone_movie").distinct().count() == 3
+    for part in ("dev", "holdout", "sent_back"):
+        assert_same_rows(getattr(split, part), getattr(expected, part))
